@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwatt.operators.ranking import keep_last
 from fleetwatt.operators.slicing import SLICE, Slicing, plan_slices
 
-_PART = ["asset_id", SLICE]
+_SLICE_KEY = ["asset_id", SLICE]
 
 
 def plan_series(rows: DataFrame) -> Slicing:
@@ -38,20 +38,24 @@ def over_series(
     :param slicing: a plan made on a cheaper table with at least as many rows per asset.
     """
     slicing = slicing or plan_series(rows)
+    part = _SLICE_KEY if slicing.needed else ["asset_id"]
 
-    def one_per_instant(sliced: DataFrame) -> DataFrame:
-        return keep_last(sliced, [*_PART, "ts"], version) if version else sliced
+    def one_per_instant(versions: DataFrame) -> DataFrame:
+        return keep_last(versions, [*part, "ts"], version) if version else versions
 
+    def windowed(unsorted: DataFrame) -> DataFrame:
+        series = Window.partitionBy(*part).orderBy("ts")
+        return one_per_instant(unsorted.repartition(*part)).withColumns(columns(series))
+
+    if not slicing.needed:
+        return windowed(rows)
     sliced = slicing.assign(rows).withColumn("_borrowed", F.lit(False))
     if slicing.has_heavy_ties:
+        # Copies of one reading can't be cut apart, so they are reduced before any shuffle.
         sliced = one_per_instant(sliced)
-    if slicing.needed:
-        edges = one_per_instant(_slice_edges(sliced.where(slicing.is_heavy), reach))
-        sliced = sliced.unionByName(_lend_to_neighbours(edges, reach))
-
-    series = Window.partitionBy(*_PART).orderBy("ts")
-    windowed = one_per_instant(sliced.repartition(*_PART)).withColumns(columns(series))
-    return windowed.where(~F.col("_borrowed")).drop(SLICE, "_borrowed")
+    edges = one_per_instant(_slice_edges(sliced.where(slicing.is_heavy), reach))
+    padded = sliced.unionByName(_lend_to_neighbours(edges, reach))
+    return windowed(padded).where(~F.col("_borrowed")).drop(SLICE, "_borrowed")
 
 
 def number_runs(spans: DataFrame, first: Column, last: Column, max_step: int) -> DataFrame:
@@ -68,7 +72,7 @@ def number_runs(spans: DataFrame, first: Column, last: Column, max_step: int) ->
 
 def _slice_edges(sliced: DataFrame, reach: int) -> DataFrame:
     """Each slice's rows at the instants that windows in other slices can reach."""
-    inward = Window.partitionBy(*_PART).orderBy(F.desc("ts") if reach < 0 else F.asc("ts"))
+    inward = Window.partitionBy(*_SLICE_KEY).orderBy(F.desc("ts") if reach < 0 else F.asc("ts"))
     ranked = sliced.withColumn("_depth", F.dense_rank().over(inward))
     return ranked.where(F.col("_depth") <= abs(reach)).drop("_depth")
 

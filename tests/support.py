@@ -6,16 +6,19 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetwatt import plain_sql, schemas
 from fleetwatt.schemas import Table
+from fleetwatt.sources import files
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
 TABLES = [
@@ -135,6 +138,21 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at(control_file: str) -> Iterator[None]:
+    """Expect the block to be cut short when it is about to write a commit or marker file."""
+    write_text = files.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if control_file in path:
+            raise RuntimeError("stopped by the test")
+        write_text(spark, path, text)
+
+    with patch.object(files, "write_text", write_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _as_text(values: pd.Series) -> pd.Series:
     if pd.api.types.infer_dtype(values) in ("date", "datetime", "datetime64"):
         text = pd.to_datetime(values, utc=True).dt.as_unit("us").array.asi8.astype(str)
