@@ -57,7 +57,7 @@ _OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules that take a session first."""
+    """Every job by name: the job modules' public functions from a session to a DataFrame."""
     return {
         name: function
         for module in _JOB_MODULES
@@ -65,7 +65,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters), None) == "spark"
+        and function.__annotations__.get("spark") == "SparkSession"
+        and function.__annotations__.get("return") == "DataFrame"
     }
 
 

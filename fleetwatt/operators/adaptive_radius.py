@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import accuracy
+from fleetwatt.functions.assets import WIND
 from fleetwatt.functions.numeric import clip
 from fleetwatt.operators.conformal import SCORE, TARGET_COVERAGE, radii
+from fleetwatt.operators.joins import with_capacity
+from fleetwatt.operators.readings import dated
 from fleetwatt.operators.slicing import small_group_rows
 from fleetwatt.sources.scratch import materialize
 
 STEP_SHARE_OF_CAPACITY = 0.1
-COLUMNS = ["event_date", "row_count", "radius_mw", "coverage", "next_radius_mw"]
 
+_STATE = ["asset_id", "capacity_mw", "radius_mw"]
 # An error this close to the radius counts as covered, so rounding can't flip a tie.
 _TOLERANCE_MW = 1e-7
 _HISTORY_TYPE = (
@@ -27,20 +30,20 @@ _HISTORY_TYPE = (
 )
 
 
-def steer_radii(forecasts: DataFrame) -> DataFrame:
+def steer_radii(forecasts: DataFrame, assets: DataFrame) -> DataFrame:
     """Per farm and ``event_date``: the radius in force, its coverage, and the next day's radius."""
-    errors = forecasts.dropna(subset=SCORE).select("asset_id", "event_date", "capacity_mw", SCORE)
+    errors = dated(forecasts).dropna(subset=SCORE).select("asset_id", "event_date", SCORE)
     farms = materialize(
         errors.groupBy("asset_id").agg(
             F.min("event_date").alias("event_date"), F.count("*").alias("rows")
         )
     )
     first_days = errors.join(farms, ["asset_id", "event_date"])
-    starts = materialize(radii(first_days, ["asset_id", "rows"]))
+    starts = materialize(with_capacity(radii(first_days, ["asset_id", "rows"]), assets, WIND))
 
     busy = F.col("rows") > small_group_rows(forecasts.sparkSession)
-    history = _fold_days(errors, starts.where(~busy).select("asset_id", "radius_mw"))
-    for step in _advance_day_by_day(errors, starts.where(busy).select("asset_id", "radius_mw")):
+    history = _fold_days(errors, starts.where(~busy).select(*_STATE))
+    for step in _advance_day_by_day(errors, starts.where(busy).select(*_STATE)):
         history = history.unionByName(step)
     return history
 
@@ -69,12 +72,11 @@ def _fold_days(errors: DataFrame, starts: DataFrame) -> DataFrame:
         )
         return F.concat(history, today.cast(_HISTORY_TYPE))
 
-    farm = ["asset_id", "capacity_mw", "radius_mw"]
     farms = (
         errors.join(starts, "asset_id")
-        .groupBy(*farm, "event_date")
+        .groupBy(*_STATE, "event_date")
         .agg(F.collect_list(SCORE).alias("errors"))
-        .groupBy(*farm)
+        .groupBy(*_STATE)
         .agg(F.sort_array(F.collect_list(F.struct("event_date", "errors"))).alias("days"))
     )
     history = F.aggregate("days", F.array().cast(_HISTORY_TYPE), step)
@@ -97,11 +99,10 @@ def _advance_day_by_day(errors: DataFrame, state: DataFrame) -> list[DataFrame]:
         today = materialize(
             errors.where(F.col("step") == step)
             .join(state, "asset_id")
-            .groupBy("asset_id", "event_date", "capacity_mw", "radius_mw")
+            .groupBy(*_STATE, "event_date")
             .agg(F.count("*").alias("row_count"), coverage.alias("coverage"))
             .withColumn("next_radius_mw", _next_radius(F.col("radius_mw"), F.col("coverage")))
-            .select("asset_id", *COLUMNS)
         )
-        steps.append(today)
-        state = today.select("asset_id", F.col("next_radius_mw").alias("radius_mw"))
+        steps.append(today.drop("capacity_mw"))
+        state = today.withColumn("radius_mw", F.col("next_radius_mw")).select(*_STATE)
     return steps

@@ -23,6 +23,7 @@ from fleetwatt.operators.splits import (
     is_train,
     positional_rank,
     quantile_rank,
+    split_by_asset,
     split_each_asset,
 )
 from fleetwatt.schemas import (
@@ -41,19 +42,21 @@ SCORE = "absolute_error_mw"
 # The week whose day-ahead outcomes are all known when a date begins, in days before that date.
 KNOWN_WEEK_DAYS_BACK = (2, 8)
 
+# Grouping by all of these keeps a farm's split with its radius, so that its rows need one join.
+_SPLIT_FARM = ["asset_id", "cutoff_ts", "asset_rows"]
 
-def wind_forecasts(log: DataFrame, assets: DataFrame | None = None) -> DataFrame:
-    """Cleaned wind forecasts with their regime, absolute error and, given assets, capacity."""
+
+def wind_forecasts(log: DataFrame) -> DataFrame:
+    """Cleaned wind forecasts with their regime and absolute error."""
     numbers = [FORECAST_SPEED, WIND_TARGET, WIND_PREDICTION]
     require_columns(log, [*KEY, *numbers], "the wind forecasts")
     rows = log.select(*KEY, *numbers).withColumns(finite_columns(numbers))
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "wind_regime": wind_regime(FORECAST_SPEED),
             SCORE: accuracy.absolute_error(WIND_TARGET, WIND_PREDICTION),
         }
     )
-    return rows if assets is None else with_capacity(rows, assets, WIND)
 
 
 def conformal_rank(coverage: float = TARGET_COVERAGE) -> Rank:
@@ -111,14 +114,15 @@ def coverage_metrics() -> list[Column]:
     ]
 
 
-def holdout_intervals(forecasts: DataFrame, coverage: float = TARGET_COVERAGE) -> DataFrame:
+def holdout_intervals(
+    forecasts: DataFrame, assets: DataFrame, coverage: float = TARGET_COVERAGE
+) -> DataFrame:
     """Intervals for each farm's later rows, calibrated on its earlier ones.
 
     A farm without an error among its earlier rows gets none.
     """
-    split = split_each_asset(forecasts, quantile_rank())
-    calibrated = radii(split.where(is_train()), ["asset_id"], coverage).drop("value_count")
-    return with_interval(split.where(is_test()).join(materialize(calibrated), "asset_id"))
+    earlier = split_each_asset(forecasts, quantile_rank()).where(is_train())
+    return _test_intervals(forecasts, radii(earlier, _SPLIT_FARM, coverage), assets)
 
 
 def interval_report(intervals: DataFrame) -> DataFrame:
@@ -132,62 +136,74 @@ def interval_report(intervals: DataFrame) -> DataFrame:
     )
 
 
-def calibration_curve(forecasts: DataFrame, levels_pct: Sequence[int]) -> DataFrame:
+def calibration_curve(
+    forecasts: DataFrame, assets: DataFrame, levels_pct: Sequence[int]
+) -> DataFrame:
     """For each target level, the coverage and width that the farms' own radii achieve together."""
-    split = split_each_asset(forecasts, quantile_rank()).dropna(subset=SCORE)
-    calibrated = radii_at_levels(split.where(is_train()), ["asset_id"], levels_pct)
-    targets = calibrated.select("asset_id", F.col("coverage_pct").alias("target_pct"), "radius_mw")
-    tested = with_interval(split.where(is_test()).join(materialize(targets), "asset_id"))
-    return tested.groupBy("target_pct").agg(*coverage_metrics())
+    earlier = split_each_asset(forecasts, quantile_rank()).where(is_train())
+    targets = radii_at_levels(earlier, _SPLIT_FARM, levels_pct)
+    tested = _test_intervals(forecasts.dropna(subset=SCORE), targets, assets)
+    return tested.groupBy(F.col("coverage_pct").alias("target_pct")).agg(*coverage_metrics())
 
 
 def calibrate_regimes(
-    forecasts: DataFrame, coverage: float = TARGET_COVERAGE
-) -> tuple[DataFrame, DataFrame]:
-    """Each farm's radius for every wind regime, and the intervals that they give its later rows.
+    forecasts: DataFrame, assets: DataFrame, coverage: float = TARGET_COVERAGE
+) -> DataFrame:
+    """Per farm: its cutoff, capacity, ``overall_radius_mw`` and a list of its four ``regimes``.
 
     The first 80% of a farm's rows calibrate. A regime with too few of them falls back on the
-    farm's ``overall_radius_mw``, and a radius without any error behind it is 0.
+    overall radius, and a radius without any error behind it is 0. The result is stored.
     """
     split = split_each_asset(forecasts, positional_rank())
-    found = radii(
-        with_pooled_group(split.where(is_train()), "wind_regime"),
-        ["asset_id", "wind_regime"],
-        coverage,
-    )
-    by_regime = F.map_from_entries(F.collect_list(F.struct("wind_regime", "radius_mw")))
-    sizes = [
-        F.struct(
+    groups = with_pooled_group(split.where(is_train()), "wind_regime")
+    found = radii(groups, ["asset_id", "wind_regime"], coverage)
+    overall = F.zeroifnull(F.try_element_at("radii", F.lit(ALL)))
+
+    def calibration_rows(regime: str) -> Column:
+        return F.count_if(is_train() & (F.col("wind_regime") == regime)).alias(regime)
+
+    def calibration(regime: str) -> Column:
+        fallback = F.col(regime) < MIN_CALIBRATION_ROWS
+        own = F.zeroifnull(F.try_element_at("radii", F.lit(regime)))
+        return F.struct(
             F.lit(regime).alias("wind_regime"),
-            F.count_if(is_train() & (F.col("wind_regime") == regime)).alias("calibration_rows"),
+            F.col(regime).alias("calibration_rows"),
+            fallback.alias("used_fallback"),
+            F.when(fallback, overall).otherwise(own).alias("radius_mw"),
         )
-        for regime in REGIME_LIMITS_MS
-    ]
-    fallback = F.col("calibration_rows") < MIN_CALIBRATION_ROWS
-    source = F.when(fallback, ALL).otherwise(F.col("wind_regime"))
-    regimes = materialize(
-        split.groupBy("asset_id")
-        .agg(F.array(*sizes).alias("sizes"))
-        .join(found.groupBy("asset_id").agg(by_regime.alias("radii")), "asset_id", "left")
-        .select("asset_id", "radii", F.inline("sizes"))
-        .withColumns(
-            {
-                "used_fallback": fallback,
-                "radius_mw": F.zeroifnull(F.try_element_at("radii", source)),
-                "overall_radius_mw": F.zeroifnull(F.try_element_at("radii", F.lit(ALL))),
-            }
+
+    farms = (
+        split.groupBy("asset_id", "cutoff_ts")
+        .agg(*map(calibration_rows, REGIME_LIMITS_MS))
+        .join(found.groupBy("asset_id").agg(radii_by_regime()), "asset_id", "left")
+        .select(
+            "asset_id",
+            "cutoff_ts",
+            overall.alias("overall_radius_mw"),
+            F.array(*map(calibration, REGIME_LIMITS_MS)).alias("regimes"),
         )
-        .drop("radii")
     )
-    lookup = regimes.select("asset_id", "wind_regime", "radius_mw")
-    tested = split.where(is_test()).join(lookup, ["asset_id", "wind_regime"], "left")
-    return regimes, with_interval(tested)
+    return materialize(with_capacity(farms, assets, WIND))
+
+
+def radii_by_regime() -> Column:
+    """Aggregate: ``radii``, a map from each regime, and from ``ALL``, to its radius."""
+    return F.map_from_entries(F.collect_list(F.struct("wind_regime", "radius_mw"))).alias("radii")
+
 
+def regime_intervals(forecasts: DataFrame, farms: DataFrame) -> DataFrame:
+    """Intervals for the later rows of the farms that ``calibrate_regimes`` describes."""
+    lookup = F.map_from_arrays("regimes.wind_regime", "regimes.radius_mw").alias("radii")
+    split = split_by_asset(forecasts, farms.select("asset_id", "cutoff_ts", "capacity_mw", lookup))
+    radius = F.try_element_at("radii", "wind_regime")
+    return with_interval(split.where(is_test()).withColumn("radius_mw", radius).drop("radii"))
 
-def regime_coverage(regimes: DataFrame, intervals: DataFrame) -> DataFrame:
+
+def regime_coverage(farms: DataFrame, intervals: DataFrame) -> DataFrame:
     """The radii of ``calibrate_regimes`` with the coverage that each one achieved."""
     keys = ["asset_id", "wind_regime"]
     achieved = intervals.groupBy(*keys).agg(*coverage_metrics())
+    regimes = farms.select("asset_id", F.inline("regimes"))
     return regimes.join(achieved, keys, "left").select(
         *keys,
         "calibration_rows",
@@ -209,3 +225,8 @@ def trailing_radii(forecasts: DataFrame, *by: str) -> DataFrame:
     found = radii(errors, ["asset_id", "event_date", *by])
     found = found.withColumnRenamed("value_count", "calibration_rows")
     return found.where(F.col("calibration_rows") >= MIN_CALIBRATION_ROWS)
+
+
+def _test_intervals(forecasts: DataFrame, farm_radii: DataFrame, assets: DataFrame) -> DataFrame:
+    farms = materialize(with_capacity(farm_radii, assets, WIND))
+    return with_interval(split_by_asset(forecasts, farms).where(is_test()))

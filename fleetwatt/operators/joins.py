@@ -26,13 +26,18 @@ def join_one_to_one(
     return sides[0].join(sides[1], list(keys))
 
 
+def listed_capacities(assets: DataFrame) -> DataFrame:
+    """The assets for which the register lists a finite, positive ``capacity_mw``."""
+    return assets.where(finite("capacity_mw") > 0).select("asset_id", "capacity_mw")
+
+
 def with_capacity(rows: DataFrame, assets: DataFrame, kind: str | None = None) -> DataFrame:
-    """Add each asset's ``capacity_mw`` where the register lists a finite, positive one.
+    """Add each asset's listed ``capacity_mw``.
 
     Other assets get the standard capacity of ``kind``, or null if no kind is given.
     """
-    listed = assets.where(finite("capacity_mw") > 0).select("asset_id", "capacity_mw")
-    joined = rows.join(listed, "asset_id", "left").select(*rows.columns, "capacity_mw")
+    joined = rows.join(listed_capacities(assets), "asset_id", "left")
+    joined = joined.select(*rows.columns, "capacity_mw")
     return joined.fillna({"capacity_mw": STANDARD_CAPACITY_MW[kind]}) if kind else joined
 
 

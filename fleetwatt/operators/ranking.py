@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnOrName, as_column
-from fleetwatt.operators.slicing import SLICE, plan_slices
+from fleetwatt.functions.numeric import clip
+from fleetwatt.operators.slicing import find_heavy_groups
 
 # Given the number of values in a group, the rank wanted of it, counted from 1.
 Rank = Callable[[Column], Column]
 
+_MISSED_RANK = "A quantile sketch was off by more than four times its guaranteed error"
+
 
 def top_per_group(
     rows: DataFrame,
@@ -68,15 +71,27 @@ def order_statistics(
 
     The result has the keys, which must not be null, ``value_count`` and one column per rank. Null
     values are skipped, groups without values don't appear, and a rank out of range gives null.
+    Each group is sorted by one task, a heavy one only after it has been shrunk.
     """
     values = rows.select(*keys, as_column(value).alias("_value")).dropna(subset="_value")
-    slicing = plan_slices(values, keys, "_value")
-    ranked = _rank_whole_groups(values.where(~slicing.is_heavy), keys)
-    if slicing.needed:
-        sliced = slicing.assign(values.where(slicing.is_heavy))
-        heavy = _rank_wanted_slices(sliced, keys, list(ranks.values()))
-        return _pick(ranked, keys, ranks).unionByName(_pick(heavy, keys, ranks))
-    return _pick(ranked, keys, ranks)
+    tallies = values.withColumns({"_weight": F.lit(1), "_exact": F.lit(True)})
+    if heavy := find_heavy_groups(values, keys):
+        narrowed = _lump_far_values(values.where(heavy.holds_row), keys, ranks, heavy.pieces)
+        tallies = tallies.where(~heavy.holds_row).unionByName(narrowed)
+
+    ordered = Window.partitionBy(*keys).orderBy("_value")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight, through = F.col("_weight"), F.col("_through")
+    ranked = tallies.withColumns(
+        {"value_count": F.sum(weight).over(whole), "_through": F.sum(weight).over(so_far)}
+    )
+    found = F.when(F.col("_exact"), F.col("_value")).otherwise(F.raise_error(_MISSED_RANK))
+    picks = [
+        F.max(F.when(rank(F.col("value_count")).between(through - weight + 1, through), found))
+        for rank in ranks.values()
+    ]
+    return ranked.groupBy(*keys, "value_count").agg(*picks).toDF(*keys, "value_count", *ranks)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
@@ -86,46 +101,34 @@ def medians(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str
     return found.select(*keys, ((F.col("low") + F.col("high")) / 2).alias(name))
 
 
-def _rank_whole_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each value its group's ``value_count`` and the ranks ``(_after, _through]`` it takes."""
-    ordered = Window.partitionBy(*keys).orderBy("_value")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.withColumns(
-        {"value_count": F.count("*").over(whole), "_through": F.row_number().over(ordered)}
-    ).withColumn("_after", F.col("_through") - 1)
-
-
-def _rank_wanted_slices(sliced: DataFrame, keys: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
-    """As ``_rank_whole_groups``, but sorting only the slices that hold a wanted rank.
+def _lump_far_values(
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], pieces: int
+) -> DataFrame:
+    """Shrink heavy groups to weighted rows that still have the same value at each wanted rank.
 
-    Equal values are counted before they are shuffled, so a mass of ties costs one row.
+    A quantile sketch brackets each rank in a range that holds about one piece of the group. Values
+    within a bracket are kept, with ties counted into one row, and those between two brackets are
+    counted into one lump. Both happen before the shuffle.
     """
-    parts = [*keys, SLICE]
-    group = Window.partitionBy(*keys)
-    through = F.sum("count").over(group.orderBy(SLICE))
-    wanted = (
-        sliced.groupBy(*parts)
-        .count()
-        .withColumns({"value_count": F.sum("count").over(group), "_through": through})
-        .withColumn("_after", F.col("_through") - F.col("count"))
-        .where(F.array_contains(F.array(*map(_holds, ranks)), True))
-        .select(*parts, "value_count", F.col("_after").alias("_start"))
+    steps = 4 * pieces
+    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    sketches = values.groupBy(*keys).agg(
+        F.count("*").alias("_count"), F.percentile_approx("_value", levels, 4 * steps).alias("_at")
     )
-    # One row per heavy group and rank, and plan_slices bounds the number of heavy groups.
-    candidates = sliced.join(F.broadcast(wanted), parts)
-    within_slice = F.sum("count").over(Window.partitionBy(*parts).orderBy("_value"))
+    edges = []
+    for rank in ranks.values():
+        step = F.floor(steps * rank(F.col("_count")) / F.col("_count")).cast("int")
+        edges += [F.col("_at")[clip(step + margin, 0, steps)] for margin in (-1, 2)]
+    # One row per heavy group, and find_heavy_groups bounds their number.
+    brackets = F.broadcast(sketches.select(*keys, F.array(*edges).alias("_edges")))
+
+    value = F.col("_value")
+    bounds = [(F.col("_edges")[i], F.col("_edges")[i + 1]) for i in range(0, len(edges), 2)]
+    kept = F.coalesce(*[F.when(value.between(low, high), value) for low, high in bounds])
+    brackets_below = sum((value > high).cast("int") for _, high in bounds)
     return (
-        candidates.groupBy(*parts, "value_count", "_start", "_value")
-        .count()
-        .withColumn("_through", F.col("_start") + within_slice)
-        .withColumn("_after", F.col("_through") - F.col("count"))
+        values.join(brackets, list(keys))
+        .groupBy(*keys, kept.alias("_kept"), brackets_below)
+        .agg(F.min(value).alias("_value"), F.count("*").alias("_weight"))
+        .select(*keys, "_value", "_weight", F.col("_kept").isNotNull().alias("_exact"))
     )
-
-
-def _holds(rank: Rank) -> Column:
-    return rank(F.col("value_count")).between(F.col("_after") + 1, F.col("_through"))
-
-
-def _pick(ranked: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    picks = [F.max(F.when(_holds(k), F.col("_value"))).alias(name) for name, k in ranks.items()]
-    return ranked.groupBy(*keys, "value_count").agg(*picks)

@@ -24,10 +24,18 @@ SLICE = "_slice"
 SMALL_GROUP_SETTING = "spark.fleetwatt.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 100_000
 
-# A group is heavy beyond a quarter of a task's fair share, and its slices are a quarter of that.
+# A group is heavy beyond a quarter of a task's fair share, and its pieces are a quarter of that.
 _GROUPS_PER_TASK = 4
-_SLICES_PER_GROUP = 4
-_MAX_SLICES = 20_000
+_PIECES_PER_GROUP = 4
+_MAX_PIECES = 20_000
+
+
+@dataclass(frozen=True)
+class HeavyGroups:
+    """Which rows belong to a heavy group, and into how many pieces those rows should be cut."""
+
+    holds_row: Column
+    pieces: int
 
 
 @dataclass(frozen=True)
@@ -64,32 +72,38 @@ def small_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], position: ColumnOrName) -> Slicing:
-    """Find the heavy groups of the rows and cut them along a finite, non-null number.
+def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
+    """The groups that are too large for one task, if there are any.
 
-    This reads only the key and position columns, so give it rows that are cheap to scan. What it
-    collects is bounded by the number of shuffle partitions: no more than ``shares`` groups can
-    each hold more than one in ``shares`` rows.
+    This is one pass over the key columns, so give it rows that are cheap to scan. What it collects
+    is bounded by the number of shuffle partitions, whatever the size of the data: fewer than
+    ``shares`` groups can each hold more than one in ``shares`` rows.
     """
-    position = as_column(position)
     group = F.xxhash64(*keys) if keys else F.lit(0)
     shares = _GROUPS_PER_TASK * parallelism(rows.sparkSession)
-    limit = small_group_rows(rows.sparkSession)
+    small = small_group_rows(rows.sparkSession)
 
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
-    largest = sizes.orderBy(F.desc("count")).limit(shares).collect()
-    if largest:
-        limit = max(limit, rows.count() / shares)
-    heavy = {group_hash: size for group_hash, size in largest if size > limit}
+    counted = rows.select(group.alias("group")).rollup("group").count()
+    large = counted.where(F.col("count") > small).orderBy(F.desc("count"), "group")
+    sizes = dict(large.limit(shares + 1).collect())
+    limit = max(small, sizes.pop(None, 0) / shares)
+    heavy = {group_hash: size for group_hash, size in sizes.items() if size > limit}
     if not heavy:
-        return Slicing(position, F.lit(False))
+        return None
+    pieces = math.ceil(_PIECES_PER_GROUP * sum(heavy.values()) / limit)
+    return HeavyGroups(group.isin(list(heavy)), min(pieces, _MAX_PIECES))
+
 
-    is_heavy = group.isin(list(heavy))
-    slices = min(_MAX_SLICES, math.ceil(_SLICES_PER_GROUP * sum(heavy.values()) / limit))
-    positions = rows.where(is_heavy).select(position.cast("double").alias("position"))
-    levels = [cut / slices for cut in range(1, slices)]
-    cuts = positions.approxQuantile("position", levels, relativeError=0.25 / slices)
-    return Slicing(position, is_heavy, tuple(cuts))
+def plan_slices(rows: DataFrame, keys: Sequence[str], position: ColumnOrName) -> Slicing:
+    """Find the heavy groups of the rows and cut them along a finite, non-null number."""
+    position = as_column(position)
+    heavy = find_heavy_groups(rows, keys)
+    if heavy is None:
+        return Slicing(position, F.lit(False))
+    positions = rows.where(heavy.holds_row).select(position.cast("double").alias("position"))
+    levels = [cut / heavy.pieces for cut in range(1, heavy.pieces)]
+    cuts = positions.approxQuantile("position", levels, relativeError=0.25 / heavy.pieces)
+    return Slicing(position, heavy.holds_row, tuple(cuts))
 
 
 def running_totals(

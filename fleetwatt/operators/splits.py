@@ -75,12 +75,21 @@ def split_fleet(rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     return rows.withColumn("split", _side(instant(fleet_cutoff(rows, share))))
 
 
+def asset_cutoffs(rows: DataFrame, last_train_rank: Rank) -> DataFrame:
+    """Each asset's ``cutoff_ts``, null if it has no training row, and its ``asset_rows``."""
+    found = order_statistics(rows, ["asset_id"], F.unix_micros("ts"), {"cutoff": last_train_rank})
+    cutoff = F.timestamp_micros("cutoff").alias("cutoff_ts")
+    return found.select("asset_id", cutoff, F.col("value_count").alias("asset_rows"))
+
+
+def split_by_asset(rows: DataFrame, per_asset: DataFrame) -> DataFrame:
+    """Join a stored table that has each asset's ``cutoff_ts``, and add ``split`` by it."""
+    return rows.join(per_asset, "asset_id").withColumn("split", _side(F.col("cutoff_ts")))
+
+
 def split_each_asset(rows: DataFrame, last_train_rank: Rank) -> DataFrame:
-    """Add ``split`` by each asset's own cutoff, and its number of rows as ``asset_rows``."""
-    cutoffs = order_statistics(rows, ["asset_id"], F.unix_micros("ts"), {"_cut": last_train_rank})
-    cutoffs = materialize(cutoffs.withColumnRenamed("value_count", "asset_rows"))
-    joined = rows.join(cutoffs, "asset_id")
-    return joined.withColumn("split", _side(F.timestamp_micros("_cut"))).drop("_cut")
+    """Add ``split`` by each asset's own cutoff, with the columns of ``asset_cutoffs``."""
+    return split_by_asset(rows, materialize(asset_cutoffs(rows, last_train_rank)))
 
 
 def _side(cutoff: Column) -> Column:

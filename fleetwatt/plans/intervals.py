@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import accuracy
+from fleetwatt.functions.assets import WIND
 from fleetwatt.operators import conformal
 from fleetwatt.operators.adaptive_radius import steer_radii
 from fleetwatt.operators.conformal import SCORE, TARGET_COVERAGE
 from fleetwatt.operators.evaluation import worst_per_asset
+from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import dated
 from fleetwatt.operators.reporting import nest, require_rows, rounded, with_pooled_group
 from fleetwatt.operators.risk import residual
@@ -49,20 +51,22 @@ def wind_regime_intervals(
 
 def conformal_interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each farm how well its 80% intervals held on later forecasts."""
-    report = conformal.interval_report(conformal.holdout_intervals(_forecasts(spark, data_dir)))
+    report = conformal.interval_report(conformal.holdout_intervals(*read_wind(spark, data_dir)))
     sizes = ["asset_id", "calibration_rows", "test_rows"]
     return report.select(*sizes, *report.drop(*sizes).columns)
 
 
 def worst_interval_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each farm's ten worst tested forecasts, with their intervals and whether these held."""
-    intervals = conformal.holdout_intervals(_forecasts(spark, data_dir))
+    intervals = conformal.holdout_intervals(*read_wind(spark, data_dir))
     return _worst(intervals).withColumnsRenamed(_AS_PERCENTILES)
 
 
 def regime_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each farm's radius and achieved coverage per regime, and show where it fell back."""
-    return conformal.regime_coverage(*conformal.calibrate_regimes(_forecasts(spark, data_dir)))
+    forecasts, assets = read_wind(spark, data_dir)
+    farms = conformal.calibrate_regimes(forecasts, assets)
+    return conformal.regime_coverage(farms, conformal.regime_intervals(forecasts, farms))
 
 
 def fleet_conformal_radii(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,28 +78,35 @@ def fleet_conformal_radii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check across target levels whether intervals cover as often as they promise."""
-    return conformal.calibration_curve(_forecasts(spark, data_dir), CURVE_LEVELS_PCT)
+    return conformal.calibration_curve(*read_wind(spark, data_dir), CURVE_LEVELS_PCT)
 
 
 def rolling_conformal_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recalibrate each farm's radius daily from the last week of known outcomes."""
-    scored = dated(_forecasts(spark, data_dir)).dropna(subset=SCORE)
-    radii = materialize(conformal.trailing_radii(scored))
+    forecasts, assets = read_wind(spark, data_dir)
+    scored = dated(forecasts).dropna(subset=SCORE)
+    radii = materialize(with_capacity(conformal.trailing_radii(scored), assets, WIND))
     intervals = conformal.with_interval(scored.join(radii, ["asset_id", "event_date"]))
     days = intervals.groupBy(*radii.columns).agg(*conformal.coverage_metrics())
-    return days.drop("mean_interval_width_mw")
+    return days.drop("capacity_mw", "mean_interval_width_mw")
 
 
 def adaptive_conformal_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steer each farm's radius toward 80% coverage: wider after misses, narrower after hits."""
-    return steer_radii(dated(_forecasts(spark, data_dir)))
+    return steer_radii(*read_wind(spark, data_dir))
+
+
+def read_wind(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cleaned wind forecast log and the plant register."""
+    log, assets = read_tables(spark, data_dir, WIND_LOG, ASSETS)
+    return conformal.wind_forecasts(log), assets
 
 
 @scratch_scope()
 def publish_conformal_intervals(log: DataFrame, assets: DataFrame, lake: Lake) -> DataFrame:
     """Store the farms' holdout intervals and their metadata, and report farms that get none."""
-    forecasts = conformal.wind_forecasts(log, assets)
-    intervals = materialize(conformal.holdout_intervals(forecasts))
+    forecasts = conformal.wind_forecasts(log)
+    intervals = conformal.holdout_intervals(forecasts, assets)
     report = conformal.interval_report(intervals)
     skipped = forecasts.select("asset_id").distinct().join(report, "asset_id", "anti")
     problem = "Farms without calibration errors or without later forecasts"
@@ -115,28 +126,26 @@ def publish_regime_intervals(log: DataFrame, assets: DataFrame, lake: Lake) -> D
 
     In this metadata ``bias_mw`` is the mean residual, so under-prediction is positive.
     """
-    regimes, intervals = conformal.calibrate_regimes(conformal.wind_forecasts(log, assets))
+    forecasts = conformal.wind_forecasts(log)
+    farms = conformal.calibrate_regimes(forecasts, assets)
+    intervals = conformal.regime_intervals(forecasts, farms)
     radius = F.col("radius_mw").alias("conformal_radius_mw")
     columns = [*KEY, FORECAST_SPEED, WIND_TARGET, WIND_PREDICTION, "wind_regime", radius]
     stored = lake.write(REGIME_TABLE, intervals.select(*columns, *_INTERVAL_COLUMNS))
 
-    farms = stored.groupBy("asset_id").agg(
+    results = stored.groupBy("asset_id").agg(
         F.lit(100 * TARGET_COVERAGE).alias("target_coverage_pct"),
         *conformal.coverage_metrics(),
         *accuracy.mae_and_rmse(WIND_TARGET, WIND_PREDICTION),
         F.avg(residual()).alias("bias_mw"),
     )
-    overall = regimes.select("asset_id", "overall_radius_mw").distinct()
-    by_regime = nest(rounded(conformal.regime_coverage(regimes, stored)), ["asset_id"], "regimes")
-    metadata = farms.join(overall, "asset_id").join(by_regime, "asset_id")
+    overall = farms.select("asset_id", "overall_radius_mw")
+    by_regime = nest(rounded(conformal.regime_coverage(farms, stored)), ["asset_id"], "regimes")
+    metadata = results.join(overall, "asset_id").join(by_regime, "asset_id")
     lake.write_report(REGIME_METADATA, _with_worst(metadata, stored))
     return stored
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conformal.wind_forecasts(*read_tables(spark, data_dir, WIND_LOG, ASSETS))
-
-
 def _worst(intervals: DataFrame) -> DataFrame:
     named = intervals.withColumnsRenamed({WIND_TARGET: "actual_mw", WIND_PREDICTION: "forecast_mw"})
     shown = named.select(*KEY, "actual_mw", "forecast_mw", *_INTERVAL_COLUMNS)

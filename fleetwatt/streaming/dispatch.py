@@ -18,6 +18,7 @@ from fleetwatt.models.boosting import BoostedModel, correct_physics
 from fleetwatt.models.specs import LIVE_WIND, Boosting
 from fleetwatt.operators import conformal, risk
 from fleetwatt.operators.datasets import with_wind_physics
+from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import dated
 from fleetwatt.operators.reporting import ALL, with_pooled_group
 from fleetwatt.operators.splits import fleet_cutoff
@@ -139,7 +140,7 @@ def _advise(forecasts: DataFrame, known: DataFrame, assets: DataFrame) -> DataFr
         F.try_element_at("radii", "wind_regime"), F.try_element_at("radii", F.lit(ALL))
     )
     rows = (
-        dated(conformal.wind_forecasts(forecasts, assets))
+        with_capacity(dated(conformal.wind_forecasts(forecasts)), assets, WIND)
         .join(materialize(radii.agg(by_regime.alias("radii"))), ["asset_id", DATE], "left")
         .withColumns({"conformal_radius_mw": radius, risk.SIGMA: radius / risk.P90_Z})
     )

@@ -19,7 +19,7 @@ from fleetwatt.streaming.feeds import drain, for_each_batch, replay
 
 LIVE_OUTCOMES = "silver/live_forecast_outcomes"
 LIVE_HEALTH = "gold/live_forecast_health"
-FARM_SIGMAS = "models/farm_sigmas"
+FARM_PARAMETERS = "models/farm_parameters"
 RESERVE_ALERTS = "gold/reserve_alerts"
 
 
@@ -41,9 +41,9 @@ def stream_reserve_alerts(
     """
     log, assets = read_tables(spark, data_dir, WIND_LOG, ASSETS)
     lake = Lake(spark, output_dir)
-    if not lake.has(FARM_SIGMAS):
-        lake.write(FARM_SIGMAS, risk.robust_sigmas(wind_forecasts(log), ["asset_id"]))
-    drain(maintain_alerts(replay(data_dir, WIND_LOG, lake), assets, lake.read(FARM_SIGMAS), lake))
+    if not lake.has(FARM_PARAMETERS):
+        lake.write(FARM_PARAMETERS, risk.farm_parameters(wind_forecasts(log), assets))
+    drain(maintain_alerts(replay(data_dir, WIND_LOG, lake), lake.read(FARM_PARAMETERS), lake))
     return risk.alert_episodes(VersionedTable(lake, RESERVE_ALERTS).read())
 
 
@@ -72,15 +72,12 @@ def maintain_health(forecasts: DataFrame, lake: Lake) -> DataStreamWriter:
     return for_each_batch(dated(scored), lake, "forecast_health", apply)
 
 
-def maintain_alerts(
-    log: DataFrame, assets: DataFrame, sigmas: DataFrame, lake: Lake
-) -> DataStreamWriter:
+def maintain_alerts(log: DataFrame, parameters: DataFrame, lake: Lake) -> DataStreamWriter:
     """Store each forecast that calls for reserve once, however often it is delivered."""
     alerts = VersionedTable(lake, RESERVE_ALERTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        forecasts = wind_forecasts(batch, assets).join(sigmas, "asset_id")
-        raised = dated(risk.reserve_alerts(risk.with_advice(forecasts)))
+        raised = dated(risk.reserve_alerts(risk.advise(wind_forecasts(batch), parameters)))
         alerts.merge(raised, lambda rows: rows.dropDuplicates(KEY), batch_id)
 
     return for_each_batch(log, lake, "reserve_alerts", apply)

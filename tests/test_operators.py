@@ -23,7 +23,7 @@ def telemetry(spark, *rows):
 
 
 def forecasts(spark, rows):
-    return conformal.wind_forecasts(frame(spark, WIND_LOG, rows), frame(spark, ASSETS, []))
+    return conformal.wind_forecasts(frame(spark, WIND_LOG, rows))
 
 
 def sides(split):
@@ -133,8 +133,8 @@ def test_the_conformal_radius_is_an_exact_rank(spark, count, radius):
 def test_a_regime_needs_ten_rows_for_its_own_radius(spark):
     speeds_and_errors = [(5.0, 1.0)] * 10 + [(8.0, 50.0)] * 9 + [(5.0, 0.0)] * 5
     rows = [wind_forecast(h, error, 0.0, v) for h, (v, error) in enumerate(speeds_and_errors)]
-    regimes, _ = conformal.calibrate_regimes(forecasts(spark, rows))
-    radii = dict(regimes.select("wind_regime", "radius_mw").collect())
+    (farm,) = conformal.calibrate_regimes(forecasts(spark, rows), frame(spark, ASSETS, [])).collect()
+    radii = {regime.wind_regime: regime.radius_mw for regime in farm.regimes}
     assert radii == {"LOW": 1, "MEDIUM": 50, "HIGH": 50, "EXTREME": 50}
 
 
@@ -143,7 +143,7 @@ def test_a_regime_needs_ten_rows_for_its_own_radius(spark):
 )
 def test_robust_sigma_ignores_storms_and_falls_back_when_errors_vanish(spark, errors, sigma):
     rows = forecasts(spark, [wind_forecast(h, 100.0 + e, 100.0) for h, e in enumerate(errors)])
-    assert column(risk.farm_sigmas(rows), risk.SIGMA) == [pytest.approx(sigma)]
+    assert column(risk.robust_sigmas(rows, ["asset_id"]), risk.SIGMA) == [pytest.approx(sigma)]
 
 
 def test_every_risk_class(spark):
