@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column
@@ -47,7 +48,7 @@ def finite_columns(names: Iterable[str]) -> dict[str, Column]:
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(lambda left, right: left & right, [F.col(name).isNotNull() for name in names])
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def clip(
@@ -62,6 +63,17 @@ def clip(
     return F.when(value.isNotNull(), clipped)
 
 
+def floor_share(count: Column, share: float) -> Column:
+    """``floor(count * share)`` in integer arithmetic, taking the share as the decimal written."""
+    numerator, denominator = Fraction(share).limit_denominator(1_000_000).as_integer_ratio()
+    return F.call_function("div", count * numerator, F.lit(denominator))
+
+
+def ceil_share(count: Column, share: float) -> Column:
+    """``ceil(count * share)`` in integer arithmetic. In doubles, 100 * 0.55 would give 56."""
+    return count - floor_share(count, 1 - share)
+
+
 def normal_cdf(z: ColumnOrName) -> Column:
     """The standard normal distribution function, to 1e-14 absolute and exactly 0.5 at zero."""
     z = as_column(z)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,17 +54,15 @@ class BoostedModel:
     def predict(
         self, rows: DataFrame, output: str = PREDICTION, only_where: Column | None = None
     ) -> DataFrame:
-        """Add the model's prediction. Rows outside ``only_where`` may lack features and get null."""
-        require_columns(rows, self.features, "the rows to score")
+        """Add the prediction. Rows outside ``only_where`` may lack features, and get null."""
+        features = self.features
+        require_columns(rows, features, "the rows to score")
         wanted = F.lit(True) if only_where is None else only_where
         # The row travels in a struct, so that filling its gaps for the model doesn't alter it.
-        inputs = rows.select(
-            F.struct(*rows.columns).alias("_row"),
-            wanted.alias("_wanted"),
-            *[F.when(wanted, F.col(name)).otherwise(0).alias(name) for name in self.features],
-        )
-        prediction = F.when(F.col("_wanted"), F.col(_OUTPUT))
-        return self.pipeline.transform(inputs).select("_row.*", prediction.alias(output))
+        packed = rows.select(F.struct("*").alias("_row"), wanted.alias("_wanted"))
+        filled = [f"if(_wanted, _row.{name}, 0) AS {name}" for name in features]
+        scored = self.pipeline.transform(packed.selectExpr("*", *filled))
+        return scored.selectExpr("_row.*", f"if(_wanted, {_OUTPUT}, NULL) AS {output}")
 
 
 def settings_for(spark: SparkSession, spec: ModelSpec) -> Boosting:
@@ -84,31 +82,21 @@ def fit(rows: DataFrame, spec: ModelSpec, settings: Boosting) -> tuple[BoostedMo
     if not row_count:
         raise NoUsableRowsError(f"No complete rows to train the {spec.name} model on")
 
-    stages = [
-        VectorAssembler(inputCols=list(spec.features), outputCol=_VECTOR),
-        GBTRegressor(
-            featuresCol=_VECTOR,
-            labelCol=spec.label,
-            predictionCol=_OUTPUT,
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            # MLlib fits each tree to the gradient of the squared error, which is twice the error.
-            stepSize=settings.learning_rate / 2,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.bins,
-            seed=settings.seed,
-        ),
-    ]
+    preparation = [VectorAssembler(inputCols=list(spec.features), outputCol=_VECTOR)]
     if spec.may_be_missing:
-        stages.insert(0, _mean_filler(dict(zip(spec.may_be_missing, means))))
+        preparation.insert(0, _mean_filler(dict(zip(spec.may_be_missing, means))))
     laid_out = (
-        rows.select(*KEY, *spec.features, spec.label)
-        .repartition(_partitions_for(row_count), *KEY)
-        .sortWithinPartitions(*KEY)
+        rows.select(F.xxhash64(*KEY).alias("_place"), *spec.features, spec.label)
+        .repartition(_partitions_for(row_count), "_place")
+        .sortWithinPartitions("_place")
     )
-    return BoostedModel(Pipeline(stages=stages).fit(laid_out)), row_count
+    # MLlib reads its input four times before it has cached a binned copy.
+    vectors = PipelineModel(preparation).transform(laid_out).select(_VECTOR, spec.label).persist()
+    try:
+        trees = _regressor(spec, settings).fit(vectors)
+    finally:
+        vectors.unpersist()
+    return BoostedModel(PipelineModel([*preparation, trees])), row_count
 
 
 def correct_physics(model: BoostedModel, rows: DataFrame) -> DataFrame:
@@ -122,6 +110,23 @@ def correct_physics(model: BoostedModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _regressor(spec: ModelSpec, settings: Boosting) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol=_VECTOR,
+        labelCol=spec.label,
+        predictionCol=_OUTPUT,
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        # MLlib fits each tree to the gradient of the squared error, which is twice the error.
+        stepSize=settings.learning_rate / 2,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.bins,
+        seed=settings.seed,
+    )
+
+
 def _mean_filler(means: dict[str, float | None]) -> SQLTransformer:
     """Fills gaps with training means. Unlike ``Imputer``, it accepts a sensor that never worked."""
     filled = [f"coalesce({name}, {mean or 0:.6e}) AS {name}" for name, mean in means.items()]

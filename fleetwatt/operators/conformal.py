@@ -13,27 +13,18 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnOrName, accuracy, as_column
 from fleetwatt.functions.assets import WIND
-from fleetwatt.functions.numeric import clip, finite_columns
+from fleetwatt.functions.numeric import ceil_share, clip, finite_columns
 from fleetwatt.functions.physics import REGIME_LIMITS_MS, wind_regime
+from fleetwatt.operators.groups import Groups, Rank, order_statistics
 from fleetwatt.operators.joins import with_capacity
-from fleetwatt.operators.ranking import Rank, ceil_share, order_statistics
-from fleetwatt.operators.reporting import ALL, with_pooled_group
 from fleetwatt.operators.splits import (
     is_test,
     is_train,
     positional_rank,
     quantile_rank,
-    split_by_asset,
     split_each_asset,
 )
-from fleetwatt.schemas import (
-    FORECAST_SPEED,
-    KEY,
-    WIND_PREDICTION,
-    WIND_TARGET,
-    require_columns,
-)
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.schemas import FORECAST_SPEED, KEY, WIND_PREDICTION, WIND_TARGET, require_columns
 
 TARGET_COVERAGE = 0.8
 MIN_CALIBRATION_ROWS = 10
@@ -42,9 +33,6 @@ SCORE = "absolute_error_mw"
 # The week whose day-ahead outcomes are all known when a date begins, in days before that date.
 KNOWN_WEEK_DAYS_BACK = (2, 8)
 
-# Grouping by all of these keeps a farm's split with its radius, so that its rows need one join.
-_SPLIT_FARM = ["asset_id", "cutoff_ts", "asset_rows"]
-
 
 def wind_forecasts(log: DataFrame) -> DataFrame:
     """Cleaned wind forecasts with their regime and absolute error."""
@@ -59,6 +47,11 @@ def wind_forecasts(log: DataFrame) -> DataFrame:
     )
 
 
+def rated_rows(farms: Groups, assets: DataFrame) -> DataFrame:
+    """The farms' rows with ``capacity_mw``, joined while they are still partitioned by farm."""
+    return farms.transform(lambda rows: with_capacity(rows, assets, WIND)).rows()
+
+
 def conformal_rank(coverage: float = TARGET_COVERAGE) -> Rank:
     """The rank of the error that serves as the radius."""
     return lambda count: F.least(count, ceil_share(count + 1, coverage))
@@ -71,7 +64,7 @@ def radii(rows: DataFrame, keys: Sequence[str], coverage: float = TARGET_COVERAG
 
 def radii_at_levels(rows: DataFrame, keys: Sequence[str], levels_pct: Sequence[int]) -> DataFrame:
     """One radius per group and ``coverage_pct``, all from the same pass."""
-    ranks = {f"radius_{level}": conformal_rank(level / 100) for level in levels_pct}
+    ranks = _ranks_at(levels_pct)
     levels = [
         F.struct(
             F.lit(level).alias("coverage_pct"),
@@ -117,18 +110,23 @@ def coverage_metrics() -> list[Column]:
 def holdout_intervals(
     forecasts: DataFrame, assets: DataFrame, coverage: float = TARGET_COVERAGE
 ) -> DataFrame:
-    """Intervals for each farm's later rows, calibrated on its earlier ones.
+    """Intervals for each farm's later rows, calibrated on its ``calibration_rows`` earlier ones.
 
     A farm without an error among its earlier rows gets none.
     """
-    earlier = split_each_asset(forecasts, quantile_rank()).where(is_train())
-    return _test_intervals(forecasts, radii(earlier, _SPLIT_FARM, coverage), assets)
+    farms = (
+        split_each_asset(Groups.of(forecasts, "asset_id"), quantile_rank())
+        .with_ranked(_calibration_score(), {"radius_mw": conformal_rank(coverage)})
+        .with_totals({"calibration_rows": F.count_if(is_train())})
+    )
+    tested = farms.where(is_test() & F.col("radius_mw").isNotNull())
+    return with_interval(rated_rows(tested, assets))
 
 
 def interval_report(intervals: DataFrame) -> DataFrame:
     """Per farm: the size of both periods, how its intervals held and how far forecasts were off."""
     return intervals.groupBy("asset_id").agg(
-        (F.max("asset_rows") - F.count("*")).alias("calibration_rows"),
+        F.max("calibration_rows").alias("calibration_rows"),
         F.max("radius_mw").alias("radius_mw"),
         *coverage_metrics(),
         *accuracy.mae_and_rmse(WIND_TARGET, WIND_PREDICTION),
@@ -140,78 +138,54 @@ def calibration_curve(
     forecasts: DataFrame, assets: DataFrame, levels_pct: Sequence[int]
 ) -> DataFrame:
     """For each target level, the coverage and width that the farms' own radii achieve together."""
-    earlier = split_each_asset(forecasts, quantile_rank()).where(is_train())
-    targets = radii_at_levels(earlier, _SPLIT_FARM, levels_pct)
-    tested = _test_intervals(forecasts.dropna(subset=SCORE), targets, assets)
-    return tested.groupBy(F.col("coverage_pct").alias("target_pct")).agg(*coverage_metrics())
+    farms = split_each_asset(Groups.of(forecasts, "asset_id"), quantile_rank())
+    ranks = _ranks_at(levels_pct)
+    tested = farms.with_ranked(_calibration_score(), ranks).where(is_test() & F.isnotnull(SCORE))
+    targets = F.explode(F.map_from_arrays(F.lit(list(levels_pct)), F.array(*ranks)))
+    rows = rated_rows(tested, assets).select("*", targets.alias("target_pct", "radius_mw"))
+    return with_interval(rows).groupBy("target_pct").agg(*coverage_metrics())
 
 
-def calibrate_regimes(
+def regime_intervals(
     forecasts: DataFrame, assets: DataFrame, coverage: float = TARGET_COVERAGE
 ) -> DataFrame:
-    """Per farm: its cutoff, capacity, ``overall_radius_mw`` and a list of its four ``regimes``.
+    """All rows with their ``split`` and the interval that their farm and wind regime give them.
 
     The first 80% of a farm's rows calibrate. A regime with too few of them falls back on the
-    overall radius, and a radius without any error behind it is 0. The result is stored.
+    farm's ``overall_radius_mw``, and a radius without any error behind it is 0.
     """
-    split = split_each_asset(forecasts, positional_rank())
-    groups = with_pooled_group(split.where(is_train()), "wind_regime")
-    found = radii(groups, ["asset_id", "wind_regime"], coverage)
-    overall = F.zeroifnull(F.try_element_at("radii", F.lit(ALL)))
+    score, rank = _calibration_score(), conformal_rank(coverage)
+    farms = (
+        split_each_asset(Groups.of(forecasts, "asset_id"), positional_rank())
+        .with_ranked(score, {"overall_radius_mw": rank})
+        .with_ranked(score, {"radius_mw": rank}, by=["wind_regime"])
+        .with_totals({"calibration_rows": F.count_if(is_train())}, by=["wind_regime"])
+    )
+    overall, own = F.zeroifnull("overall_radius_mw"), F.zeroifnull("radius_mw")
+    too_few = F.col("calibration_rows") < MIN_CALIBRATION_ROWS
+    radius = F.when(F.isnotnull("wind_regime"), F.when(too_few, overall).otherwise(own))
+    farms = farms.with_columns({"overall_radius_mw": overall, "radius_mw": radius})
+    return with_interval(rated_rows(farms, assets))
 
-    def calibration_rows(regime: str) -> Column:
-        return F.count_if(is_train() & (F.col("wind_regime") == regime)).alias(regime)
 
-    def calibration(regime: str) -> Column:
-        fallback = F.col(regime) < MIN_CALIBRATION_ROWS
-        own = F.zeroifnull(F.try_element_at("radii", F.lit(regime)))
+def regime_coverage(intervals: DataFrame) -> DataFrame:
+    """From ``regime_intervals``, each farm's four radii with the coverage that each achieved."""
+
+    def figures(regime: str) -> Column:
+        own = F.col("wind_regime") == regime
+        calibration_rows, tested = F.count_if(own & is_train()), own & is_test()
+        radius = F.coalesce(F.max(F.when(own, F.col("radius_mw"))), F.max("overall_radius_mw"))
         return F.struct(
             F.lit(regime).alias("wind_regime"),
-            F.col(regime).alias("calibration_rows"),
-            fallback.alias("used_fallback"),
-            F.when(fallback, overall).otherwise(own).alias("radius_mw"),
+            calibration_rows.alias("calibration_rows"),
+            F.count_if(tested).alias("test_rows"),
+            (calibration_rows < MIN_CALIBRATION_ROWS).alias("used_fallback"),
+            radius.alias("radius_mw"),
+            (100 * accuracy.share(F.when(tested, F.col("covered")))).alias("coverage_pct"),
         )
 
-    farms = (
-        split.groupBy("asset_id", "cutoff_ts")
-        .agg(*map(calibration_rows, REGIME_LIMITS_MS))
-        .join(found.groupBy("asset_id").agg(radii_by_regime()), "asset_id", "left")
-        .select(
-            "asset_id",
-            "cutoff_ts",
-            overall.alias("overall_radius_mw"),
-            F.array(*map(calibration, REGIME_LIMITS_MS)).alias("regimes"),
-        )
-    )
-    return materialize(with_capacity(farms, assets, WIND))
-
-
-def radii_by_regime() -> Column:
-    """Aggregate: ``radii``, a map from each regime, and from ``ALL``, to its radius."""
-    return F.map_from_entries(F.collect_list(F.struct("wind_regime", "radius_mw"))).alias("radii")
-
-
-def regime_intervals(forecasts: DataFrame, farms: DataFrame) -> DataFrame:
-    """Intervals for the later rows of the farms that ``calibrate_regimes`` describes."""
-    lookup = F.map_from_arrays("regimes.wind_regime", "regimes.radius_mw").alias("radii")
-    split = split_by_asset(forecasts, farms.select("asset_id", "cutoff_ts", "capacity_mw", lookup))
-    radius = F.try_element_at("radii", "wind_regime")
-    return with_interval(split.where(is_test()).withColumn("radius_mw", radius).drop("radii"))
-
-
-def regime_coverage(farms: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The radii of ``calibrate_regimes`` with the coverage that each one achieved."""
-    keys = ["asset_id", "wind_regime"]
-    achieved = intervals.groupBy(*keys).agg(*coverage_metrics())
-    regimes = farms.select("asset_id", F.inline("regimes"))
-    return regimes.join(achieved, keys, "left").select(
-        *keys,
-        "calibration_rows",
-        F.zeroifnull("test_rows").alias("test_rows"),
-        "used_fallback",
-        "radius_mw",
-        "coverage_pct",
-    )
+    regimes = F.array(*map(figures, REGIME_LIMITS_MS)).alias("regimes")
+    return intervals.groupBy("asset_id").agg(regimes).select("asset_id", F.inline("regimes"))
 
 
 def trailing_radii(forecasts: DataFrame, *by: str) -> DataFrame:
@@ -227,6 +201,9 @@ def trailing_radii(forecasts: DataFrame, *by: str) -> DataFrame:
     return found.where(F.col("calibration_rows") >= MIN_CALIBRATION_ROWS)
 
 
-def _test_intervals(forecasts: DataFrame, farm_radii: DataFrame, assets: DataFrame) -> DataFrame:
-    farms = materialize(with_capacity(farm_radii, assets, WIND))
-    return with_interval(split_by_asset(forecasts, farms).where(is_test()))
+def _calibration_score() -> Column:
+    return F.when(is_train(), F.col(SCORE))
+
+
+def _ranks_at(levels_pct: Sequence[int]) -> dict[str, Rank]:
+    return {f"radius_{level}": conformal_rank(level / 100) for level in levels_pct}

@@ -1,4 +1,8 @@
-"""Modelling tables: features paired with forecast weather and with the power a day later."""
+"""Modelling tables: features paired with forecast weather and with the power a day later.
+
+All of them start from raw or silver telemetry and from the raw weather feed. An ordinary asset's
+rows are shuffled once on the whole way from there to the finished table.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +13,70 @@ from fleetwatt.functions.assets import WIND, is_type
 from fleetwatt.functions.numeric import all_present
 from fleetwatt.functions.physics import power_curve
 from fleetwatt.models import specs
-from fleetwatt.operators.joins import join_one_to_one, with_capacity
-from fleetwatt.operators.readings import aligned_forecasts, first_forecasts
-from fleetwatt.operators.series import over_series, plan_series
-from fleetwatt.schemas import FORECAST_SPEED, HORIZON_HOURS, KEY, POWER, TARGET, WIND_TARGET
+from fleetwatt.operators.features import HISTORY_ROWS, has_features, series_features
+from fleetwatt.operators.groups import Groups
+from fleetwatt.operators.joins import join_weather_one_to_one, with_capacity
+from fleetwatt.operators.readings import aligned_forecasts, keyed_readings
+from fleetwatt.operators.series import (
+    into_slices,
+    out_of_slices,
+    over_series,
+    plan_series,
+    series_window,
+)
+from fleetwatt.operators.slicing import Slicing
+from fleetwatt.schemas import (
+    FORECAST_SPEED,
+    HORIZON_HOURS,
+    KEY,
+    MEASURES,
+    POWER,
+    TARGET,
+    WEATHER,
+    WIND_TARGET,
+    require_columns,
+)
+from fleetwatt.sources.scratch import materialize
 
 TARGET_ROWS_AHEAD = 24
 
 
+def features_with_weather(
+    observations: DataFrame, weather: DataFrame, weather_lead_hours: int = HORIZON_HOURS
+) -> Groups:
+    """By asset, every latest reading with its features and its first forecast, null if unknown."""
+    require_columns(observations, [*KEY, *MEASURES], "the telemetry")
+    require_columns(weather, WEATHER.columns, "the weather forecasts")
+    readings = keyed_readings(observations)
+    if "reading_id" not in readings.columns:
+        readings = readings.withColumn("reading_id", F.lit(0))
+    forecasts = aligned_forecasts(weather, weather_lead_hours)
+
+    def paired(chosen: Column, slicing: Slicing | None = None) -> DataFrame:
+        series = series_window(slicing)
+        joined = join_weather_one_to_one(
+            into_slices(readings.where(chosen), slicing, -HISTORY_ROWS, F.desc("reading_id")),
+            into_slices(forecasts.where(chosen), slicing, precedence=F.asc("weather_id")),
+            series,
+        )
+        return out_of_slices(joined.withColumns(series_features(series)), slicing)
+
+    slicing = plan_series(readings.select(*KEY).union(forecasts.select(*KEY)))
+    if slicing is None:
+        return Groups(("asset_id",), paired(F.lit(True)))
+    busy = paired(slicing.is_heavy, slicing)
+    return Groups(("asset_id",), paired(~slicing.is_heavy), busy, len(slicing.cuts) + 1)
+
+
+def is_paired() -> Column:
+    """Whether a row of ``features_with_weather`` has both its history and a weather forecast."""
+    return has_features() & F.col("weather_id").isNotNull()
+
+
 def labelled_rows(
-    features: DataFrame, weather: DataFrame, weather_lead_hours: int = HORIZON_HOURS
-) -> DataFrame:
-    """Feature rows that have a weather forecast, each with the power 24 such rows later.
+    observations: DataFrame, weather: DataFrame, weather_lead_hours: int = HORIZON_HOURS
+) -> Groups:
+    """By asset, the feature rows that have a forecast, each with the power 24 such rows later.
 
     The target is taken after the join, so hours without a forecast push it further out, as
     ``target_ts`` shows. An asset's last 24 rows have no target yet.
@@ -32,11 +88,11 @@ def labelled_rows(
             "target_ts": F.lead("ts", TARGET_ROWS_AHEAD).over(series),
         }
 
-    forecasts = first_forecasts(weather, weather_lead_hours)
-    joined = join_one_to_one(features, forecasts, KEY, ("telemetry", "weather"))
-    # No asset has more joined rows than forecasts, and those can be counted without the join.
-    slicing = plan_series(aligned_forecasts(weather, weather_lead_hours))
-    return over_series(joined, target, TARGET_ROWS_AHEAD, slicing=slicing)
+    paired = features_with_weather(observations, weather, weather_lead_hours).where(is_paired())
+    return paired.transform(
+        lambda rows: rows.withColumns(target(series_window())),
+        for_heavy=lambda rows: over_series(materialize(rows), target, TARGET_ROWS_AHEAD),
+    )
 
 
 def day_ahead_rows(labelled: DataFrame) -> DataFrame:
@@ -50,28 +106,28 @@ def has_type_features() -> Column:
     return F.greatest(*complete)
 
 
-def typed_day_ahead_rows(features: DataFrame, weather: DataFrame) -> DataFrame:
-    """The rows of solar, wind and battery assets that are complete for their type's features."""
+def typed_day_ahead_rows(observations: DataFrame, weather: DataFrame) -> Groups:
+    """By asset, the solar, wind and battery rows that are complete for their type's features."""
     modelled = is_type(*specs.BY_TYPE)
-    labelled = labelled_rows(features.where(modelled), weather.where(modelled))
+    labelled = labelled_rows(observations.where(modelled), weather.where(modelled))
     used = dict.fromkeys(name for spec in specs.BY_TYPE.values() for name in spec.features)
     complete = labelled.where(F.col(TARGET).isNotNull() & has_type_features())
-    return complete.select(*KEY, "asset_type", POWER, TARGET, *used)
+    return complete.transform(lambda rows: rows.select(*KEY, "asset_type", POWER, TARGET, *used))
 
 
-def wind_physics_rows(features: DataFrame, weather: DataFrame, assets: DataFrame) -> DataFrame:
+def wind_physics_rows(observations: DataFrame, weather: DataFrame, assets: DataFrame) -> DataFrame:
     """The complete wind rows with physics features of the wind forecast for a day later."""
-    rows = _wind_rows(features, weather, assets, HORIZON_HOURS)
+    rows = _wind_rows(observations, weather, assets, HORIZON_HOURS)
     rows = rows.withColumnRenamed("physics_forecast_mw", "physics_wind_power_mw")
     return rows.select(*KEY, *specs.WIND_PHYSICS.features, TARGET, POWER).dropna()
 
 
 def wind_residual_rows(
-    features: DataFrame, weather: DataFrame, assets: DataFrame, weather_lead_hours: int = 0
+    observations: DataFrame, weather: DataFrame, assets: DataFrame, weather_lead_hours: int = 0
 ) -> DataFrame:
     """The complete wind rows with what the physics forecast misses of the power a day later."""
     speed = F.col(FORECAST_SPEED)
-    rows = _wind_rows(features, weather, assets, weather_lead_hours).withColumns(
+    rows = _wind_rows(observations, weather, assets, weather_lead_hours).withColumns(
         {
             "wind_speed_squared": speed * speed,
             "wind_speed_cubed": speed * speed * speed,
@@ -93,11 +149,12 @@ def with_wind_physics(rows: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def _wind_rows(
-    features: DataFrame, weather: DataFrame, assets: DataFrame, weather_lead_hours: int
+    observations: DataFrame, weather: DataFrame, assets: DataFrame, weather_lead_hours: int
 ) -> DataFrame:
     wind = is_type(WIND)
-    labelled = labelled_rows(features.where(wind), weather.where(wind), weather_lead_hours)
-    return with_wind_physics(labelled, assets).withColumns(
+    farms = labelled_rows(observations.where(wind), weather.where(wind), weather_lead_hours)
+    rows = farms.transform(lambda labelled: with_wind_physics(labelled, assets)).rows()
+    return rows.withColumns(
         {
             "historical_capacity_factor": F.col("power_mw_lag_1") / F.col("capacity_mw"),
             "historical_capacity_factor_24h": F.col("power_mw_lag_24") / F.col("capacity_mw"),

@@ -36,9 +36,10 @@ def calendar_features() -> dict[str, Column]:
     return {"hour": utc.hour_of_day(), "dayofweek": utc.day_of_week()}
 
 
-def history_features(series: WindowSpec) -> dict[str, Column]:
-    """Lags and rolling means over an asset's earlier rows."""
-    return features_from_history(lambda measure, rows: F.lag(measure, rows).over(series))
+def series_features(series: WindowSpec) -> dict[str, Column]:
+    """Every feature of a row, given the window over its asset's series."""
+    history = features_from_history(lambda measure, rows: F.lag(measure, rows).over(series))
+    return {"asset_type": asset_type()} | calendar_features() | history
 
 
 def features_from_history(back: Callable[[str, int], Column]) -> dict[str, Column]:
@@ -67,9 +68,8 @@ def with_features(observations: DataFrame) -> DataFrame:
 
     A table without ``reading_id`` must hold each asset and instant once already.
     """
-    version = "reading_id" if "reading_id" in observations.columns else None
-    readings = keyed_readings(observations)
-    return _describe(over_series(readings, history_features, -HISTORY_ROWS, version))
+    newest_first = F.desc("reading_id") if "reading_id" in observations.columns else None
+    return over_series(keyed_readings(observations), series_features, -HISTORY_ROWS, newest_first)
 
 
 def feature_rows(observations: DataFrame) -> DataFrame:
@@ -82,10 +82,10 @@ def revised_features(observations: DataFrame) -> DataFrame:
 
     def columns(series: WindowSpec) -> dict[str, Column]:
         affected = F.max("is_new").over(series.rowsBetween(-HISTORY_ROWS, 0))
-        return history_features(series) | {"_affected": affected}
+        return series_features(series) | {"_affected": affected}
 
-    rows = over_series(keyed_readings(observations), columns, -HISTORY_ROWS, "reading_id")
-    return _describe(rows.where("_affected").drop("_affected", "is_new"))
+    rows = over_series(keyed_readings(observations), columns, -HISTORY_ROWS, F.desc("reading_id"))
+    return rows.where("_affected").drop("_affected", "is_new")
 
 
 def summarize_days(observations: DataFrame) -> DataFrame:
@@ -114,7 +114,3 @@ def days_to_reread(days: DataFrame) -> DataFrame:
         between = F.col("_total") - F.col("readings") - total_at_new
         days = days.withColumn(flag, between < HISTORY_ROWS)
     return days.where(F.col("_follows") | F.col("_precedes")).select("asset_id", "event_date")
-
-
-def _describe(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"asset_type": asset_type()} | calendar_features())

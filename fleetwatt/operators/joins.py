@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.assets import STANDARD_CAPACITY_MW
 from fleetwatt.functions.numeric import finite
+from fleetwatt.schemas import KEY
 
 
 def join_one_to_one(
@@ -22,8 +23,51 @@ def join_one_to_one(
     The check is part of the plan and shares the join's shuffle and sort, so neither side is read
     twice. It raises when the result is computed. Rows with a null key match nothing.
     """
-    sides = [_assert_unique(rows, keys, name) for rows, name in zip((left, right), names)]
-    return sides[0].join(sides[1], list(keys))
+    keys = list(keys)
+    repeated = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) > 1
+
+    def checked(rows: DataFrame, side: str) -> DataFrame:
+        marked = rows.dropna(subset=keys).withColumn("_repeated", repeated)
+        return _fail_on_repeats(marked, F.lit(side), keys)
+
+    return checked(left, names[0]).join(checked(right, names[1]), keys)
+
+
+def join_weather_one_to_one(
+    readings: DataFrame, forecasts: DataFrame, series: WindowSpec
+) -> DataFrame:
+    """The last received reading of each asset and instant, left-joined to its first forecast.
+
+    Both feeds are merged into the series and sorted so that, within an instant, forecasts run back
+    to the first issue and readings then start from the last received. The two rows to keep are
+    thus neighbours. Deduplicating, joining and any further windows over the series share a single
+    shuffle, where separate steps would take four.
+
+    Like ``join_one_to_one``, this fails if a side repeats a key in a way that its id can't settle.
+    """
+    merged = readings.unionByName(forecasts, allowMissingColumns=True)
+    in_order = series.orderBy("ts", F.desc_nulls_last("weather_id"), F.desc("reading_id"))
+    is_reading = F.col("reading_id").isNotNull()
+
+    def previous(name: str) -> Column:
+        return F.lag(name).over(in_order)
+
+    def unchanged(name: str) -> Column:
+        return F.equal_null(previous(name), name)
+
+    same_instant = unchanged("ts")
+    forecast_columns = [name for name in forecasts.columns if name not in readings.columns]
+    marked = merged.withColumns(
+        {name: F.when(same_instant, previous(name)) for name in forecast_columns}
+        | {
+            "_repeated": same_instant & unchanged("reading_id") & unchanged("weather_id"),
+            "_superseded": same_instant & previous("reading_id").isNotNull(),
+        }
+    )
+    # Repeats pass this filter, so that they reach the check whichever of the two runs first.
+    kept = marked.where(F.col("_repeated") | (is_reading & ~F.col("_superseded")))
+    side = F.when(is_reading, "telemetry").otherwise("weather")
+    return _fail_on_repeats(kept, side, KEY).drop("_superseded")
 
 
 def listed_capacities(assets: DataFrame) -> DataFrame:
@@ -41,11 +85,8 @@ def with_capacity(rows: DataFrame, assets: DataFrame, kind: str | None = None) -
     return joined.fillna({"capacity_mw": STANDARD_CAPACITY_MW[kind]}) if kind else joined
 
 
-def _assert_unique(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    message = F.concat(
-        F.lit(f"Join is not one to one: the {side} side repeats the key "),
-        F.to_json(F.struct(*keys)),
+def _fail_on_repeats(marked: DataFrame, side: Column, keys: Sequence[str]) -> DataFrame:
+    message = F.format_string(
+        "Join is not one to one: the %s side repeats the key %s", side, F.to_json(F.struct(*keys))
     )
-    numbered = rows.dropna(subset=list(keys)).withColumn("_copy", copy)
-    return numbered.where(F.assert_true(F.col("_copy") == 1, message).isNull()).drop("_copy")
+    return marked.where(F.assert_true(~F.col("_repeated"), message).isNull()).drop("_repeated")

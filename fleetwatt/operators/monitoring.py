@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from fleetwatt.functions import accuracy, utc
 from fleetwatt.functions.assets import is_type
 from fleetwatt.models import specs
-from fleetwatt.operators import splits
-from fleetwatt.operators.datasets import TARGET_ROWS_AHEAD, has_type_features
-from fleetwatt.operators.features import has_features, with_features
-from fleetwatt.operators.ranking import order_statistics, top_per_group
+from fleetwatt.operators import datasets, splits
+from fleetwatt.operators.features import has_features
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.readings import first_forecasts
 from fleetwatt.operators.slicing import running_totals
-from fleetwatt.schemas import FORECAST_OF, HORIZON_HOURS, KEY, MEASURES
+from fleetwatt.schemas import FORECAST_OF, KEY, MEASURES
 from fleetwatt.sources.scratch import materialize
 
 
@@ -65,44 +64,40 @@ def compare_splits(instants: DataFrame) -> DataFrame:
     """What the fleet's cutoff, its own cutoff and the positional split leave each asset."""
     instants = materialize(instants)
     ranks = {"own": splits.quantile_rank(), "positional": splits.positional_rank()}
-    per_asset = materialize(order_statistics(instants, ["asset_id"], F.unix_micros("ts"), ranks))
+    assets = Groups.of(instants, "asset_id").with_ranked(F.unix_micros("ts"), ranks)
     cutoffs = {"fleet": utc.instant(splits.fleet_cutoff(instants))}
     cutoffs |= {name: F.timestamp_micros(name) for name in ranks}
     figures = []
     for name, cutoff in cutoffs.items():
         kept = F.when(F.col("ts") <= cutoff, F.col("ts"))
         figures += [F.count(kept).alias(f"{name}_train_rows"), F.max(kept).alias(f"{name}_last_ts")]
-    joined = instants.join(per_asset, "asset_id")
-    return joined.groupBy("asset_id").agg(F.count("*").alias("row_count"), *figures)
+    return assets.summarize(F.count("*").alias("row_count"), *figures)
 
 
 def readiness_funnel(observations: DataFrame, weather: DataFrame, assets: DataFrame) -> DataFrame:
     """Per modelled asset, the rows left after each step towards its own day-ahead model."""
     modelled = is_type(*specs.BY_TYPE)
-    forecasts = first_forecasts(weather.where(modelled), HORIZON_HOURS)
-    joined = has_features() & F.col("weather_id").isNotNull()
-    steps = materialize(
-        with_features(observations.where(modelled))
-        .join(forecasts, KEY, "left")
-        .select(
-            *KEY,
+
+    def progress(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "asset_id",
             has_features().alias("featured"),
-            joined.alias("joined"),
-            (joined & has_type_features()).alias("filled"),
+            F.when(datasets.is_paired(), F.unix_micros("ts")).alias("paired_at"),
+            datasets.has_type_features().alias("filled"),
+        )
+
+    last_with_target = {"last_labelled": lambda count: count - datasets.TARGET_ROWS_AHEAD}
+    complete = F.col("filled") & (F.col("paired_at") <= F.col("last_labelled"))
+    counts = (
+        datasets.features_with_weather(observations.where(modelled), weather.where(modelled))
+        .transform(progress, for_heavy=lambda rows: materialize(progress(rows)))
+        .with_ranked("paired_at", last_with_target)
+        .summarize(
+            F.count("*").alias("readings"),
+            F.count_if("featured").alias("feature_rows"),
+            F.count("paired_at").alias("joined_rows"),
+            F.count_if(complete).alias("complete_rows"),
         )
     )
-    counts = steps.groupBy("asset_id").agg(
-        F.count("*").alias("readings"),
-        F.count_if("featured").alias("feature_rows"),
-        F.count_if("joined").alias("joined_rows"),
-        F.count_if("filled").alias("filled_rows"),
-    )
-    no_target = top_per_group(steps.where("joined"), ["asset_id"], [F.desc("ts")], TARGET_ROWS_AHEAD)
-    waiting = no_target.groupBy("asset_id").agg(F.count_if("filled").alias("waiting_rows"))
-    listed = assets.where(modelled).select("asset_id")
-    funnel = counts.join(waiting, "asset_id", "left").join(listed, "asset_id", "full").fillna(0)
-    return (
-        funnel.withColumn("complete_rows", F.col("filled_rows") - F.col("waiting_rows"))
-        .withColumn("ready", F.col("complete_rows") >= specs.MIN_ROWS_PER_MODEL)
-        .drop("filled_rows", "waiting_rows")
-    )
+    funnel = counts.join(assets.where(modelled).select("asset_id"), "asset_id", "full").fillna(0)
+    return funnel.withColumn("ready", F.col("complete_rows") >= specs.MIN_ROWS_PER_MODEL)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions import physics, utc
 from fleetwatt.functions.assets import WIND, is_type
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
-from fleetwatt.operators.ranking import medians, top_per_group
+from fleetwatt.operators.ranking import top_per_group
 from fleetwatt.operators.readings import latest_readings
 from fleetwatt.operators.series import number_runs
 from fleetwatt.schemas import KEY, POWER
@@ -51,16 +52,14 @@ def measured_power_curve(samples: DataFrame) -> DataFrame:
     """Per farm and speed bin: mean and exact median power, beside the standard curve's mean."""
     keys = ["asset_id", "speed_bin"]
     binned = samples.where(F.col(SPEED) >= 0).withColumn("speed_bin", _speed_bin(SPEED_BIN_MS))
-    binned = materialize(binned.select(*keys, SPEED, POWER, "physics_mw"))
-    means = binned.groupBy(*keys).agg(
+    bins = Groups.of(materialize(binned.select(*keys, SPEED, POWER, "physics_mw")), *keys)
+    return bins.with_median(POWER, "median_power_mw").summarize(
         F.count("*").alias("row_count"),
         F.avg(SPEED).alias("mean_speed_ms"),
         F.avg(POWER).alias("mean_power_mw"),
+        F.any_value("median_power_mw").alias("median_power_mw"),
         F.avg("physics_mw").alias("mean_physics_mw"),
     )
-    return means.join(medians(binned, keys, POWER, "median_power_mw"), keys).select(
-        *keys, "row_count", "mean_speed_ms", "mean_power_mw", "median_power_mw", "mean_physics_mw"
-    )
 
 
 def weak_episodes(samples: DataFrame, min_hours: int = 3) -> DataFrame:

@@ -1,21 +1,13 @@
-"""Top-k reports, deduplication and exact order statistics."""
+"""Top-k reports and deduplication."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnOrName, as_column
-from fleetwatt.functions.numeric import clip
-from fleetwatt.operators.slicing import find_heavy_groups
-
-# Given the number of values in a group, the rank wanted of it, counted from 1.
-Rank = Callable[[Column], Column]
-
-_MISSED_RANK = "A quantile sketch was off by more than four times its guaranteed error"
 
 
 def top_per_group(
@@ -51,84 +43,3 @@ def number_rows(few_rows: DataFrame, ascending: Sequence[ColumnOrName], number:
     entries = F.collect_list(F.struct(sort_key, F.struct(*few_rows.columns).alias("row")))
     listed = few_rows.agg(F.sort_array(entries).alias("entries")).select(F.posexplode("entries"))
     return listed.select((F.col("pos") + 1).alias(number), "col.row.*")
-
-
-def floor_share(count: Column, share: float) -> Column:
-    """``floor(count * share)`` in integer arithmetic, taking the share as the decimal written."""
-    numerator, denominator = Fraction(share).limit_denominator(1_000_000).as_integer_ratio()
-    return F.call_function("div", count * numerator, F.lit(denominator))
-
-
-def ceil_share(count: Column, share: float) -> Column:
-    """``ceil(count * share)`` in integer arithmetic. In doubles, 100 * 0.55 would give 56."""
-    return count - floor_share(count, 1 - share)
-
-
-def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, ranks: Mapping[str, Rank]
-) -> DataFrame:
-    """Exact k-th smallest values per group, with equal values counted separately.
-
-    The result has the keys, which must not be null, ``value_count`` and one column per rank. Null
-    values are skipped, groups without values don't appear, and a rank out of range gives null.
-    Each group is sorted by one task, a heavy one only after it has been shrunk.
-    """
-    values = rows.select(*keys, as_column(value).alias("_value")).dropna(subset="_value")
-    tallies = values.withColumns({"_weight": F.lit(1), "_exact": F.lit(True)})
-    if heavy := find_heavy_groups(values, keys):
-        narrowed = _lump_far_values(values.where(heavy.holds_row), keys, ranks, heavy.pieces)
-        tallies = tallies.where(~heavy.holds_row).unionByName(narrowed)
-
-    ordered = Window.partitionBy(*keys).orderBy("_value")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight, through = F.col("_weight"), F.col("_through")
-    ranked = tallies.withColumns(
-        {"value_count": F.sum(weight).over(whole), "_through": F.sum(weight).over(so_far)}
-    )
-    found = F.when(F.col("_exact"), F.col("_value")).otherwise(F.raise_error(_MISSED_RANK))
-    picks = [
-        F.max(F.when(rank(F.col("value_count")).between(through - weight + 1, through), found))
-        for rank in ranks.values()
-    ]
-    return ranked.groupBy(*keys, "value_count").agg(*picks).toDF(*keys, "value_count", *ranks)
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
-    """The exact median per group: the mean of the middle two values for an even count."""
-    middle = {"low": lambda n: ceil_share(n, 0.5), "high": lambda n: floor_share(n, 0.5) + 1}
-    found = order_statistics(rows, keys, value, middle)
-    return found.select(*keys, ((F.col("low") + F.col("high")) / 2).alias(name))
-
-
-def _lump_far_values(
-    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], pieces: int
-) -> DataFrame:
-    """Shrink heavy groups to weighted rows that still have the same value at each wanted rank.
-
-    A quantile sketch brackets each rank in a range that holds about one piece of the group. Values
-    within a bracket are kept, with ties counted into one row, and those between two brackets are
-    counted into one lump. Both happen before the shuffle.
-    """
-    steps = 4 * pieces
-    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    sketches = values.groupBy(*keys).agg(
-        F.count("*").alias("_count"), F.percentile_approx("_value", levels, 4 * steps).alias("_at")
-    )
-    edges = []
-    for rank in ranks.values():
-        step = F.floor(steps * rank(F.col("_count")) / F.col("_count")).cast("int")
-        edges += [F.col("_at")[clip(step + margin, 0, steps)] for margin in (-1, 2)]
-    # One row per heavy group, and find_heavy_groups bounds their number.
-    brackets = F.broadcast(sketches.select(*keys, F.array(*edges).alias("_edges")))
-
-    value = F.col("_value")
-    bounds = [(F.col("_edges")[i], F.col("_edges")[i + 1]) for i in range(0, len(edges), 2)]
-    kept = F.coalesce(*[F.when(value.between(low, high), value) for low, high in bounds])
-    brackets_below = sum((value > high).cast("int") for _, high in bounds)
-    return (
-        values.join(brackets, list(keys))
-        .groupBy(*keys, kept.alias("_kept"), brackets_below)
-        .agg(F.min(value).alias("_value"), F.count("*").alias("_weight"))
-        .select(*keys, "_value", "_weight", F.col("_kept").isNotNull().alias("_exact"))
-    )

@@ -9,6 +9,7 @@ from fleetwatt.functions import utc
 from fleetwatt.functions.assets import asset_type
 from fleetwatt.functions.numeric import all_present, clip, finite, finite_columns, keyed_normal
 from fleetwatt.operators.ranking import keep_first, keep_last
+from fleetwatt.operators.series import plan_series
 from fleetwatt.schemas import FORECAST_OF, KEY, MEASURES, WEATHER_VALUES
 
 SILVER_COLUMNS = [*KEY, "reading_id", "asset_type", *MEASURES]
@@ -36,6 +37,21 @@ def latest_readings(observations: DataFrame) -> DataFrame:
     return latest.withColumn("asset_type", asset_type())
 
 
+def sorted_latest_readings(observations: DataFrame) -> DataFrame:
+    """``latest_readings`` in order of asset and time. A busy asset spans several partitions.
+
+    The shuffle that sorts also brings a key's copies together, so they need none of their own,
+    unless there are so many that they must be reduced beforehand.
+    """
+    order = ["asset_id", "ts"]
+    readings = keyed_readings(observations)
+    slicing = plan_series(readings)
+    if slicing and slicing.has_heavy_ties:
+        return latest_readings(observations).orderBy(*order)
+    latest = keep_last(readings.repartitionByRange(*order), order, "reading_id")
+    return latest.withColumn("asset_type", asset_type()).sortWithinPartitions(*order)
+
+
 def dated(rows: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date of ``ts``."""
     return rows.withColumn("event_date", utc.date_of())

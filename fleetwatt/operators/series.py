@@ -1,4 +1,9 @@
-"""Windows over each asset's series in time order, safe when one asset dwarfs the rest."""
+"""Windows over each asset's series in time order, safe when one asset dwarfs the rest.
+
+A busy asset's series is cut into slices. Each slice borrows copies of the few rows next to it that
+its windows reach, and drops them afterwards. ``over_series`` does all of that; its steps are public
+for operators that run several windows on one shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwatt.operators.ranking import keep_last
+from fleetwatt.operators.ranking import top_per_group
 from fleetwatt.operators.slicing import SLICE, Slicing, plan_slices
 
 _SLICE_KEY = ["asset_id", SLICE]
+_BORROWED = "_borrowed"
 
 
-def plan_series(rows: DataFrame) -> Slicing:
-    """Find the busy assets among rows with non-null keys, and cut their series in time."""
+def plan_series(rows: DataFrame) -> Slicing | None:
+    """Find the busy assets, if any, among rows with non-null keys, and cut their series in time."""
     return plan_slices(rows, ["asset_id"], F.unix_micros("ts"))
 
 
@@ -22,40 +28,57 @@ def over_series(
     rows: DataFrame,
     columns: Callable[[WindowSpec], dict[str, Column]],
     reach: int,
-    version: str | None = None,
+    precedence: Column | None = None,
     slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add window columns as if each asset's rows were one partition ordered by ``ts``.
 
-    A busy asset is cut into slices. Each slice borrows copies of the few rows next to it that its
-    windows reach, and drops them afterwards.
-
-    :param rows: rows whose ``asset_id`` and ``ts`` aren't null.
+    :param rows: rows that are cheap to scan, and whose ``asset_id`` and ``ts`` aren't null.
     :param columns: builds the new columns from the series' window.
     :param reach: how many rows the columns look back (negative) or ahead (positive) at most.
-    :param version: if keys repeat, the column whose highest value marks the row to keep. The others
-        are dropped in the shuffle and sort that the window needs anyway.
-    :param slicing: a plan made on a cheaper table with at least as many rows per asset.
+    :param precedence: if keys repeat, an order that puts the row to keep first. The others are
+        dropped in the shuffle and sort that the window needs anyway.
+    :param slicing: where to cut, if that has been planned already.
     """
     slicing = slicing or plan_series(rows)
-    part = _SLICE_KEY if slicing.needed else ["asset_id"]
+    series = series_window(slicing)
+    rows = into_slices(rows, slicing, reach, precedence)
+    if precedence is not None:
+        repeats = F.equal_null(F.lag("ts").over(series.orderBy("ts", precedence)), "ts")
+        rows = rows.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
+    return out_of_slices(rows.withColumns(columns(series)), slicing)
+
+
+def series_window(slicing: Slicing | None = None) -> WindowSpec:
+    """Each slice in time order, or without a slicing each whole asset."""
+    return Window.partitionBy(*(_SLICE_KEY if slicing else ["asset_id"])).orderBy("ts")
 
-    def one_per_instant(versions: DataFrame) -> DataFrame:
-        return keep_last(versions, [*part, "ts"], version) if version else versions
 
-    def windowed(unsorted: DataFrame) -> DataFrame:
-        series = Window.partitionBy(*part).orderBy("ts")
-        return one_per_instant(unsorted.repartition(*part)).withColumns(columns(series))
+def into_slices(
+    rows: DataFrame, slicing: Slicing | None, reach: int = 0, precedence: Column | None = None
+) -> DataFrame:
+    """Label each row with its slice, and add the copies that windows of that reach need."""
+    if slicing is None:
+        return rows
+
+    def one_per_instant(versions: DataFrame) -> DataFrame:
+        if precedence is None:
+            return versions
+        return top_per_group(versions, [*_SLICE_KEY, "ts"], [precedence], 1)
 
-    if not slicing.needed:
-        return windowed(rows)
-    sliced = slicing.assign(rows).withColumn("_borrowed", F.lit(False))
+    sliced = slicing.assign(rows).withColumn(_BORROWED, F.lit(False))
     if slicing.has_heavy_ties:
         # Copies of one reading can't be cut apart, so they are reduced before any shuffle.
         sliced = one_per_instant(sliced)
+    if not reach:
+        return sliced
     edges = one_per_instant(_slice_edges(sliced.where(slicing.is_heavy), reach))
-    padded = sliced.unionByName(_lend_to_neighbours(edges, reach))
-    return windowed(padded).where(~F.col("_borrowed")).drop(SLICE, "_borrowed")
+    return sliced.unionByName(_lend_to_neighbours(edges, reach))
+
+
+def out_of_slices(rows: DataFrame, slicing: Slicing | None) -> DataFrame:
+    """Drop the labels and copies that ``into_slices`` added."""
+    return rows.where(~F.col(_BORROWED)).drop(SLICE, _BORROWED) if slicing else rows
 
 
 def number_runs(spans: DataFrame, first: Column, last: Column, max_step: int) -> DataFrame:
@@ -82,4 +105,4 @@ def _lend_to_neighbours(edges: DataFrame, reach: int) -> DataFrame:
     readers = Window.partitionBy("asset_id").orderBy("ts").rowsBetween(*sorted((0, -reach)))
     wanted = edges.withColumn("_readers", F.collect_set(SLICE).over(readers))
     copies = wanted.withColumn(SLICE, F.explode(F.array_remove("_readers", F.col(SLICE))))
-    return copies.withColumn("_borrowed", F.lit(True)).drop("_readers")
+    return copies.withColumn(_BORROWED, F.lit(True)).drop("_readers")

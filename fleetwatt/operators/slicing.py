@@ -44,12 +44,7 @@ class Slicing:
 
     position: Column
     is_heavy: Column
-    cuts: tuple[float, ...] = ()
-
-    @property
-    def needed(self) -> bool:
-        """Whether any group is heavy."""
-        return bool(self.cuts)
+    cuts: tuple[float, ...]
 
     @property
     def has_heavy_ties(self) -> bool:
@@ -58,8 +53,6 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which never falls along a group's order and is 0 in light groups."""
-        if not self.needed:
-            return rows.withColumn(SLICE, F.lit(0))
         splits = [-math.inf, *sorted(set(self.cuts)), math.inf]
         position = F.when(self.is_heavy, self.position.cast("double")).otherwise(-math.inf)
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
@@ -94,12 +87,12 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     return HeavyGroups(group.isin(list(heavy)), min(pieces, _MAX_PIECES))
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], position: ColumnOrName) -> Slicing:
-    """Find the heavy groups of the rows and cut them along a finite, non-null number."""
+def plan_slices(rows: DataFrame, keys: Sequence[str], position: ColumnOrName) -> Slicing | None:
+    """Find the heavy groups, if there are any, and cut them along a finite, non-null number."""
     position = as_column(position)
     heavy = find_heavy_groups(rows, keys)
     if heavy is None:
-        return Slicing(position, F.lit(False))
+        return None
     positions = rows.where(heavy.holds_row).select(position.cast("double").alias("position"))
     levels = [cut / heavy.pieces for cut in range(1, heavy.pieces)]
     cuts = positions.approxQuantile("position", levels, relativeError=0.25 / heavy.pieces)
@@ -118,12 +111,12 @@ def running_totals(
     Each slice is summed on its own, and starts from the sum of the slices before it.
     """
     slicing = plan_slices(rows, keys, position)
-    sliced = slicing.assign(rows)
+    sliced = slicing.assign(rows) if slicing else rows.withColumn(SLICE, F.lit(0))
     parts = [*keys, SLICE]
     so_far = Window.partitionBy(*parts).orderBy(position, *then_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = sliced.withColumns({name: F.sum(of).over(so_far) for name, of in totals.items()})
-    if not slicing.needed:
+    if slicing is None:
         return summed.drop(SLICE)
 
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

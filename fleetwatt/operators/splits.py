@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.numeric import floor_share
 from fleetwatt.functions.utc import HOUR_MICROS, instant
-from fleetwatt.operators.ranking import Rank, floor_share, order_statistics
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.operators.groups import Groups, Rank
 
 TRAIN_SHARE = 0.8
 
@@ -75,21 +75,11 @@ def split_fleet(rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     return rows.withColumn("split", _side(instant(fleet_cutoff(rows, share))))
 
 
-def asset_cutoffs(rows: DataFrame, last_train_rank: Rank) -> DataFrame:
-    """Each asset's ``cutoff_ts``, null if it has no training row, and its ``asset_rows``."""
-    found = order_statistics(rows, ["asset_id"], F.unix_micros("ts"), {"cutoff": last_train_rank})
-    cutoff = F.timestamp_micros("cutoff").alias("cutoff_ts")
-    return found.select("asset_id", cutoff, F.col("value_count").alias("asset_rows"))
-
-
-def split_by_asset(rows: DataFrame, per_asset: DataFrame) -> DataFrame:
-    """Join a stored table that has each asset's ``cutoff_ts``, and add ``split`` by it."""
-    return rows.join(per_asset, "asset_id").withColumn("split", _side(F.col("cutoff_ts")))
-
-
-def split_each_asset(rows: DataFrame, last_train_rank: Rank) -> DataFrame:
-    """Add ``split`` by each asset's own cutoff, with the columns of ``asset_cutoffs``."""
-    return split_by_asset(rows, materialize(asset_cutoffs(rows, last_train_rank)))
+def split_each_asset(assets: Groups, last_train_rank: Rank) -> Groups:
+    """Add ``split`` by each asset's own cutoff, the instant of the given rank among its rows."""
+    side = _side(F.timestamp_micros("_cutoff"))
+    ranked = assets.with_ranked(F.unix_micros("ts"), {"_cutoff": last_train_rank})
+    return ranked.transform(lambda rows: rows.withColumn("split", side).drop("_cutoff"))
 
 
 def _side(cutoff: Column) -> Column:

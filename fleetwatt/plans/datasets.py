@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatt.functions.assets import WIND, is_type
 from fleetwatt.operators import datasets, monitoring, sketches
 from fleetwatt.operators.features import feature_rows
 from fleetwatt.operators.readings import reported_instants
@@ -21,22 +20,21 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_ahead_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair features with the next day's weather forecast and power, split by time."""
-    observations, weather = read_tables(spark, data_dir, OBSERVATIONS, WEATHER)
-    labelled = datasets.labelled_rows(feature_rows(observations), weather)
-    return split_fleet(materialize(datasets.day_ahead_rows(labelled)))
+    labelled = datasets.labelled_rows(*read_tables(spark, data_dir, OBSERVATIONS, WEATHER))
+    return split_fleet(materialize(datasets.day_ahead_rows(labelled.rows())))
 
 
 def wind_physics_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wind table with power-curve features of the next day's forecast wind."""
     observations, weather, assets = read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
-    rows = datasets.wind_physics_rows(wind_features(observations), weather, assets)
+    rows = datasets.wind_physics_rows(observations, weather, assets)
     return split_fleet(materialize(rows.drop(POWER)))
 
 
 def wind_residual_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table for learning what the physics forecast misses."""
     observations, weather, assets = read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
-    rows = datasets.wind_residual_rows(wind_features(observations), weather, assets)
+    rows = datasets.wind_residual_rows(observations, weather, assets)
     return split_fleet(materialize(rows.drop("capacity_mw")))
 
 
@@ -53,8 +51,3 @@ def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_time_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a near-80% time cutoff between training and holdout for each asset type."""
     return sketches.type_cutoffs(reported_instants(read_table(spark, data_dir, OBSERVATIONS)))
-
-
-def wind_features(observations: DataFrame) -> DataFrame:
-    """The feature rows of the wind farms alone."""
-    return feature_rows(observations.where(is_type(WIND)))

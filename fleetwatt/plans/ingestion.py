@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from fleetwatt.schemas import (
     WEATHER_VALUES,
     require_columns,
 )
+from fleetwatt.session import concurrently
 from fleetwatt.sources import files
 from fleetwatt.sources.csv_files import write_csv
 from fleetwatt.sources.lake import Lake
@@ -31,6 +34,7 @@ BRONZE = "bronze/energy_observations"
 SILVER = "silver/energy_observations"
 SILVER_LOADS = "silver/energy_observation_loads"
 GOLD_HOURLY = "gold/asset_hourly"
+HOURLY_FACTS = "gold/fct_asset_hourly"
 REJECTED_FILES = "reports/rejected_files"
 REJECTED_BATCHES = "reports/rejected_batches"
 LOAD_QUALITY = "reports/load_quality"
@@ -138,12 +142,19 @@ def stamped(rows: DataFrame) -> DataFrame:
 def publish_medallion(deliveries: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite all three layers from the deliveries, and publish silver and gold to SQL."""
     bronze = lake.write(BRONZE, stamped(accepted_records(deliveries, lake)))
-    figures = quality.quality_counts(bronze).select("row_count", "duplicate_rows", "null_cells")
-    lake.write_report(LOAD_QUALITY, figures)
-
     latest = keep_last(bronze, KEY, "file_id", "record_no")
     silver = lake.write(SILVER, latest.withColumn("asset_type", asset_type()))
-    gold = lake.write(GOLD_HOURLY, type_rollup(silver).drop("asset_count"))
+
+    figures = bronze.agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - silver.count()).alias("duplicate_rows"),
+        F.zeroifnull(quality.null_cells()).alias("null_cells"),
+    )
+    writes = [
+        partial(lake.write, GOLD_HOURLY, type_rollup(silver).drop("asset_count")),
+        partial(lake.write_report, LOAD_QUALITY, figures),
+    ]
+    gold = concurrently(lake.spark, writes)[0]
     lake.publish(SILVER, "silver_energy")
     lake.publish(GOLD_HOURLY, "gold_asset_hourly")
     return gold
@@ -159,9 +170,14 @@ def publish_bronze(observations: DataFrame, lake: Lake) -> DataFrame:
 
 
 def publish_silver(observations: DataFrame, lake: Lake) -> DataFrame:
-    """Overwrite silver, in order of asset and time. A busy asset spans several files."""
-    silver = readings.latest_readings(observations).select(*readings.SILVER_COLUMNS)
-    return lake.write(SILVER, silver.orderBy("asset_id", "ts"))
+    """Overwrite silver, in order of asset and time."""
+    silver = readings.sorted_latest_readings(observations)
+    return lake.write(SILVER, silver.select(*readings.SILVER_COLUMNS))
+
+
+def publish_mart(silver: DataFrame, lake: Lake) -> DataFrame:
+    """Define the mart's views, and store the facts for sessions that don't have these."""
+    return lake.write(HOURLY_FACTS, define_mart(silver))
 
 
 def define_mart(silver: DataFrame) -> DataFrame:

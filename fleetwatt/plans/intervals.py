@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import dated
 from fleetwatt.operators.reporting import nest, require_rows, rounded, with_pooled_group
 from fleetwatt.operators.risk import residual
+from fleetwatt.operators.splits import is_test
 from fleetwatt.schemas import ASSETS, FORECAST_SPEED, KEY, WIND_LOG, WIND_PREDICTION, WIND_TARGET
+from fleetwatt.session import concurrently
 from fleetwatt.sources.lake import Lake
 from fleetwatt.sources.scratch import materialize, scratch_scope
 from fleetwatt.sources.tables import read_table, read_tables
@@ -64,9 +68,7 @@ def worst_interval_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each farm's radius and achieved coverage per regime, and show where it fell back."""
-    forecasts, assets = read_wind(spark, data_dir)
-    farms = conformal.calibrate_regimes(forecasts, assets)
-    return conformal.regime_coverage(farms, conformal.regime_intervals(forecasts, farms))
+    return conformal.regime_coverage(conformal.regime_intervals(*read_wind(spark, data_dir)))
 
 
 def fleet_conformal_radii(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +108,21 @@ def read_wind(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def publish_conformal_intervals(log: DataFrame, assets: DataFrame, lake: Lake) -> DataFrame:
     """Store the farms' holdout intervals and their metadata, and report farms that get none."""
     forecasts = conformal.wind_forecasts(log)
-    intervals = conformal.holdout_intervals(forecasts, assets)
+    intervals = materialize(conformal.holdout_intervals(forecasts, assets))
+    require_rows(intervals, "No farm has both errors to calibrate on and later forecasts")
+
     report = conformal.interval_report(intervals)
     skipped = forecasts.select("asset_id").distinct().join(report, "asset_id", "anti")
     problem = "Farms without calibration errors or without later forecasts"
-    lake.report_problems(UNCALIBRATED_FARMS, skipped, problem)
-    require_rows(intervals, "No farm has both errors to calibrate on and later forecasts")
-
-    target = {"target_coverage_pct": F.lit(100 * TARGET_COVERAGE)}
-    lake.write_report(CONFORMAL_METADATA, _with_worst(report.withColumns(target), intervals))
+    metadata = report.withColumn("target_coverage_pct", F.lit(100 * TARGET_COVERAGE))
     point = F.col(WIND_PREDICTION).alias("point_forecast_mw")
     table = intervals.select(*KEY, WIND_TARGET, point, *_INTERVAL_COLUMNS)
-    return lake.write(CONFORMAL_TABLE, table.withColumnsRenamed(_AS_PERCENTILES))
+    writes = [
+        partial(lake.write, CONFORMAL_TABLE, table.withColumnsRenamed(_AS_PERCENTILES)),
+        partial(lake.write_report, CONFORMAL_METADATA, _with_worst(metadata, intervals)),
+        partial(lake.report_problems, UNCALIBRATED_FARMS, skipped, problem),
+    ]
+    return concurrently(lake.spark, writes)[0]
 
 
 @scratch_scope()
@@ -126,24 +131,25 @@ def publish_regime_intervals(log: DataFrame, assets: DataFrame, lake: Lake) -> D
 
     In this metadata ``bias_mw`` is the mean residual, so under-prediction is positive.
     """
-    forecasts = conformal.wind_forecasts(log)
-    farms = conformal.calibrate_regimes(forecasts, assets)
-    intervals = conformal.regime_intervals(forecasts, farms)
-    radius = F.col("radius_mw").alias("conformal_radius_mw")
-    columns = [*KEY, FORECAST_SPEED, WIND_TARGET, WIND_PREDICTION, "wind_regime", radius]
-    stored = lake.write(REGIME_TABLE, intervals.select(*columns, *_INTERVAL_COLUMNS))
-
-    results = stored.groupBy("asset_id").agg(
+    calibrated = materialize(conformal.regime_intervals(conformal.wind_forecasts(log), assets))
+    intervals = calibrated.where(is_test())
+    results = intervals.groupBy("asset_id").agg(
         F.lit(100 * TARGET_COVERAGE).alias("target_coverage_pct"),
         *conformal.coverage_metrics(),
         *accuracy.mae_and_rmse(WIND_TARGET, WIND_PREDICTION),
         F.avg(residual()).alias("bias_mw"),
+        F.max("overall_radius_mw").alias("overall_radius_mw"),
     )
-    overall = farms.select("asset_id", "overall_radius_mw")
-    by_regime = nest(rounded(conformal.regime_coverage(farms, stored)), ["asset_id"], "regimes")
-    metadata = results.join(overall, "asset_id").join(by_regime, "asset_id")
-    lake.write_report(REGIME_METADATA, _with_worst(metadata, stored))
-    return stored
+    by_regime = nest(rounded(conformal.regime_coverage(calibrated)), ["asset_id"], "regimes")
+    metadata = _with_worst(results.join(by_regime, "asset_id"), intervals)
+
+    radius = F.col("radius_mw").alias("conformal_radius_mw")
+    columns = [*KEY, FORECAST_SPEED, WIND_TARGET, WIND_PREDICTION, "wind_regime", radius]
+    writes = [
+        partial(lake.write, REGIME_TABLE, intervals.select(*columns, *_INTERVAL_COLUMNS)),
+        partial(lake.write_report, REGIME_METADATA, metadata),
+    ]
+    return concurrently(lake.spark, writes)[0]
 
 
 def _worst(intervals: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from fleetwatt.operators.features import feature_rows
 from fleetwatt.operators.registry import registry_records
 from fleetwatt.operators.reporting import rounded
 from fleetwatt.operators.splits import is_test, is_train, split_fleet
-from fleetwatt.plans.datasets import wind_features
 from fleetwatt.schemas import (
     ASSETS,
     FORECAST_SPEED,
@@ -57,8 +56,8 @@ def nowcast_training(
     settings: Boosting | None = None,
 ) -> DataFrame:
     """Train one fleet model of same-hour power from observed weather and history."""
-    features = feature_rows(read_table(spark, data_dir, OBSERVATIONS))
-    return publish_nowcast(features, Lake(spark, output_dir), settings)
+    observations = read_table(spark, data_dir, OBSERVATIONS)
+    return publish_nowcast(observations, Lake(spark, output_dir), settings)
 
 
 def day_ahead_training(
@@ -72,12 +71,12 @@ def day_ahead_training(
 
     ``weather_csv`` names a forecast file to use in place of the data folder's weather table.
     """
-    features = feature_rows(read_table(spark, data_dir, OBSERVATIONS))
+    observations = read_table(spark, data_dir, OBSERVATIONS)
     if weather_csv:
         weather = read_csv(spark, weather_csv, WEATHER)
     else:
         weather = read_table(spark, data_dir, WEATHER)
-    return publish_day_ahead(features, weather, Lake(spark, output_dir), settings)
+    return publish_day_ahead(observations, weather, Lake(spark, output_dir), settings)
 
 
 def type_day_ahead_training(
@@ -88,8 +87,7 @@ def type_day_ahead_training(
 ) -> DataFrame:
     """Train one day-ahead model each for solar, wind and batteries, which young assets share."""
     observations, weather = read_tables(spark, data_dir, OBSERVATIONS, WEATHER)
-    lake = Lake(spark, output_dir)
-    return publish_type_models(feature_rows(observations), weather, lake, settings)
+    return publish_type_models(observations, weather, Lake(spark, output_dir), settings)
 
 
 def wind_physics_training(
@@ -100,8 +98,7 @@ def wind_physics_training(
 ) -> DataFrame:
     """Train a wind model that has the power curve as a feature, and compare it with physics."""
     observations, weather, assets = read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
-    lake = Lake(spark, output_dir)
-    return publish_wind_physics(wind_features(observations), weather, assets, lake, settings)
+    return publish_wind_physics(observations, weather, assets, Lake(spark, output_dir), settings)
 
 
 def wind_residual_training(
@@ -112,8 +109,7 @@ def wind_residual_training(
 ) -> DataFrame:
     """Learn a correction to the physics wind forecast, and publish the corrected forecast."""
     observations, weather, assets = read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
-    lake = Lake(spark, output_dir)
-    return publish_wind_residual(wind_features(observations), weather, assets, lake, settings)
+    return publish_wind_residual(observations, weather, assets, Lake(spark, output_dir), settings)
 
 
 @dataclass(frozen=True)
@@ -184,9 +180,11 @@ def day_ahead_table(scored: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def publish_nowcast(features: DataFrame, lake: Lake, settings: Boosting | None = None) -> DataFrame:
+def publish_nowcast(
+    observations: DataFrame, lake: Lake, settings: Boosting | None = None
+) -> DataFrame:
     """Train and save the nowcast, and overwrite its holdout predictions."""
-    rows = materialize(features.select(*KEY, POWER, *specs.NOWCAST.features))
+    rows = materialize(feature_rows(observations).select(*KEY, POWER, *specs.NOWCAST.features))
     training, test = train_on_earlier(rows, specs.NOWCAST, settings)
     error = accuracy.absolute_error(POWER, PREDICTION).alias("absolute_error_mw")
     scored = training.model.predict(test).select(*KEY, POWER, PREDICTION, error)
@@ -197,10 +195,10 @@ def publish_nowcast(features: DataFrame, lake: Lake, settings: Boosting | None =
 
 @scratch_scope()
 def publish_day_ahead(
-    features: DataFrame, weather: DataFrame, lake: Lake, settings: Boosting | None = None
+    observations: DataFrame, weather: DataFrame, lake: Lake, settings: Boosting | None = None
 ) -> DataFrame:
     """Train and save the fleet's day-ahead model, and overwrite its holdout predictions."""
-    rows = datasets.day_ahead_rows(datasets.labelled_rows(features, weather))
+    rows = datasets.day_ahead_rows(datasets.labelled_rows(observations, weather).rows())
     training, test = train_on_earlier(materialize(rows), specs.DAY_AHEAD, settings)
     return publish_day_ahead_model(training, test, lake)
 
@@ -215,10 +213,10 @@ def publish_day_ahead_model(training: Training, test: DataFrame, lake: Lake) ->
 
 @scratch_scope()
 def publish_type_models(
-    features: DataFrame, weather: DataFrame, lake: Lake, settings: Boosting | None = None
+    observations: DataFrame, weather: DataFrame, lake: Lake, settings: Boosting | None = None
 ) -> DataFrame:
     """Train and save a model for each asset type with enough rows, each with its own cutoff."""
-    rows = materialize(datasets.typed_day_ahead_rows(features, weather))
+    rows = materialize(datasets.typed_day_ahead_rows(observations, weather).rows())
     sizes = dict(rows.groupBy("asset_type").count().collect())
     kinds = [kind for kind in specs.BY_TYPE if sizes.get(kind, 0) >= specs.MIN_ROWS_PER_MODEL]
     if not kinds:
@@ -238,7 +236,7 @@ def publish_type_models(
 
 @scratch_scope()
 def publish_wind_physics(
-    features: DataFrame,
+    observations: DataFrame,
     weather: DataFrame,
     assets: DataFrame,
     lake: Lake,
@@ -246,7 +244,7 @@ def publish_wind_physics(
 ) -> DataFrame:
     """Train and save the physics-informed wind model, and overwrite its holdout predictions."""
     physics = "physics_wind_power_mw"
-    rows = materialize(datasets.wind_physics_rows(features, weather, assets))
+    rows = materialize(datasets.wind_physics_rows(observations, weather, assets))
     training, test = train_on_earlier(rows, specs.WIND_PHYSICS, settings)
     scored = training.model.predict(test).select(
         *[*KEY, FORECAST_SPEED, "wind_power_curve_factor", physics, POWER, TARGET, PREDICTION],
@@ -260,7 +258,7 @@ def publish_wind_physics(
 
 @scratch_scope()
 def publish_wind_residual(
-    features: DataFrame,
+    observations: DataFrame,
     weather: DataFrame,
     assets: DataFrame,
     lake: Lake,
@@ -268,7 +266,7 @@ def publish_wind_residual(
 ) -> DataFrame:
     """Train and save the residual wind model, and overwrite its holdout predictions."""
     physics = "physics_forecast_mw"
-    rows = materialize(datasets.wind_residual_rows(features, weather, assets))
+    rows = materialize(datasets.wind_residual_rows(observations, weather, assets))
     training, test = train_on_earlier(rows, specs.WIND_RESIDUAL, settings)
     scored = boosting.correct_physics(training.model, test).select(
         *[*KEY, FORECAST_SPEED, physics, WIND_TARGET, "predicted_correction_mw", WIND_PREDICTION],

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.errors import NoUsableRowsError
-from fleetwatt.operators.features import feature_rows
+from fleetwatt.operators.joins import join_one_to_one
 from fleetwatt.plans import asset_training, dispatch, evaluation, ingestion, intervals, training
-from fleetwatt.plans.datasets import wind_features
+from fleetwatt.plans.ingestion import BRONZE, SILVER
 from fleetwatt.plans.serving import DEFAULT_LIMIT, served_nowcasts
 from fleetwatt.plans.stages import Stage
 from fleetwatt.schemas import (
@@ -27,115 +28,69 @@ from fleetwatt.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-FEATURE_TABLE = "silver/features"
-HOURLY_FACTS = "gold/fct_asset_hourly"
-
-
-def _publish_silver_and_features(bronze: DataFrame, lake: Lake) -> DataFrame:
-    """Silver and its features, which are stored once for the five training jobs to share."""
-    silver = ingestion.publish_silver(bronze, lake)
-    lake.write(FEATURE_TABLE, feature_rows(silver.drop("reading_id")))
-    return silver
-
-
-def _publish_mart(silver: DataFrame, lake: Lake) -> DataFrame:
-    return lake.write(HOURLY_FACTS, ingestion.define_mart(silver))
-
-
-def _publish_nowcast_from_silver(silver: DataFrame, lake: Lake) -> DataFrame:
-    return training.publish_nowcast(feature_rows(silver), lake)
-
-
-def _publish_residual_from_feed(
-    observations: DataFrame, weather: DataFrame, assets: DataFrame, lake: Lake
-) -> DataFrame:
-    return training.publish_wind_residual(wind_features(observations), weather, assets, lake)
-
-
+_DELIVERIES = Stage("medallion_load", ingestion.publish_medallion, [DELIVERIES], SILVER)
+_BRONZE = Stage("bronze_landing", ingestion.publish_bronze, [OBSERVATIONS], BRONZE)
+_SILVER = Stage("silver_observations", ingestion.publish_silver, [BRONZE], SILVER)
+_MART = Stage("asset_hourly_mart", ingestion.publish_mart, [SILVER], ingestion.HOURLY_FACTS)
+_NOWCAST = Stage("nowcast_training", training.publish_nowcast, [SILVER], training.NOWCAST_TABLE)
+_DAY_AHEAD = Stage(
+    "day_ahead_training", training.publish_day_ahead, [SILVER, WEATHER], training.DAY_AHEAD_TABLE
+)
+_ASSET_MODELS = Stage(
+    "asset_day_ahead_training",
+    asset_training.publish_asset_models,
+    [SILVER, WEATHER],
+    asset_training.ASSET_PREDICTIONS,
+)
+_EVALUATION = Stage(
+    "forecast_evaluation_report",
+    evaluation.publish_evaluation,
+    [_ASSET_MODELS.output],
+    evaluation.FORECAST_ACCURACY,
+)
+_PHYSICS = Stage(
+    "wind_physics_training",
+    training.publish_wind_physics,
+    [SILVER, WEATHER, ASSETS],
+    training.WIND_PHYSICS_TABLE,
+)
+_RESIDUAL = Stage(
+    "wind_residual_training",
+    training.publish_wind_residual,
+    [SILVER, WEATHER, ASSETS],
+    training.WIND_RESIDUAL_TABLE,
+)
+_CONFORMAL = Stage(
+    "wind_conformal_intervals",
+    intervals.publish_conformal_intervals,
+    [_RESIDUAL.output, ASSETS],
+    intervals.CONFORMAL_TABLE,
+)
 _REGIME = Stage(
     "wind_regime_intervals",
     intervals.publish_regime_intervals,
-    [training.WIND_RESIDUAL_TABLE, ASSETS],
+    [_RESIDUAL.output, ASSETS],
     intervals.REGIME_TABLE,
 )
 _DISPATCH = Stage(
     "wind_risk_dispatch",
     dispatch.publish_dispatch,
-    [intervals.REGIME_TABLE, ASSETS],
+    [_REGIME.output, ASSETS],
     dispatch.DISPATCH_TABLE,
 )
 
-DELIVERY_STAGES = [
-    Stage("medallion_load", ingestion.publish_medallion, [DELIVERIES], ingestion.SILVER),
-    Stage(
-        "nowcast_training", _publish_nowcast_from_silver, [ingestion.SILVER], training.NOWCAST_TABLE
-    ),
-]
-WIND_STAGES = [
-    Stage(
-        "wind_residual_training",
-        _publish_residual_from_feed,
-        [OBSERVATIONS, WEATHER, ASSETS],
-        training.WIND_RESIDUAL_TABLE,
-    ),
-    _REGIME,
-    _DISPATCH,
-]
+DELIVERY_STAGES = [_DELIVERIES, _NOWCAST]
+WIND_STAGES = [replace(_RESIDUAL, inputs=[OBSERVATIONS, WEATHER, ASSETS]), _REGIME, _DISPATCH]
 
 # The platform: the layers come first, and the branches that build on them are independent.
-LAYER_STAGES = [
-    Stage("bronze_landing", ingestion.publish_bronze, [OBSERVATIONS], ingestion.BRONZE),
-    Stage("silver_observations", _publish_silver_and_features, [ingestion.BRONZE], ingestion.SILVER),
-]
+LAYER_STAGES = [_BRONZE, _SILVER]
 BRANCHES = [
-    [Stage("asset_hourly_mart", _publish_mart, [ingestion.SILVER], HOURLY_FACTS)],
-    [Stage("nowcast_training", training.publish_nowcast, [FEATURE_TABLE], training.NOWCAST_TABLE)],
-    [
-        Stage(
-            "day_ahead_training",
-            training.publish_day_ahead,
-            [FEATURE_TABLE, WEATHER],
-            training.DAY_AHEAD_TABLE,
-        )
-    ],
-    [
-        Stage(
-            "asset_day_ahead_training",
-            asset_training.publish_asset_models,
-            [FEATURE_TABLE, WEATHER, ingestion.SILVER],
-            asset_training.ASSET_PREDICTIONS,
-        ),
-        Stage(
-            "forecast_evaluation_report",
-            evaluation.publish_evaluation,
-            [asset_training.ASSET_PREDICTIONS],
-            evaluation.FORECAST_ACCURACY,
-        ),
-    ],
-    [
-        Stage(
-            "wind_physics_training",
-            training.publish_wind_physics,
-            [FEATURE_TABLE, WEATHER, ASSETS],
-            training.WIND_PHYSICS_TABLE,
-        )
-    ],
-    [
-        Stage(
-            "wind_residual_training",
-            training.publish_wind_residual,
-            [FEATURE_TABLE, WEATHER, ASSETS],
-            training.WIND_RESIDUAL_TABLE,
-        ),
-        Stage(
-            "wind_conformal_intervals",
-            intervals.publish_conformal_intervals,
-            [training.WIND_RESIDUAL_TABLE, ASSETS],
-            intervals.CONFORMAL_TABLE,
-        ),
-        _REGIME,
-        _DISPATCH,
-    ],
+    [_MART],
+    [_NOWCAST],
+    [_DAY_AHEAD],
+    [_ASSET_MODELS, _EVALUATION],
+    [_PHYSICS],
+    [_RESIDUAL, _CONFORMAL, _REGIME, _DISPATCH],
 ]
 PLATFORM_STAGES = {stage.job: stage for stages in [LAYER_STAGES, *BRANCHES] for stage in stages}
 
@@ -158,11 +113,9 @@ def wind_risk_chain(spark: SparkSession, data_dir: str, output_dir: str | None =
     calibration = ["wind_regime", "conformal_radius_mw"]
     quantiles = ["p10_mw", "p50_mw", "p90_mw", "prob_low_generation", "forecast_confidence"]
     advice = ["risk_class", "dispatch_recommendation", "interval_covered"]
-    return (
-        lake.read(dispatch.DISPATCH_TABLE)
-        .join(lake.read(intervals.REGIME_TABLE).select(*KEY, *calibration), KEY)
-        .select(*KEY, FORECAST_SPEED, WIND_TARGET, *calibration, *quantiles, *advice)
-    )
+    radii = lake.read(_REGIME.output).select(*KEY, *calibration)
+    joined = join_one_to_one(lake.read(_DISPATCH.output), radii, KEY, ("dispatch", "interval"))
+    return joined.select(*KEY, FORECAST_SPEED, WIND_TARGET, *calibration, *quantiles, *advice)
 
 
 def platform_full_run(

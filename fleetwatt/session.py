@@ -18,8 +18,13 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 def build_session(app_name: str = "fleetwatt") -> SparkSession:
     """The session of the command line. Master and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        # Recording where each column expression was made takes most of the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
 
 
 def split_skewed_joins(spark: SparkSession) -> None:

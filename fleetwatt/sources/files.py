@@ -46,6 +46,12 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many of a folder's files match a glob pattern; 0 if the path isn't a folder."""
+    file_system, hadoop_path = resolve(spark, join(folder, pattern))
+    return len(file_system.globStatus(hadoop_path) or ())
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     file_system, hadoop_path = resolve(spark, pattern)
@@ -54,7 +60,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def touch_in_order(spark: SparkSession, paths: list[str]) -> None:
-    """Give files rising modification times, which is the order in which a file stream takes them."""
+    """Give files rising modification times, the order in which a file stream takes them."""
     now_ms = time.time_ns() // 1_000_000
     for age, path in enumerate(reversed(paths)):
         file_system, hadoop_path = resolve(spark, path)

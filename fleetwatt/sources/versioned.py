@@ -80,14 +80,24 @@ class VersionedTable:
         return reader.schema(schema).load(folders).select(*schema.names)
 
     def replace(
-        self, rows: DataFrame, dates: Collection[date] | None = None, position: int | None = None
+        self,
+        rows: DataFrame,
+        dates: Collection[date] | None = None,
+        position: int | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make the rows the content of the given dates, or of the whole table."""
+        """Make the rows the content of the given dates, or of the whole table.
+
+        Rows are first gathered by date into files of even size. Rows that come straight from
+        another such table don't need that shuffle, which ``rebalance`` turns off.
+        """
         last = self._last_commit()
         if position is None:
             position = last.position if last else None
         elif last and last.position is not None and position <= last.position:
             return
+        if rebalance and DATE in rows.columns:
+            rows = rows.hint("rebalance", DATE)
         folders = self._write(rows)
         if dates is not None:
             replaced = set(map(str, dates))
@@ -131,7 +141,7 @@ class VersionedTable:
         if DATE not in rows.columns:
             rows.write.save(path, self.file_format, **options)
             return {_WHOLE_TABLE: folder}
-        rows.hint("rebalance", DATE).write.save(path, self.file_format, partitionBy=DATE, **options)
+        rows.write.save(path, self.file_format, partitionBy=DATE, **options)
         partitions = files.list_names(self.spark, path, prefix=f"{DATE}=")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in partitions}
 

@@ -8,15 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetwatt.schemas import Table
+from fleetwatt.schemas import KEY, Table
 from fleetwatt.session import split_skewed_joins
 from fleetwatt.sources import files
 from fleetwatt.sources.lake import Lake
 from fleetwatt.sources.scratch import scratch_scope
-from fleetwatt.sources.tables import read_table
+from fleetwatt.sources.tables import locate_table, read_table
 
 REPLAY_INCREMENTS = 3
 
+_DATA_FILES = "*.parquet"
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
@@ -29,31 +31,32 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(data_dir: str, table: Table, lake: Lake, increments: int = REPLAY_INCREMENTS) -> DataFrame:
-    """A stored table as a stream that delivers its rows, unchanged, in increments by arrival.
+def replay(
+    data_dir: str, table: Table, lake: Lake, increments: int = REPLAY_INCREMENTS
+) -> DataFrame:
+    """A stored table as a stream that delivers its rows, unchanged, in increments.
 
-    The rows are landed in the lake once. A later call resumes that replay instead of starting anew.
+    A folder of Parquet files is streamed where it lies, so a later run picks up the files added to
+    it since. A table with too few files for that is first landed in the lake, once, in parts.
     """
-    spark = lake.spark
-    landing = f"landing/{table.name}"
-    if not lake.has(landing):
-        parts = increments * spark.sparkContext.defaultParallelism
-        order = [table.arrival] if table.arrival else ["ts", "asset_id"]
-        lake.write(landing, read_table(spark, data_dir, table).repartitionByRange(parts, *order))
-    names = files.list_names(spark, lake.path(landing), prefix="part-")
-    files.touch_in_order(spark, [files.join(lake.path(landing), name) for name in sorted(names)])
-    return read_feed(spark, lake.path(landing), table, math.ceil(len(names) / increments))
+    spark, landing = lake.spark, f"landing/{table.name}"
+    rows, folder = read_table(spark, data_dir, table), locate_table(spark, data_dir, table)
+    if lake.has(landing) or files.count_files(spark, folder, _DATA_FILES) < increments:
+        folder = _land(rows, table, lake, landing, increments)
+    files_per_batch = math.ceil(files.count_files(spark, folder, _DATA_FILES) / increments)
+    return read_feed(spark, folder, table, files_per_batch)
+
+
+def checkpointed(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
+    """A writer whose checkpoint lies in the lake, since the output means nothing without it."""
+    return stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
 
 
 def for_each_batch(
     stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``apply``.
-
-    Its checkpoint lies in the lake, since the tables' batch ids mean nothing without it.
-    """
-    writer = stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
-    return writer.foreachBatch(scratch_scope()(apply))
+    """A checkpointed writer that hands each micro-batch to ``apply``."""
+    return checkpointed(stream, lake, name).foreachBatch(scratch_scope()(apply))
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -63,3 +66,15 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _land(rows: DataFrame, table: Table, lake: Lake, name: str, increments: int) -> str:
+    """Store the rows as files in order of arrival, enough for every core in every increment."""
+    spark, folder = lake.spark, lake.path(name)
+    if not lake.has(name):
+        order = [table.arrival] if table.arrival else KEY
+        parts = increments * spark.sparkContext.defaultParallelism
+        lake.write(name, rows.repartitionByRange(parts, *order))
+        written = sorted(files.list_names(spark, folder, prefix="part-"))
+        files.touch_in_order(spark, [files.join(folder, part) for part in written])
+    return folder

@@ -147,7 +147,7 @@ def maintain_pairs(observations: DataFrame, weather: DataFrame, lake: Lake) -> D
         matched = halves.read(dates).where(all_present(["reading_id", "weather_id"]))
         forecast_for = utc.plus_hours("ts", HORIZON_HOURS).alias("forecast_for_ts")
         columns = ["reading_id", *PAIRED_MEASURES, forecast_for, "weather_id", *WEATHER_VALUES]
-        pairs.replace(matched.select(*KEY, *columns, DATE), dates, batch_id)
+        pairs.replace(matched.select(*KEY, *columns, DATE), dates, batch_id, rebalance=False)
 
     return for_each_batch(pair_halves(observations, weather), lake, "pairs", apply)
 

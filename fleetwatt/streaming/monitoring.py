@@ -15,13 +15,18 @@ from fleetwatt.schemas import ASSETS, DAY_AHEAD_LOG, KEY, PREDICTION, TARGET, WI
 from fleetwatt.sources.lake import Lake
 from fleetwatt.sources.tables import read_tables
 from fleetwatt.sources.versioned import DATE, VersionedTable, widen
-from fleetwatt.streaming.feeds import drain, for_each_batch, replay
+from fleetwatt.streaming.feeds import checkpointed, drain, for_each_batch, replay
 
 LIVE_OUTCOMES = "silver/live_forecast_outcomes"
 LIVE_HEALTH = "gold/live_forecast_health"
 FARM_PARAMETERS = "models/farm_parameters"
 RESERVE_ALERTS = "gold/reserve_alerts"
 
+ALERT_SCHEMA = """
+    ts timestamp, asset_id string, p50_mw double, prob_low_generation double,
+    dispatch_recommendation string
+"""
+
 
 def stream_forecast_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -44,7 +49,7 @@ def stream_reserve_alerts(
     if not lake.has(FARM_PARAMETERS):
         lake.write(FARM_PARAMETERS, risk.farm_parameters(wind_forecasts(log), assets))
     drain(maintain_alerts(replay(data_dir, WIND_LOG, lake), lake.read(FARM_PARAMETERS), lake))
-    return risk.alert_episodes(VersionedTable(lake, RESERVE_ALERTS).read())
+    return risk.alert_episodes(read_alerts(lake))
 
 
 def maintain_health(forecasts: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -73,11 +78,12 @@ def maintain_health(forecasts: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def maintain_alerts(log: DataFrame, parameters: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Store each forecast that calls for reserve once, however often it is delivered."""
-    alerts = VersionedTable(lake, RESERVE_ALERTS)
+    """Append each forecast that calls for reserve. Spark's file sink stores it exactly once."""
+    alerts = risk.reserve_alerts(risk.advise(wind_forecasts(log), parameters))
+    writer = checkpointed(alerts, lake, "reserve_alerts")
+    return writer.format("parquet").option("path", lake.path(RESERVE_ALERTS))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        raised = dated(risk.reserve_alerts(risk.advise(wind_forecasts(batch), parameters)))
-        alerts.merge(raised, lambda rows: rows.dropDuplicates(KEY), batch_id)
 
-    return for_each_batch(log, lake, "reserve_alerts", apply)
+def read_alerts(lake: Lake) -> DataFrame:
+    """The alerts raised so far."""
+    return lake.spark.read.schema(ALERT_SCHEMA).parquet(lake.path(RESERVE_ALERTS))

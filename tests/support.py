@@ -55,6 +55,11 @@ def reading(reading_id: int, hours: float, asset_id: str | None = "WIND_A", **va
     } | values
 
 
+def weather_issue(weather_id: int, hours: float, speed=7.0, asset_id="WIND_A") -> dict:
+    """A weather forecast for the given hour."""
+    return dict(zip(schemas.WEATHER.columns, (weather_id, at(hours), asset_id, 5.0, speed, 0.2)))
+
+
 def wind_forecast(hours: float, actual, predicted, speed=7.0, asset_id="WIND_A") -> dict:
     """A row of the wind forecast log."""
     return dict(zip(schemas.WIND_LOG.columns, (at(hours), asset_id, speed, actual, predicted)))
@@ -83,6 +88,11 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in (rows.orderBy(*order) if order else rows).collect()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def stated(data_dir: str, name: str, around: str = "FROM {}") -> pd.DataFrame:
     """The result of a plain SQL statement on a data folder, optionally inside another query."""
     with duckdb.connect() as connection:

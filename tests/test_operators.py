@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 from fleetwatt.errors import DataQualityError, MissingColumnsError
 from fleetwatt.operators import conformal, datasets, performance, quality, risk, splits
 from fleetwatt.operators.features import days_to_reread, feature_rows, with_features
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import join_one_to_one
 from fleetwatt.operators.ranking import keep_first
 from fleetwatt.operators.readings import latest_readings
 from fleetwatt.operators.rollups import type_rollup
 from fleetwatt.plans.ingestion import define_mart
 from fleetwatt.schemas import ASSETS, KEY, OBSERVATIONS, WEATHER, WEATHER_VALUES, WIND_LOG
-from tests.support import assert_same_rows, at, column, frame, reading, wind_forecast
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    frame,
+    plan_of,
+    reading,
+    weather_issue,
+    wind_forecast,
+)
 
 
 def telemetry(spark, *rows):
@@ -82,7 +92,7 @@ def test_a_ramp_loses_its_first_24_rows_to_history(spark):
     assert [tuple(row)[-7:] for row in features.collect()] == [
         (i - 24, 4, 99 + i, 76 + i, 79 + i, 96.5 + i, 76.5 + i) for i in range(24, 30)
     ]
-    assert features._jdf.queryExecution().sparkPlan().toString().count("hashpartitioning") == 1
+    assert plan_of(feature_rows(telemetry(spark, *ramp))).count("Exchange") == 1
 
 
 def test_a_rolling_mean_needs_all_six_values(spark):
@@ -95,22 +105,45 @@ def test_row_counts_of_ninety_complete_days(spark):
     keys = [(asset, h) for asset in ("SOLAR_A", "WIND_A", "BATTERY_A") for h in range(2160)]
     rows = [reading(n, h, asset, state_of_charge=50.0) for n, (asset, h) in enumerate(keys)]
     issues = [row | dict.fromkeys(WEATHER_VALUES, 0.5) | {"weather_id": 1} for row in rows]
-    features = feature_rows(telemetry(spark, *rows))
+    observations = telemetry(spark, *rows)
     weather, assets = frame(spark, WEATHER, issues), frame(spark, ASSETS, [])
 
-    day_ahead = datasets.day_ahead_rows(datasets.labelled_rows(features, weather))
-    assert sides(splits.split_fleet(features)) == (5127, 1281)
+    assert sides(splits.split_fleet(feature_rows(observations))) == (5127, 1281)
+    day_ahead = datasets.day_ahead_rows(datasets.labelled_rows(observations, weather).rows())
     assert sides(splits.split_fleet(day_ahead)) == (5013, 1251)
-    physics = datasets.wind_physics_rows(features, weather, assets)
+    physics = datasets.wind_physics_rows(observations, weather, assets)
     assert sides(splits.split_fleet(physics)) == (1670, 418)
-    residual = datasets.wind_residual_rows(features, weather, assets)
+    residual = datasets.wind_residual_rows(observations, weather, assets)
     assert sides(splits.split_fleet(residual)) == (1689, 423)
 
 
+def test_the_last_reading_is_paired_with_the_whole_first_forecast(spark):
+    observations = telemetry(spark, reading(5, 0), reading(9, 0), reading(6, 1), reading(7, 3))
+    issues = [
+        weather_issue(4, 24, speed=8.0),
+        weather_issue(3, 24, speed=None),
+        weather_issue(1, 25, speed=9.0, asset_id="WIND_B"),
+        weather_issue(2, 26, speed=10.0),
+        weather_issue(5, 27, speed=11.0),
+    ]
+    paired = datasets.features_with_weather(observations, frame(spark, WEATHER, issues)).rows()
+    found = paired.orderBy("ts").select("reading_id", "weather_id", "wind_speed_forecast_ms")
+    assert list(map(tuple, found.collect())) == [(9, 3, None), (6, None, None), (7, 5, 11.0)]
+
+
+@pytest.mark.parametrize("repeating", ["telemetry", "weather"])
+def test_pairing_fails_on_a_repeat_that_no_id_settles(spark, repeating):
+    readings = [reading(1, 0)] * (2 if repeating == "telemetry" else 1)
+    issues = [weather_issue(1, 99)] * (2 if repeating == "weather" else 1)
+    observations = telemetry(spark, *readings).drop("reading_id")
+    with pytest.raises(PySparkException, match=f"the {repeating} side repeats the key"):
+        datasets.labelled_rows(observations, frame(spark, WEATHER, issues)).rows().count()
+
+
 def test_the_quantile_and_the_positional_split_differ(spark):
-    rows = telemetry(spark, *[reading(h, h) for h in range(6)])
-    assert sides(splits.split_each_asset(rows, splits.quantile_rank())) == (5, 1)
-    assert sides(splits.split_each_asset(rows, splits.positional_rank())) == (4, 2)
+    assets = Groups.of(telemetry(spark, *[reading(h, h) for h in range(6)]), "asset_id")
+    assert sides(splits.split_each_asset(assets, splits.quantile_rank()).rows()) == (5, 1)
+    assert sides(splits.split_each_asset(assets, splits.positional_rank()).rows()) == (4, 2)
 
 
 @pytest.mark.parametrize("repeating", ["telemetry", "weather"])
@@ -133,8 +166,8 @@ def test_the_conformal_radius_is_an_exact_rank(spark, count, radius):
 def test_a_regime_needs_ten_rows_for_its_own_radius(spark):
     speeds_and_errors = [(5.0, 1.0)] * 10 + [(8.0, 50.0)] * 9 + [(5.0, 0.0)] * 5
     rows = [wind_forecast(h, error, 0.0, v) for h, (v, error) in enumerate(speeds_and_errors)]
-    (farm,) = conformal.calibrate_regimes(forecasts(spark, rows), frame(spark, ASSETS, [])).collect()
-    radii = {regime.wind_regime: regime.radius_mw for regime in farm.regimes}
+    intervals = conformal.regime_intervals(forecasts(spark, rows), frame(spark, ASSETS, []))
+    radii = dict(conformal.regime_coverage(intervals).select("wind_regime", "radius_mw").collect())
     assert radii == {"LOW": 1, "MEDIUM": 50, "HIGH": 50, "EXTREME": 50}
 
 
@@ -143,7 +176,7 @@ def test_a_regime_needs_ten_rows_for_its_own_radius(spark):
 )
 def test_robust_sigma_ignores_storms_and_falls_back_when_errors_vanish(spark, errors, sigma):
     rows = forecasts(spark, [wind_forecast(h, 100.0 + e, 100.0) for h, e in enumerate(errors)])
-    assert column(risk.robust_sigmas(rows, ["asset_id"]), risk.SIGMA) == [pytest.approx(sigma)]
+    assert column(risk.robust_sigmas(rows, "asset_id"), risk.SIGMA) == [pytest.approx(sigma)]
 
 
 def test_every_risk_class(spark):

@@ -1,40 +1,41 @@
 """Ordered operators agree with brute force however heavy groups are cut, and spread those out."""
 
 import random
+import statistics
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.numeric import ceil_share, floor_share
+from fleetwatt.operators import conformal, datasets, risk
+from fleetwatt.operators.groups import Groups, order_statistics
 from fleetwatt.operators.joins import with_capacity
-from fleetwatt.operators.ranking import ceil_share, floor_share, medians, order_statistics
-from fleetwatt.operators.readings import latest_readings
+from fleetwatt.operators.readings import latest_readings, sorted_latest_readings
 from fleetwatt.operators.series import over_series, plan_series
 from fleetwatt.operators.slicing import SLICE, Slicing, running_totals
 from fleetwatt.operators.splits import fleet_cutoff
+from fleetwatt.plans.intervals import read_wind
 from fleetwatt.plans.performance import solar_expected_power
-from fleetwatt.schemas import OBSERVATIONS
+from fleetwatt.schemas import ASSETS, OBSERVATIONS, WEATHER
 from fleetwatt.session import split_skewed_joins
-from fleetwatt.sources.tables import read_table
-from tests.support import assert_same_rows, column, settings
+from fleetwatt.sources.tables import read_table, read_tables
+from tests.support import assert_same_rows, column, plan_of, settings
 
 
 def lopsided_series(spark, size=6000):
     """A third of the rows belong to one asset, and nearly all of those fall into one second."""
     n = F.col("id")
     busy = n % 3 == 0
+    micros = F.when(busy & (n % 300 > 0), n).otherwise(n * 3_600_000_000)
     return spark.range(size).select(
         F.when(busy, "BUSY").otherwise((n % 100).cast("string")).alias("asset_id"),
-        F.timestamp_micros(F.when(busy & (n % 300 > 0), n).otherwise(n * 3_600_000_000)).alias("ts"),
+        F.timestamp_micros(micros).alias("ts"),
         n.alias("value"),
     )
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_busy_asset_is_cut_into_even_slices(spark, eager_slicing):
     rows = lopsided_series(spark)
     sizes = plan_series(rows).assign(rows).groupBy("asset_id", SLICE).count()
@@ -68,7 +69,7 @@ def test_a_mass_of_copies_is_reduced_before_the_shuffle(spark, eager_slicing):
     copies = spark.range(6000, 9000).select(F.lit("BUSY"), F.timestamp_micros(F.lit(3)), "id")
     rows = lopsided_series(spark).union(copies)
     assert plan_series(rows).has_heavy_ties
-    lagged = over_series(rows, lambda w: {"lag": F.lag("value").over(w)}, -1, version="value")
+    lagged = over_series(rows, lambda w: {"lag": F.lag("value").over(w)}, -1, F.desc("value"))
     assert "row_number(), 1, Partial" in plan_of(lagged)
     assert lagged.count() == 6000
     assert column(lagged.where("value = 6"), "lag") == [8999]
@@ -97,9 +98,43 @@ def test_order_statistics_are_exact(spark, eager_slicing, groups):
     }
     assert set(map(tuple, found.collect())) == expected
 
-    middles = {name: sorted(xs)[(len(xs) - 1) // 2 : len(xs) // 2 + 1] for name, xs in groups.items()}
-    found = dict(medians(rows, ["name"], "x", "median").collect())
-    assert found == {name: sum(xs) / len(xs) for name, xs in middles.items()}
+    grouped = Groups.of(rows, "name")
+    assert grouped.heavy is not None
+    described = (
+        grouped.with_totals({"n": F.count("x")})
+        .with_ranked("x", ranks | {"beyond": lambda n: n + 1})
+        .with_median("x", "median")
+        .rows()
+        .collect()
+    )
+    assert len(described) == len(values)
+    found = {(row.name, row.n, row.least, row.ninth_tenth, row.beyond) for row in described}
+    assert found == expected | {("void", 0, None, None, None)}
+    medians = {(name, statistics.median(xs)) for name, xs in groups.items()}
+    assert {(row.name, row.median) for row in described} == medians | {("void", None)}
+
+
+def test_heavy_and_light_groups_are_subdivided_alike(spark, eager_slicing):
+    rows = lopsided_series(spark).withColumn("part", F.nullif(F.col("value") % 7, F.lit(0)))
+
+    def describe(assets):
+        ranked = assets.with_ranked("value", {"second": lambda n: F.lit(2)}, by=["part"])
+        return ranked.with_totals({"total": F.sum("value")}, by=["part"]).rows()
+
+    result = describe(Groups.of(rows, "asset_id"))
+    assert_same_rows(result, describe(Groups(("asset_id",), rows)))
+    assert result.where("part IS NULL AND coalesce(second, total) IS NOT NULL").isEmpty()
+
+
+def test_ordinary_assets_are_shuffled_once(spark, small_data):
+    observations, weather, assets = read_tables(spark, small_data, OBSERVATIONS, WEATHER, ASSETS)
+    for rows in (
+        sorted_latest_readings(observations),
+        datasets.wind_residual_rows(observations, weather, assets),
+        conformal.regime_coverage(conformal.regime_intervals(*read_wind(spark, small_data))),
+        risk.band_report(risk.advise_in_sample(*read_wind(spark, small_data))),
+    ):
+        assert plan_of(rows).count("- Exchange") == 1
 
 
 def test_running_totals_carry_over_from_slice_to_slice(spark, eager_slicing):

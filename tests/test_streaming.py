@@ -13,7 +13,7 @@ from fleetwatt.sources import files
 from fleetwatt.sources.tables import read_table
 from fleetwatt.sources.versioned import VersionedTable
 from fleetwatt.streaming import dispatch, ingestion, monitoring, scoring
-from fleetwatt.streaming.feeds import drain, read_feed
+from fleetwatt.streaming.feeds import drain, read_feed, replay
 from tests.support import assert_same_rows, column, frame, local, reading, rmse, stated, stop_at
 
 QUICK = Boosting(trees=2, depth=4)
@@ -33,7 +33,6 @@ def land_in_random_order(spark, data_dir, lake, *tables):
         (ingestion.stream_weather_join, [OBSERVATIONS, WEATHER], ingestion.LIVE_PAIRS),
         (scoring.stream_latest_features, [OBSERVATIONS], scoring.LATEST_FEATURES),
         (monitoring.stream_forecast_health, [DAY_AHEAD_LOG], monitoring.LIVE_HEALTH),
-        (monitoring.stream_reserve_alerts, [WIND_LOG], monitoring.RESERVE_ALERTS),
     ],
 )
 def test_a_shuffled_stream_stopped_mid_batch_resumes(
@@ -47,6 +46,34 @@ def test_a_shuffled_stream_stopped_mid_batch_resumes(
     assert VersionedTable(lake, last_table).position() == 2
 
 
+def test_a_shuffled_alert_stream_stopped_mid_batch_resumes(spark, awkward_data, lake, monkeypatch):
+    land_in_random_order(spark, awkward_data, lake, WIND_LOG)
+    in_second_batch = F.col("_metadata.file_name").startswith("part-00001")
+    stop = F.assert_true(~in_second_batch, "stopped by the test").isNull()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(monitoring, "replay", lambda *source: replay(*source).where(stop))
+        monitoring.stream_reserve_alerts(spark, awkward_data, lake.root)
+    raised_before = monitoring.read_alerts(lake).count()
+
+    episodes = monitoring.stream_reserve_alerts(spark, awkward_data, lake.root)
+    assert_same_rows(episodes, stated(awkward_data, "stream_reserve_alerts"))
+    assert 0 < raised_before < monitoring.read_alerts(lake).count()
+
+
+def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, lake, tmp_path):
+    def arrive(*rows):
+        for row in rows:
+            one_file = frame(spark, OBSERVATIONS, [row]).coalesce(1)
+            one_file.write.mode("append").parquet(str(tmp_path / "energy_observations.parquet"))
+        silver = ingestion.stream_silver_upsert(spark, str(tmp_path), lake.root)
+        return dict(silver.select("reading_id", "version_count").collect())
+
+    assert arrive(reading(5, 0), reading(1, 0), reading(2, 30)) == {5: 2, 2: 1}
+    assert arrive(reading(7, 30)) == {5: 2, 7: 2}
+    assert VersionedTable(lake, ingestion.LIVE_SILVER).position() == 3
+    assert not files.exists(spark, lake.path("landing"))
+
+
 @pytest.mark.parametrize("job", [ingestion.stream_csv_ingest, ingestion.stream_silver_upsert])
 def test_a_batch_delivered_twice_counts_once(spark, awkward_data, lake, monkeypatch, job):
     for_each_batch = ingestion.for_each_batch
