@@ -48,6 +48,12 @@ def mape(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     return F.avg(percentage_error(actual, predicted))
 
 
+def pinball_loss(actual: ColumnOrName, quantile: ColumnOrName, level: float) -> Column:
+    """Aggregate: the mean loss that a forecast of this quantile level should minimize."""
+    over = error(actual, quantile)
+    return F.avg(F.greatest((1 - level) * over, -level * over))
+
+
 def mae_and_rmse(actual: ColumnOrName, predicted: ColumnOrName, prefix: str = "") -> list[Column]:
     """Aggregates: the columns ``<prefix>mae_mw`` and ``<prefix>rmse_mw``."""
     return [

@@ -11,9 +11,9 @@ from fleetwatt.models import specs
 from fleetwatt.operators import datasets, splits
 from fleetwatt.operators.features import has_features
 from fleetwatt.operators.groups import Groups
-from fleetwatt.operators.readings import first_forecasts
+from fleetwatt.operators.readings import aligned_forecasts, first_forecasts
 from fleetwatt.operators.slicing import running_totals
-from fleetwatt.schemas import FORECAST_OF, KEY, MEASURES
+from fleetwatt.schemas import FORECAST_OF, HORIZON_HOURS, KEY, MEASURES
 from fleetwatt.sources.scratch import materialize
 
 
@@ -34,6 +34,44 @@ def weather_errors(silver: DataFrame, weather: DataFrame) -> DataFrame:
     return per_asset.select("asset_id", F.inline("metrics")).where(F.col("pair_count") > 0)
 
 
+def weather_revisions(silver: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per weather measure, whether the forecasts that were revised came closer to the truth."""
+    issues = [
+        F.struct(
+            F.lit(observed).alias("measure"),
+            F.min_by(forecast, "weather_id").alias("first"),
+            F.max_by(forecast, "weather_id").alias("revised"),
+        ).alias(forecast)
+        for observed, forecast in FORECAST_OF.items()
+    ]
+    hours = aligned_forecasts(weather, 0).groupBy(*KEY).agg(F.count("*").alias("issues"), *issues)
+    triples = [F.col(ahead).withField("observed", F.col(now)) for now, ahead in FORECAST_OF.items()]
+    values = silver.join(hours.where(F.col("issues") > 1), KEY).select(F.inline(F.array(*triples)))
+    before, after = (accuracy.absolute_error("observed", issue) for issue in ("first", "revised"))
+    return (
+        values.where(F.isnotnull("observed") & (F.col("first") != F.col("revised")))
+        .groupBy("measure")
+        .agg(
+            F.count("*").alias("revised_hours"),
+            F.count_if(after < before).alias("improved_hours"),
+            F.avg(before).alias("first_mae"),
+            F.avg(after).alias("revised_mae"),
+        )
+    )
+
+
+def target_horizons(labelled: Groups) -> DataFrame:
+    """Per asset, how far ahead the targets of its labelled rows really lie."""
+    hours = (F.unix_micros("target_ts") - F.unix_micros("ts")) / utc.HOUR_MICROS
+    return labelled.where(F.isnotnull("target_ts")).summarize(
+        F.count("*").alias("labelled_rows"),
+        F.count_if(hours != HORIZON_HOURS).alias("off_horizon_rows"),
+        F.min(hours).alias("min_horizon_hours"),
+        F.avg(hours).alias("mean_horizon_hours"),
+        F.max(hours).alias("max_horizon_hours"),
+    )
+
+
 def measure_drift(silver: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between training and holdout, per type and measure.
 

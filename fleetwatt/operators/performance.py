@@ -13,7 +13,7 @@ from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.ranking import top_per_group
 from fleetwatt.operators.readings import latest_readings
-from fleetwatt.operators.series import number_runs
+from fleetwatt.operators.series import hour_span, number_runs
 from fleetwatt.schemas import KEY, POWER
 from fleetwatt.sources.scratch import materialize
 
@@ -71,16 +71,9 @@ def weak_episodes(samples: DataFrame, min_hours: int = 3) -> DataFrame:
         (F.col("expected") >= WEAK_HOUR_MIN_EXPECTED * F.col("capacity_mw"))
         & (F.col("actual") < WEAK_HOUR_MAX_DELIVERED * F.col("expected"))
     )
-    episodes = (
-        number_runs(weak, F.col("hour"), F.col("hour"), max_step=1)
-        .groupBy("asset_id", "run")
-        .agg(
-            utc.start_of_hour_number(F.min("hour")).alias("first_hour"),
-            utc.start_of_hour_number(F.max("hour")).alias("last_hour"),
-            F.count("*").alias("hour_count"),
-            F.sum(F.col("expected") - F.col("actual")).alias("lost_mwh"),
-        )
-    )
+    runs = number_runs(weak, F.col("hour"), F.col("hour"), max_step=1)
+    lost = F.sum(F.col("expected") - F.col("actual")).alias("lost_mwh")
+    episodes = runs.groupBy("asset_id", "run").agg(*hour_span("hour"), lost)
     return episodes.where(F.col("hour_count") >= min_hours).drop("run")
 
 

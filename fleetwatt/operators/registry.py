@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions import accuracy
 from fleetwatt.functions.assets import asset_type
+from fleetwatt.operators.ranking import top_per_group
 from fleetwatt.operators.reporting import rounded
 
 METADATA_SCHEMA = """
@@ -17,24 +18,32 @@ METADATA_SCHEMA = """
 """
 
 
-def usable_runs(model_runs: DataFrame) -> DataFrame:
-    """The runs whose document is a well-formed object with a string ``asset_id``, parsed.
+def attributed_runs(model_runs: DataFrame) -> DataFrame:
+    """Add the ``asset_id`` of usable runs: those with a well-formed object whose id is a string.
 
     The detour through a variant tells a string from a number, which ``from_json`` would coerce,
     and never yields the first fields of a document that was cut off.
     """
-    documents = model_runs.select("run_id", F.try_parse_json("metadata_json").alias("document"))
-    id_type = F.schema_of_variant(F.try_variant_get("document", "$.asset_id", "variant"))
-    metadata = F.try_variant_get("document", "$", METADATA_SCHEMA).alias("metadata")
-    return documents.where(id_type == "STRING").select("run_id", metadata)
-
-
-def current_models(runs: DataFrame) -> DataFrame:
-    """Each asset's newest usable run with its ``top_feature``, and its number of such runs."""
-    newest = runs.groupBy("metadata.asset_id").agg(
-        F.max_by("metadata", "run_id").alias("metadata"),
-        F.max("run_id").alias("run_id"),
-        F.count("*").alias("run_count"),
+    given = F.try_variant_get(F.try_parse_json("metadata_json"), "$.asset_id", "variant")
+    text = F.when(F.schema_of_variant("asset_id") == "STRING", F.col("asset_id").cast("string"))
+    return model_runs.withColumn("asset_id", given).withColumn("asset_id", text)
+
+
+def current_models(model_runs: DataFrame) -> DataFrame:
+    """Each asset's newest usable run with its ``top_feature``, and its number of such runs.
+
+    Only the id is taken from every document. The rest is read just from the newest ones.
+    """
+    newest = (
+        attributed_runs(model_runs)
+        .groupBy("asset_id")
+        .agg(
+            _metadata(F.max_by("metadata_json", "run_id")).alias("metadata"),
+            F.max("run_id").alias("run_id"),
+            F.count("asset_id").alias("run_count"),
+        )
+        # A test of the id itself would be pushed down and parse every document a second time.
+        .where(F.col("run_count") > 0)
     )
     whole = F.filter(
         "feature_importance", lambda entry: entry.feature.isNotNull() & entry.importance.isNotNull()
@@ -48,6 +57,27 @@ def current_models(runs: DataFrame) -> DataFrame:
     )
 
 
+def model_changes(model_runs: DataFrame, tolerance_pct: float) -> DataFrame:
+    """For each asset that was trained again, its newest run's MAE beside that of the one before."""
+    last_two = top_per_group(attributed_runs(model_runs), ["asset_id"], [F.desc("run_id")], 2)
+    changes = (
+        last_two.withColumn("mae_mw", _metadata(F.col("metadata_json")).mae_mw)
+        .groupBy("asset_id")
+        .agg(
+            F.max("run_id").alias("run_id"),
+            F.max_by("mae_mw", "run_id").alias("mae_mw"),
+            F.min("run_id").alias("previous_run_id"),
+            F.min_by("mae_mw", "run_id").alias("previous_mae_mw"),
+            F.count("asset_id").alias("runs"),
+        )
+    )
+    verdict = {
+        "improvement_pct": accuracy.improvement_pct("previous_mae_mw", "mae_mw"),
+        "regressed": F.col("mae_mw") > F.col("previous_mae_mw") * (1 + tolerance_pct / 100),
+    }
+    return changes.where(F.col("runs") == 2).drop("runs").withColumns(verdict)
+
+
 def measured(models: DataFrame) -> DataFrame:
     """The models that have both errors and some test rows."""
     return models.dropna(subset=["mae_mw", "rmse_mw"]).where(F.col("test_rows") > 0)
@@ -86,3 +116,7 @@ def feature_ranking(models: DataFrame) -> DataFrame:
     order = [F.round("mean_importance", 9).desc(), "feature"]
     ranking = Window.partitionBy("asset_type").orderBy(*order)
     return features.withColumn("feature_rank", F.row_number().over(ranking))
+
+
+def _metadata(document: Column) -> Column:
+    return F.try_variant_get(F.try_parse_json(document), "$", METADATA_SCHEMA)

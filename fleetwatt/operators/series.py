@@ -7,11 +7,12 @@ for operators that run several windows on one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetwatt.functions import utc
 from fleetwatt.operators.ranking import top_per_group
 from fleetwatt.operators.slicing import SLICE, Slicing, plan_slices
 
@@ -81,18 +82,30 @@ def out_of_slices(rows: DataFrame, slicing: Slicing | None) -> DataFrame:
     return rows.where(~F.col(_BORROWED)).drop(SLICE, _BORROWED) if slicing else rows
 
 
-def number_runs(spans: DataFrame, first: Column, last: Column, max_step: int) -> DataFrame:
+def number_runs(
+    spans: DataFrame, first: Column, last: Column, max_step: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``run``, shared by an asset's successive spans that are at most ``max_step`` apart.
 
-    Spans must not overlap. This window covers a whole asset, so reduce its rows to one per clock
-    hour first: the calendar then bounds them, however often the asset reports.
+    Spans must not overlap, and those that differ in the ``by`` columns are numbered separately.
+    This window covers a whole asset, so reduce its rows to one per clock hour first: the calendar
+    then bounds them, however often the asset reports.
     """
-    by_time = Window.partitionBy("asset_id").orderBy(first)
+    by_time = Window.partitionBy("asset_id", *by).orderBy(first)
     begins_run = first - F.lag(last).over(by_time) > max_step
     marked = spans.withColumn("_begins_run", begins_run)
     return marked.withColumn("run", F.count_if("_begins_run").over(by_time)).drop("_begins_run")
 
 
+def hour_span(hour: str) -> list[Column]:
+    """Aggregates over a run of numbered hours: ``first_hour``, ``last_hour`` and ``hour_count``."""
+    return [
+        utc.start_of_hour_number(F.min(hour)).alias("first_hour"),
+        utc.start_of_hour_number(F.max(hour)).alias("last_hour"),
+        F.count("*").alias("hour_count"),
+    ]
+
+
 def _slice_edges(sliced: DataFrame, reach: int) -> DataFrame:
     """Each slice's rows at the instants that windows in other slices can reach."""
     inward = Window.partitionBy(*_SLICE_KEY).orderBy(F.desc("ts") if reach < 0 else F.asc("ts"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.assets import asset_type
-from fleetwatt.operators import monitoring, quality, sketches
+from fleetwatt.operators import monitoring, plausibility, quality, sketches
 from fleetwatt.operators.deliveries import check_deliveries
 from fleetwatt.operators.readings import latest_readings
-from fleetwatt.schemas import DELIVERIES, MEASURES, OBSERVATIONS, WEATHER, WEATHER_VALUES
+from fleetwatt.schemas import ASSETS, DELIVERIES, MEASURES, OBSERVATIONS, WEATHER, WEATHER_VALUES
 from fleetwatt.sources.tables import read_table, read_tables
 
 
@@ -53,6 +53,20 @@ def telemetry_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_hours(read_table(spark, data_dir, OBSERVATIONS))
 
 
+def sensor_fault_episodes(
+    spark: SparkSession, data_dir: str, min_hours: int = plausibility.MIN_FAULT_HOURS
+) -> DataFrame:
+    """Find the stretches in which a thermometer or wind gauge was stuck or dead."""
+    silver = latest_readings(read_table(spark, data_dir, OBSERVATIONS))
+    return plausibility.sensor_faults(silver, min_hours)
+
+
+def asset_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the plant register with the telemetry, and count implausible readings."""
+    observations, assets = read_tables(spark, data_dir, OBSERVATIONS, ASSETS)
+    return plausibility.audit_register(latest_readings(observations), assets)
+
+
 def approx_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate cheaply how many assets and distinct readings each day's arrivals hold."""
     return sketches.daily_arrivals(read_table(spark, data_dir, OBSERVATIONS))
@@ -64,6 +78,12 @@ def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weather_errors(latest_readings(observations), weather)
 
 
+def weather_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what accuracy the models give up by ignoring revised weather forecasts."""
+    observations, weather = read_tables(spark, data_dir, OBSERVATIONS, WEATHER)
+    return monitoring.weather_revisions(latest_readings(observations), weather)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each measure's distribution moved from the training to the holdout period."""
     return monitoring.measure_drift(latest_readings(read_table(spark, data_dir, OBSERVATIONS)))

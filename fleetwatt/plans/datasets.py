@@ -43,6 +43,12 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.readiness_funnel(*read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS))
 
 
+def target_horizon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often gaps moved an asset's day-ahead targets away from 24 hours, and how far."""
+    labelled = datasets.labelled_rows(*read_tables(spark, data_dir, OBSERVATIONS, WEATHER))
+    return monitoring.target_horizons(labelled)
+
+
 def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what three ways of holding out the last fifth leave each asset for training."""
     return monitoring.compare_splits(reported_instants(read_table(spark, data_dir, OBSERVATIONS)))

@@ -17,7 +17,9 @@ CURRENT_MODELS = "reports/current_model_registry"
 
 def current_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each asset's current model with its features and metrics."""
-    runs = require_rows(_runs(spark, data_dir), "No usable model metadata is available")
+    runs = read_table(spark, data_dir, MODEL_RUNS)
+    usable = registry.attributed_runs(runs).dropna(subset="asset_id")
+    require_rows(usable, "No usable model metadata is available")
     figures = ["mae_mw", "rmse_mw", "train_rows", "test_rows"]
     return registry.current_models(runs).select(
         "asset_id", "run_id", "model", "features", *figures, "top_feature", "run_count"
@@ -28,7 +30,7 @@ def registry_weighted_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the registry of current models, and summarize their errors by type and overall."""
-    models = materialize(registry.current_models(_runs(spark, data_dir)))
+    models = materialize(registry.current_models(read_table(spark, data_dir, MODEL_RUNS)))
     Lake(spark, output_dir).write_report(CURRENT_MODELS, registry.registry_records(models))
     typed = registry.measured(models).withColumn("asset_type", asset_type())
     scopes = with_overall_scope(typed, "asset_type", "type")
@@ -37,8 +39,11 @@ def registry_weighted_metrics(
 
 def registry_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features that the current models of each asset type lean on."""
-    return registry.feature_ranking(registry.current_models(_runs(spark, data_dir)))
+    return registry.feature_ranking(registry.current_models(read_table(spark, data_dir, MODEL_RUNS)))
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.usable_runs(read_table(spark, data_dir, MODEL_RUNS))
+def model_regression_report(
+    spark: SparkSession, data_dir: str, tolerance_pct: float = 10.0
+) -> DataFrame:
+    """Compare each asset's current model with the one it replaced, and flag those that got worse."""
+    return registry.model_changes(read_table(spark, data_dir, MODEL_RUNS), tolerance_pct)

@@ -1,4 +1,4 @@
-"""Live model health and reserve alerts from the forecast logs."""
+"""Live feed quality, model health and reserve alerts."""
 
 from __future__ import annotations
 
@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwatt.functions import accuracy, utc
-from fleetwatt.operators import risk
+from fleetwatt.operators import quality, risk
 from fleetwatt.operators.conformal import wind_forecasts
 from fleetwatt.operators.evaluation import scored_forecasts
 from fleetwatt.operators.readings import dated
-from fleetwatt.schemas import ASSETS, DAY_AHEAD_LOG, KEY, PREDICTION, TARGET, WIND_LOG
+from fleetwatt.schemas import ASSETS, DAY_AHEAD_LOG, KEY, OBSERVATIONS, PREDICTION, TARGET, WIND_LOG
 from fleetwatt.sources.lake import Lake
 from fleetwatt.sources.tables import read_tables
 from fleetwatt.sources.versioned import DATE, VersionedTable, widen
 from fleetwatt.streaming.feeds import checkpointed, drain, for_each_batch, replay
 
+FEED_QUALITY = "gold/live_feed_quality"
 LIVE_OUTCOMES = "silver/live_forecast_outcomes"
 LIVE_HEALTH = "gold/live_forecast_health"
 FARM_PARAMETERS = "models/farm_parameters"
@@ -28,6 +29,15 @@ ALERT_SCHEMA = """
 """
 
 
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the telemetry that arrives in each hour, and how much of it is faulty or late."""
+    lake = Lake(spark, output_dir)
+    drain(maintain_feed_quality(replay(data_dir, OBSERVATIONS, lake), lake))
+    return VersionedTable(lake, FEED_QUALITY).read()
+
+
 def stream_forecast_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,6 +62,14 @@ def stream_reserve_alerts(
     return risk.alert_episodes(read_alerts(lake))
 
 
+def maintain_feed_quality(observations: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Keep the counts of every arrival hour. One row an hour fits Spark's own state store."""
+    table = VersionedTable(lake, FEED_QUALITY)
+    hours = quality.hourly_arrivals(observations)
+    writer = for_each_batch(hours, lake, "feed_quality", lambda totals, _: table.replace(totals))
+    return writer.outputMode("complete")
+
+
 def maintain_health(forecasts: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the errors of 24-hour windows that start every six hours. A repeat counts once."""
     outcomes, health = VersionedTable(lake, LIVE_OUTCOMES), VersionedTable(lake, LIVE_HEALTH)

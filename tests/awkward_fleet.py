@@ -73,7 +73,10 @@ def _observations(draw: random.Random) -> list[dict]:
             "power_mw": power + draw.gauss(0, 10),
             "state_of_charge": draw.uniform(5, 95),
         }
-        row = reading(reading_id, hours, asset_id, **{k: _spoil(draw, v) for k, v in values.items()})
+        spoiled = {name: _spoil(draw, value) for name, value in values.items()}
+        if asset_id in ("HYDRO_A", BUSY_FARM) and 210 <= hours < 235:
+            spoiled |= {"temperature_c": 3.5, "wind_speed_ms": None}
+        row = reading(reading_id, hours, asset_id, **spoiled)
         delay = draw.choice([1] * 30 + [24, 25, 200])
         rows.append(row | {"batch_id": reading_id // 40, "received_at": at(max(hours, 0) + delay)})
     for row in draw.sample(rows, 4):
