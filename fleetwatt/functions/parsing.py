@@ -44,7 +44,7 @@ def parse_as(text: ColumnOrName, kind: DataType) -> Column:
 
 def csv_lines(text: ColumnOrName) -> Column:
     """The non-empty lines of a file whose lines end in LF or CRLF."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def csv_fields(line: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from fleetwatt.functions.assets import BATTERY, SOLAR, WIND
 from fleetwatt.schemas import FORECAST_OF, HORIZON_HOURS, POWER, PRICE, TARGET, WEATHER_VALUES
@@ -63,6 +63,9 @@ NOWCAST = ModelSpec(
     horizon_hours=0,
     may_be_missing=(*FORECAST_OF, *_MARKET),
 )
+# The nowcast as it is rolled forward, which also has to know what kind of plant it looks at.
+TYPE_FLAGS = {f"is_{kind.lower()}": kind for kind in (SOLAR, WIND, BATTERY)}
+ROLLING_NOWCAST = replace(NOWCAST, name="hourly_outlook", features=(*NOWCAST.features, *TYPE_FLAGS))
 DAY_AHEAD = ModelSpec("day_ahead", (*WEATHER_VALUES, *_COMMON, "price_roll_6"), _DAY_AHEAD_SCHEDULE)
 WIND_PHYSICS = ModelSpec(
     "wind_physics",

@@ -7,13 +7,16 @@ is advanced a day at a time instead, with each day's errors counted by the whole
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import accuracy
 from fleetwatt.functions.assets import WIND
 from fleetwatt.functions.numeric import clip
-from fleetwatt.operators.conformal import SCORE, TARGET_COVERAGE, radii
+from fleetwatt.operators.conformal import SCORE, TARGET_COVERAGE, conformal_rank, radii
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import dated
 from fleetwatt.operators.slicing import small_group_rows
@@ -33,19 +36,12 @@ _HISTORY_TYPE = (
 def steer_radii(forecasts: DataFrame, assets: DataFrame) -> DataFrame:
     """Per farm and ``event_date``: the radius in force, its coverage, and the next day's radius."""
     errors = dated(forecasts).dropna(subset=SCORE).select("asset_id", "event_date", SCORE)
-    farms = materialize(
-        errors.groupBy("asset_id").agg(
-            F.min("event_date").alias("event_date"), F.count("*").alias("rows")
-        )
-    )
-    first_days = errors.join(farms, ["asset_id", "event_date"])
-    starts = materialize(with_capacity(radii(first_days, ["asset_id", "rows"]), assets, WIND))
-
-    busy = F.col("rows") > small_group_rows(forecasts.sparkSession)
-    history = _fold_days(errors, starts.where(~busy).select(*_STATE))
-    for step in _advance_day_by_day(errors, starts.where(busy).select(*_STATE)):
-        history = history.unionByName(step)
-    return history
+    sizes = errors.groupBy("asset_id").count()
+    busy = materialize(sizes.where(F.col("count") > small_group_rows(forecasts.sparkSession)))
+    history = [_fold_days(errors.join(busy, "asset_id", "anti"), assets)]
+    if not busy.isEmpty():
+        history += _advance_day_by_day(errors.join(busy, "asset_id", "semi"), assets)
+    return reduce(DataFrame.unionByName, history)
 
 
 def _is_covered(error: Column, radius: Column) -> Column:
@@ -58,7 +54,7 @@ def _next_radius(radius: Column, coverage: Column) -> Column:
     return clip(radius + step, 0.0, capacity)
 
 
-def _fold_days(errors: DataFrame, starts: DataFrame) -> DataFrame:
+def _fold_days(errors: DataFrame, assets: DataFrame) -> DataFrame:
     """The history of farms whose errors were counted and found to fit into one row."""
 
     def step(history: Column, day: Column) -> Column:
@@ -73,36 +69,39 @@ def _fold_days(errors: DataFrame, starts: DataFrame) -> DataFrame:
         return F.concat(history, today.cast(_HISTORY_TYPE))
 
     farms = (
-        errors.join(starts, "asset_id")
-        .groupBy(*_STATE, "event_date")
+        errors.repartition("asset_id")
+        .groupBy("asset_id", "event_date")
         .agg(F.collect_list(SCORE).alias("errors"))
-        .groupBy(*_STATE)
+        .groupBy("asset_id")
         .agg(F.sort_array(F.collect_list(F.struct("event_date", "errors"))).alias("days"))
     )
+    first_errors = F.sort_array(F.col("days")[0].errors)
+    first_radius = F.element_at(first_errors, conformal_rank()(F.size(first_errors)).cast("int"))
+    starts = with_capacity(farms, assets, WIND).withColumn("radius_mw", first_radius)
     history = F.aggregate("days", F.array().cast(_HISTORY_TYPE), step)
-    return farms.select("asset_id", F.inline(history))
+    return starts.select("asset_id", F.inline(history))
 
 
-def _advance_day_by_day(errors: DataFrame, state: DataFrame) -> list[DataFrame]:
+def _advance_day_by_day(errors: DataFrame, assets: DataFrame) -> list[DataFrame]:
     """The history of busy farms, as one stored table per step. They all advance together."""
-    if state.isEmpty():
-        return []
-    errors = errors.join(state, "asset_id", "semi")
     step_no = F.row_number().over(Window.partitionBy("asset_id").orderBy("event_date"))
-    days = materialize(errors.select("asset_id", "event_date").distinct().withColumn("step", step_no))
+    days = materialize(errors.drop(SCORE).distinct().withColumn("step", step_no))
     # Stored in order of step, so that each step's scan skips the others' rows.
-    errors = materialize(errors.join(days, ["asset_id", "event_date"]).orderBy("step", SCORE))
-
+    errors = errors.join(days, ["asset_id", "event_date"]).hint("rebalance", "step")
+    errors = materialize(errors.sortWithinPartitions("step"))
+    first_radii = radii(Groups.of(errors.where(F.col("step") == 1), "asset_id"))
+    state = materialize(with_capacity(first_radii, assets, WIND).select(*_STATE))
+
+    coverage = accuracy.share(_is_covered(F.col(SCORE), F.col("radius_mw")))
+    figures = [
+        F.count("*").alias("row_count"),
+        coverage.alias("coverage"),
+        _next_radius(F.col("radius_mw"), coverage).alias("next_radius_mw"),
+    ]
     steps = []
     for step in range(1, days.agg(F.max("step")).first()[0] + 1):
-        coverage = accuracy.share(_is_covered(F.col(SCORE), F.col("radius_mw")))
-        today = materialize(
-            errors.where(F.col("step") == step)
-            .join(state, "asset_id")
-            .groupBy(*_STATE, "event_date")
-            .agg(F.count("*").alias("row_count"), coverage.alias("coverage"))
-            .withColumn("next_radius_mw", _next_radius(F.col("radius_mw"), F.col("coverage")))
-        )
+        todays_errors = errors.where(F.col("step") == step).join(state, "asset_id")
+        today = materialize(todays_errors.groupBy(*_STATE, "event_date").agg(*figures))
         steps.append(today.drop("capacity_mw"))
         state = today.withColumn("radius_mw", F.col("next_radius_mw")).select(*_STATE)
     return steps

@@ -15,7 +15,7 @@ from fleetwatt.functions import ColumnOrName, accuracy, as_column
 from fleetwatt.functions.assets import WIND
 from fleetwatt.functions.numeric import ceil_share, clip, finite_columns
 from fleetwatt.functions.physics import REGIME_LIMITS_MS, wind_regime
-from fleetwatt.operators.groups import Groups, Rank, order_statistics
+from fleetwatt.operators.groups import Groups, Rank
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.splits import (
     is_test,
@@ -57,12 +57,12 @@ def conformal_rank(coverage: float = TARGET_COVERAGE) -> Rank:
     return lambda count: F.least(count, ceil_share(count + 1, coverage))
 
 
-def radii(rows: DataFrame, keys: Sequence[str], coverage: float = TARGET_COVERAGE) -> DataFrame:
+def radii(groups: Groups, by: Sequence[str] = (), coverage: float = TARGET_COVERAGE) -> DataFrame:
     """``radius_mw`` and the ``value_count`` behind it, for each group that has an error."""
-    return order_statistics(rows, keys, SCORE, {"radius_mw": conformal_rank(coverage)})
+    return groups.order_statistics(SCORE, {"radius_mw": conformal_rank(coverage)}, by)
 
 
-def radii_at_levels(rows: DataFrame, keys: Sequence[str], levels_pct: Sequence[int]) -> DataFrame:
+def radii_at_levels(groups: Groups, levels_pct: Sequence[int]) -> DataFrame:
     """One radius per group and ``coverage_pct``, all from the same pass."""
     ranks = _ranks_at(levels_pct)
     levels = [
@@ -74,7 +74,7 @@ def radii_at_levels(rows: DataFrame, keys: Sequence[str], levels_pct: Sequence[i
         )
         for level, (name, rank) in zip(levels_pct, ranks.items())
     ]
-    return order_statistics(rows, keys, SCORE, ranks).select(*keys, F.inline(F.array(*levels)))
+    return groups.order_statistics(SCORE, ranks).select(*groups.keys, F.inline(F.array(*levels)))
 
 
 def covers(lower: ColumnOrName, upper: ColumnOrName) -> Column:
@@ -143,7 +143,8 @@ def calibration_curve(
     tested = farms.with_ranked(_calibration_score(), ranks).where(is_test() & F.isnotnull(SCORE))
     targets = F.explode(F.map_from_arrays(F.lit(list(levels_pct)), F.array(*ranks)))
     rows = rated_rows(tested, assets).select("*", targets.alias("target_pct", "radius_mw"))
-    return with_interval(rows).groupBy("target_pct").agg(*coverage_metrics())
+    intervals = with_interval(rows.dropna(subset="radius_mw"))
+    return intervals.groupBy("target_pct").agg(*coverage_metrics())
 
 
 def regime_intervals(
@@ -188,15 +189,15 @@ def regime_coverage(intervals: DataFrame) -> DataFrame:
     return intervals.groupBy("asset_id").agg(regimes).select("asset_id", F.inline("regimes"))
 
 
-def trailing_radii(forecasts: DataFrame, *by: str) -> DataFrame:
+def trailing_radii(farms: Groups, *by: str) -> DataFrame:
     """Per farm and ``event_date``, the radius from the last week of outcomes known by that date.
 
-    Each error is sent to the seven dates that it calibrates. Dates with too few get no radius.
+    Each error is copied, after the shuffle, to the seven dates that it calibrates. Dates with too
+    few errors get no radius.
     """
     first, last = KNOWN_WEEK_DAYS_BACK
     served = F.array(*[F.date_add("event_date", days) for days in range(first, last + 1)])
-    errors = forecasts.dropna(subset=SCORE).withColumn("event_date", F.explode(served))
-    found = radii(errors, ["asset_id", "event_date", *by])
+    found = radii(farms.with_columns({"event_date": F.explode(served)}), ["event_date", *by])
     found = found.withColumnRenamed("value_count", "calibration_rows")
     return found.where(F.col("calibration_rows") >= MIN_CALIBRATION_ROWS)
 

@@ -17,14 +17,8 @@ from fleetwatt.operators.features import HISTORY_ROWS, has_features, series_feat
 from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import join_weather_one_to_one, with_capacity
 from fleetwatt.operators.readings import aligned_forecasts, keyed_readings
-from fleetwatt.operators.series import (
-    into_slices,
-    out_of_slices,
-    over_series,
-    plan_series,
-    series_window,
-)
-from fleetwatt.operators.slicing import Slicing
+from fleetwatt.operators.series import into_slices, out_of_slices, over_series, series_window
+from fleetwatt.operators.slicing import Slicing, find_skew
 from fleetwatt.schemas import (
     FORECAST_SPEED,
     HORIZON_HOURS,
@@ -61,11 +55,12 @@ def features_with_weather(
         )
         return out_of_slices(joined.withColumns(series_features(series)), slicing)
 
-    slicing = plan_series(readings.select(*KEY).union(forecasts.select(*KEY)))
-    if slicing is None:
+    keys = readings.select(*KEY).union(forecasts.select(*KEY))
+    skew = find_skew(keys, ["asset_id"])
+    if skew is None:
         return Groups(("asset_id",), paired(F.lit(True)))
-    busy = paired(slicing.is_heavy, slicing)
-    return Groups(("asset_id",), paired(~slicing.is_heavy), busy, len(slicing.cuts) + 1)
+    busy = paired(skew.is_heavy, skew.cut(keys, F.unix_micros("ts")))
+    return Groups(("asset_id",), paired(~skew.is_heavy), busy, skew)
 
 
 def is_paired() -> Column:

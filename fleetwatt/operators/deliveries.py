@@ -77,7 +77,7 @@ def rejected_deliveries(deliveries: DataFrame, records: DataFrame) -> DataFrame:
 def _header() -> Column:
     """The names in the first non-empty line, after any byte order mark."""
     text = F.coalesce("csv_text", F.lit(""))
-    return csv_fields(F.regexp_extract(text, r"\A﻿?[\r\n]*+([^\r\n]*+)", 1))
+    return csv_fields(F.regexp_extract(text, r"\A\uFEFF?[\r\n]*+([^\r\n]*+)", 1))
 
 
 def _missing_columns(deliveries: DataFrame) -> DataFrame:

@@ -97,7 +97,9 @@ def last_rows(rows: DataFrame, limit: int) -> DataFrame:
     return number_rows(tail, ["asset_id", "ts"], "row_no")
 
 
-def physics_skill(rows: DataFrame, actual: str, physics: str, predicted: str, *by: str) -> DataFrame:
+def physics_skill(
+    rows: DataFrame, actual: str, physics: str, predicted: str, *by: str
+) -> DataFrame:
     """Per group, the model's errors beside those of physics, and the gain in MW and percent."""
     errors = rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),

@@ -14,39 +14,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnOrName, as_column
-from fleetwatt.functions.numeric import all_present, ceil_share, clip, floor_share
-from fleetwatt.operators.slicing import find_heavy_groups
+from fleetwatt.functions.numeric import all_present, ceil_share, floor_share
+from fleetwatt.operators.slicing import SLICE, Skew, find_skew
 from fleetwatt.sources.scratch import materialize
 
 # Given the number of values in a group, the rank wanted of it, counted from 1.
 Rank = Callable[[Column], Column]
 Step = Callable[[DataFrame], DataFrame]
 
-_MISSED_RANK = "A quantile sketch was off by more than four times its guaranteed error"
-
 
 @dataclass(frozen=True)
 class Groups:
-    """A table in two parts, whose ``with_*`` methods give each row statistics of its group.
+    """A table in two parts: ``light`` groups partitioned by the keys, and any ``heavy`` ones.
 
-    ``light`` is partitioned by the keys. ``heavy`` is scanned again for every statistic, and would
-    fill ``pieces`` tasks. The methods' ``by`` divides groups further, by columns that have only a
-    few values; a row with a null in one of these gets nulls.
+    The ``with_*`` methods give each row statistics of its group. They scan ``heavy`` anew each
+    time. Their ``by`` divides groups further, by columns with few values such as a regime or a
+    date; a row with a null in one of these gets nulls.
     """
 
     keys: tuple[str, ...]
     light: DataFrame
     heavy: DataFrame | None = None
-    pieces: int = 1
+    skew: Skew | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
         """Divide rows that are cheap to scan by keys that aren't null."""
-        found = find_heavy_groups(rows, keys)
-        if found is None:
+        skew = find_skew(rows, keys)
+        if skew is None:
             return cls(keys, rows.repartition(*keys))
-        light = rows.where(~found.holds_row).repartition(*keys)
-        return cls(keys, light, rows.where(found.holds_row), found.pieces)
+        light = rows.where(~skew.is_heavy).repartition(*keys)
+        return cls(keys, light, rows.where(skew.is_heavy), skew)
 
     def rows(self) -> DataFrame:
         """Both parts as one table again."""
@@ -81,7 +79,7 @@ class Groups:
     def with_ranked(
         self, value: ColumnOrName, ranks: Mapping[str, Rank], by: Sequence[str] = ()
     ) -> Groups:
-        """Add a column for each rank, with the values that ``order_statistics`` finds."""
+        """Add a column for each rank, with the values that ``order_statistics`` would list."""
         keys = [*self.keys, *by]
 
         def over_windows(rows: DataFrame) -> DataFrame:
@@ -97,9 +95,8 @@ class Groups:
             return _with_window_totals(numbered, keys, picks).drop("_value", "_rank", "_count")
 
         def joined_back(rows: DataFrame) -> DataFrame:
-            tallies = _lump_far_values(_values(rows, keys, value), keys, ranks, self.pieces)
-            found = _pick_ranks(tallies, keys, ranks).drop("value_count")
-            return rows.join(materialize(found), keys, "left")
+            found = _pick_from_heavy(_values(rows, keys, value), keys, ranks, self.skew)
+            return rows.join(materialize(found.drop("value_count")), keys, "left")
 
         return self.transform(over_windows, for_heavy=joined_back)
 
@@ -114,26 +111,24 @@ class Groups:
         """One row per group, with the keys and the aggregates."""
         return self.transform(lambda rows: rows.groupBy(*self.keys).agg(*aggregates)).rows()
 
+    def order_statistics(
+        self, value: ColumnOrName, ranks: Mapping[str, Rank], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row per group, with its ``value_count`` and the k-th smallest value for each rank.
 
-def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, ranks: Mapping[str, Rank]
-) -> DataFrame:
-    """Exact k-th smallest values per group, with equal values counted separately.
-
-    The result has the keys, which must not be null, ``value_count`` and one column per rank. Null
-    values are skipped, groups without values don't appear, and a rank out of range gives null.
-    Each group is sorted by one task, a heavy one only after it has been shrunk.
-    """
-    values = _values(rows, keys, value)
-    tallies = values.withColumns({"_weight": F.lit(1), "_exact": F.lit(True)})
-    if heavy := find_heavy_groups(values, keys):
-        narrowed = _lump_far_values(values.where(heavy.holds_row), keys, ranks, heavy.pieces)
-        tallies = tallies.where(~heavy.holds_row).unionByName(narrowed)
-    return _pick_ranks(tallies, keys, ranks)
+        Equal values count separately and nulls not at all. Groups without values don't appear,
+        and a rank out of range gives null.
+        """
+        keys = [*self.keys, *by]
+        picked = self.transform(lambda rows: _values(rows, keys, value)).transform(
+            lambda values: _pick(values.withColumn("_weight", F.lit(1)), keys, ranks),
+            for_heavy=lambda values: _pick_from_heavy(values, keys, ranks, self.skew),
+        )
+        return picked.rows()
 
 
 def _with_window_totals(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+    rows: DataFrame, keys: list[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     group, keyed = Window.partitionBy(*keys), all_present(keys)
     return rows.withColumns(
@@ -141,55 +136,42 @@ def _with_window_totals(
     )
 
 
-def _values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    return rows.select(*keys, as_column(value).alias("_value")).dropna(subset="_value")
+def _values(rows: DataFrame, keys: list[str], value: ColumnOrName) -> DataFrame:
+    values = rows.select(*keys, as_column(value).alias("_value"))
+    return values.where(all_present(values.columns))
 
 
-def _pick_ranks(tallies: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+def _pick(tallies: DataFrame, keys: list[str], ranks: Mapping[str, Rank]) -> DataFrame:
     """Per group of weighted values, the one whose run of ranks holds each wanted rank."""
     ordered = Window.partitionBy(*keys).orderBy("_value")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight, through = F.col("_weight"), F.col("_through")
     ranked = tallies.withColumns(
-        {"value_count": F.sum(weight).over(whole), "_through": F.sum(weight).over(so_far)}
+        {"value_count": F.sum("_weight").over(whole), "_last": F.sum("_weight").over(so_far)}
     )
-    found = F.when(F.col("_exact"), F.col("_value")).otherwise(F.raise_error(_MISSED_RANK))
-    picks = [
-        F.max(F.when(rank(F.col("value_count")).between(through - weight + 1, through), found))
-        for rank in ranks.values()
-    ]
-    return ranked.groupBy(*keys, "value_count").agg(*picks).toDF(*keys, "value_count", *ranks)
+    count, value, last = F.col("value_count"), F.col("_value"), F.col("_last")
+    first = last - F.col("_weight") + 1
+    picks = [F.max(F.when(rank(count).between(first, last), value)) for rank in ranks.values()]
+    return ranked.groupBy(*keys, count).agg(*picks).toDF(*keys, "value_count", *ranks)
 
 
-def _lump_far_values(
-    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], pieces: int
+def _pick_from_heavy(
+    values: DataFrame, keys: list[str], ranks: Mapping[str, Rank], skew: Skew
 ) -> DataFrame:
-    """Shrink heavy groups to weighted rows that still have the same value at each wanted rank.
+    """``_pick`` for groups that are too large to sort, by counting alone.
 
-    A quantile sketch brackets each rank in a range that holds about one piece of the group. Values
-    within a bracket are kept, with ties counted into one row, and those between two brackets are
-    counted into one lump. Both happen before the shuffle.
+    The range of values is cut into slices, and counting these tells which slice holds each rank.
+    Only in those slices are distinct values then told apart; each other slice is one weighted row.
     """
-    steps = 4 * pieces
-    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    sketches = values.groupBy(*keys).agg(
-        F.count("*").alias("_count"), F.percentile_approx("_value", levels, 4 * steps).alias("_at")
-    )
-    edges = []
-    for rank in ranks.values():
-        step = F.floor(steps * rank(F.col("_count")) / F.col("_count")).cast("int")
-        edges += [F.col("_at")[clip(step + margin, 0, steps)] for margin in (-1, 2)]
-    # A few rows per heavy group, and find_heavy_groups bounds the number of those groups.
-    brackets = F.broadcast(sketches.select(*keys, F.array(*edges).alias("_edges")))
-
-    value = F.col("_value")
-    bounds = [(F.col("_edges")[i], F.col("_edges")[i + 1]) for i in range(0, len(edges), 2)]
-    kept = F.coalesce(*[F.when(value.between(low, high), value) for low, high in bounds])
-    brackets_below = sum((value > high).cast("int") for _, high in bounds)
-    return (
-        values.join(brackets, list(keys))
-        .groupBy(*keys, kept.alias("_kept"), brackets_below)
-        .agg(F.min(value).alias("_value"), F.count("*").alias("_weight"))
-        .select(*keys, "_value", "_weight", F.col("_kept").isNotNull().alias("_exact"))
+    sliced = skew.cut(values, "_value").assign(values)
+    weight = F.count("*").alias("_weight")
+    sizes = sliced.groupBy(*keys, F.col(SLICE).alias("_value")).agg(weight)
+    wanted = _pick(sizes, keys, ranks).select(*keys, F.array(*ranks).alias("_wanted"))
+
+    told_apart = F.when(F.array_contains("_wanted", F.col(SLICE)), F.col("_value"))
+    tallies = (
+        sliced.join(materialize(wanted), keys)
+        .groupBy(*keys, SLICE, told_apart)
+        .agg(F.min("_value").alias("_value"), weight)
     )
+    return _pick(tallies, keys, ranks)

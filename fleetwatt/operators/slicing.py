@@ -28,14 +28,7 @@ DEFAULT_SMALL_GROUP_ROWS = 100_000
 _GROUPS_PER_TASK = 4
 _PIECES_PER_GROUP = 4
 _MAX_PIECES = 20_000
-
-
-@dataclass(frozen=True)
-class HeavyGroups:
-    """Which rows belong to a heavy group, and into how many pieces those rows should be cut."""
-
-    holds_row: Column
-    pieces: int
+_SAMPLES_PER_PIECE = 200
 
 
 @dataclass(frozen=True)
@@ -53,19 +46,41 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which never falls along a group's order and is 0 in light groups."""
-        splits = [-math.inf, *sorted(set(self.cuts)), math.inf]
+        splits = [-math.inf, *sorted(set(self.cuts or [0.0])), math.inf]
         position = F.when(self.is_heavy, self.position.cast("double")).otherwise(-math.inf)
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
         bucketed = bucketizer.transform(rows.withColumn("_position", position))
         return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(SLICE))
 
 
+@dataclass(frozen=True)
+class Skew:
+    """Which rows belong to a heavy group, how many they are, and how many tasks they need."""
+
+    is_heavy: Column
+    heavy_rows: int
+    pieces: int
+
+    def cut(self, rows: DataFrame, position: ColumnOrName) -> Slicing:
+        """Cut the heavy groups along a finite, non-null number.
+
+        As in a range partitioning, the cuts are placed by a sample whose size doesn't depend on
+        that of the data. Every row is then processed, in whichever slice it falls.
+        """
+        position = as_column(position)
+        share = min(1.0, _SAMPLES_PER_PIECE * self.pieces / self.heavy_rows)
+        positions = rows.where(self.is_heavy).select(position.cast("double").alias("position"))
+        levels = [cut / self.pieces for cut in range(1, self.pieces)]
+        cuts = positions.sample(share, seed=0).approxQuantile("position", levels, 0.1 / self.pieces)
+        return Slicing(position, self.is_heavy, tuple(cuts))
+
+
 def small_group_rows(spark: SparkSession) -> int:
     """The size up to which a group is always left to one task."""
     return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
-def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
+def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     """The groups that are too large for one task, if there are any.
 
     This is one pass over the key columns, so give it rows that are cheap to scan. What it collects
@@ -83,20 +98,15 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     heavy = {group_hash: size for group_hash, size in sizes.items() if size > limit}
     if not heavy:
         return None
-    pieces = math.ceil(_PIECES_PER_GROUP * sum(heavy.values()) / limit)
-    return HeavyGroups(group.isin(list(heavy)), min(pieces, _MAX_PIECES))
+    heavy_rows = sum(heavy.values())
+    pieces = min(math.ceil(_PIECES_PER_GROUP * heavy_rows / limit), _MAX_PIECES)
+    return Skew(group.isin(list(heavy)), heavy_rows, pieces)
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], position: ColumnOrName) -> Slicing | None:
     """Find the heavy groups, if there are any, and cut them along a finite, non-null number."""
-    position = as_column(position)
-    heavy = find_heavy_groups(rows, keys)
-    if heavy is None:
-        return None
-    positions = rows.where(heavy.holds_row).select(position.cast("double").alias("position"))
-    levels = [cut / heavy.pieces for cut in range(1, heavy.pieces)]
-    cuts = positions.approxQuantile("position", levels, relativeError=0.25 / heavy.pieces)
-    return Slicing(position, heavy.holds_row, tuple(cuts))
+    skew = find_skew(rows, keys)
+    return skew.cut(rows, position) if skew else None
 
 
 def running_totals(

@@ -21,7 +21,8 @@ def statement_names() -> list[str]:
 def statement(name: str) -> str:
     """The statement of that name, with its includes filled in."""
     template = Template(_sources()[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)
 
 
 def _sources() -> dict:

@@ -1,4 +1,4 @@
-"""Studies of the fleet's day-ahead model: what it relies on, how it ages, which settings suit it."""
+"""Studies of the fleet's day-ahead model: what it relies on, how it ages, what suits it."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def rolling_origin_backtest(
     def run_fold(fold: int) -> list[DataFrame]:
         origin = utc.plus_hours(end, -fold_hours * (folds - fold + 1))
         train = rows.where(F.col("target_ts") <= origin)
-        test = rows.where((F.col("ts") > origin) & (F.col("ts") <= utc.plus_hours(origin, fold_hours)))
+        fold_end = utc.plus_hours(origin, fold_hours)
+        test = rows.where((F.col("ts") > origin) & (F.col("ts") <= fold_end))
         if train.isEmpty() or test.isEmpty():
             return []
         training = Training.on(train, DAY_AHEAD, settings)

@@ -181,7 +181,7 @@ def publish_mart(silver: DataFrame, lake: Lake) -> DataFrame:
 
 
 def define_mart(silver: DataFrame) -> DataFrame:
-    """Create or replace the session's views ``stg_energy_observations`` and ``fct_asset_hourly``."""
+    """Create or replace the views ``stg_energy_observations`` and ``fct_asset_hourly``."""
     staging = silver.dropna(subset="ts").select(*KEY, "asset_type", *MEASURES)
     staging.createOrReplaceTempView("stg_energy_observations")
     silver.sparkSession.sql(HOURLY_FACT_VIEW)

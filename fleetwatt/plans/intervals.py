@@ -13,6 +13,7 @@ from fleetwatt.operators import conformal
 from fleetwatt.operators.adaptive_radius import steer_radii
 from fleetwatt.operators.conformal import SCORE, TARGET_COVERAGE
 from fleetwatt.operators.evaluation import worst_per_asset
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import dated
 from fleetwatt.operators.reporting import nest, require_rows, rounded, with_pooled_group
@@ -74,8 +75,8 @@ def regime_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_conformal_radii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exact radii over the whole fleet's errors, by regime and pooled, at several levels."""
     forecasts = conformal.wind_forecasts(read_table(spark, data_dir, WIND_LOG))
-    groups = with_pooled_group(forecasts, "wind_regime")
-    return conformal.radii_at_levels(groups, ["wind_regime"], FLEET_LEVELS_PCT)
+    regimes = Groups.of(with_pooled_group(forecasts, "wind_regime"), "wind_regime")
+    return conformal.radii_at_levels(regimes, FLEET_LEVELS_PCT)
 
 
 def coverage_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def rolling_conformal_recalibration(spark: SparkSession, data_dir: str) -> DataF
     """Recalibrate each farm's radius daily from the last week of known outcomes."""
     forecasts, assets = read_wind(spark, data_dir)
     scored = dated(forecasts).dropna(subset=SCORE)
-    radii = materialize(with_capacity(conformal.trailing_radii(scored), assets, WIND))
+    radii = conformal.trailing_radii(Groups.of(scored, "asset_id"))
+    radii = materialize(with_capacity(radii, assets, WIND))
     intervals = conformal.with_interval(scored.join(radii, ["asset_id", "event_date"]))
     days = intervals.groupBy(*radii.columns).agg(*conformal.coverage_metrics())
     return days.drop("capacity_mw", "mean_interval_width_mw")

@@ -39,11 +39,12 @@ def registry_weighted_metrics(
 
 def registry_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features that the current models of each asset type lean on."""
-    return registry.feature_ranking(registry.current_models(read_table(spark, data_dir, MODEL_RUNS)))
+    models = registry.current_models(read_table(spark, data_dir, MODEL_RUNS))
+    return registry.feature_ranking(models)
 
 
 def model_regression_report(
     spark: SparkSession, data_dir: str, tolerance_pct: float = 10.0
 ) -> DataFrame:
-    """Compare each asset's current model with the one it replaced, and flag those that got worse."""
+    """Compare each asset's current model with the one it replaced, and flag a clear decline."""
     return registry.model_changes(read_table(spark, data_dir, MODEL_RUNS), tolerance_pct)

@@ -3,7 +3,8 @@ WITH radii AS (
     SELECT asset_id, regime, count(*) AS size,
            list(miss ORDER BY miss NULLS LAST)
                [least(count(miss), ceil(0.8 * (count(miss) + 1))::BIGINT)] AS radius
-    FROM (SELECT *, unnest([wind_regime, 'ALL']) AS regime FROM ${positional_split} WHERE calibrates)
+    FROM (SELECT *, unnest([wind_regime, 'ALL']) AS regime
+          FROM ${positional_split} WHERE calibrates)
     GROUP BY asset_id, regime
 ), regimes AS (
     SELECT asset_id, unnest(['LOW', 'MEDIUM', 'HIGH', 'EXTREME']) AS regime

@@ -35,13 +35,9 @@ class Stage:
         The marker that says so is written last and covers the output's files too. A stage that was
         stopped halfway therefore starts over, and so does every stage whose input was rewritten.
         """
-        spark = lake.spark
-        paths = [
-            locate_table(spark, data_dir, source) if isinstance(source, Table) else lake.locate(source)
-            for source in self.inputs
-        ]
+        spark, marker = lake.spark, lake.path(f"_finished/{self.job}")
+        paths = [_locate(source, data_dir, lake) for source in self.inputs]
         given = f"{files.fingerprint(spark, paths)} {spark.conf.get(THOROUGH_SETTING, 'false')}"
-        marker = lake.path(f"_finished/{self.job}")
 
         def state() -> str:
             return f"{given} {files.fingerprint(spark, [lake.path(self.output)])}"
@@ -51,9 +47,17 @@ class Stage:
             log.info("%s is up to date", self.job)
             return
         log.info("Running %s", self.job)
-        frames = [
-            read_table(spark, data_dir, source) if isinstance(source, Table) else lake.read(source)
-            for source in self.inputs
-        ]
-        self.publish(*frames, lake)
+        self.publish(*[_read(source, data_dir, lake) for source in self.inputs], lake)
         files.write_text(spark, marker, state())
+
+
+def _locate(source: Table | str, data_dir: str, lake: Lake) -> str:
+    if isinstance(source, Table):
+        return locate_table(lake.spark, data_dir, source)
+    return lake.locate(source)
+
+
+def _read(source: Table | str, data_dir: str, lake: Lake) -> DataFrame:
+    if isinstance(source, Table):
+        return read_table(lake.spark, data_dir, source)
+    return lake.read(source)

@@ -1,7 +1,7 @@
 """Training the pooled models on earlier rows, and publishing their predictions for later ones.
 
 Every job takes optional tree ``settings``; see ``fleetwatt.models.boosting.settings_for`` for the
-default. Model ``<name>`` is saved as ``models/<name>`` and described in ``reports/<name>_metadata``.
+default. Model ``<name>`` is saved as ``models/<name>`` with the report ``reports/<name>_metadata``.
 """
 
 from __future__ import annotations
@@ -106,10 +106,15 @@ def wind_residual_training(
     data_dir: str,
     output_dir: str | None = None,
     settings: Boosting | None = None,
+    weather_lead_hours: int = 0,
 ) -> DataFrame:
-    """Learn a correction to the physics wind forecast, and publish the corrected forecast."""
-    observations, weather, assets = read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
-    return publish_wind_residual(observations, weather, assets, Lake(spark, output_dir), settings)
+    """Learn a correction to the physics wind forecast, and publish the corrected forecast.
+
+    By default the model sees the weather forecast for the hour in which it is run. With
+    ``weather_lead_hours`` of 24 it sees that for the hour that it predicts.
+    """
+    inputs = read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
+    return publish_wind_residual(*inputs, Lake(spark, output_dir), settings, weather_lead_hours)
 
 
 @dataclass(frozen=True)
@@ -130,7 +135,8 @@ class Training:
     def publish(self, lake: Lake, holdout: DataFrame) -> DataFrame:
         """Save the model and its metadata, which includes the one-row ``holdout`` figures."""
         path = model_path(lake, self.spec)
-        ranked = [_record(feature=name, importance=share) for name, share in self.model.importances()]
+        shares = self.model.importances()
+        ranked = [_record(feature=name, importance=share) for name, share in shares]
         metadata = rounded(holdout).select(
             F.lit(self.spec.name).alias("name"),
             F.lit(boosting.MODEL_KIND).alias("model"),
@@ -166,7 +172,8 @@ def train_on_earlier(
 ) -> tuple[Training, DataFrame]:
     """Fit on the rows up to the fleet's time cutoff, and return the later rows for testing."""
     split = split_fleet(stored_rows)
-    return Training.on(split.where(is_train()), spec, settings), split.where(is_test()).drop("split")
+    training = Training.on(split.where(is_train()), spec, settings)
+    return training, split.where(is_test()).drop("split")
 
 
 def holdout_errors(actual: str = TARGET, predicted: str = PREDICTION) -> list[Column]:
@@ -206,7 +213,8 @@ def publish_day_ahead(
 def publish_day_ahead_model(training: Training, test: DataFrame, lake: Lake) -> DataFrame:
     """Make a fitted model the fleet's day-ahead model, with its predictions for the test rows."""
     stored = lake.write(DAY_AHEAD_TABLE, day_ahead_table(training.model.predict(test)))
-    lake.write_report(DAY_AHEAD_BY_ASSET, rounded(stored.groupBy("asset_id").agg(*holdout_errors())))
+    by_asset = stored.groupBy("asset_id").agg(*holdout_errors())
+    lake.write_report(DAY_AHEAD_BY_ASSET, rounded(by_asset))
     training.publish(lake, stored.agg(*holdout_errors()))
     return stored
 
@@ -263,11 +271,12 @@ def publish_wind_residual(
     assets: DataFrame,
     lake: Lake,
     settings: Boosting | None = None,
+    weather_lead_hours: int = 0,
 ) -> DataFrame:
     """Train and save the residual wind model, and overwrite its holdout predictions."""
     physics = "physics_forecast_mw"
-    rows = materialize(datasets.wind_residual_rows(observations, weather, assets))
-    training, test = train_on_earlier(rows, specs.WIND_RESIDUAL, settings)
+    rows = datasets.wind_residual_rows(observations, weather, assets, weather_lead_hours)
+    training, test = train_on_earlier(materialize(rows), specs.WIND_RESIDUAL, settings)
     scored = boosting.correct_physics(training.model, test).select(
         *[*KEY, FORECAST_SPEED, physics, WIND_TARGET, "predicted_correction_mw", WIND_PREDICTION],
         F.col("physics_residual_mw").alias("physics_error_mw"),

@@ -25,6 +25,7 @@ from fleetwatt.schemas import (
 )
 from fleetwatt.session import concurrently
 from fleetwatt.sources.lake import Lake
+from fleetwatt.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
@@ -130,6 +131,8 @@ def platform_full_run(
     """
     lake = Lake(spark, output_dir)
     if job is None:
+        # Opening the inputs checks their columns, before anything is written.
+        read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
         _run_in_order(LAYER_STAGES, data_dir, lake)
         concurrently(spark, [partial(_run_in_order, branch, data_dir, lake) for branch in BRANCHES])
     elif job in PLATFORM_STAGES:
@@ -154,4 +157,5 @@ def _run_in_order(stages: list[Stage], data_dir: str, lake: Lake) -> None:
             stage.run(data_dir, lake)
         except NoUsableRowsError as reason:
             log.warning("%s has nothing to publish: %s", stage.job, reason)
-            lake.write(stage.output, lake.spark.createDataFrame([], OBSERVATIONS.schema).select(KEY))
+            no_rows = lake.spark.createDataFrame([], OBSERVATIONS.schema).select(KEY).limit(0)
+            lake.write(stage.output, no_rows)

@@ -40,7 +40,8 @@ def split_skewed_joins(spark: SparkSession) -> None:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -127,7 +127,7 @@ class Lake:
         partitions = ["event_date", "load_id"]
         load = rows.withColumn("load_id", F.lit(load_id))
         writer = load.hint("rebalance", "event_date").write.partitionBy(*partitions)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
 
         names = {"name": catalog_name, "path": self.path(name)}
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)

@@ -26,13 +26,13 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise FleetwattError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwatt-"))
-    return context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not named and not context.master.startswith("local"):
+            raise FleetwattError(f"Set {CHECKPOINT_SETTING} to a folder that all executors reach")
+        # Long tree fits cut their lineage there as well.
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="fleetwatt-"))
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:

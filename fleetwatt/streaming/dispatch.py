@@ -18,6 +18,7 @@ from fleetwatt.models.boosting import BoostedModel, correct_physics
 from fleetwatt.models.specs import LIVE_WIND, Boosting
 from fleetwatt.operators import conformal, risk
 from fleetwatt.operators.datasets import with_wind_physics
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import dated
 from fleetwatt.operators.reporting import ALL, with_pooled_group
@@ -120,7 +121,9 @@ def _wind_halves(observations: DataFrame, weather: DataFrame) -> DataFrame:
 def _forecast_inputs(halves: DataFrame, assets: DataFrame) -> DataFrame:
     """The readings that have a wind forecast, with physics and, once it is known, the outcome."""
     outcomes = halves.select(
-        utc.plus_hours("ts", -HORIZON_HOURS).alias("ts"), "asset_id", F.col(POWER).alias(WIND_TARGET)
+        utc.plus_hours("ts", -HORIZON_HOURS).alias("ts"),
+        "asset_id",
+        F.col(POWER).alias(WIND_TARGET),
     )
     paired = halves.dropna(subset=["reading_id", FORECAST_SPEED]).join(outcomes, KEY, "left")
     residual = F.col(WIND_TARGET) - F.col("physics_forecast_mw")
@@ -133,7 +136,8 @@ def _advise(forecasts: DataFrame, known: DataFrame, assets: DataFrame) -> DataFr
     A regime with too few errors takes the farm's radius over all regimes. Until a farm has enough
     errors for that, it gets a point forecast but neither a band nor a risk class.
     """
-    errors = with_pooled_group(dated(conformal.wind_forecasts(known)), "wind_regime")
+    farms = Groups.of(dated(conformal.wind_forecasts(known)), "asset_id")
+    errors = farms.transform(lambda rows: with_pooled_group(rows, "wind_regime"))
     by_regime = F.map_from_entries(F.collect_list(F.struct("wind_regime", "radius_mw")))
     radii = conformal.trailing_radii(errors, "wind_regime").groupBy("asset_id", DATE)
     radius = F.coalesce(

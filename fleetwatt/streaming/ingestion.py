@@ -43,7 +43,7 @@ PAIRED_MEASURES = [POWER, PRICE, "grid_imbalance"]
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate CSV files as they arrive, append the accepted ones to bronze, and describe bronze."""
+    """Validate CSV files as they arrive, append the accepted ones to bronze, and summarize it."""
     lake = Lake(spark, output_dir)
     drain(maintain_bronze(replay(data_dir, DELIVERIES, lake), lake))
     return (
@@ -155,7 +155,7 @@ def maintain_pairs(observations: DataFrame, weather: DataFrame, lake: Lake) -> D
 def pair_halves(observations: DataFrame, weather: DataFrame) -> DataFrame:
     """Readings and next-day forecasts as one stream, each row filling its own half of a pair."""
     readings = keyed_readings(observations).select(*KEY, "reading_id", *PAIRED_MEASURES)
-    forecasts = aligned_forecasts(weather, HORIZON_HOURS).select(*KEY, "weather_id", *WEATHER_VALUES)
+    forecasts = aligned_forecasts(weather, HORIZON_HOURS).select(*WEATHER.columns)
     return dated(readings.unionByName(forecasts, allowMissingColumns=True))
 
 

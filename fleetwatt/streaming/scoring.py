@@ -41,7 +41,7 @@ def stream_nowcast_scoring(
     output_dir: str | None = None,
     settings: Boosting | None = None,
 ) -> DataFrame:
-    """Score streaming telemetry with the saved nowcast model, training one first if none is saved."""
+    """Score streaming telemetry with the saved nowcast model, training one if none is saved."""
     lake = Lake(spark, output_dir)
     if not training.is_published(lake, NOWCAST):
         training.nowcast_training(spark, data_dir, lake.root, settings)

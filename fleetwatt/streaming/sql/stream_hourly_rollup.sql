@@ -3,7 +3,8 @@ WITH newest AS (
     FROM ${kept_readings}
     QUALIFY ts = max(ts) OVER (PARTITION BY asset_id, hour_start)
 )
-SELECT hour_start, asset_type, count(*) AS asset_count, coalesce(sum(power_mw), 0) AS total_power_mw,
+SELECT hour_start, asset_type, count(*) AS asset_count,
+       coalesce(sum(power_mw), 0) AS total_power_mw,
        avg(market_price_eur_mwh) AS avg_market_price, avg(wind_speed_ms) AS avg_wind_speed_ms
 FROM newest
 GROUP BY ALL

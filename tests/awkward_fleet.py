@@ -10,7 +10,7 @@ import math
 import random
 from pathlib import Path
 
-from fleetwatt.schemas import MEASURES, WEATHER_VALUES
+from fleetwatt.schemas import DELIVERIES, MEASURES, WEATHER_VALUES
 from tests.support import at, reading, wind_forecast, write_tables
 
 BUSY_FARM = "WIND_BUSY"
@@ -126,6 +126,7 @@ def _wind_log(draw: random.Random) -> list[dict]:
             rows.append(wind_forecast(hours, *[_spoil(draw, n, 0.03) for n in numbers], asset_id))
     rows += [wind_forecast(h * 1.5, 9.0 * (h % 7 == 0), 0.0, 6.0, "WIND_IDLE") for h in range(150)]
     rows += [wind_forecast(h, None, 50.0, 10.0, "WIND_UNMEASURED") for h in range(15)]
+    rows += [wind_forecast(h, 60.0 if h > 16 else None, 50.0, 9.0, "WIND_LATE") for h in range(20)]
     return [*rows, wind_forecast(1, 20.0, 30.0, 14.0, "WIND_ONCE")]
 
 
@@ -138,7 +139,8 @@ def _deliveries() -> list[dict]:
         "\n".join([HEADER, *lines("WIND_A", range(250, 1500))]),
         "\r\n".join([HEADER, "", *lines("WIND_A", range(260, 262), power="ERR") * 2, "", ""]),
         f'note,{backwards}\n"a, ""b""",,3,0,70,1,inf,-2e1,"WIND_""q"",1",2026-01-01 05:00:00+02:00',
-        f"{HEADER}\n2026-01-01 03:00:00.25, WIND_A,1,7,0,80\n2026-01-02T03:00:00Z,B,1,7,0,80,0,1,2,3",
+        f"{HEADER}\n2026-01-01 03:00:00.25, WIND_A,1,7,0,80\n"
+        + "2026-01-02T03:00:00Z,B,1,7,0,80,0,1,2,3",
         "\n".join([HEADER, *lines("SOLAR_A", range(3)), "clock unset,SOLAR_A,1,7,0.5,80,0,1,"]),
         "\n".join([HEADER, *lines("SOLAR_A", range(3)), "2026-01-01T09:00:00Z,,1,7,1.5"]),
         "\n".join([HEADER.upper(), *lines("SOLAR_A", range(3))]),
@@ -148,7 +150,7 @@ def _deliveries() -> list[dict]:
         None,
     ]
     return [
-        {"file_id": 10 * n, "file_name": f"upload_{n % 4}.csv", "received_at": at(n), "csv_text": text}
+        dict(zip(DELIVERIES.columns, (10 * n, f"upload_{n % 4}.csv", at(n), text)))
         for n, text in enumerate(texts)
     ]
 

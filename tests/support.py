@@ -98,7 +98,8 @@ def stated(data_dir: str, name: str, around: str = "FROM {}") -> pd.DataFrame:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+            path = f"{data_dir}/{table.name}.parquet"
+            connection.execute(f"CREATE VIEW {table.name} AS FROM '{path}'")
         return connection.sql(around.format(f"({plain_sql.statement(name)})")).df()
 
 

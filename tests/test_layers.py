@@ -38,7 +38,8 @@ def test_the_medallion_load_stores_reports_and_publishes(spark, awkward_data, la
     assert reasons[50] == "records break null_asset_id, null_price, bad_cloud_cover"
     assert reasons[70].startswith("header lacks cloud_cover, grid_imbalance")
 
-    figures, accepted = lake.read_report(ingestion.LOAD_QUALITY).first(), verdicts[verdicts.accepted]
+    figures = lake.read_report(ingestion.LOAD_QUALITY).first()
+    accepted = verdicts[verdicts.accepted]
     assert figures.row_count == accepted.row_count.sum()
     assert figures.null_cells == accepted.null_cells.sum()
     assert figures.duplicate_rows == figures.row_count - silver.count()
@@ -66,7 +67,8 @@ def test_nothing_is_written_when_a_column_is_missing(spark, lake, tmp_path):
 def test_silver_is_stored_in_order_of_asset_and_time(spark, awkward_data, lake):
     silver = ingestion.silver_observations(spark, awkward_data, lake.root)
     stored = local(silver.select("*", "_metadata.file_name", "_metadata.row_index"))
-    keys = list(stored.sort_values(["file_name", "row_index"])[["asset_id", "ts"]].itertuples(False))
+    in_file_order = stored.sort_values(["file_name", "row_index"])
+    keys = list(zip(in_file_order.asset_id, in_file_order.ts))
     assert keys == sorted(keys)
 
 

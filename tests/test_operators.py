@@ -4,7 +4,6 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from fleetwatt.errors import DataQualityError, MissingColumnsError
 from fleetwatt.operators import conformal, datasets, performance, quality, risk, splits
@@ -72,7 +71,8 @@ def test_validation_names_missing_columns(spark):
 
 
 def test_a_correction_replaces_the_whole_reading(spark):
-    rows = telemetry(spark, reading(2, 0, power_mw=2.0), reading(3, 0, power_mw=None), reading(1, 0))
+    versions = [reading(2, 0, power_mw=2.0), reading(3, 0, power_mw=None), reading(1, 0)]
+    rows = telemetry(spark, *versions)
     silver = latest_readings(rows)
     assert column(silver, "power_mw") == [None]
     assert column(keep_first(rows, KEY, "reading_id"), "power_mw") == [100.0]
@@ -97,7 +97,8 @@ def test_a_ramp_loses_its_first_24_rows_to_history(spark):
 
 def test_a_rolling_mean_needs_all_six_values(spark):
     powers = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, None, 9.0, 10.0]
-    rows = with_features(telemetry(spark, *[reading(i, i, power_mw=p) for i, p in enumerate(powers)]))
+    series = [reading(hour, hour, power_mw=power) for hour, power in enumerate(powers)]
+    rows = with_features(telemetry(spark, *series))
     assert column(rows, "power_roll_6", "ts") == [None] * 6 + [3.5, 4.5, None, None]
 
 
@@ -153,14 +154,15 @@ def test_the_strict_join_names_the_side_that_repeats_a_key(spark, repeating):
         return spark.createDataFrame([(key, name) for key in keys], f"key int, {name} string")
 
     with pytest.raises(PySparkException, match=f"the {repeating} side repeats the key"):
-        join_one_to_one(side("telemetry"), side("weather"), ["key"], ("telemetry", "weather")).count()
+        names = ("telemetry", "weather")
+        join_one_to_one(*map(side, names), ["key"], names).count()
     assert join_one_to_one(side("a"), side("b"), ["key"]).count() == 2
 
 
 @pytest.mark.parametrize("count, radius", [(10, 9), (3, 3), (338, 272)])
 def test_the_conformal_radius_is_an_exact_rank(spark, count, radius):
     rows = forecasts(spark, [wind_forecast(k, float(k), 0.0) for k in range(1, count + 1)])
-    assert column(conformal.radii(rows, ["asset_id"]), "radius_mw") == [radius]
+    assert column(conformal.radii(Groups.of(rows, "asset_id")), "radius_mw") == [radius]
 
 
 def test_a_regime_needs_ten_rows_for_its_own_radius(spark):
@@ -172,7 +174,8 @@ def test_a_regime_needs_ten_rows_for_its_own_radius(spark):
 
 
 @pytest.mark.parametrize(
-    "errors, sigma", [([-20, -10, 0, 10, 500], 14.826), ([0, 0, 0, 0, 10], math.sqrt(20)), ([5], None)]
+    "errors, sigma",
+    [([-20, -10, 0, 10, 500], 14.826), ([0, 0, 0, 0, 10], math.sqrt(20)), ([5], None)],
 )
 def test_robust_sigma_ignores_storms_and_falls_back_when_errors_vanish(spark, errors, sigma):
     rows = forecasts(spark, [wind_forecast(h, 100.0 + e, 100.0) for h, e in enumerate(errors)])
@@ -205,7 +208,8 @@ def test_the_fit_recovers_a_known_power_curve(spark, step, cut_in, rated):
     def power(v):
         return 700 * min(1, (v - cut_in) / (rated - cut_in)) ** 3 if cut_in <= v <= 25 else 0.0
 
-    rows = [reading(n, n, wind_speed_ms=n / 10, power_mw=float(power(n / 10))) for n in range(-9, 300)]
+    speeds = {n: n / 10 for n in range(-9, 300)}
+    rows = [reading(n, n, wind_speed_ms=v, power_mw=float(power(v))) for n, v in speeds.items()]
     samples = performance.wind_samples(telemetry(spark, *rows), frame(spark, ASSETS, []))
     fit = performance.fit_power_curves(samples, step).first()
     assert (fit.cut_in_ms, fit.rated_speed_ms) == (cut_in, rated)

@@ -34,7 +34,8 @@ def test_the_evaluation_report(spark, awkward_data, lake, caplog):
     assert errors == list(worst.absolute_error_mw.round(3))
 
     rows = lake.read(evaluation.FORECAST_EVALUATION)
-    assert rows.where("absolute_error_mw = abs(error_mw)").count() == fleet.overall.metrics.row_count
+    consistent = rows.where("absolute_error_mw = abs(error_mw)")
+    assert consistent.count() == fleet.overall.metrics.row_count
     assert "HYDRO_A" in column(lake.read_report(evaluation.UNEVALUATED_ASSETS), "asset_id")
     assert "Assets without usable forecasts" in caplog.text
 
@@ -76,7 +77,8 @@ def test_dispatch_metadata_and_reports(spark, awkward_data, lake):
     assert (record.capacity_mw, record.evaluated_rows) == (1100, expected.row_count)
     assert record.coverage_gap == round(expected.coverage_gap, 4)
     assert record.robust_sigma_mw == round(expected.robust_sigma_mw, 3)
-    assert_same_rows(lake.read_report(dispatch.RISK_COUNTS), stated(awkward_data, "risk_class_counts"))
+    counts = lake.read_report(dispatch.RISK_COUNTS)
+    assert_same_rows(counts, stated(awkward_data, "risk_class_counts"))
     assert lake.read_report(dispatch.WORST_DISPATCHED).count() == 10
 
 

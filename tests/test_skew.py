@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.numeric import ceil_share, floor_share
 from fleetwatt.operators import conformal, datasets, risk
-from fleetwatt.operators.groups import Groups, order_statistics
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import latest_readings, sorted_latest_readings
 from fleetwatt.operators.series import over_series, plan_series
@@ -91,18 +91,19 @@ def test_order_statistics_are_exact(spark, eager_slicing, groups):
     values = [(name, x) for name, xs in groups.items() for x in [*xs, None]] + [("void", None)]
     rows = spark.createDataFrame(values, "name string, x double")
     ranks = {"least": lambda n: F.lit(1), "ninth_tenth": lambda n: ceil_share(n, 0.9)}
-    found = order_statistics(rows, ["name"], "x", ranks | {"beyond": lambda n: n + 1})
+    ranks["beyond"] = lambda n: n + 1
+    grouped = Groups.of(rows, "name")
+    assert grouped.heavy is not None
+    found = grouped.order_statistics("x", ranks)
     expected = {
         (name, len(xs), min(xs), sorted(xs)[-(-9 * len(xs) // 10) - 1], None)
         for name, xs in groups.items()
     }
     assert set(map(tuple, found.collect())) == expected
 
-    grouped = Groups.of(rows, "name")
-    assert grouped.heavy is not None
     described = (
         grouped.with_totals({"n": F.count("x")})
-        .with_ranked("x", ranks | {"beyond": lambda n: n + 1})
+        .with_ranked("x", ranks)
         .with_median("x", "median")
         .rows()
         .collect()
@@ -145,7 +146,8 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, eager_slicing):
 
 def test_shares_of_a_count_are_free_of_rounding_error(spark):
     n = F.lit(100).cast("long")
-    assert tuple(spark.range(1).select(ceil_share(n, 0.55), floor_share(n, 0.29)).first()) == (55, 29)
+    shares = spark.range(1).select(ceil_share(n, 0.55), floor_share(n, 0.29))
+    assert tuple(shares.first()) == (55, 29)
 
 
 @pytest.mark.parametrize("share", [0.0, 0.2, 0.8, 1.0])

@@ -14,7 +14,7 @@ from fleetwatt.sources.tables import read_table
 from fleetwatt.sources.versioned import VersionedTable
 from fleetwatt.streaming import dispatch, ingestion, monitoring, scoring
 from fleetwatt.streaming.feeds import drain, read_feed, replay
-from tests.support import assert_same_rows, column, frame, local, reading, rmse, stated, stop_at
+from tests.support import assert_same_rows, column, frame, local, reading, stated, stop_at
 
 QUICK = Boosting(trees=2, depth=4)
 
@@ -133,7 +133,8 @@ def test_live_advice_is_calibrated_on_outcomes_known_beforehand(spark, awkward_d
     pairs = pairs.merge(local(stated(awkward_data, "kept_readings", around)), how="left")
     warm_up_end = pairs.dropna(subset="target_power_mw").ts.quantile(0.2, "lower")
     columns = [*KEY, "wind_speed_forecast_ms", "target_power_mw"]
-    assert_same_rows(advice[columns], pairs[pairs.ts >= warm_up_end + pd.Timedelta(days=1)][columns])
+    issued = pairs[pairs.ts >= warm_up_end + pd.Timedelta(days=1)]
+    assert_same_rows(advice[columns], issued[columns])
 
     day = advice.ts.dt.floor("D")
     for row in advice.itertuples():

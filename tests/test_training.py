@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatt.errors import MissingColumnsError, MissingInputError, NoUsableRowsError
-from fleetwatt.models import boosting, specs
+from fleetwatt.models import boosting, recursive, specs
 from fleetwatt.models.boosting import BoostedModel
-from fleetwatt.models.recursive import roll_forward
 from fleetwatt.models.specs import Boosting
 from fleetwatt.operators.features import feature_rows
 from fleetwatt.operators.readings import latest_readings
@@ -94,13 +93,15 @@ def test_the_long_schedule_is_a_session_setting(spark):
 
 
 def test_training_without_rows_fails_clearly(spark, tmp_path):
+    data_dir = write_tables(tmp_path, energy_observations=[reading(1, 0)])
     with pytest.raises(NoUsableRowsError, match="nowcast"):
-        training.nowcast_training(spark, write_tables(tmp_path, energy_observations=[reading(1, 0)]))
+        training.nowcast_training(spark, data_dir)
 
 
 def test_the_day_ahead_model_beats_persistence_on_weather_from_a_csv(spark, small_data, lake):
     write_csv(read_table(spark, small_data, WEATHER), lake.path("weather.csv"))
-    result = local(training.day_ahead_training(spark, small_data, lake.root, lake.path("weather.csv")))
+    result = training.day_ahead_training(spark, small_data, lake.root, lake.path("weather.csv"))
+    result = local(result)
     assert_same_on_shared_columns(result, stated(small_data, "day_ahead_dataset", TEST_ROWS))
     assert rmse(result[TARGET], result.prediction_mw) < rmse(result[TARGET], result.power_mw)
     by_asset = lake.read_report(training.DAY_AHEAD_BY_ASSET).select("asset_id", "mae_mw").collect()
@@ -164,7 +165,8 @@ def test_the_coming_day_is_scored_by_the_saved_model(spark, awkward_data, lake):
 
 
 def test_importances_are_ranked_shares(spark, small_data):
-    ranking = local(experiments.day_ahead_feature_importance(spark, small_data)).set_index("feature")
+    ranking = experiments.day_ahead_feature_importance(spark, small_data)
+    ranking = local(ranking).set_index("feature")
     assert set(ranking.index) == set(specs.DAY_AHEAD.features)
     assert ranking.importance.sum() == pytest.approx(1, abs=1e-4)
     assert ranking.sort_values("feature_rank").importance.is_monotonic_decreasing
@@ -201,7 +203,11 @@ def test_the_search_chooses_on_validation_and_tests_only_the_winner(spark, small
     assert serving.model_metadata(spark, lake.root, "day_ahead").first().train_rows == len(train)
 
 
-def test_rolling_forward_equals_scoring_the_predictions_as_if_they_were_readings(spark, nowcast):
+def test_rolling_forward_equals_scoring_the_predictions_as_if_they_were_readings(spark, small_data):
+    fleet = feature_rows(read_table(spark, small_data, OBSERVATIONS))
+    rows = recursive.training_rows(fleet, recursive.power_ranges(fleet))
+    model = training.Training.on(rows, specs.ROLLING_NOWCAST).model
+
     def price(hour):
         return 60.0 + 3 * (hour % 24)
 
@@ -213,24 +219,30 @@ def test_rolling_forward_equals_scoring_the_predictions_as_if_they_were_readings
         for h, speed in speeds.items()
     ]
     silver = latest_readings(frame(spark, OBSERVATIONS, history + odd_rows))
-    outlook = roll_forward(nowcast, silver, frame(spark, WEATHER, issues), hours=8)
+    ranges = recursive.power_ranges(silver)
+    outlook = recursive.roll_forward(model, silver, ranges, frame(spark, WEATHER, issues), hours=8)
     assert column(outlook, "has_forecast", "ts") == [h != 33 for h in range(30, 38)]
 
     predicted = column(outlook, "prediction_mw", "hours_ahead")
     future = [
-        reading(h, h, power_mw=power, market_price_eur_mwh=price(h), wind_speed_ms=speeds.get(h, 7.0))
+        reading(h, h, power_mw=power, market_price_eur_mwh=price(h))
+        | {"wind_speed_ms": speeds.get(h, 7.0)}
         for h, power in enumerate(predicted, start=30)
     ]
-    rescored = nowcast.predict(feature_rows(frame(spark, OBSERVATIONS, history + future)))
-    assert column(rescored, "prediction_mw", "ts")[-8:] == pytest.approx(predicted)
+    features = feature_rows(frame(spark, OBSERVATIONS, history + future))
+    shares = column(model.predict(recursive.training_rows(features, ranges)), "prediction_mw", "ts")
+    assert [580 * min(max(share, 0), 1) for share in shares[-8:]] == pytest.approx(predicted)
 
 
-def test_the_hourly_outlook_beats_persistence_on_a_held_out_day(spark, small_data, tmp_path):
-    readings = stated(small_data, "kept_readings")
+@pytest.mark.parametrize("fleet", ["small_data", "medium_data"])
+def test_the_hourly_outlook_beats_persistence_on_a_held_out_day(spark, request, fleet, tmp_path):
+    data_dir = request.getfixturevalue(fleet)
+    readings = stated(data_dir, "kept_readings")
     last_seen = readings.ts.max().floor("h") - pd.Timedelta(hours=24)
-    past = read_table(spark, small_data, OBSERVATIONS).where(F.col("ts") <= last_seen.to_pydatetime())
+    seen = F.col("ts") <= last_seen.to_pydatetime()
+    past = read_table(spark, data_dir, OBSERVATIONS).where(seen)
     past.write.parquet(str(tmp_path / "energy_observations.parquet"))
-    read_table(spark, small_data, WEATHER).write.parquet(str(tmp_path / "weather_forecast.parquet"))
+    read_table(spark, data_dir, WEATHER).write.parquet(str(tmp_path / "weather_forecast.parquet"))
 
     outlook = local(serving.recursive_hourly_forecast(spark, str(tmp_path)))
     assert set(outlook.groupby("asset_id").size()) == {24}

@@ -16,7 +16,8 @@ from tests.test_training import LATER_ROWS, TEST_ROWS
 
 def as_input(folder, **tables):
     """A data folder whose tables hold the rows of the given DataFrames."""
-    return write_tables(folder, **{name: rows.toArrow().to_pylist() for name, rows in tables.items()})
+    listed = {name: rows.toArrow().to_pylist() for name, rows in tables.items()}
+    return write_tables(folder, **listed)
 
 
 def test_deliveries_become_served_nowcasts_despite_a_stop(spark, small_data, lake):
@@ -42,9 +43,11 @@ def test_the_wind_chain_feeds_each_stage_with_the_one_before(spark, small_data,
     assets = read_table(spark, small_data, ASSETS)
     second = as_input(tmp_path / "2", wind_forecast_log=predictions, assets=assets)
     calibrated = local(stated(second, "wind_regime_intervals"))
-    third = as_input(tmp_path / "3", wind_forecast_log=spark.createDataFrame(calibrated), assets=assets)
+    tested = spark.createDataFrame(calibrated)
+    third = as_input(tmp_path / "3", wind_forecast_log=tested, assets=assets)
     radii = calibrated[["ts", "asset_id", "wind_regime", "conformal_radius_mw"]]
-    assert_same_rows(result, local(stated(third, "wind_risk_dispatch")).merge(radii)[result.columns])
+    expected = local(stated(third, "wind_risk_dispatch")).merge(radii)
+    assert_same_rows(result, expected[result.columns])
 
 
 def test_the_full_run_builds_every_product_from_valid_batches(spark, small_data, lake, tmp_path):
@@ -106,7 +109,8 @@ def test_the_command_line_runs_a_job_and_reports_bad_input(
 ):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     saved = str(tmp_path / "tail")
-    assert cli.main(["forecast_tail", "--data-dir", small_data, "--limit", "4", "--save", saved]) == 0
+    options = ["--data-dir", small_data, "--limit", "4", "--save", saved]
+    assert cli.main(["forecast_tail", *options]) == 0
     assert spark.read.parquet(saved).count() == 4
     assert cli.main(["served_nowcasts", "--output-dir", str(tmp_path)]) == 1
     assert "forecast_predictions is missing" in capsys.readouterr().err
