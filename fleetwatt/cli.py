@@ -73,6 +73,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="fleetwatt", description="Run one Fleetwatt job.")
+    parser.add_argument("--web-ui", action="store_true", help="turn Spark's web page on")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job).replace("``", "")
@@ -93,11 +94,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job, then save or show its result. Returns the process's exit code."""
     options = vars(build_parser().parse_args(argv))
-    job, save = jobs()[options.pop("command")], options.pop("save")
+    name, save, web_ui = (options.pop(option) for option in ("command", "save", "web_ui"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetwatt").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = jobs()[name](build_session(f"fleetwatt {name}", web_ui), **options)
     except FleetwattError as failure:
         print(f"fleetwatt: {failure}", file=sys.stderr)
         return 1

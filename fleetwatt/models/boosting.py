@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -136,5 +137,5 @@ def _mean_filler(means: dict[str, float | None]) -> SQLTransformer:
 
 
 def _partitions_for(row_count: int) -> int:
-    """Few tasks for small tables, whose passes are mostly overhead; then 500,000 rows for each."""
-    return max(min(8, row_count // 20_000 + 1), row_count // 500_000)
+    """Few tasks for small tables, whose passes are mostly overhead; then eight per 2M rows."""
+    return min(row_count // 20_000 + 1, 8 * math.ceil(row_count / 2_000_000))

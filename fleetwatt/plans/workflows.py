@@ -126,8 +126,8 @@ def platform_full_run(
 
     With ``job``, only that one runs, on what its predecessors stored. In a full run a job that
     fails stops those that depend on it; the other branches finish before the failure is raised.
-    A job that merely finds no usable rows, as in a fleet too young to train on, leaves an empty
-    table and a warning.
+    A job that has never had usable rows, as in a fleet too young to train on, leaves an empty
+    table and a warning. One that has published rows before fails instead, and keeps these.
     """
     lake = Lake(spark, output_dir)
     if job is None:
@@ -156,6 +156,8 @@ def _run_in_order(stages: list[Stage], data_dir: str, lake: Lake) -> None:
                     raise NoUsableRowsError(f"{source} is empty")
             stage.run(data_dir, lake)
         except NoUsableRowsError as reason:
+            if lake.has_rows(stage.output):
+                raise
             log.warning("%s has nothing to publish: %s", stage.job, reason)
             no_rows = lake.spark.createDataFrame([], OBSERVATIONS.schema).select(KEY).limit(0)
             lake.write(stage.output, no_rows)

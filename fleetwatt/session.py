@@ -16,10 +16,11 @@ _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(app_name: str = "fleetwatt") -> SparkSession:
+def build_session(app_name: str = "fleetwatt", web_ui: bool = False) -> SparkSession:
     """The session of the command line. Master and sizing come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", web_ui)
         .config("spark.sql.session.timeZone", "UTC")
         # Recording where each column expression was made takes most of the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Makes a write leave the marker that is_complete looks for, whatever the cluster's default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below a folder."""

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,10 @@ class Lake:
         """Whether the table or report was written to its end."""
         return files.is_complete(self.spark, self.path(name))
 
+    def has_rows(self, name: str) -> bool:
+        """Whether the table is finished and not empty."""
+        return self.has(name) and self.count(name) > 0
+
     def locate(self, name: str) -> str:
         """The path of a finished table or report. A half-written one counts as missing."""
         if not self.has(name):
@@ -55,7 +59,7 @@ class Lake:
         """Several tables as one, matched by column name. Missing and empty ones are skipped."""
         tables = []
         for name in names:
-            if self.has(name) and self.count(name):
+            if self.has_rows(name):
                 tables.append(self.read(name))
             else:
                 log.warning("Skipping %s, which is missing or empty", self.path(name))
@@ -70,7 +74,7 @@ class Lake:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return the stored rows."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        _overwriting(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_by_asset(self, name: str, rows: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ class Lake:
         ordered = bucketed.hint("rebalance", "asset_bucket").sortWithinPartitions(
             "asset_bucket", "asset_id", *(["ts"] if "ts" in rows.columns else [])
         )
-        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _overwriting(ordered).option("partitionOverwriteMode", "static")
         writer.partitionBy("asset_bucket").parquet(self.path(name))
         return self.spark.read.schema(bucketed.schema).parquet(self.path(name)).drop("asset_bucket")
 
@@ -94,7 +98,7 @@ class Lake:
 
     def write_report(self, name: str, records: DataFrame) -> DataFrame:
         """Overwrite a JSON Lines report and return the stored records."""
-        records.write.mode("overwrite").options(**JSON_OPTIONS).json(self.path(name))
+        _overwriting(records).options(**JSON_OPTIONS).json(self.path(name))
         return self.spark.read.schema(records.schema).json(self.path(name))
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
@@ -147,5 +151,9 @@ def read_asset(spark: SparkSession, path: str, asset_id: str) -> DataFrame:
     return rows.drop("asset_bucket")
 
 
+def _overwriting(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(**files.MARK_COMPLETE)
+
+
 def _asset_bucket(asset_id: Column) -> Column:
     return F.pmod(F.xxhash64(asset_id), ASSET_BUCKETS).cast("int")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetwatt.schemas import KEY, Table
+from fleetwatt.schemas import Table
 from fleetwatt.session import split_skewed_joins
 from fleetwatt.sources import files
 from fleetwatt.sources.lake import Lake
@@ -42,7 +42,7 @@ def replay(
     spark, landing = lake.spark, f"landing/{table.name}"
     rows, folder = read_table(spark, data_dir, table), locate_table(spark, data_dir, table)
     if lake.has(landing) or files.count_files(spark, folder, _DATA_FILES) < increments:
-        folder = _land(rows, table, lake, landing, increments)
+        folder = _land(rows, lake, landing, increments)
     files_per_batch = math.ceil(files.count_files(spark, folder, _DATA_FILES) / increments)
     return read_feed(spark, folder, table, files_per_batch)
 
@@ -68,13 +68,13 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def _land(rows: DataFrame, table: Table, lake: Lake, name: str, increments: int) -> str:
-    """Store the rows as files in order of arrival, enough for every core in every increment."""
+def _land(rows: DataFrame, lake: Lake, name: str, increments: int) -> str:
+    """Split the rows, in their stored order, into a file for every core in every increment."""
     spark, folder = lake.spark, lake.path(name)
     if not lake.has(name):
-        order = [table.arrival] if table.arrival else KEY
-        parts = increments * spark.sparkContext.defaultParallelism
-        lake.write(name, rows.repartitionByRange(parts, *order))
+        rows_per_file = rows.count() // (increments * spark.sparkContext.defaultParallelism) + 1
+        writer = rows.write.options(**files.MARK_COMPLETE, maxRecordsPerFile=rows_per_file)
+        writer.parquet(folder, "overwrite")
     written = sorted(files.list_names(spark, folder, prefix="part-"))
     files.touch_in_order(spark, [files.join(folder, part) for part in written])
     return folder

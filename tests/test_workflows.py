@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from fleetwatt import cli
-from fleetwatt.errors import MissingInputError
+from fleetwatt.errors import MissingInputError, NoUsableRowsError
 from fleetwatt.plans import ingestion, training, workflows
 from fleetwatt.schemas import ASSETS, WEATHER
 from fleetwatt.sources.tables import read_table
@@ -104,10 +104,28 @@ def test_a_fleet_too_young_to_train_on_still_gets_its_layers(spark, tmp_path, ca
     assert "nowcast_training has nothing to publish" in caplog.text
 
 
+def test_a_wholly_rejected_feed_leaves_published_tables_alone(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path / "in", energy_observations=[reading(1, 0)])
+    for stage in workflows.LAYER_STAGES:
+        stage.run(data_dir, lake)
+    write_tables(tmp_path / "in", energy_observations=[reading(2, 1, cloud_cover=7.0)])
+    with pytest.raises(NoUsableRowsError, match=ingestion.BRONZE):
+        workflows.platform_full_run(spark, data_dir, lake.root)
+    assert lake.count(ingestion.SILVER) == 1
+
+
+def test_the_full_run_checks_all_inputs_before_it_writes(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path / "in", energy_observations=[reading(1, 0)])
+    Path(data_dir, "weather_forecast.parquet").unlink()
+    with pytest.raises(MissingInputError, match="weather_forecast"):
+        workflows.platform_full_run(spark, data_dir, lake.root)
+    assert not Path(lake.root).exists()
+
+
 def test_the_command_line_runs_a_job_and_reports_bad_input(
     spark, small_data, tmp_path, capsys, monkeypatch
 ):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     saved = str(tmp_path / "tail")
     options = ["--data-dir", small_data, "--limit", "4", "--save", saved]
     assert cli.main(["forecast_tail", *options]) == 0
