@@ -115,7 +115,7 @@ def holdout_intervals(
     A farm without an error among its earlier rows gets none.
     """
     farms = (
-        split_each_asset(Groups.of(forecasts, "asset_id"), quantile_rank())
+        _split_farms(forecasts, quantile_rank())
         .with_ranked(_calibration_score(), {"radius_mw": conformal_rank(coverage)})
         .with_totals({"calibration_rows": F.count_if(is_train())})
     )
@@ -138,7 +138,7 @@ def calibration_curve(
     forecasts: DataFrame, assets: DataFrame, levels_pct: Sequence[int]
 ) -> DataFrame:
     """For each target level, the coverage and width that the farms' own radii achieve together."""
-    farms = split_each_asset(Groups.of(forecasts, "asset_id"), quantile_rank())
+    farms = _split_farms(forecasts, quantile_rank())
     ranks = _ranks_at(levels_pct)
     tested = farms.with_ranked(_calibration_score(), ranks).where(is_test() & F.isnotnull(SCORE))
     targets = F.explode(F.map_from_arrays(F.lit(list(levels_pct)), F.array(*ranks)))
@@ -157,7 +157,7 @@ def regime_intervals(
     """
     score, rank = _calibration_score(), conformal_rank(coverage)
     farms = (
-        split_each_asset(Groups.of(forecasts, "asset_id"), positional_rank())
+        _split_farms(forecasts, positional_rank())
         .with_ranked(score, {"overall_radius_mw": rank})
         .with_ranked(score, {"radius_mw": rank}, by=["wind_regime"])
         .with_totals({"calibration_rows": F.count_if(is_train())}, by=["wind_regime"])
@@ -202,6 +202,10 @@ def trailing_radii(farms: Groups, *by: str) -> DataFrame:
     return found.where(F.col("calibration_rows") >= MIN_CALIBRATION_ROWS)
 
 
+def _split_farms(forecasts: DataFrame, last_train_rank: Rank) -> Groups:
+    return split_each_asset(Groups.of(forecasts, "asset_id").store_heavy(), last_train_rank)
+
+
 def _calibration_score() -> Column:
     return F.when(is_train(), F.col(SCORE))
 

@@ -30,7 +30,6 @@ from fleetwatt.schemas import (
     WIND_TARGET,
     require_columns,
 )
-from fleetwatt.sources.scratch import materialize
 
 TARGET_ROWS_AHEAD = 24
 
@@ -84,9 +83,9 @@ def labelled_rows(
         }
 
     paired = features_with_weather(observations, weather, weather_lead_hours).where(is_paired())
-    return paired.transform(
+    return paired.store_heavy().transform(
         lambda rows: rows.withColumns(target(series_window())),
-        for_heavy=lambda rows: over_series(materialize(rows), target, TARGET_ROWS_AHEAD),
+        for_heavy=lambda rows: over_series(rows, target, TARGET_ROWS_AHEAD),
     )
 
 

@@ -28,8 +28,8 @@ class Groups:
     """A table in two parts: ``light`` groups partitioned by the keys, and any ``heavy`` ones.
 
     The ``with_*`` methods give each row statistics of its group. They scan ``heavy`` anew each
-    time. Their ``by`` divides groups further, by columns with few values such as a regime or a
-    date; a row with a null in one of these gets nulls.
+    time. Their ``by`` divides groups further, for instance by wind regime or by date; a row with a
+    null in such a column gets nulls.
     """
 
     keys: tuple[str, ...]
@@ -55,6 +55,10 @@ class Groups:
         heavy = None if self.heavy is None else (for_heavy or step)(self.heavy)
         return replace(self, light=step(self.light), heavy=heavy)
 
+    def store_heavy(self) -> Groups:
+        """Set the heavy part aside, so that its scans needn't read or compute anything else."""
+        return self.transform(lambda rows: rows, for_heavy=materialize)
+
     def where(self, condition: Column) -> Groups:
         """Keep the rows that meet the condition."""
         return self.transform(lambda rows: rows.where(condition))
@@ -100,16 +104,16 @@ class Groups:
 
         return self.transform(over_windows, for_heavy=joined_back)
 
-    def with_median(self, value: ColumnOrName, name: str) -> Groups:
+    def with_median(self, value: ColumnOrName, name: str, by: Sequence[str] = ()) -> Groups:
         """Add the exact median, which is the mean of the middle two values for an even count."""
         middle = {"_low": lambda n: ceil_share(n, 0.5), "_high": lambda n: floor_share(n, 0.5) + 1}
         median = (F.col("_low") + F.col("_high")) / 2
-        found = self.with_ranked(value, middle)
+        found = self.with_ranked(value, middle, by)
         return found.transform(lambda rows: rows.withColumn(name, median).drop(*middle))
 
-    def summarize(self, *aggregates: Column) -> DataFrame:
+    def summarize(self, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
         """One row per group, with the keys and the aggregates."""
-        return self.transform(lambda rows: rows.groupBy(*self.keys).agg(*aggregates)).rows()
+        return self.transform(lambda rows: rows.groupBy(*self.keys, *by).agg(*aggregates)).rows()
 
     def order_statistics(
         self, value: ColumnOrName, ranks: Mapping[str, Rank], by: Sequence[str] = ()
@@ -127,6 +131,16 @@ class Groups:
         return picked.rows()
 
 
+def per_group(rows: DataFrame, key: str, step: Step) -> DataFrame:
+    """Apply a step that treats every value of the key on its own, with as few shuffles as can be.
+
+    A step that groups by asset and instant and then by asset would shuffle all rows twice, since
+    the first shuffle scatters each asset over the cluster. Partitioning by asset beforehand serves
+    both. Heavy groups are left to the step's own shuffles, which spread them out.
+    """
+    return Groups.of(rows, key).transform(step).rows()
+
+
 def _with_window_totals(
     rows: DataFrame, keys: list[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:

@@ -11,13 +11,13 @@ from fleetwatt.models import specs
 from fleetwatt.operators import datasets, splits
 from fleetwatt.operators.features import has_features
 from fleetwatt.operators.groups import Groups
-from fleetwatt.operators.readings import aligned_forecasts, first_forecasts
+from fleetwatt.operators.readings import aligned_forecasts
 from fleetwatt.operators.slicing import running_totals
 from fleetwatt.schemas import FORECAST_OF, HORIZON_HOURS, KEY, MEASURES
 from fleetwatt.sources.scratch import materialize
 
 
-def weather_errors(silver: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_errors(observations: DataFrame, weather: DataFrame) -> DataFrame:
     """Per asset and weather measure, the first-issued forecasts against what was observed."""
     metrics = [
         F.struct(
@@ -29,8 +29,8 @@ def weather_errors(silver: DataFrame, weather: DataFrame) -> DataFrame:
         )
         for observed, forecast in FORECAST_OF.items()
     ]
-    pairs = silver.join(first_forecasts(weather, lead_hours=0), KEY)
-    per_asset = pairs.groupBy("asset_id").agg(F.array(*metrics).alias("metrics"))
+    pairs = datasets.features_with_weather(observations, weather, weather_lead_hours=0)
+    per_asset = pairs.summarize(F.array(*metrics).alias("metrics"))
     return per_asset.select("asset_id", F.inline("metrics")).where(F.col("pair_count") > 0)
 
 
@@ -128,7 +128,8 @@ def readiness_funnel(observations: DataFrame, weather: DataFrame, assets: DataFr
     complete = F.col("filled") & (F.col("paired_at") <= F.col("last_labelled"))
     counts = (
         datasets.features_with_weather(observations.where(modelled), weather.where(modelled))
-        .transform(progress, for_heavy=lambda rows: materialize(progress(rows)))
+        .transform(progress)
+        .store_heavy()
         .with_ranked("paired_at", last_with_target)
         .summarize(
             F.count("*").alias("readings"),

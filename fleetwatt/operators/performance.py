@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions import physics, utc
 from fleetwatt.functions.assets import WIND, is_type
+from fleetwatt.functions.numeric import all_present
 from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.ranking import top_per_group
 from fleetwatt.operators.readings import latest_readings
 from fleetwatt.operators.series import hour_span, number_runs
 from fleetwatt.schemas import KEY, POWER
-from fleetwatt.sources.scratch import materialize
 
 SPEED = "wind_speed_ms"
 SPEED_BIN_MS = 0.5
@@ -29,9 +29,10 @@ CUT_IN_RANGE_MS = (2.0, 5.0)
 RATED_RANGE_MS = (10.0, 15.0)
 
 
-def plant_readings(observations: DataFrame, assets: DataFrame, kind: str) -> DataFrame:
-    """The latest readings of one type of plant, each with the plant's capacity."""
-    return with_capacity(latest_readings(observations.where(is_type(kind))), assets, kind)
+def plant_readings(observations: DataFrame, assets: DataFrame, kind: str) -> Groups:
+    """By plant, the latest readings of one type of plant, each with the plant's capacity."""
+    plants = Groups.of(observations.where(is_type(kind)), "asset_id")
+    return plants.transform(lambda rows: with_capacity(latest_readings(rows), assets, kind))
 
 
 def deviations(readings: DataFrame, expected: Column, *details: Column) -> DataFrame:
@@ -41,24 +42,24 @@ def deviations(readings: DataFrame, expected: Column, *details: Column) -> DataF
     ).withColumn("deviation_mw", F.col(POWER) - F.col("expected_power_mw"))
 
 
-def wind_samples(observations: DataFrame, assets: DataFrame) -> DataFrame:
-    """Wind farms' readings that have speed and power, with the standard curve's ``physics_mw``."""
-    readings = plant_readings(observations, assets, WIND).dropna(subset=[SPEED, POWER])
-    standard = F.col("capacity_mw") * physics.power_curve(SPEED)
-    return readings.select(*KEY, SPEED, POWER, "capacity_mw", standard.alias("physics_mw"))
+def wind_samples(observations: DataFrame, assets: DataFrame) -> Groups:
+    """By farm, the readings that have speed and power, with the standard curve's ``physics_mw``."""
+    farms = plant_readings(observations, assets, WIND).where(all_present([SPEED, POWER]))
+    standard = (F.col("capacity_mw") * physics.power_curve(SPEED)).alias("physics_mw")
+    return farms.transform(lambda rows: rows.select(*KEY, SPEED, POWER, "capacity_mw", standard))
 
 
-def measured_power_curve(samples: DataFrame) -> DataFrame:
+def measured_power_curve(samples: Groups) -> DataFrame:
     """Per farm and speed bin: mean and exact median power, beside the standard curve's mean."""
-    keys = ["asset_id", "speed_bin"]
-    binned = samples.where(F.col(SPEED) >= 0).withColumn("speed_bin", _speed_bin(SPEED_BIN_MS))
-    bins = Groups.of(materialize(binned.select(*keys, SPEED, POWER, "physics_mw")), *keys)
-    return bins.with_median(POWER, "median_power_mw").summarize(
+    binned = samples.where(F.col(SPEED) >= 0).with_columns({"speed_bin": _speed_bin(SPEED_BIN_MS)})
+    bins = binned.store_heavy().with_median(POWER, "median_power_mw", by=["speed_bin"])
+    return bins.summarize(
         F.count("*").alias("row_count"),
         F.avg(SPEED).alias("mean_speed_ms"),
         F.avg(POWER).alias("mean_power_mw"),
         F.any_value("median_power_mw").alias("median_power_mw"),
         F.avg("physics_mw").alias("mean_physics_mw"),
+        by=["speed_bin"],
     )
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import utc
+from fleetwatt.operators.groups import per_group
 from fleetwatt.operators.joins import with_capacity
+from fleetwatt.operators.readings import latest_readings
 from fleetwatt.operators.series import hour_span, number_runs
 from fleetwatt.schemas import POWER
 
@@ -32,26 +34,29 @@ def sensor_faults(silver: DataFrame, min_hours: int = MIN_FAULT_HOURS) -> DataFr
     return episodes.where(F.col("hour_count") >= min_hours).drop("run")
 
 
-def audit_register(silver: DataFrame, assets: DataFrame) -> DataFrame:
+def audit_register(observations: DataFrame, assets: DataFrame) -> DataFrame:
     """Per asset that is listed or reports, whether register and telemetry agree.
 
     An asset that is UNLISTED or has NO_CAPACITY is silently treated as full-size by every job that
     needs a capacity, so its peak power shows how far off that is.
     """
-    power = F.abs(POWER)
-    off_the_hour = F.col("ts") != utc.hour_start()
-    reported = (
-        with_capacity(silver, assets)
-        .groupBy("asset_id")
-        .agg(
-            F.max("ts").alias("last_ts"),
-            F.max(power).alias("peak_power_mw"),
-            F.count("*").alias("readings"),
-            F.count_if(power > F.col("capacity_mw")).alias("over_capacity"),
-            F.count_if(F.col("wind_speed_ms") < 0).alias("negative_speeds"),
-            F.count_if(off_the_hour).alias("off_the_hour"),
+
+    def describe(rows: DataFrame) -> DataFrame:
+        power = F.abs(POWER)
+        return (
+            with_capacity(latest_readings(rows), assets)
+            .groupBy("asset_id")
+            .agg(
+                F.max("ts").alias("last_ts"),
+                F.max(power).alias("peak_power_mw"),
+                F.count("*").alias("readings"),
+                F.count_if(power > F.col("capacity_mw")).alias("over_capacity"),
+                F.count_if(F.col("wind_speed_ms") < 0).alias("negative_speeds"),
+                F.count_if(F.col("ts") != utc.hour_start()).alias("off_the_hour"),
+            )
         )
-    )
+
+    reported = per_group(observations, "asset_id", describe)
     listed = with_capacity(assets.select("asset_id", F.lit(True).alias("listed")), assets)
     status = (
         F.when(F.isnull("listed"), "UNLISTED")

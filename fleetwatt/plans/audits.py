@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.assets import asset_type
 from fleetwatt.operators import monitoring, plausibility, quality, sketches
 from fleetwatt.operators.deliveries import check_deliveries
+from fleetwatt.operators.groups import per_group
 from fleetwatt.operators.readings import latest_readings
-from fleetwatt.schemas import ASSETS, DELIVERIES, MEASURES, OBSERVATIONS, WEATHER, WEATHER_VALUES
+from fleetwatt.schemas import (
+    ASSETS,
+    DELIVERIES,
+    MEASURES,
+    OBSERVATIONS,
+    WEATHER,
+    WEATHER_VALUES,
+    Table,
+)
 from fleetwatt.sources.tables import read_table, read_tables
 
 
@@ -20,7 +31,8 @@ def csv_delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed batch. Repeated keys and null cells are counted but reject nothing."""
-    counts = quality.quality_counts(read_table(spark, data_dir, OBSERVATIONS), ["batch_id"])
+    count_faults = partial(quality.quality_counts, by=["batch_id"])
+    counts = per_group(read_table(spark, data_dir, OBSERVATIONS), "batch_id", count_faults)
     accepted = (F.col("bad_rows") == 0).alias("accepted")
     return counts.select(
         "batch_id", "row_count", *quality.faults(), "duplicate_rows", "null_cells", accepted
@@ -35,36 +47,41 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated keys on which ``join_one_to_one`` of the raw feeds would fail."""
-    observations, weather = read_tables(spark, data_dir, OBSERVATIONS, WEATHER)
-    in_telemetry = quality.repeated_keys(observations, OBSERVATIONS.arrival, MEASURES)
-    in_weather = quality.repeated_keys(weather, WEATHER.arrival, WEATHER_VALUES)
-    return in_telemetry.select(F.lit("telemetry").alias("side"), "*").unionByName(
-        in_weather.select(F.lit("weather").alias("side"), "*")
-    )
+
+    def audit(side: str, table: Table, values: list[str]) -> DataFrame:
+        find = partial(quality.repeated_keys, arrival=table.arrival, values=values)
+        repeated = per_group(read_table(spark, data_dir, table), "asset_id", find)
+        return repeated.select(F.lit(side).alias("side"), "*")
+
+    in_telemetry = audit("telemetry", OBSERVATIONS, MEASURES)
+    return in_telemetry.unionByName(audit("weather", WEATHER, WEATHER_VALUES))
 
 
 def late_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much telemetry came late or was replaced, and how far corrections moved power."""
-    return quality.late_corrections(read_table(spark, data_dir, OBSERVATIONS))
+    observations = read_table(spark, data_dir, OBSERVATIONS)
+    return per_group(observations, "asset_id", quality.late_corrections)
 
 
 def telemetry_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours missing from each series, which silently stretch lags and targets."""
-    return quality.missing_hours(read_table(spark, data_dir, OBSERVATIONS))
+    return per_group(read_table(spark, data_dir, OBSERVATIONS), "asset_id", quality.missing_hours)
 
 
 def sensor_fault_episodes(
     spark: SparkSession, data_dir: str, min_hours: int = plausibility.MIN_FAULT_HOURS
 ) -> DataFrame:
     """Find the stretches in which a thermometer or wind gauge was stuck or dead."""
-    silver = latest_readings(read_table(spark, data_dir, OBSERVATIONS))
-    return plausibility.sensor_faults(silver, min_hours)
+    return per_group(
+        read_table(spark, data_dir, OBSERVATIONS),
+        "asset_id",
+        lambda rows: plausibility.sensor_faults(latest_readings(rows), min_hours),
+    )
 
 
 def asset_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the plant register with the telemetry, and count implausible readings."""
-    observations, assets = read_tables(spark, data_dir, OBSERVATIONS, ASSETS)
-    return plausibility.audit_register(latest_readings(observations), assets)
+    return plausibility.audit_register(*read_tables(spark, data_dir, OBSERVATIONS, ASSETS))
 
 
 def approx_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +91,7 @@ def approx_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the weather forecasts that the models get against the weather observed."""
-    observations, weather = read_tables(spark, data_dir, OBSERVATIONS, WEATHER)
-    return monitoring.weather_errors(latest_readings(observations), weather)
+    return monitoring.weather_errors(*read_tables(spark, data_dir, OBSERVATIONS, WEATHER))
 
 
 def weather_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:

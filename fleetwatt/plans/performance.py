@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwatt.functions import physics
 from fleetwatt.functions.assets import BATTERY, SOLAR, WIND
 from fleetwatt.operators import performance
+from fleetwatt.operators.groups import per_group
 from fleetwatt.operators.readings import latest_readings
 from fleetwatt.operators.rollups import daily_energy
 from fleetwatt.schemas import ASSETS, OBSERVATIONS, PRICE
@@ -15,24 +16,24 @@ from fleetwatt.sources.tables import read_tables
 
 def solar_expected_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute what each solar park should have produced from sun, season, cloud and temperature."""
-    readings = performance.plant_readings(*_telemetry_and_register(spark, data_dir), SOLAR)
+    plants = performance.plant_readings(*_telemetry_and_register(spark, data_dir), SOLAR)
     expected = physics.solar_power("ts", "cloud_cover", "temperature_c", "capacity_mw")
-    return performance.deviations(readings, expected)
+    return performance.deviations(plants.rows(), expected)
 
 
 def wind_expected_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute what each wind farm should have produced from observed wind and air density."""
-    readings = performance.plant_readings(*_telemetry_and_register(spark, data_dir), WIND)
+    plants = performance.plant_readings(*_telemetry_and_register(spark, data_dir), WIND)
     expected = physics.wind_power("wind_speed_ms", "temperature_c", "capacity_mw")
     curve = physics.power_curve("wind_speed_ms").alias("wind_power_curve_factor")
-    return performance.deviations(readings, expected, curve)
+    return performance.deviations(plants.rows(), expected, curve)
 
 
 def battery_dispatch_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each battery's rule-based response to price and grid imbalance."""
-    readings = performance.plant_readings(*_telemetry_and_register(spark, data_dir), BATTERY)
+    plants = performance.plant_readings(*_telemetry_and_register(spark, data_dir), BATTERY)
     expected = physics.battery_power(PRICE, "grid_imbalance", "capacity_mw")
-    return performance.deviations(readings, expected)
+    return performance.deviations(plants.rows(), expected)
 
 
 def empirical_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +47,21 @@ def power_curve_fit(
 ) -> DataFrame:
     """Fit each wind farm's own cut-in speed, rated speed and rated power."""
     samples = performance.wind_samples(*_telemetry_and_register(spark, data_dir))
-    return performance.fit_power_curves(samples, step_ms)
+    return samples.transform(lambda rows: performance.fit_power_curves(rows, step_ms)).rows()
 
 
 def underperformance_episodes(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
     """Find the stretches in which a wind farm produced far less than the wind allowed."""
     samples = performance.wind_samples(*_telemetry_and_register(spark, data_dir))
-    return performance.weak_episodes(samples, min_hours)
+    return samples.transform(lambda rows: performance.weak_episodes(rows, min_hours)).rows()
 
 
 def daily_energy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll telemetry up to each asset's daily energy, market value and capacity factor."""
     observations, assets = _telemetry_and_register(spark, data_dir)
-    return daily_energy(latest_readings(observations), assets)
+    return per_group(
+        observations, "asset_id", lambda rows: daily_energy(latest_readings(rows), assets)
+    )
 
 
 def _telemetry_and_register(spark: SparkSession, data_dir: str) -> list[DataFrame]:

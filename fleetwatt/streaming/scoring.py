@@ -10,6 +10,7 @@ from fleetwatt.functions import accuracy
 from fleetwatt.models.boosting import BoostedModel
 from fleetwatt.models.specs import NOWCAST, Boosting
 from fleetwatt.operators import features
+from fleetwatt.operators.groups import per_group
 from fleetwatt.operators.ranking import keep_last, top_per_group
 from fleetwatt.operators.readings import dated, keyed_readings
 from fleetwatt.plans import training
@@ -54,11 +55,13 @@ def maintain_latest_features(observations: DataFrame, lake: Lake) -> DataStreamW
     recent, latest = VersionedTable(lake, RECENT_READINGS), VersionedTable(lake, LATEST_FEATURES)
     columns = ["asset_id", "ts", POWER, *features.CALENDAR_FEATURES, *features.HISTORY_FEATURES]
 
+    def tails(rows: DataFrame) -> DataFrame:
+        readings = keep_last(rows, KEY, "reading_id")
+        return top_per_group(readings, ["asset_id"], [F.desc("ts")], features.HISTORY_ROWS + 1)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         known = batch.unionByName(recent.read()) if recent.exists() else batch
-        readings = keep_last(known, KEY, "reading_id")
-        tails = top_per_group(readings, ["asset_id"], [F.desc("ts")], features.HISTORY_ROWS + 1)
-        recent.replace(tails, position=batch_id)
+        recent.replace(per_group(known, "asset_id", tails), position=batch_id)
         newest = keep_last(features.with_features(recent.read()), ["asset_id"], "ts")
         ready = features.has_features().alias("ready")
         latest.replace(newest.select(*columns, ready), position=batch_id)

@@ -8,19 +8,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetwatt import cli
 from fleetwatt.functions.numeric import ceil_share, floor_share
-from fleetwatt.operators import conformal, datasets, risk
 from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import latest_readings, sorted_latest_readings
 from fleetwatt.operators.series import over_series, plan_series
 from fleetwatt.operators.slicing import SLICE, Slicing, running_totals
 from fleetwatt.operators.splits import fleet_cutoff
-from fleetwatt.plans.intervals import read_wind
 from fleetwatt.plans.performance import solar_expected_power
-from fleetwatt.schemas import ASSETS, OBSERVATIONS, WEATHER
+from fleetwatt.schemas import OBSERVATIONS
 from fleetwatt.session import split_skewed_joins
-from fleetwatt.sources.tables import read_table, read_tables
+from fleetwatt.sources.tables import read_table
 from tests.support import assert_same_rows, column, plan_of, settings
 
 
@@ -127,15 +126,30 @@ def test_heavy_and_light_groups_are_subdivided_alike(spark, eager_slicing):
     assert result.where("part IS NULL AND coalesce(second, total) IS NOT NULL").isEmpty()
 
 
-def test_ordinary_assets_are_shuffled_once(spark, small_data):
-    observations, weather, assets = read_tables(spark, small_data, OBSERVATIONS, WEATHER, ASSETS)
-    for rows in (
-        sorted_latest_readings(observations),
-        datasets.wind_residual_rows(observations, weather, assets),
-        conformal.regime_coverage(conformal.regime_intervals(*read_wind(spark, small_data))),
-        risk.band_report(risk.advise_in_sample(*read_wind(spark, small_data))),
-    ):
-        assert plan_of(rows).count("- Exchange") == 1
+@pytest.mark.parametrize(
+    "job",
+    [
+        "batch_quality_report",
+        "daily_energy_revenue",
+        "empirical_power_curve",
+        "late_correction_audit",
+        "power_curve_fit",
+        "probabilistic_forecast_report",
+        "regime_calibration_report",
+        "sensor_fault_episodes",
+        "target_horizon_audit",
+        "telemetry_gap_report",
+        "underperformance_episodes",
+        "weather_forecast_accuracy",
+    ],
+)
+def test_ordinary_assets_are_shuffled_once(spark, small_data, job):
+    assert plan_of(cli.jobs()[job](spark, small_data)).count("- Exchange") == 1
+
+
+def test_sorted_silver_takes_one_shuffle(spark, small_data):
+    silver = sorted_latest_readings(read_table(spark, small_data, OBSERVATIONS))
+    assert plan_of(silver).count("Exchange") == 1
 
 
 def test_running_totals_carry_over_from_slice_to_slice(spark, eager_slicing):
