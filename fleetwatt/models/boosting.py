@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -15,6 +16,7 @@ from fleetwatt.errors import MissingInputError, NoUsableRowsError
 from fleetwatt.functions.numeric import clip
 from fleetwatt.models.specs import Boosting, ModelSpec
 from fleetwatt.schemas import KEY, PREDICTION, WIND_PREDICTION, require_columns
+from fleetwatt.session import concurrently
 from fleetwatt.sources import files
 
 MODEL_KIND = "gradient_boosted_trees"
@@ -72,8 +74,8 @@ def settings_for(spark: SparkSession, spec: ModelSpec) -> Boosting:
     return spec.thorough if thorough else Boosting()
 
 
-def fit(rows: DataFrame, spec: ModelSpec, settings: Boosting) -> tuple[BoostedModel, int]:
-    """Fit a model on all the rows, and return it with their number.
+def fit(rows: DataFrame, spec: ModelSpec, *candidates: Boosting) -> tuple[list[BoostedModel], int]:
+    """Fit a model on all the rows with each of the settings. Returns these and the row count.
 
     MLlib samples by partition, so rows are first laid out in a way that depends only on the rows
     themselves. The same rows and seed then give the same model on any cluster.
@@ -94,10 +96,11 @@ def fit(rows: DataFrame, spec: ModelSpec, settings: Boosting) -> tuple[BoostedMo
     # MLlib reads its input four times before it has cached a binned copy.
     vectors = PipelineModel(preparation).transform(laid_out).select(_VECTOR, spec.label).persist()
     try:
-        trees = _regressor(spec, settings).fit(vectors)
+        fits = [partial(_regressor(spec, settings).fit, vectors) for settings in candidates]
+        ensembles = concurrently(rows.sparkSession, fits)
     finally:
         vectors.unpersist()
-    return BoostedModel(PipelineModel([*preparation, trees])), row_count
+    return [BoostedModel(PipelineModel([*preparation, trees])) for trees in ensembles], row_count
 
 
 def correct_physics(model: BoostedModel, rows: DataFrame) -> DataFrame:

@@ -105,20 +105,20 @@ def model_settings_search(
     train, test = rows.where(is_train()), rows.where(is_test())
     inner = split_fleet(train)
     validation = require_rows(inner.where(is_test()), "No rows are left to validate settings on")
+    trainings = Training.for_each(inner.where(is_train()), DAY_AHEAD, candidates)
 
-    def validate(number: int, settings: Boosting) -> dict:
-        training = Training.on(inner.where(is_train()), DAY_AHEAD, settings)
+    def validate(number: int, training: Training) -> dict:
         errors = training.model.predict(validation).agg(*holdout_errors()).first()
         return {
             "candidate": number,
-            "settings": json.dumps(asdict(settings)),
+            "settings": json.dumps(asdict(training.settings)),
             "fit_rows": training.train_rows,
             "validation_rows": errors.test_rows,
             "validation_rmse_mw": errors.rmse_mw,
             "chosen": False,
         }
 
-    trials = concurrently(spark, [partial(validate, *entry) for entry in enumerate(candidates, 1)])
+    trials = concurrently(spark, [partial(validate, *entry) for entry in enumerate(trainings, 1)])
     best = min(trials, key=lambda trial: trial["validation_rmse_mw"])
     winner = Training.on(train, DAY_AHEAD, candidates[best["candidate"] - 1])
     predictions = publish_day_ahead_model(winner, test, Lake(spark, output_dir))

@@ -6,6 +6,7 @@ default. Model ``<name>`` is saved as ``models/<name>`` with the report ``report
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -130,7 +131,15 @@ class Training:
     def on(cls, rows: DataFrame, spec: ModelSpec, settings: Boosting | None = None) -> Training:
         """Fit a model on all the given rows."""
         settings = settings or boosting.settings_for(rows.sparkSession, spec)
-        return cls(spec, settings, *boosting.fit(rows, spec, settings))
+        return cls.for_each(rows, spec, [settings])[0]
+
+    @classmethod
+    def for_each(
+        cls, rows: DataFrame, spec: ModelSpec, candidates: Sequence[Boosting]
+    ) -> list[Training]:
+        """Fit several models side by side, on one prepared copy of the rows."""
+        models, row_count = boosting.fit(rows, spec, *candidates)
+        return [cls(spec, *fitted, row_count) for fitted in zip(candidates, models)]
 
     def publish(self, lake: Lake, holdout: DataFrame) -> DataFrame:
         """Save the model and its metadata, which includes the one-row ``holdout`` figures."""
