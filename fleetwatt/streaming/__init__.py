@@ -1,9 +1,9 @@
 """The streaming jobs.
 
 Readings are corrected days later and no row is ever too late, so a watermark could never release
-anything from Spark's state store. State lives in date-partitioned tables instead: each micro-batch
-rereads and rewrites only the dates that it touches, and commits them under its batch id, which
-makes a batch that is delivered again after a stop harmless.
+anything from Spark's state store. State that grows with the readings lives in date-partitioned
+tables instead: each micro-batch rereads and rewrites only the dates that it touches, and commits
+them under its batch id, which makes a batch that is delivered again after a stop harmless.
 
 Each ``maintain_*`` function takes a stream and returns a ``DataStreamWriter`` to start with any
 trigger. The job beside it replays a stored table through that writer and returns the final result.

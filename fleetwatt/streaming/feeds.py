@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetwatt.errors import FleetwattError
 from fleetwatt.schemas import Table
 from fleetwatt.session import split_skewed_joins
 from fleetwatt.sources import files
@@ -37,12 +38,13 @@ def replay(
     """A stored table as a stream that delivers its rows, unchanged, in increments.
 
     A folder of Parquet files is streamed where it lies, so a later run picks up the files added to
-    it since. A table with too few files for that is first landed in the lake, once, in parts.
+    it since. A table with too few files for that is first landed in the lake in parts. That
+    happens once, so a later run fails if such a table has changed rather than overlook it.
     """
     spark, landing = lake.spark, f"landing/{table.name}"
     rows, folder = read_table(spark, data_dir, table), locate_table(spark, data_dir, table)
     if lake.has(landing) or files.count_files(spark, folder, _DATA_FILES) < increments:
-        folder = _land(rows, lake, landing, increments)
+        folder = _land(rows, folder, lake, landing, increments)
     files_per_batch = math.ceil(files.count_files(spark, folder, _DATA_FILES) / increments)
     return read_feed(spark, folder, table, files_per_batch)
 
@@ -68,13 +70,20 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def _land(rows: DataFrame, lake: Lake, name: str, increments: int) -> str:
+def _land(rows: DataFrame, source: str, lake: Lake, name: str, increments: int) -> str:
     """Split the rows, in their stored order, into a file for every core in every increment."""
     spark, folder = lake.spark, lake.path(name)
     if not lake.has(name):
         rows_per_file = rows.count() // (increments * spark.sparkContext.defaultParallelism) + 1
         writer = rows.write.options(**files.MARK_COMPLETE, maxRecordsPerFile=rows_per_file)
         writer.parquet(folder, "overwrite")
+
+    origin, version = files.join(folder, "_origin"), files.fingerprint(spark, [source])
+    if not files.exists(spark, origin):
+        files.create_atomically(spark, origin, version)
+    elif files.read_text(spark, origin) != version:
+        raise FleetwattError(f"{source} changed after its replay began; use a new output folder")
+
     written = sorted(files.list_names(spark, folder, prefix="part-"))
     files.touch_in_order(spark, [files.join(folder, part) for part in written])
     return folder

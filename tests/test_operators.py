@@ -6,7 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fleetwatt.errors import DataQualityError, MissingColumnsError
-from fleetwatt.operators import conformal, datasets, performance, quality, risk, splits
+from fleetwatt.operators import (
+    conformal,
+    datasets,
+    performance,
+    plausibility,
+    quality,
+    risk,
+    splits,
+    verification,
+)
 from fleetwatt.operators.features import days_to_reread, feature_rows, with_features
 from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import join_one_to_one
@@ -216,6 +225,26 @@ def test_the_fit_recovers_a_known_power_curve(spark, step, cut_in, rated):
     assert (fit.rated_power_mw, fit.fitted_rmse_mw) == pytest.approx((700, 0), abs=1e-4)
 
 
+def test_a_sensor_fault_ends_with_a_change_or_with_a_silent_hour(spark):
+    speeds = {h: 4.0 for h in range(7)} | {h: 5.0 for h in range(7, 15) if h != 11}
+    rows = [
+        reading(h, h, wind_speed_ms=speed, temperature_c=None if 3 <= h <= 8 else float(h))
+        for h, speed in speeds.items()
+    ]
+    faults = plausibility.sensor_faults(telemetry(spark, *rows))
+    assert set(faults.select("measure", "fault", "value", "hour_count").collect()) == {
+        ("wind_speed_ms", "STUCK", 4.0, 7),
+        ("temperature_c", "DEAD", None, 6),
+    }
+
+
+def test_a_ramp_is_caught_only_in_its_own_hour_and_direction(spark):
+    hours = [(0, 0.0, 0.0), (1, 500.0, 400.0), (2, 0.0, 900.0), (3, 0.0, 0.0), (5, 900.0, 900.0)]
+    rows = forecasts(spark, [wind_forecast(*hour) for hour in hours])
+    skill = verification.ramp_skill(rows, frame(spark, ASSETS, [])).first()
+    assert (skill.actual_ramps, skill.forecast_ramps, skill.caught_ramps) == (2, 3, 1)
+
+
 def test_only_days_within_24_readings_of_a_change_are_reread(spark):
     readings_per_day = {0: 24, 1: 24, 2: 10, 3: 13, 9: 24, 30: 23, 31: 1, 32: 24}
     days = spark.createDataFrame(

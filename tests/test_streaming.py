@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwatt.errors import FleetwattError
 from fleetwatt.models.boosting import BoostedModel
 from fleetwatt.models.specs import NOWCAST, Boosting
 from fleetwatt.operators.features import feature_rows
@@ -14,7 +15,16 @@ from fleetwatt.sources.tables import read_table
 from fleetwatt.sources.versioned import VersionedTable
 from fleetwatt.streaming import dispatch, ingestion, monitoring, scoring
 from fleetwatt.streaming.feeds import drain, read_feed, replay
-from tests.support import assert_same_rows, column, frame, local, reading, stated, stop_at
+from tests.support import (
+    assert_same_rows,
+    column,
+    frame,
+    local,
+    reading,
+    stated,
+    stop_at,
+    write_tables,
+)
 
 QUICK = Boosting(trees=2, depth=4)
 
@@ -74,6 +84,21 @@ def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, lake, tmp_pa
     assert not files.exists(spark, lake.path("landing"))
 
 
+def test_a_replay_notices_that_its_single_file_has_changed(lake, tmp_path):
+    replay(write_tables(tmp_path / "in", energy_observations=[reading(1, 0)]), OBSERVATIONS, lake)
+    grown = write_tables(tmp_path / "in", energy_observations=[reading(1, 0), reading(2, 1)])
+    with pytest.raises(FleetwattError, match="changed after its replay began"):
+        replay(grown, OBSERVATIONS, lake)
+
+
+def test_feed_counts_in_the_state_store_survive_a_stop(spark, awkward_data, lake):
+    land_in_random_order(spark, awkward_data, lake, OBSERVATIONS)
+    with stop_at(f"{monitoring.FEED_QUALITY}/_commits/0000000002.json"):
+        monitoring.stream_feed_quality(spark, awkward_data, lake.root)
+    counts = monitoring.stream_feed_quality(spark, awkward_data, lake.root)
+    assert_same_rows(counts, stated(awkward_data, "stream_feed_quality"))
+
+
 @pytest.mark.parametrize("job", [ingestion.stream_csv_ingest, ingestion.stream_silver_upsert])
 def test_a_batch_delivered_twice_counts_once(spark, awkward_data, lake, monkeypatch, job):
     for_each_batch = ingestion.for_each_batch
