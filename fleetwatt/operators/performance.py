@@ -63,10 +63,12 @@ def measured_power_curve(samples: Groups) -> DataFrame:
     )
 
 
-def weak_episodes(samples: DataFrame, min_hours: int = 3) -> DataFrame:
+def weak_episodes(samples: Groups, min_hours: int = 3) -> DataFrame:
     """Runs of consecutive weak hours, with the energy that each run lost."""
-    hours = samples.groupBy("asset_id", "capacity_mw", utc.hour_number().alias("hour")).agg(
-        F.avg(POWER).alias("actual"), F.avg("physics_mw").alias("expected")
+    hours = samples.with_columns({"hour": utc.hour_number()}).summarize(
+        F.avg(POWER).alias("actual"),
+        F.avg("physics_mw").alias("expected"),
+        by=["capacity_mw", "hour"],
     )
     weak = hours.where(
         (F.col("expected") >= WEAK_HOUR_MIN_EXPECTED * F.col("capacity_mw"))
@@ -79,7 +81,7 @@ def weak_episodes(samples: DataFrame, min_hours: int = 3) -> DataFrame:
 
 
 def fit_power_curves(
-    samples: DataFrame, step_ms: float = SPEED_BIN_MS, min_rows: int = 100
+    samples: Groups, step_ms: float = SPEED_BIN_MS, min_rows: int = 100
 ) -> DataFrame:
     """Each farm's least-squares power curve, over all cut-in and rated speeds on a grid.
 
@@ -130,7 +132,7 @@ def _speed_bin(width_ms: float) -> Column:
     return F.floor(F.col(SPEED) / width_ms)
 
 
-def _bin_moments(samples: DataFrame, step_ms: float) -> DataFrame:
+def _bin_moments(samples: Groups, step_ms: float) -> DataFrame:
     """Per farm and speed bin, the sums of u^k and of power * u^k, u being the speed within the bin.
 
     Speeds at which every candidate stands still share bin 0, and those at which every candidate is
@@ -139,14 +141,14 @@ def _bin_moments(samples: DataFrame, step_ms: float) -> DataFrame:
     speed, power = F.col(SPEED), F.col(POWER)
     running = speed.between(CUT_IN_RANGE_MS[0], physics.CUT_OUT_MS)
     last_bin = F.lit(math.floor(RATED_RANGE_MS[1] / step_ms))
-    binned = samples.withColumn(
-        "bin", F.when(running, F.least(_speed_bin(step_ms), last_bin)).otherwise(0)
-    ).withColumn("u", speed - F.col("bin") * step_ms)
+    bin_no = F.when(running, F.least(_speed_bin(step_ms), last_bin)).otherwise(0)
+    binned = samples.with_columns({"bin": bin_no, "u": speed - bin_no * step_ms})
     powers = [math.prod([F.col("u")] * k, start=F.lit(1.0)) for k in range(7)]
-    return binned.groupBy("asset_id", "bin").agg(
+    return binned.summarize(
         F.count("*").alias("row_count"),
         F.sum(power * power).alias("yy"),
         F.sum(F.pow(power - F.col("physics_mw"), 2)).alias("standard_error"),
         F.array(*[F.sum(u) for u in powers]).alias("speed_moments"),
         F.array(*[F.sum(power * u) for u in powers[:4]]).alias("power_moments"),
+        by=["bin"],
     )
