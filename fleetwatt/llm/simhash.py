@@ -82,15 +82,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of ``near_duplicate_groups``, the row with the smallest id, with all columns.
 
-    An id names one document: of rows that share it, the one with the smallest text stays.
+    Rows are told apart by id and text, so a repeated row stays once. A null id counts as the largest.
     """
-    groups = near_duplicate_groups(
-        docs, shingle_words, max_distance, id_col=id_col, text_col=text_col
+    name = F.struct(
+        named(id_col).isNull().alias("unnamed"),
+        named(id_col).alias("id"),
+        F.xxhash64(named(text_col)).alias("text_hash"),
     )
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("component_id")
-    rows = docs.select(named(id_col).alias("doc_id"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text_col]))
-    kept = rows.join(firsts, F.col("doc_id") == F.col("component_id"), "left_semi")
+    rows = docs.select(name.alias("doc_id"), F.struct("*").alias("row"))
+    texts = rows.select("doc_id", F.col("row")[text_col].alias("text"))
+    groups = near_duplicate_groups(texts, shingle_words, max_distance)
+    kept = rows.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 
