@@ -85,6 +85,7 @@ def mix(
     recipe: Recipe,
     tokens: Column | None = None,
     *,
+    whole_documents: bool = False,
     id_col: str = "doc_id",
     bucket_rows: int = 2000,
 ) -> DataFrame:
@@ -92,8 +93,9 @@ def mix(
 
     ``tokens`` measures a document and defaults to ``word_count()``. Texts stay whole, but for the
     one in which a leaf's quota ends ``n_tokens`` is the part within the quota, so that the column
-    adds up to the budget, or to all that ``max_epochs`` allows if that is less. These two columns
-    replace any of the same name.
+    adds up to the budget, or to all that ``max_epochs`` allows if that is less. With
+    ``whole_documents`` that last one counts in full if half of it fits, and is else left out. The
+    two new columns replace any of the same name.
 
     Null is a node like any other. Null and empty texts are drawn like the rest and count for
     nothing. Rows that share an id and a leaf are taken or left together, and share that last part
@@ -112,6 +114,9 @@ def mix(
     sizes = materialize(rows.drop("row"))
     leaves = sizes.groupBy("path").agg(F.count("*").alias("docs"), F.sum("tokens").alias("supply"))
     plan = materialize(_prefix_ends(sizes, allocate(leaves, recipe), recipe, bucket_rows))
+    if whole_documents:
+        rounded = F.col("last_draw") - (F.col("last_share") < 0.5).cast("long")
+        plan = plan.withColumns({"last_draw": rounded, "last_part": F.lit(None)})
 
     draw = recipe.draw(F.col("id"), F.col("last_epoch"))
     epochs = F.col("last_epoch") + (draw <= F.col("last_draw")).cast("long")
@@ -187,8 +192,13 @@ def _prefix_ends(sizes: DataFrame, leaves: DataFrame, recipe: Recipe, bucket_row
     drawn = drawn.withColumn("bucket", F.expr("draw div width"))
     buckets = _where_quota_ends(drawn, "bucket").select("path", "bucket", "wanted")
     ends = _where_quota_ends(drawn.drop("wanted").join(buckets, ["path", "bucket"]), "draw")
-    last_part = F.ceil(F.col("wanted") / F.col("rows")).alias("last_part")
-    return ends.select("path", "last_epoch", F.col("draw").alias("last_draw"), last_part)
+    return ends.select(
+        "path",
+        "last_epoch",
+        F.col("draw").alias("last_draw"),
+        F.ceil(F.col("wanted") / F.col("rows")).alias("last_part"),
+        (F.col("wanted") / F.col("tokens")).alias("last_share"),
+    )
 
 
 def _where_quota_ends(drawn: DataFrame, step: str) -> DataFrame:
