@@ -43,7 +43,7 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw whole documents to the target weights, in one epoch so that no duplicate comes back."""
     rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
-    return mix(rows, recipes.pretraining_mix(max_epochs=1)).select("row.*")
+    return mix(rows, recipes.pretraining_mix(max_epochs=1), whole_documents=True).select("row.*")
 
 
 def write_token_shards(
