@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Makes a write leave the marker that is_complete looks for, whatever the cluster's default.
@@ -49,10 +49,22 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
-def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many of a folder's files match a glob pattern; 0 if the path isn't a folder."""
-    file_system, hadoop_path = resolve(spark, join(folder, pattern))
-    return len(file_system.globStatus(hadoop_path) or ())
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
+def count_inputs(rows: DataFrame) -> int:
+    """How many files Spark has listed for a scan, empty ones included."""
+    return len(rows._jdf.inputFiles())
+
+
+def describe(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """The path and the modification time, in epoch milliseconds, of the file at a URI."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return status.getPath().toString(), status.getModificationTime()
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

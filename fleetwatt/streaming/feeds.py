@@ -18,18 +18,19 @@ from fleetwatt.sources.tables import locate_table, read_table
 
 REPLAY_INCREMENTS = 3
 
-_DATA_FILES = "*.parquet"
+# By default Spark skips files dated a week before the newest, such as a restored backfill.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream in the table's declared schema."""
+    """The Parquet files that land in a folder or its partitions, however old, as a stream."""
     split_skewed_joins(spark)
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*table.columns)
 
 
 def replay(
@@ -38,15 +39,15 @@ def replay(
     """A stored table as a stream that delivers its rows, unchanged, in increments.
 
     A folder of Parquet files is streamed where it lies, so a later run picks up the files added to
-    it since. A table with too few files for that is first landed in the lake in parts. That
-    happens once, so a later run fails if such a table has changed rather than overlook it.
+    it since. A single file or a CSV table is first landed in the lake in parts. That happens
+    once, so a later run fails if such a table has changed rather than overlook it.
     """
     spark, landing = lake.spark, f"landing/{table.name}"
     rows, folder = read_table(spark, data_dir, table), locate_table(spark, data_dir, table)
-    if lake.has(landing) or files.count_files(spark, folder, _DATA_FILES) < increments:
+    if not (folder.endswith(".parquet") and files.is_folder(spark, folder)):
         folder = _land(rows, folder, lake, landing, increments)
-    files_per_batch = math.ceil(files.count_files(spark, folder, _DATA_FILES) / increments)
-    return read_feed(spark, folder, table, files_per_batch)
+        rows = spark.read.schema(table.schema).parquet(folder)
+    return read_feed(spark, folder, table, math.ceil(files.count_inputs(rows) / increments))
 
 
 def checkpointed(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
