@@ -11,7 +11,8 @@ from fleetwatt.functions.numeric import finite
 
 # Spark's casts also take "1f" for a number and "2024" for an instant, so the shape is checked.
 _NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
-_LOCAL_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
+_MINUTE = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # Possessive quantifiers keep the regex engine's stack flat on very long fields.
@@ -25,10 +26,13 @@ def parse_number(text: ColumnOrName) -> Column:
 
 
 def parse_instant(text: ColumnOrName) -> Column:
-    """An ISO 8601 time with a space or ``T``. Without ``Z`` or an offset it is UTC."""
+    """An ISO 8601 time with a space or ``T``. Seconds may be left out, and the zone if it's UTC."""
     text = F.trim(text)
-    zoned = F.when(text.rlike(f"^{_LOCAL_TIME}{_OFFSET}$"), text).when(
-        text.rlike(f"^{_LOCAL_TIME}$"), F.concat(text, F.lit("Z"))
+    zoned = (
+        F.when(text.rlike(f"^{_MINUTE}{_SECONDS}{_OFFSET}$"), text)
+        .when(text.rlike(f"^{_MINUTE}{_SECONDS}$"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(f"^{_MINUTE}{_OFFSET}$"), F.regexp_replace(text, _MINUTE, "$0:00"))
+        .when(text.rlike(f"^{_MINUTE}$"), F.concat(text, F.lit(":00Z")))
     )
     return zoned.try_cast("timestamp")
 

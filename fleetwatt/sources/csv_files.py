@@ -68,10 +68,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.csv`` file below a folder, numbered by modification time and then name.
-
-    Spark doesn't list files of zero bytes, so those don't appear.
-    """
+    """One row per ``.csv`` file below a folder, numbered by modification time and then name."""
     reader = spark.read.format("binaryFile")
     listing = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
     delivered = listing.select(
@@ -79,6 +76,8 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("_modified"),
         F.col("content").cast("string").alias("csv_text"),
     )
+    if files.count_inputs(listing) > listing.count():
+        delivered = delivered.unionByName(_empty_files(listing))
     sizes = delivered.select("_modified", "_path", F.lit(1).alias("_size"))
     numbers = _running_size(sizes, "_path").select("_path", F.col("_through").alias("file_id"))
     return delivered.join(numbers, "_path").select(
@@ -89,6 +88,17 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _empty_files(listing: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives no row."""
+    spark = listing.sparkSession
+    listed = spark.createDataFrame(listing.inputFiles(), "string")
+    skipped = listed.subtract(listing.select(F.input_file_name())).collect()
+    described = [files.describe(spark, uri) for (uri,) in skipped]
+    return spark.createDataFrame(described, "_path string, millis long").select(
+        "_path", F.timestamp_millis("millis").alias("_modified"), F.lit("").alias("csv_text")
+    )
+
+
 def _number_in_file_order(located: DataFrame) -> DataFrame:
     """Add ``_row_no``. Scan ids are consecutive within a split, but splits come in any order."""
     splits = located.groupBy("_modified", "_path", "_offset").agg(
