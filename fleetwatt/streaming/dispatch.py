@@ -34,6 +34,7 @@ from fleetwatt.schemas import (
     POWER,
     WEATHER,
     WIND_LOG,
+    WIND_PREDICTION,
     WIND_TARGET,
 )
 from fleetwatt.sources.lake import Lake
@@ -47,7 +48,7 @@ WIND_HALVES = "silver/live_wind_pair_halves"
 LIVE_WIND_FORECASTS = "gold/live_wind_forecasts"
 LIVE_DISPATCH = "gold/live_dispatch"
 
-WARM_UP_SHARE = 0.2
+TRAINING_SHARE = 0.2
 
 
 def stream_live_dispatch(
@@ -55,16 +56,19 @@ def stream_live_dispatch(
     data_dir: str,
     output_dir: str | None = None,
     settings: Boosting | None = None,
+    training_share: float = TRAINING_SHARE,
 ) -> DataFrame:
     """Issue wind forecasts, intervals and dispatch advice live from telemetry and weather.
 
-    If no model is saved, one is trained on the first fifth of the history. Forecasts begin only
-    once all outcomes that it learned from were known, so none of them has seen its own future.
+    Every reading with a wind forecast gets a row. If no model is saved, one is trained on the
+    earliest ``training_share`` of the history. It is used only from the moment when all outcomes
+    that it learned from were known, so that no forecast has seen its own future. Before that the
+    forecast is physics alone; ``forecast_source`` says which.
     """
     observations, weather, assets = read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
     lake = Lake(spark, output_dir)
     if not training.is_published(lake, LIVE_WIND):
-        publish_live_model(observations, weather, assets, lake, settings)
+        publish_live_model(observations, weather, assets, lake, settings, training_share)
     feeds = [replay(data_dir, table, lake) for table in (OBSERVATIONS, WEATHER)]
     drain(maintain_dispatch(*feeds, assets, lake))
     return VersionedTable(lake, LIVE_DISPATCH).read().drop(DATE)
@@ -77,7 +81,7 @@ def publish_live_model(
     assets: DataFrame,
     lake: Lake,
     settings: Boosting | None = None,
-    share: float = WARM_UP_SHARE,
+    share: float = TRAINING_SHARE,
 ) -> None:
     """Train and save the live model on the earliest ``share`` of the history."""
     halves = materialize(combine_halves(_wind_halves(observations, weather)))
@@ -94,6 +98,9 @@ def maintain_dispatch(
     """Keep forecasts and advice current. Late data revises just the dates that it bears on."""
     model = BoostedModel.load(lake.spark, training.model_path(lake, LIVE_WIND))
     metadata = lake.read_report(training.metadata_report(LIVE_WIND.name)).first()
+    by_model = F.col("ts") >= utc.instant(metadata.usable_from_micros)
+    forecast = F.when(by_model, F.col(WIND_PREDICTION)).otherwise(F.col("physics_forecast_mw"))
+    source = F.when(by_model, "model").otherwise("physics")
     halves, forecasts = VersionedTable(lake, WIND_HALVES), VersionedTable(lake, LIVE_WIND_FORECASTS)
     dispatch = VersionedTable(lake, LIVE_DISPATCH)
     calibration_days = conformal.KNOWN_WEEK_DAYS_BACK[1]
@@ -101,15 +108,15 @@ def maintain_dispatch(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A reading is also the outcome of the forecast made the day before.
         issued = widen(halves.merge(batch, combine_halves, batch_id), before=1)
-        inputs = _forecast_inputs(halves.read(widen(issued, after=1)), assets).where(
-            F.col(DATE).isin(issued) & (F.col("ts") >= utc.instant(metadata.usable_from_micros))
-        )
-        logged = correct_physics(model, inputs).select(*WIND_LOG.columns, DATE)
+        inputs = _forecast_inputs(halves.read(widen(issued, after=1)), assets)
+        corrected = correct_physics(model, inputs.where(F.col(DATE).isin(issued)))
+        logged = corrected.withColumn(WIND_PREDICTION, forecast).select(*WIND_LOG.columns, DATE)
         forecasts.replace(logged, issued, batch_id)
 
         advised = widen(issued, after=calibration_days) & forecasts.dates()
         known = forecasts.read(widen(advised, before=calibration_days))
-        dispatch.replace(_advise(forecasts.read(advised), known, assets), advised, batch_id)
+        advice = _advise(forecasts.read(advised), known, assets)
+        dispatch.replace(advice.withColumn("forecast_source", source), advised, batch_id)
 
     return for_each_batch(_wind_halves(observations, weather), lake, "live_dispatch", apply)
 
