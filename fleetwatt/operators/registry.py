@@ -58,8 +58,12 @@ def current_models(model_runs: DataFrame) -> DataFrame:
 
 
 def model_changes(model_runs: DataFrame, tolerance_pct: float) -> DataFrame:
-    """For each asset that was trained again, its newest run's MAE beside that of the one before."""
-    last_two = top_per_group(attributed_runs(model_runs), ["asset_id"], [F.desc("run_id")], 2)
+    """For each asset that was trained again, its newest run's MAE beside that of the one before.
+
+    A document that was stored several times is one run, known by its last ``run_id``.
+    """
+    documents = model_runs.groupBy("metadata_json").agg(F.max("run_id").alias("run_id"))
+    last_two = top_per_group(attributed_runs(documents), ["asset_id"], [F.desc("run_id")], 2)
     changes = (
         last_two.withColumn("mae_mw", _metadata(F.col("metadata_json")).mae_mw)
         .groupBy("asset_id")

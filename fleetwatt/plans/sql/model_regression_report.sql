@@ -1,7 +1,10 @@
 WITH runs AS (
     SELECT document ->> 'asset_id' AS asset_id, run_id,
            try_cast(document ->> 'mae_mw' AS DOUBLE) AS mae_mw
-    FROM (SELECT run_id, try_cast(metadata_json AS JSON) AS document FROM model_runs)
+    FROM (
+        SELECT max(run_id) AS run_id, try_cast(metadata_json AS JSON) AS document
+        FROM model_runs GROUP BY metadata_json
+    )
     WHERE json_type(document, 'asset_id') = 'VARCHAR'
 ), newest AS (
     SELECT *, lag(run_id) OVER history AS previous_run_id,
