@@ -8,17 +8,20 @@ effect when a small commit file names that folder for the dates it replaces::
     <table>/_commits/0000000007.json
 
 There is one writer per table. Superseded folders are left in place for readers still using them.
+With ``spark.fleetwatt.retainedVersions`` set, a writer removes the folders that it wrote itself once
+that many further commits have passed. It never removes those of earlier runs.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwatt.errors import MissingInputError
@@ -27,6 +30,10 @@ from fleetwatt.sources import files
 from fleetwatt.sources.lake import JSON_OPTIONS, Lake
 
 DATE = "event_date"
+RETENTION_SETTING = "spark.fleetwatt.retainedVersions"
+# Up to this many changed keys are broadcast, so that the other stored rows needn't be shuffled.
+MAX_BROADCAST_KEYS = 500_000
+
 _WHOLE_TABLE = "*"
 
 
@@ -50,6 +57,9 @@ class VersionedTable:
         self.spark = lake.spark
         self.path = lake.path(name)
         self.file_format = file_format
+        self._known: _Commit | None = None
+        # The folders that this writer made, each with the last commit that named it.
+        self._own_folders: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -99,6 +109,7 @@ class VersionedTable:
         if rebalance and DATE in rows.columns:
             rows = rows.hint("rebalance", DATE)
         folders = self._write(rows)
+        self._own_folders |= dict.fromkeys(folders.values(), 0)
         if dates is not None:
             replaced = set(map(str, dates))
             if strays := sorted(folders.keys() - replaced):
@@ -106,32 +117,75 @@ class VersionedTable:
             if last:
                 folders |= {day: at for day, at in last.folders.items() if day not in replaced}
         commit = _Commit(last.number + 1 if last else 1, position, rows.schema.jsonValue(), folders)
-        commit_file = files.join(self.path, "_commits", f"{commit.number:010d}.json")
-        files.create_atomically(self.spark, commit_file, json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        files.create_atomically(self.spark, self._commit_file(commit.number), text)
+        self._known = commit
+        self._expire_own_folders(commit)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         position: int | None = None,
+        keys: Sequence[str] = KEY,
     ) -> set[date]:
         """Rewrite the dates that the changes touch, and return those dates.
 
-        ``combine`` gets the stored rows of these dates together with the changes, and reduces them
-        to what the dates should hold.
+        ``combine`` gets changes together with stored rows, and reduces the rows of each of the
+        non-null ``keys`` to what the table should hold. Of a small batch only its own keys are
+        combined, and the other rows of its dates are copied as they lie.
         """
-        dates = touched_dates(changes)
-        rows = self.read(dates).unionByName(changes) if self.exists() else changes
-        self.replace(combine(rows), dates, position)
+        dates, few_keys = _dates_and_keys(changes, keys)
+        if not dates & self.dates():
+            self.replace(combine(changes), dates, position)
+        elif few_keys is None:
+            self.replace(combine(self.read(dates).unionByName(changes)), dates, position)
+        else:
+            met = self.read(dates).join(few_keys, list(keys), "semi")
+            self._replace_keys(combine(changes.unionByName(met)), few_keys, dates, position)
         return dates
 
     def upsert(self, changes: DataFrame, delete_where: Column, position: int | None = None) -> None:
         """Replace or add rows by asset and instant, removing those whose change is a deletion."""
-        dates = touched_dates(changes)
+        dates, few_keys = _dates_and_keys(changes, KEY)
         rows = changes.where(~delete_where)
-        if self.exists():
-            rows = rows.unionByName(self.read(dates).join(changes, KEY, "anti"))
-        self.replace(rows, dates, position)
+        if not dates & self.dates():
+            self.replace(rows, dates, position)
+        elif few_keys is None:
+            others = self.read(dates).join(changes, KEY, "anti")
+            self.replace(rows.unionByName(others), dates, position)
+        else:
+            self._replace_keys(rows, few_keys, dates, position)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the last commit doesn't name. With no writer at work, they may go."""
+        commit = self._last_commit()
+        current = set(commit.folders.values()) if commit else set()
+        folders = []
+        for write in files.list_names(self.spark, self.path, prefix="write="):
+            days = files.list_names(self.spark, files.join(self.path, write), prefix=f"{DATE}=")
+            folders += [f"{write}/{day}" for day in days] or [write]
+        return sorted(files.join(self.path, folder) for folder in set(folders) - current)
+
+    def _replace_keys(
+        self, rows: DataFrame, few_keys: DataFrame, dates: set[date], position: int | None
+    ) -> None:
+        untouched = self.read(dates).join(few_keys, few_keys.columns, "anti")
+        both = rows.hint("rebalance", DATE).unionByName(untouched)
+        self.replace(both, dates, position, rebalance=False)
+
+    def _expire_own_folders(self, commit: _Commit) -> None:
+        retained = self.spark.conf.get(RETENTION_SETTING, None)
+        current = set(commit.folders.values())
+        for folder, last_named in list(self._own_folders.items()):
+            if folder in current:
+                self._own_folders[folder] = commit.number
+            elif retained is None:
+                del self._own_folders[folder]
+            elif commit.number - last_named > int(retained):
+                file_system, path = files.resolve(self.spark, files.join(self.path, folder))
+                file_system.delete(path, True)
+                del self._own_folders[folder]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Store the rows in a fresh folder and tell where each date went."""
@@ -146,8 +200,14 @@ class VersionedTable:
         return {name.partition("=")[2]: f"{folder}/{name}" for name in partitions}
 
     def _last_commit(self) -> _Commit | None:
-        path = files.last_match(self.spark, files.join(self.path, "_commits", "*.json"))
-        return _Commit(**json.loads(files.read_text(self.spark, path))) if path else None
+        """The commits are listed only if there is one beyond the last that is known."""
+        if not self._known or files.exists(self.spark, self._commit_file(self._known.number + 1)):
+            path = files.last_match(self.spark, files.join(self.path, "_commits", "*.json"))
+            self._known = _Commit(**json.loads(files.read_text(self.spark, path))) if path else None
+        return self._known
+
+    def _commit_file(self, number: int) -> str:
+        return files.join(self.path, "_commits", f"{number:010d}.json")
 
 
 def touched_dates(rows: DataFrame) -> set[date]:
@@ -158,3 +218,10 @@ def touched_dates(rows: DataFrame) -> set[date]:
 def widen(dates: Collection[date], before: int = 0, after: int = 0) -> set[date]:
     """The dates together with so many days on either side of each."""
     return {day + timedelta(shift) for day in dates for shift in range(-before, after + 1)}
+
+
+def _dates_and_keys(changes: DataFrame, keys: Sequence[str]) -> tuple[set[date], DataFrame | None]:
+    """The dates of the changes, and their keys if they are few enough to broadcast."""
+    sizes = dict(changes.groupBy(DATE).count().collect())
+    is_small = sum(sizes.values()) <= MAX_BROADCAST_KEYS
+    return set(sizes), F.broadcast(changes.select(*keys)) if is_small else None

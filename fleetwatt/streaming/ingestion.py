@@ -118,12 +118,13 @@ def maintain_silver(observations: DataFrame, lake: Lake) -> DataStreamWriter:
 def maintain_rollup(observations: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep each asset's newest reading of every hour, and the per-type totals of those."""
     hourly, rollup = VersionedTable(lake, HOURLY_READINGS), VersionedTable(lake, LIVE_ROLLUP)
+    asset_hour = ["hour_start", "asset_id"]
 
     def newest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, ["hour_start", "asset_id"], "ts", "reading_id")
+        return keep_last(rows, asset_hour, "ts", "reading_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = hourly.merge(batch, newest, batch_id)
+        dates = hourly.merge(batch, newest, batch_id, asset_hour)
         by_type = hourly.read(dates).groupBy("hour_start", asset_type().alias("asset_type"), DATE)
         totals = by_type.agg(
             *fleet_totals(),

@@ -86,7 +86,9 @@ def maintain_nowcasts(observations: DataFrame, lake: Lake) -> DataStreamWriter:
         days.replace(history.read(dates).groupBy("asset_id", DATE).agg(*sizes), dates, batch_id)
 
         from_batch = F.col("batch_no") == batch_id
-        needed = materialize(features.days_to_reread(days.read().withColumn("has_new", from_batch)))
+        reporting = days.read(dates).where(from_batch).select("asset_id")
+        own_days = days.read().join(reporting, "asset_id", "semi").withColumn("has_new", from_batch)
+        needed = materialize(features.days_to_reread(own_days))
         context = history.read(touched_dates(needed)).join(needed, ["asset_id", DATE], "semi")
         revised = features.revised_features(context.withColumn("is_new", from_batch))
         nowcasts.upsert(materialize(_score(model, revised)), F.col(PREDICTION).isNull(), batch_id)
