@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +45,17 @@ def date_of(ts: ColumnOrName = "ts") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
 
 
+def on_dates(dates: Collection[date]) -> Column:
+    """Whether ``ts`` lies on one of the dates, as ranges by which a Parquet scan skips the rest."""
+    days = {(day - date(1970, 1, 1)).days for day in dates}
+    firsts = sorted(day for day in days if day - 1 not in days)
+    ends = sorted(day + 1 for day in days if day + 1 not in days)
+    wanted, day_micros = F.lit(False), 24 * HOUR_MICROS
+    for first, end in zip(firsts, ends):
+        wanted |= F.col("ts").between(instant(first * day_micros), instant(end * day_micros - 1))
+    return wanted
+
+
 def day_of_week(ts: ColumnOrName = "ts") -> Column:
     """The day of the week, from Monday = 0."""
     return F.weekday(date_of(ts))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions import utc
 from fleetwatt.functions.assets import asset_type
 from fleetwatt.functions.numeric import all_present
-from fleetwatt.operators.readings import keyed_readings
+from fleetwatt.operators.readings import dated, keyed_readings
 from fleetwatt.operators.series import over_series
 from fleetwatt.schemas import KEY, MEASURES, POWER, PRICE
 
@@ -88,15 +88,19 @@ def revised_features(observations: DataFrame) -> DataFrame:
     return rows.where("_affected").drop("_affected", "is_new")
 
 
-def summarize_days(observations: DataFrame) -> DataFrame:
-    """The input of ``days_to_reread``, from dated rows that are flagged in ``is_new``.
+def reported_hours(observations: DataFrame) -> DataFrame:
+    """Per asset and ``event_date``, a bit mask of the ``hours`` of the day that have a reading.
 
-    Counting distinct readings would shuffle them all. The hours of the day that have one fit into
-    a bit mask instead, and their number is a safe lower bound.
+    Counting distinct readings would shuffle them all. The number of hours is a safe lower bound,
+    and masks can be combined again and again without counting anything twice.
     """
-    hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), utc.hour_of_day())))
-    by_day = observations.groupBy("asset_id", "event_date")
-    return by_day.agg(hours.alias("readings"), F.bool_or("is_new").alias("has_new"))
+    hour = F.call_function("shiftleft", F.lit(1), utc.hour_of_day())
+    return combine_hours(dated(keyed_readings(observations)).withColumn("hours", hour))
+
+
+def combine_hours(masks: DataFrame) -> DataFrame:
+    """One mask per asset and date from several."""
+    return masks.groupBy("asset_id", "event_date").agg(F.bit_or("hours").alias("hours"))
 
 
 def days_to_reread(days: DataFrame) -> DataFrame:

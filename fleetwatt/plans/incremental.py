@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import utc
@@ -21,6 +21,7 @@ MERGED_SILVER = "silver/merged_observations"
 INCREMENTAL_SILVER = "silver/incremental_observations"
 INCREMENTAL_GOLD = "gold/incremental_asset_hourly"
 INCREMENTAL_FEATURES = "silver/incremental_features"
+REPORTED_HOURS = "silver/incremental_reported_hours"
 
 
 def silver_upsert_deliveries(
@@ -62,14 +63,21 @@ def incremental_feature_refresh(
     refreshed longer ago than ``recent_hours`` catches up from there.
     """
     observations = read_table(spark, data_dir, OBSERVATIONS)
-    table = VersionedTable(Lake(spark, output_dir), INCREMENTAL_FEATURES)
-    newest = _arrival_span(observations)[1]
+    lake = Lake(spark, output_dir)
+    table, hours = VersionedTable(lake, INCREMENTAL_FEATURES), VersionedTable(lake, REPORTED_HOURS)
+    is_built = table.exists() and hours.exists()
+    unread = observations.where(_arrived_after(table.position() - 1)) if is_built else observations
+    newest = max(_arrival_span(unread)[1], table.position() or 0)
     since = newest - recent_hours * utc.HOUR_MICROS
-    if not table.exists():
-        older = observations.where(F.col("received_at") <= utc.instant(since))
+    if not is_built:
+        older = observations.where(~_arrived_after(since))
+        hours.replace(features.reported_hours(older), position=since)
         table.replace(dated(features.feature_rows(older)), position=since)
 
-    changes = materialize(feature_changes(observations, min(since, table.position())))
+    since = min(since, table.position(), hours.position())
+    new_hours = materialize(features.reported_hours(observations.where(_arrived_after(since))))
+    hours.merge(new_hours, features.combine_hours, newest, keys=["asset_id", DATE])
+    changes = materialize(feature_changes(observations, since, hours.read(), new_hours))
     table.upsert(changes, delete_where=~features.has_features(), position=newest)
     action = F.when(features.has_features(), "upsert").otherwise("delete")
     return changes.select(*KEY, action.alias("action"), POWER, *features.HISTORY_FEATURES)
@@ -77,14 +85,17 @@ def incremental_feature_refresh(
 
 @scratch_scope()
 def merge_deliveries(deliveries: DataFrame, lake: Lake) -> None:
-    """Upsert the accepted files' records into the stored silver table, in one commit."""
+    """Upsert the accepted files' records into the stored silver table, in one commit.
+
+    A record never replaces one from a later file, so files may be merged again and in any order.
+    """
     silver = VersionedTable(lake, MERGED_SILVER)
     records = dated(accepted_records(deliveries, lake))
     dates = touched_dates(records)
     delivered = keep_last(records, KEY, "file_id", "record_no").alias("new")
     paired = silver.read(dates).alias("old").join(delivered, KEY, "full")
 
-    is_delivered = F.col("new.file_id").isNotNull()
+    is_delivered = F.col("new.file_id") >= F.coalesce("old.file_id", "new.file_id")
     outcome = (
         F.when(F.col("old.outcome").isNull(), "inserted")
         .when(is_delivered & ~F.equal_null("new.file_id", "old.file_id"), "updated")
@@ -94,7 +105,7 @@ def merge_deliveries(deliveries: DataFrame, lake: Lake) -> None:
         F.when(is_delivered, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
         for name in MEASURES
     ]
-    file_id = F.coalesce("new.file_id", "old.file_id").alias("file_id")
+    file_id = F.greatest("new.file_id", "old.file_id").alias("file_id")
     silver.replace(dated(paired.select(*KEY, *measures, outcome.alias("outcome"), file_id)), dates)
 
 
@@ -114,15 +125,31 @@ def refresh_gold(observations: DataFrame, lake: Lake, up_to: int) -> None:
     gold.replace(dated(type_rollup(silver.read(dates))), dates, up_to)
 
 
-def feature_changes(observations: DataFrame, since: int) -> DataFrame:
-    """The feature rows, complete or not, affected by what arrived after ``since``."""
-    is_new = F.col("received_at") > utc.instant(since)
-    flagged = dated(keyed_readings(observations)).withColumn("is_new", is_new)
-    days = materialize(features.days_to_reread(features.summarize_days(flagged)))
-    revised = features.revised_features(flagged.join(days, ["asset_id", DATE], "semi"))
+def feature_changes(
+    observations: DataFrame, since: int, hours: DataFrame, new_hours: DataFrame
+) -> DataFrame:
+    """The feature rows, complete or not, affected by what arrived after ``since``.
+
+    ``hours`` are the ``reported_hours`` of all arrivals and ``new_hours`` those of the new ones.
+    They tell which dates matter, and the scan of the telemetry skips all others.
+    """
+    asset_day = ["asset_id", DATE]
+    days = (
+        hours.join(new_hours, "asset_id", "semi")
+        .join(new_hours.select(*asset_day, F.lit(True).alias("has_new")), asset_day, "left")
+        .withColumn("readings", F.bit_count("hours"))
+    )
+    needed = materialize(features.days_to_reread(days))
+    nearby = keyed_readings(observations.where(utc.on_dates(touched_dates(needed))))
+    context = dated(nearby).join(needed, asset_day, "semi")
+    revised = features.revised_features(context.withColumn("is_new", _arrived_after(since)))
     return revised.select(*features.FEATURE_COLUMNS, DATE)
 
 
+def _arrived_after(epoch_micros: int) -> Column:
+    return F.col("received_at") > utc.instant(epoch_micros)
+
+
 def _arrival_span(observations: DataFrame) -> tuple[int, int]:
     """The first and last ``received_at`` in epoch microseconds; the epoch for an empty feed."""
     received = F.unix_micros("received_at")
