@@ -6,6 +6,8 @@ rows are shuffled once on the whole way from there to the finished table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from fleetwatt.schemas import (
     WIND_TARGET,
     require_columns,
 )
+from fleetwatt.session import concurrently
+from fleetwatt.sources.scratch import materialize
 
 TARGET_ROWS_AHEAD = 24
 
@@ -45,21 +49,16 @@ def features_with_weather(
         readings = readings.withColumn("reading_id", F.lit(0))
     forecasts = aligned_forecasts(weather, weather_lead_hours)
 
-    def paired(chosen: Column, slicing: Slicing | None = None) -> DataFrame:
-        series = series_window(slicing)
-        joined = join_weather_one_to_one(
-            into_slices(readings.where(chosen), slicing, -HISTORY_ROWS, F.desc("reading_id")),
-            into_slices(forecasts.where(chosen), slicing, precedence=F.asc("weather_id")),
-            series,
-        )
-        return out_of_slices(joined.withColumns(series_features(series)), slicing)
-
-    keys = readings.select(*KEY).union(forecasts.select(*KEY))
-    skew = find_skew(keys, ["asset_id"])
+    skew = find_skew(_keys_of(readings, forecasts), ["asset_id"])
     if skew is None:
-        return Groups(("asset_id",), paired(F.lit(True)))
-    busy = paired(skew.is_heavy, skew.cut(keys, F.unix_micros("ts")))
-    return Groups(("asset_id",), paired(~skew.is_heavy), busy, skew)
+        return Groups(("asset_id",), _paired(readings, forecasts))
+    # Cutting and lending edges read the busy assets' rows several times, so they are set aside.
+    feeds = (readings, forecasts)
+    stores = [partial(materialize, feed.where(skew.is_heavy)) for feed in feeds]
+    busy = concurrently(readings.sparkSession, stores)
+    slicing = skew.cut(_keys_of(*busy), F.unix_micros("ts"))
+    ordinary = _paired(*(feed.where(~skew.is_heavy) for feed in feeds))
+    return Groups(("asset_id",), ordinary, _paired(*busy, slicing), skew)
 
 
 def is_paired() -> Column:
@@ -142,6 +141,20 @@ def with_wind_physics(rows: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def _keys_of(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
+    return readings.select(*KEY).union(forecasts.select(*KEY))
+
+
+def _paired(readings: DataFrame, forecasts: DataFrame, slicing: Slicing | None = None) -> DataFrame:
+    series = series_window(slicing)
+    joined = join_weather_one_to_one(
+        into_slices(readings, slicing, -HISTORY_ROWS, F.desc("reading_id")),
+        into_slices(forecasts, slicing, precedence=F.asc("weather_id")),
+        series,
+    )
+    return out_of_slices(joined.withColumns(series_features(series)), slicing)
+
+
 def _wind_rows(
     observations: DataFrame, weather: DataFrame, assets: DataFrame, weather_lead_hours: int
 ) -> DataFrame:

@@ -87,20 +87,22 @@ def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     is bounded by the number of shuffle partitions, whatever the size of the data: fewer than
     ``shares`` groups can each hold more than one in ``shares`` rows.
     """
-    group = F.xxhash64(*keys) if keys else F.lit(0)
+    # A single key is tested as it is, so that Parquet can skip the other groups' rows.
+    group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(F.lit(0), *keys)
     shares = _GROUPS_PER_TASK * parallelism(rows.sparkSession)
     small = small_group_rows(rows.sparkSession)
 
-    counted = rows.select(group.alias("group")).rollup("group").count()
-    large = counted.where(F.col("count") > small).orderBy(F.desc("count"), "group")
-    sizes = dict(large.limit(shares + 1).collect())
-    limit = max(small, sizes.pop(None, 0) / shares)
-    heavy = {group_hash: size for group_hash, size in sizes.items() if size > limit}
+    sizes = [F.count("*").alias("size"), F.grouping("group").alias("is_total")]
+    counted = rows.select(group.alias("group")).rollup("group").agg(*sizes)
+    large = counted.where(F.col("size") > small).orderBy(F.desc("size"), "group").take(shares + 1)
+    limit = max(small, sum(row.size for row in large if row.is_total) / shares)
+    heavy = {row.group: row.size for row in large if row.size > limit and not row.is_total}
     if not heavy:
         return None
     heavy_rows = sum(heavy.values())
     pieces = min(math.ceil(_PIECES_PER_GROUP * heavy_rows / limit), _MAX_PIECES)
-    return Skew(group.isin(list(heavy)), heavy_rows, pieces)
+    is_heavy = group.isNotNull() & group.isin([value for value in heavy if value is not None])
+    return Skew(is_heavy | group.isNull() if None in heavy else is_heavy, heavy_rows, pieces)
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], position: ColumnOrName) -> Slicing | None:
