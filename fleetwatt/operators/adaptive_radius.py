@@ -1,15 +1,18 @@
 """Adaptive conformal inference (after Gibbs and Candès, 2021), with one step per day.
 
 A day's coverage depends on the radius that all earlier days left, so days can't be processed
-independently. An ordinary farm is small enough to fold over its days in one expression. A busy one
-is advanced a day at a time instead, with each day's errors counted by the whole cluster.
+independently. Each farm's days are folded in one expression, over cells that say how many errors
+lie between a lowest and a highest one. An ordinary farm has a cell for every error.
+
+A busy farm's errors are counted into some hundred cells a day, which narrow geometrically towards a
+guess of that day's radius. If no radius of the fold falls inside a cell, the result is exact.
+Otherwise those radii are the next guess. A pass settles at least one more day and sharpens all
+others many times over, so a few passes do for any number of days.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import accuracy
@@ -24,84 +27,99 @@ from fleetwatt.sources.scratch import materialize
 
 STEP_SHARE_OF_CAPACITY = 0.1
 
-_STATE = ["asset_id", "capacity_mw", "radius_mw"]
+_DAY = ["asset_id", "event_date"]
+_CELLS_PER_DOUBLING = 8
 # An error this close to the radius counts as covered, so rounding can't flip a tie.
 _TOLERANCE_MW = 1e-7
 _HISTORY_TYPE = (
     "array<struct<event_date:date, row_count:bigint, radius_mw:double, coverage:double,"
-    " next_radius_mw:double>>"
+    " next_radius_mw:double, is_exact:boolean>>"
 )
 
 
 def steer_radii(forecasts: DataFrame, assets: DataFrame) -> DataFrame:
     """Per farm and ``event_date``: the radius in force, its coverage, and the next day's radius."""
-    errors = dated(forecasts).dropna(subset=SCORE).select("asset_id", "event_date", SCORE)
+    errors = dated(forecasts).dropna(subset=SCORE).select(*_DAY, SCORE)
     sizes = errors.groupBy("asset_id").count()
     busy = materialize(sizes.where(F.col("count") > small_group_rows(forecasts.sparkSession)))
-    history = [_fold_days(errors.join(busy, "asset_id", "anti"), assets)]
+    history = _steer_ordinary(errors.join(busy, "asset_id", "anti"), assets)
     if not busy.isEmpty():
-        history += _advance_day_by_day(errors.join(busy, "asset_id", "semi"), assets)
-    return reduce(DataFrame.unionByName, history)
+        history = history.unionByName(_steer_busy(errors.join(busy, "asset_id", "semi"), assets))
+    return history.drop("is_exact")
 
 
-def _is_covered(error: Column, radius: Column) -> Column:
-    return error <= radius + _TOLERANCE_MW
+def _steer_ordinary(errors: DataFrame, assets: DataFrame) -> DataFrame:
+    """The history of farms whose errors were counted and found to fit into one row."""
+    error = F.col(SCORE)
+    farms = _days_of(errors.withColumns({"lowest": error, "highest": error, "size": F.lit(1)}))
+    first_errors = F.col("days")[0].cells.lowest
+    first_radius = F.element_at(first_errors, conformal_rank()(F.size(first_errors)).cast("int"))
+    return _fold_days(with_capacity(farms, assets, WIND).withColumn("radius_mw", first_radius))
+
+
+def _steer_busy(errors: DataFrame, assets: DataFrame) -> DataFrame:
+    """The history of busy farms, whose errors are counted where they lie."""
+    errors = materialize(errors)
+    days = materialize(errors.select(*_DAY).distinct())
+    first_days = days.groupBy("asset_id").agg(F.min("event_date").alias("event_date"))
+    first_radii = radii(Groups.of(errors.join(first_days, _DAY, "semi"), "asset_id"))
+    starts = materialize(with_capacity(first_radii, assets, WIND))
+
+    beyond = F.col(SCORE) - _reach(F.col("radius_mw"))
+    cell = [beyond > 0, F.floor(_CELLS_PER_DOUBLING * F.log2(F.abs(beyond)))]
+    extent = [F.min(SCORE).alias("lowest"), F.max(SCORE).alias("highest")]
+    history = days.join(starts, "asset_id")
+    while True:
+        guessed = errors.join(history.select(*_DAY, "radius_mw"), _DAY)
+        cells = guessed.groupBy(*_DAY, *cell).agg(*extent, F.count("*").alias("size"))
+        history = materialize(_fold_days(_days_of(cells).join(starts, "asset_id")))
+        if history.where(~F.col("is_exact")).isEmpty():
+            return history
+
+
+def _days_of(cells: DataFrame) -> DataFrame:
+    """One row per farm, with its days and their cells in ascending order."""
+    in_order = F.sort_array(F.collect_list(F.struct("lowest", "highest", "size")))
+    day = F.struct("event_date", "row_count", "cells")
+    return (
+        cells.repartition("asset_id")
+        .groupBy(*_DAY)
+        .agg(F.sum("size").alias("row_count"), in_order.alias("cells"))
+        .groupBy("asset_id")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+    )
 
 
-def _next_radius(radius: Column, coverage: Column) -> Column:
-    capacity = F.col("capacity_mw")
-    step = STEP_SHARE_OF_CAPACITY * capacity * (TARGET_COVERAGE - coverage)
-    return clip(radius + step, 0.0, capacity)
+def _fold_days(farms: DataFrame) -> DataFrame:
+    def step(history: Column, day: Column) -> Column:
+        radius = F.coalesce(F.try_element_at(history, F.lit(-1)).next_radius_mw, "radius_mw")
+        reached = F.filter(day.cells, lambda cell: cell.lowest <= _reach(radius))
 
+        def describe(cells: Column) -> Column:
+            last = F.try_element_at(cells, F.lit(-1))
+            overhang = F.greatest(last.highest - _reach(radius), F.lit(0.0))
+            unsure = F.zeroifnull(F.try_divide(last.size * overhang, last.highest - last.lowest))
+            hits = F.aggregate(cells.size, F.lit(0).cast("long"), lambda total, size: total + size)
+            return F.struct(((hits - unsure) / day.row_count).alias("share"), overhang.alias("gap"))
 
-def _fold_days(errors: DataFrame, assets: DataFrame) -> DataFrame:
-    """The history of farms whose errors were counted and found to fit into one row."""
+        def entry(covered: Column) -> Column:
+            figures = [radius, covered.share, _next_radius(radius, covered.share), covered.gap == 0]
+            return F.struct(day.event_date, day.row_count, *figures)
 
-    def step(history: Column, day: Column) -> Column:
-        radius = F.coalesce(F.try_element_at(history, F.lit(-1)).next_radius_mw, "radius_mw")
-        hits = F.size(F.filter(day.errors, lambda error: _is_covered(error, radius)))
-        today = F.transform(
-            F.array(hits / F.size(day.errors)),
-            lambda coverage: F.struct(
-                day.event_date, F.size(day.errors), radius, coverage, _next_radius(radius, coverage)
-            ),
-        )
+        # Mapping over an array of one element computes that element only once.
+        today = F.transform(F.transform(F.array(reached), describe), entry)
         return F.concat(history, today.cast(_HISTORY_TYPE))
 
-    farms = (
-        errors.repartition("asset_id")
-        .groupBy("asset_id", "event_date")
-        .agg(F.collect_list(SCORE).alias("errors"))
-        .groupBy("asset_id")
-        .agg(F.sort_array(F.collect_list(F.struct("event_date", "errors"))).alias("days"))
-    )
-    first_errors = F.sort_array(F.col("days")[0].errors)
-    first_radius = F.element_at(first_errors, conformal_rank()(F.size(first_errors)).cast("int"))
-    starts = with_capacity(farms, assets, WIND).withColumn("radius_mw", first_radius)
     history = F.aggregate("days", F.array().cast(_HISTORY_TYPE), step)
-    return starts.select("asset_id", F.inline(history))
-
-
-def _advance_day_by_day(errors: DataFrame, assets: DataFrame) -> list[DataFrame]:
-    """The history of busy farms, as one stored table per step. They all advance together."""
-    step_no = F.row_number().over(Window.partitionBy("asset_id").orderBy("event_date"))
-    days = materialize(errors.drop(SCORE).distinct().withColumn("step", step_no))
-    # Stored in order of step, so that each step's scan skips the others' rows.
-    errors = errors.join(days, ["asset_id", "event_date"]).hint("rebalance", "step")
-    errors = materialize(errors.sortWithinPartitions("step"))
-    first_radii = radii(Groups.of(errors.where(F.col("step") == 1), "asset_id"))
-    state = materialize(with_capacity(first_radii, assets, WIND).select(*_STATE))
-
-    coverage = accuracy.share(_is_covered(F.col(SCORE), F.col("radius_mw")))
-    figures = [
-        F.count("*").alias("row_count"),
-        coverage.alias("coverage"),
-        _next_radius(F.col("radius_mw"), coverage).alias("next_radius_mw"),
-    ]
-    steps = []
-    for step in range(1, days.agg(F.max("step")).first()[0] + 1):
-        todays_errors = errors.where(F.col("step") == step).join(state, "asset_id")
-        today = materialize(todays_errors.groupBy(*_STATE, "event_date").agg(*figures))
-        steps.append(today.drop("capacity_mw"))
-        state = today.withColumn("radius_mw", F.col("next_radius_mw")).select(*_STATE)
-    return steps
+    return farms.select("asset_id", F.inline(history))
+
+
+def _reach(radius: Column) -> Column:
+    """The largest error that a radius covers."""
+    return radius + _TOLERANCE_MW
+
+
+def _next_radius(radius: Column, coverage: Column) -> Column:
+    capacity = F.col("capacity_mw")
+    step = STEP_SHARE_OF_CAPACITY * capacity * (TARGET_COVERAGE - coverage)
+    return clip(radius + step, 0.0, capacity)
