@@ -24,11 +24,12 @@ THOROUGH_SETTING = "spark.fleetwatt.thoroughTraining"
 
 _VECTOR = "_features"
 _OUTPUT = "_prediction"
+_GAP_FLAG = "_missing_"
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted pipeline, which knows its own features and how to fill the optional ones."""
+    """A fitted pipeline, which knows its own features and flags the gaps in optional ones."""
 
     pipeline: PipelineModel
 
@@ -47,12 +48,20 @@ class BoostedModel:
     @property
     def features(self) -> list[str]:
         """The input columns, in the model's order."""
-        return self.pipeline.stages[-2].getInputCols()
+        inputs = self.pipeline.stages[-2].getInputCols()
+        return [name for name in inputs if not name.startswith(_GAP_FLAG)]
 
     def importances(self) -> list[tuple[str, float]]:
-        """Each feature's share of the error reduction, largest first, ties in feature order."""
-        shares = [round(float(s), 5) for s in self.pipeline.stages[-1].featureImportances.toArray()]
-        return sorted(zip(self.features, shares), key=lambda entry: -entry[1])
+        """Each feature's share of the error reduction, largest first, ties in feature order.
+
+        What the trees gain from knowing that a feature is missing counts towards that feature.
+        """
+        *_, assembler, trees = self.pipeline.stages
+        shares = dict.fromkeys(self.features, 0.0)
+        for name, share in zip(assembler.getInputCols(), trees.featureImportances.toArray()):
+            shares[name.removeprefix(_GAP_FLAG)] += float(share)
+        ranked = [(name, round(share, 5)) for name, share in shares.items()]
+        return sorted(ranked, key=lambda entry: -entry[1])
 
     def predict(
         self, rows: DataFrame, output: str = PREDICTION, only_where: Column | None = None
@@ -85,11 +94,13 @@ def fit(rows: DataFrame, spec: ModelSpec, *candidates: Boosting) -> tuple[list[B
     if not row_count:
         raise NoUsableRowsError(f"No complete rows to train the {spec.name} model on")
 
-    preparation = [VectorAssembler(inputCols=list(spec.features), outputCol=_VECTOR)]
+    flags = [_GAP_FLAG + name for name in spec.may_be_missing]
+    preparation = [VectorAssembler(inputCols=[*spec.features, *flags], outputCol=_VECTOR)]
     if spec.may_be_missing:
-        preparation.insert(0, _mean_filler(dict(zip(spec.may_be_missing, means))))
+        preparation.insert(0, _gap_marker(dict(zip(spec.may_be_missing, means))))
+    place = F.xxhash64(*KEY, *map(F.isnull, spec.may_be_missing))
     laid_out = (
-        rows.select(F.xxhash64(*KEY).alias("_place"), *spec.features, spec.label)
+        rows.select(place.alias("_place"), *spec.features, spec.label)
         .repartition(_partitions_for(row_count), "_place")
         .sortWithinPartitions("_place")
     )
@@ -131,11 +142,15 @@ def _regressor(spec: ModelSpec, settings: Boosting) -> GBTRegressor:
     )
 
 
-def _mean_filler(means: dict[str, float | None]) -> SQLTransformer:
-    """Fills gaps with training means. Unlike ``Imputer``, it accepts a sensor that never worked."""
-    filled = [f"coalesce({name}, {mean or 0:.6e}) AS {name}" for name, mean in means.items()]
+def _gap_marker(means: dict[str, float | None]) -> SQLTransformer:
+    """Flags gaps, so that trees can branch on them, and fills them with training means.
+
+    Unlike ``Imputer``, it accepts a sensor that never worked.
+    """
+    columns = [f"coalesce({name}, {mean or 0:.6e}) AS {name}" for name, mean in means.items()]
+    columns += [f"double({name} IS NULL) AS {_GAP_FLAG}{name}" for name in means]
     return SQLTransformer(
-        statement=f"SELECT * EXCEPT ({', '.join(means)}), {', '.join(filled)} FROM __THIS__"
+        statement=f"SELECT * EXCEPT ({', '.join(means)}), {', '.join(columns)} FROM __THIS__"
     )
 
 

@@ -163,7 +163,12 @@ class Training:
 
 def model_path(lake: Lake, spec: ModelSpec) -> str:
     """Where a pooled model is saved."""
-    return lake.path(f"models/{spec.name}")
+    return lake.path(model_outputs(spec)[0])
+
+
+def model_outputs(spec: ModelSpec) -> list[str]:
+    """The names under which a pooled model and its metadata are stored."""
+    return [f"models/{spec.name}", metadata_report(spec.name)]
 
 
 def metadata_report(model_name: str) -> str:
@@ -172,8 +177,8 @@ def metadata_report(model_name: str) -> str:
 
 
 def is_published(lake: Lake, spec: ModelSpec) -> bool:
-    """Whether a pooled model has been saved. Its metadata is the last thing to be written."""
-    return lake.has(metadata_report(spec.name))
+    """Whether a pooled model and its metadata have both been saved to their end."""
+    return all(map(lake.has, model_outputs(spec)))
 
 
 def train_on_earlier(
