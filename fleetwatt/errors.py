@@ -19,3 +19,12 @@ class NoUsableRowsError(FleetwattError, ValueError):
 
 class DataQualityError(FleetwattError, ValueError):
     """Telemetry breaks a validation rule."""
+
+
+class RejectedFilesError(DataQualityError):
+    """A load that must be flawless has ``count`` faulty files."""
+
+    def __init__(self, count: int, faults: list[str]):
+        more = [f"and {count - len(faults)} more"] if count > len(faults) else []
+        super().__init__("\n  ".join([f"Files rejected: {count}", *faults, *more]))
+        self.count = count

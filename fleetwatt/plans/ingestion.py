@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatt.errors import RejectedFilesError
 from fleetwatt.functions import utc
 from fleetwatt.functions.assets import asset_type
 from fleetwatt.operators import quality, readings
 from fleetwatt.operators.deliveries import parse_deliveries, rejected_deliveries
 from fleetwatt.operators.ranking import keep_last
+from fleetwatt.operators.reporting import require_rows
 from fleetwatt.operators.rollups import type_rollup
 from fleetwatt.schemas import (
     DELIVERIES,
@@ -32,6 +34,8 @@ from fleetwatt.sources.tables import locate_table, read_table
 
 BRONZE = "bronze/energy_observations"
 SILVER = "silver/energy_observations"
+DELIVERED_BRONZE = "bronze/delivered_observations"
+DELIVERED_SILVER = "silver/delivered_observations"
 SILVER_LOADS = "silver/energy_observation_loads"
 GOLD_HOURLY = "gold/asset_hourly"
 HOURLY_FACTS = "gold/fct_asset_hourly"
@@ -39,8 +43,15 @@ REJECTED_FILES = "reports/rejected_files"
 REJECTED_BATCHES = "reports/rejected_batches"
 LOAD_QUALITY = "reports/load_quality"
 
-HOURLY_FACT_VIEW = """
-    CREATE OR REPLACE TEMPORARY VIEW fct_asset_hourly AS
+_MAX_FILES_IN_MESSAGE = 1000
+
+STAGING_VIEW, FACT_VIEW = "stg_energy_observations", "fct_asset_hourly"
+STAGING_SQL = f"""
+    SELECT ts, asset_id, asset_type, {", ".join(MEASURES)}
+    FROM {{silver}}
+    WHERE ts IS NOT NULL
+"""
+HOURLY_FACTS_SQL = """
     SELECT ts,
            asset_type,
            sum(power_mw)             AS total_power_mw,
@@ -49,14 +60,23 @@ HOURLY_FACT_VIEW = """
            avg(wind_speed_ms)        AS avg_wind_speed_ms,
            avg(cloud_cover)          AS avg_cloud_cover,
            avg(grid_imbalance)       AS avg_grid_imbalance
-    FROM stg_energy_observations
+    FROM {staging}
     GROUP BY ts, asset_type
 """
 
 
-def medallion_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered CSV files through validation, bronze and silver into the gold rollup."""
-    return publish_medallion(read_table(spark, data_dir, DELIVERIES), Lake(spark, output_dir))
+def medallion_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load delivered CSV files through validation, bronze and silver into the gold rollup.
+
+    Faulty files are reported and left out. With ``strict``, one faulty file fails the load before
+    anything is written. A load without any valid record never replaces one that had some.
+    """
+    lake = Lake(spark, output_dir)
+    gold = publish_medallion(read_table(spark, data_dir, DELIVERIES), lake, strict)
+    expose_medallion(lake)
+    return gold
 
 
 def csv_observation_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,23 +101,37 @@ def silver_partitioned_append(
     data_dir: str,
     output_dir: str | None = None,
     table: str = "silver_energy_observations",
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Append bronze telemetry, one row per key, to a catalog table partitioned by event date.
 
     The rows are taken as they are and not compared with those already stored. A load is known by
-    its input files, so running it again appends nothing more.
+    its input files, so running it again appends nothing more. ``table_format`` is a file format
+    of Spark, such as ``orc``.
     """
     bronze = read_table(spark, data_dir, OBSERVATIONS).select(*KEY, "reading_id", *MEASURES)
     rows = keep_last(bronze, KEY, "reading_id").withColumns(
         {"asset_type": asset_type(), "event_date": utc.date_of()}
     )
     load_id = "files-" + files.fingerprint(spark, [locate_table(spark, data_dir, OBSERVATIONS)])
-    return Lake(spark, output_dir).append_load(SILVER_LOADS, rows, load_id, table)
+    return Lake(spark, output_dir).append_load(SILVER_LOADS, rows, load_id, table, table_format)
 
 
-def asset_hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the staging and hourly fact views that analysts query, and return the facts."""
-    return define_mart(readings.latest_readings(read_table(spark, data_dir, OBSERVATIONS)))
+def asset_hourly_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Define the staging and hourly fact views that analysts query, and return the facts.
+
+    With ``output_dir`` silver is stored there, and the views last for all sessions of the catalog.
+    Without it they belong to this session.
+    """
+    observations = read_table(spark, data_dir, OBSERVATIONS)
+    if output_dir is None:
+        return define_mart(readings.latest_readings(observations))
+    lake = Lake(spark, output_dir)
+    publish_silver(observations, lake)
+    expose_mart(lake)
+    return spark.table(FACT_VIEW)
 
 
 def weather_first_issue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,26 +172,55 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingested_at", F.current_timestamp())
 
 
-@scratch_scope()
-def publish_medallion(deliveries: DataFrame, lake: Lake) -> DataFrame:
-    """Overwrite all three layers from the deliveries, and publish silver and gold to SQL."""
-    bronze = lake.write(BRONZE, stamped(accepted_records(deliveries, lake)))
-    latest = keep_last(bronze, KEY, "file_id", "record_no")
-    silver = lake.write(SILVER, latest.withColumn("asset_type", asset_type()))
+def flawless_records(deliveries: DataFrame) -> DataFrame:
+    """The records of all files. Fails if any file is rejected, or if there is no record."""
+    records = materialize(parse_deliveries(deliveries))
+    rejected = materialize(rejected_deliveries(deliveries, records))
+    if count := rejected.count():
+        named = rejected.orderBy("file_id").take(_MAX_FILES_IN_MESSAGE)
+        raise RejectedFilesError(count, [f"{r.file_name} ({r.file_id}): {r.reason}" for r in named])
+    return require_rows(records, "The delivered files hold no record")
 
-    figures = bronze.agg(
+
+def delivered_silver(bronze: DataFrame) -> DataFrame:
+    """The last delivered record per asset and instant, typed by asset."""
+    return keep_last(bronze, KEY, "file_id", "record_no").withColumn("asset_type", asset_type())
+
+
+def gold_rollup(silver: DataFrame) -> DataFrame:
+    """Power, price and weather per instant and asset type."""
+    return type_rollup(silver).drop("asset_count")
+
+
+def load_figures(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """One row with the records, repeated keys and null cells of a stored load."""
+    return bronze.agg(
         F.count("*").alias("row_count"),
         (F.count("*") - silver.count()).alias("duplicate_rows"),
         F.zeroifnull(quality.null_cells()).alias("null_cells"),
     )
+
+
+@scratch_scope()
+def publish_medallion(deliveries: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
+    """Overwrite all three layers from the deliveries. Gold stays until its successor is ready."""
+    records = flawless_records(deliveries) if strict else accepted_records(deliveries, lake)
+    bronze = lake.write(DELIVERED_BRONZE, stamped(lake.refuse_to_empty(GOLD_HOURLY, records)))
+    silver = lake.write(DELIVERED_SILVER, delivered_silver(bronze))
     writes = [
-        partial(lake.write, GOLD_HOURLY, type_rollup(silver).drop("asset_count")),
-        partial(lake.write_report, LOAD_QUALITY, figures),
+        lambda: lake.write(GOLD_HOURLY, materialize(gold_rollup(silver))),
+        lambda: lake.write_report(LOAD_QUALITY, load_figures(bronze, silver)),
     ]
-    gold = concurrently(lake.spark, writes)[0]
-    lake.publish(SILVER, "silver_energy")
+    if strict:
+        none_rejected = rejected_deliveries(deliveries, records).limit(0)
+        writes.append(partial(lake.write_report, REJECTED_FILES, none_rejected))
+    return concurrently(lake.spark, writes)[0]
+
+
+def expose_medallion(lake: Lake) -> None:
+    """Publish the delivered silver and its gold rollup to SQL."""
+    lake.publish(DELIVERED_SILVER, "silver_energy")
     lake.publish(GOLD_HOURLY, "gold_asset_hourly")
-    return gold
 
 
 def publish_bronze(observations: DataFrame, lake: Lake) -> DataFrame:
@@ -166,23 +229,41 @@ def publish_bronze(observations: DataFrame, lake: Lake) -> DataFrame:
     faulty = quality.broken_rules(observations, "batch_id")
     rejected = lake.report_problems(REJECTED_BATCHES, faulty, "Batches rejected")
     admitted = observations.join(rejected, "batch_id", "anti").select(*OBSERVATIONS.columns)
-    return lake.write(BRONZE, stamped(admitted))
+    return lake.write(BRONZE, stamped(lake.refuse_to_empty(BRONZE, admitted)))
 
 
 def publish_silver(observations: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite silver, in order of asset and time."""
+    lake.refuse_to_empty(SILVER, readings.keyed_readings(observations))
     silver = readings.sorted_latest_readings(observations)
     return lake.write(SILVER, silver.select(*readings.SILVER_COLUMNS))
 
 
 def publish_mart(silver: DataFrame, lake: Lake) -> DataFrame:
-    """Define the mart's views, and store the facts for sessions that don't have these."""
+    """Store the mart's facts, for readers without the catalog."""
     return lake.write(HOURLY_FACTS, define_mart(silver))
 
 
 def define_mart(silver: DataFrame) -> DataFrame:
-    """Create or replace the views ``stg_energy_observations`` and ``fct_asset_hourly``."""
-    staging = silver.dropna(subset="ts").select(*KEY, "asset_type", *MEASURES)
-    staging.createOrReplaceTempView("stg_energy_observations")
-    silver.sparkSession.sql(HOURLY_FACT_VIEW)
-    return silver.sparkSession.table("fct_asset_hourly")
+    """Create or replace this session's staging and fact views, and return the facts."""
+    spark = silver.sparkSession
+    spark.sql(STAGING_SQL, silver=silver).createOrReplaceTempView(STAGING_VIEW)
+    spark.sql(HOURLY_FACTS_SQL.format(staging=STAGING_VIEW)).createOrReplaceTempView(FACT_VIEW)
+    return spark.table(FACT_VIEW)
+
+
+def expose_mart(lake: Lake) -> None:
+    """Publish the feed's silver as ``silver_observations``, with the mart's lasting views on it."""
+    lake.publish(SILVER, "silver_observations")
+    for view in (STAGING_VIEW, FACT_VIEW):
+        # A session's own view would hide the lasting one.
+        lake.spark.catalog.dropTempView(view)
+    define_lasting_mart(lake.spark, lake.spark.catalog.currentDatabase(), "silver_observations")
+
+
+def define_lasting_mart(spark: SparkSession, database: str, silver_table: str) -> None:
+    """Create or replace the mart's views in a database of the catalog, on its silver table."""
+    prefix = "`" + database.replace("`", "``") + "`."
+    silver, staging, facts = (prefix + name for name in (silver_table, STAGING_VIEW, FACT_VIEW))
+    spark.sql(f"CREATE OR REPLACE VIEW {staging} AS {STAGING_SQL.format(silver=silver)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {facts} AS {HOURLY_FACTS_SQL.format(staging=staging)}")

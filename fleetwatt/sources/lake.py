@@ -72,10 +72,16 @@ class Lake:
         # A partitioned table without rows has no file to take a schema from, so none is inferred.
         return self.spark.read.schema(StructType()).parquet(self.locate(name)).count()
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def refuse_to_empty(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows, or a failure if there are none while the table they would replace has some."""
+        if self.has(name) and rows.isEmpty() and self.count(name):
+            raise NoUsableRowsError(f"No usable rows have come to replace {name}, so it is kept")
+        return rows
+
+    def write(self, name: str, rows: DataFrame, table_format: str = "parquet") -> DataFrame:
         """Overwrite a table and return the stored rows."""
-        _overwriting(rows).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        _overwriting(rows).save(self.path(name), table_format)
+        return self.spark.read.load(self.path(name), table_format, rows.schema)
 
     def write_by_asset(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table so that ``read_asset`` touches little besides one asset's rows.
@@ -116,13 +122,20 @@ class Lake:
             log.warning("%s: %d, listed in %s", what, count, self.path(name))
         return stored
 
-    def publish(self, name: str, catalog_name: str) -> DataFrame:
+    def publish(self, name: str, catalog_name: str, table_format: str = "parquet") -> DataFrame:
         """Expose a stored table to SQL, in place of any earlier catalog table of that name."""
         location = self.locate(name)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": catalog_name})
-        return self.spark.catalog.createTable(catalog_name, location, "parquet")
-
-    def append_load(self, name: str, rows: DataFrame, load_id: str, catalog_name: str) -> DataFrame:
+        return self.spark.catalog.createTable(catalog_name, location, table_format)
+
+    def append_load(
+        self,
+        name: str,
+        rows: DataFrame,
+        load_id: str,
+        catalog_name: str,
+        table_format: str = "parquet",
+    ) -> DataFrame:
         """Append rows to a catalog table partitioned by ``event_date``, and return all it holds.
 
         Within each date a load has a partition of its own. Appending the same load again, as a
@@ -131,13 +144,13 @@ class Lake:
         partitions = ["event_date", "load_id"]
         load = rows.withColumn("load_id", F.lit(load_id))
         writer = load.hint("rebalance", "event_date").write.partitionBy(*partitions)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
+        writer.save(self.path(name), table_format, "overwrite", partitionOverwriteMode="dynamic")
 
         names = {"name": catalog_name, "path": self.path(name)}
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)
         self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({load.schema.toNullable().toDDL()}) USING parquet"
-            f" PARTITIONED BY ({', '.join(partitions)}) LOCATION :path",
+            f"CREATE TABLE IDENTIFIER(:name) ({load.schema.toNullable().toDDL()})"
+            f" USING {table_format} PARTITIONED BY ({', '.join(partitions)}) LOCATION :path",
             names,
         )
         self.spark.catalog.recoverPartitions(catalog_name)
