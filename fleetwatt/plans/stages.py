@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,19 +22,24 @@ log = logging.getLogger(__name__)
 class Stage:
     """A job with its inputs, which are input tables or names of lake tables, and its main output.
 
-    ``publish`` is called with one DataFrame per input, followed by the lake.
+    ``publish`` is called with one DataFrame per input, followed by the lake. ``also_writes`` has
+    its further outputs, as names or as tests of the lake. ``expose`` enters its tables in the
+    catalog, which a new session may need even if the job itself is up to date.
     """
 
     job: str
     publish: Callable[..., DataFrame]
     inputs: Sequence[Table | str]
     output: str
+    also_writes: Sequence[str | Callable[[Lake], bool]] = ()
+    expose: Callable[[Lake], None] | None = None
 
     def run(self, data_dir: str, lake: Lake) -> None:
         """Run the job, unless it has finished before on the very same files.
 
         The marker that says so is written last and covers the output's files too. A stage that was
-        stopped halfway therefore starts over, and so does every stage whose input was rewritten.
+        stopped halfway therefore starts over, and so does every stage whose input was rewritten
+        or one of whose outputs is missing.
         """
         spark, marker = lake.spark, lake.path(f"_finished/{self.job}")
         paths = [_locate(source, data_dir, lake) for source in self.inputs]
@@ -42,13 +48,44 @@ class Stage:
         def state() -> str:
             return f"{given} {files.fingerprint(spark, [lake.path(self.output)])}"
 
-        has_run = lake.has(self.output) and files.exists(spark, marker)
+        outputs = [self.output, *self.also_writes]
+        has_run = files.exists(spark, marker) and all(_is_there(item, lake) for item in outputs)
         if has_run and files.read_text(spark, marker) == state():
             log.info("%s is up to date", self.job)
-            return
-        log.info("Running %s", self.job)
-        self.publish(*[_read(source, data_dir, lake) for source in self.inputs], lake)
-        files.write_text(spark, marker, state())
+        else:
+            log.info("Running %s", self.job)
+            self.publish(*[_read(source, data_dir, lake) for source in self.inputs], lake)
+            files.write_text(spark, marker, state())
+        if self.expose:
+            self.expose(lake)
+
+
+class Setback(NamedTuple):
+    """Why a job has no output. ``error`` is None if another job's failure stopped it."""
+
+    job: str
+    reason: str
+    error: Exception | None = None
+
+
+def run_in_order(
+    stages: Sequence[Stage], data_dir: str, lake: Lake, earlier: Mapping[str, Setback]
+) -> dict[str, Setback]:
+    """Run each stage whose inputs were all made; return the setbacks, by the output they cost."""
+    setbacks = dict(earlier)
+    for stage in stages:
+        if causes := [setback.job for lost, setback in setbacks.items() if lost in stage.inputs]:
+            setbacks[stage.output] = Setback(stage.job, f"It depends on {' and '.join(causes)}")
+            continue
+        try:
+            stage.run(data_dir, lake)
+        except Exception as error:
+            setbacks[stage.output] = Setback(stage.job, str(error), error)
+    return setbacks
+
+
+def _is_there(output: str | Callable[[Lake], bool], lake: Lake) -> bool:
+    return lake.has(output) if isinstance(output, str) else output(lake)
 
 
 def _locate(source: Table | str, data_dir: str, lake: Lake) -> str:

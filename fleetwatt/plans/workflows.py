@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.errors import NoUsableRowsError
+from fleetwatt.models import specs
 from fleetwatt.operators.joins import join_one_to_one
 from fleetwatt.plans import asset_training, dispatch, evaluation, ingestion, intervals, training
 from fleetwatt.plans.ingestion import BRONZE, SILVER
 from fleetwatt.plans.serving import DEFAULT_LIMIT, served_nowcasts
-from fleetwatt.plans.stages import Stage
+from fleetwatt.plans.stages import Setback, Stage, run_in_order
 from fleetwatt.schemas import (
     ASSETS,
     DELIVERIES,
@@ -29,58 +31,92 @@ from fleetwatt.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-_DELIVERIES = Stage("medallion_load", ingestion.publish_medallion, [DELIVERIES], SILVER)
-_BRONZE = Stage("bronze_landing", ingestion.publish_bronze, [OBSERVATIONS], BRONZE)
+UNFINISHED_JOBS = "reports/unfinished_jobs"
+
+_DELIVERIES = Stage(
+    "medallion_load",
+    ingestion.publish_medallion,
+    [DELIVERIES],
+    ingestion.DELIVERED_SILVER,
+    [ingestion.DELIVERED_BRONZE, ingestion.GOLD_HOURLY, ingestion.LOAD_QUALITY],
+    ingestion.expose_medallion,
+)
+_BRONZE = Stage(
+    "bronze_landing", ingestion.publish_bronze, [OBSERVATIONS], BRONZE, [ingestion.REJECTED_BATCHES]
+)
 _SILVER = Stage("silver_observations", ingestion.publish_silver, [BRONZE], SILVER)
-_MART = Stage("asset_hourly_mart", ingestion.publish_mart, [SILVER], ingestion.HOURLY_FACTS)
-_NOWCAST = Stage("nowcast_training", training.publish_nowcast, [SILVER], training.NOWCAST_TABLE)
+_MART = Stage(
+    "asset_hourly_mart",
+    ingestion.publish_mart,
+    [SILVER],
+    ingestion.HOURLY_FACTS,
+    expose=ingestion.expose_mart,
+)
+_NOWCAST = Stage(
+    "nowcast_training",
+    training.publish_nowcast,
+    [SILVER],
+    training.NOWCAST_TABLE,
+    training.model_outputs(specs.NOWCAST),
+)
 _DAY_AHEAD = Stage(
-    "day_ahead_training", training.publish_day_ahead, [SILVER, WEATHER], training.DAY_AHEAD_TABLE
+    "day_ahead_training",
+    training.publish_day_ahead,
+    [SILVER, WEATHER],
+    training.DAY_AHEAD_TABLE,
+    [*training.model_outputs(specs.DAY_AHEAD), training.DAY_AHEAD_BY_ASSET],
 )
 _ASSET_MODELS = Stage(
     "asset_day_ahead_training",
     asset_training.publish_asset_models,
     [SILVER, WEATHER],
     asset_training.ASSET_PREDICTIONS,
+    [asset_training.UNTRAINED_ASSETS, asset_training.has_registered_models],
 )
 _EVALUATION = Stage(
     "forecast_evaluation_report",
     evaluation.publish_evaluation,
     [_ASSET_MODELS.output],
     evaluation.FORECAST_ACCURACY,
+    [evaluation.FORECAST_EVALUATION, evaluation.EVALUATION_REPORT],
 )
 _PHYSICS = Stage(
     "wind_physics_training",
     training.publish_wind_physics,
     [SILVER, WEATHER, ASSETS],
     training.WIND_PHYSICS_TABLE,
+    training.model_outputs(specs.WIND_PHYSICS),
 )
 _RESIDUAL = Stage(
     "wind_residual_training",
     training.publish_wind_residual,
     [SILVER, WEATHER, ASSETS],
     training.WIND_RESIDUAL_TABLE,
+    training.model_outputs(specs.WIND_RESIDUAL),
 )
 _CONFORMAL = Stage(
     "wind_conformal_intervals",
     intervals.publish_conformal_intervals,
     [_RESIDUAL.output, ASSETS],
     intervals.CONFORMAL_TABLE,
+    [intervals.CONFORMAL_METADATA],
 )
 _REGIME = Stage(
     "wind_regime_intervals",
     intervals.publish_regime_intervals,
     [_RESIDUAL.output, ASSETS],
     intervals.REGIME_TABLE,
+    [intervals.REGIME_METADATA],
 )
 _DISPATCH = Stage(
     "wind_risk_dispatch",
     dispatch.publish_dispatch,
     [_REGIME.output, ASSETS],
     dispatch.DISPATCH_TABLE,
+    [dispatch.DISPATCH_METADATA, dispatch.RISK_COUNTS, dispatch.WORST_DISPATCHED],
 )
 
-DELIVERY_STAGES = [_DELIVERIES, _NOWCAST]
+DELIVERY_STAGES = [_DELIVERIES, replace(_NOWCAST, inputs=[_DELIVERIES.output])]
 WIND_STAGES = [replace(_RESIDUAL, inputs=[OBSERVATIONS, WEATHER, ASSETS]), _REGIME, _DISPATCH]
 
 # The platform: the layers come first, and the branches that build on them are independent.
@@ -125,39 +161,43 @@ def platform_full_run(
     """Refresh every layer, model and product in dependency order, and list what is stored.
 
     With ``job``, only that one runs, on what its predecessors stored. In a full run a job that
-    fails stops those that depend on it; the other branches finish before the failure is raised.
-    A job that has never had usable rows, as in a fleet too young to train on, leaves an empty
-    table and a warning. One that has published rows before fails instead, and keeps these.
+    fails stops those that depend on it, the others still run, and ``reports/unfinished_jobs`` gives
+    the reasons. A job that lacks usable rows, as in a fleet too young to train on, is listed with
+    its dependents as 0 rows without a location, and what they stored before is left as it is. Any
+    other failure is raised at the end.
     """
     lake = Lake(spark, output_dir)
     if job is None:
-        # Opening the inputs checks their columns, before anything is written.
-        read_tables(spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
-        _run_in_order(LAYER_STAGES, data_dir, lake)
-        concurrently(spark, [partial(_run_in_order, branch, data_dir, lake) for branch in BRANCHES])
+        setbacks = _run_platform(data_dir, lake)
     elif job in PLATFORM_STAGES:
         PLATFORM_STAGES[job].run(data_dir, lake)
+        setbacks = {}
     else:
         raise ValueError(f"Unknown job {job!r}; choose from {', '.join(PLATFORM_STAGES)}")
 
+    def describe(stage: Stage) -> tuple[str, int, str | None]:
+        if stage.output in setbacks:
+            return stage.job, 0, None
+        return stage.job, lake.count(stage.output), lake.path(stage.output)
+
     listed = [stage for name, stage in PLATFORM_STAGES.items() if job in (None, name)]
-    counts = concurrently(spark, [partial(lake.count, stage.output) for stage in listed])
-    return spark.createDataFrame(
-        [(stage.job, count, lake.path(stage.output)) for stage, count in zip(listed, counts)],
-        "job string, row_count long, location string",
-    )
-
-
-def _run_in_order(stages: list[Stage], data_dir: str, lake: Lake) -> None:
-    for stage in stages:
-        try:
-            for source in stage.inputs:
-                if isinstance(source, str) and not lake.count(source):
-                    raise NoUsableRowsError(f"{source} is empty")
-            stage.run(data_dir, lake)
-        except NoUsableRowsError as reason:
-            if lake.has_rows(stage.output):
-                raise
-            log.warning("%s has nothing to publish: %s", stage.job, reason)
-            no_rows = lake.spark.createDataFrame([], OBSERVATIONS.schema).select(KEY).limit(0)
-            lake.write(stage.output, no_rows)
+    rows = concurrently(spark, [partial(describe, stage) for stage in listed])
+    return spark.createDataFrame(rows, "job string, row_count long, location string")
+
+
+def _run_platform(data_dir: str, lake: Lake) -> dict[str, Setback]:
+    # Opening the inputs checks their columns, before anything is written.
+    read_tables(lake.spark, data_dir, OBSERVATIONS, WEATHER, ASSETS)
+    in_layers = run_in_order(LAYER_STAGES, data_dir, lake, {})
+    branches = [partial(run_in_order, branch, data_dir, lake, in_layers) for branch in BRANCHES]
+    setbacks = reduce(or_, concurrently(lake.spark, branches))
+
+    records = [(s.job, "failed" if s.error else "stopped", s.reason) for s in setbacks.values()]
+    for record in records:
+        log.warning("%s %s: %s", *record)
+    report = lake.spark.createDataFrame(records, "job string, status string, reason string")
+    lake.write_report(UNFINISHED_JOBS, report.coalesce(1))
+    for setback in setbacks.values():
+        if setback.error and not isinstance(setback.error, NoUsableRowsError):
+            raise setback.error
+    return setbacks
