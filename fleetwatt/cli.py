@@ -14,6 +14,7 @@ from fleetwatt.errors import FleetwattError
 from fleetwatt.plans import (
     asset_training,
     audits,
+    champions,
     datasets,
     dispatch,
     evaluation,
@@ -23,8 +24,10 @@ from fleetwatt.plans import (
     intervals,
     performance,
     registry,
+    robustness,
     serving,
     training,
+    warehouse,
     workflows,
 )
 from fleetwatt.session import build_session
@@ -36,6 +39,7 @@ from fleetwatt.streaming import scoring as live_scoring
 _JOB_MODULES = (
     workflows,
     ingestion,
+    warehouse,
     audits,
     incremental,
     datasets,
@@ -43,6 +47,8 @@ _JOB_MODULES = (
     training,
     asset_training,
     experiments,
+    robustness,
+    champions,
     serving,
     evaluation,
     registry,
@@ -80,9 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation in _OPTION_TYPES:
+            option = f"--{parameter.name.replace('_', '-')}"
+            if parameter.annotation == "bool":
+                command.add_argument(option, action="store_true")
+            elif parameter.annotation in _OPTION_TYPES:
                 command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
+                    option,
                     type=_OPTION_TYPES[parameter.annotation],
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,

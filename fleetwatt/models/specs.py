@@ -66,6 +66,7 @@ NOWCAST = ModelSpec(
 # The nowcast as it is rolled forward, which also has to know what kind of plant it looks at.
 TYPE_FLAGS = {f"is_{kind.lower()}": kind for kind in (SOLAR, WIND, BATTERY)}
 ROLLING_NOWCAST = replace(NOWCAST, name="hourly_outlook", features=(*NOWCAST.features, *TYPE_FLAGS))
+OUTAGE_NOWCAST = replace(NOWCAST, name="outage_nowcast")
 DAY_AHEAD = ModelSpec("day_ahead", (*WEATHER_VALUES, *_COMMON, "price_roll_6"), _DAY_AHEAD_SCHEDULE)
 WIND_PHYSICS = ModelSpec(
     "wind_physics",
@@ -86,6 +87,23 @@ LIVE_WIND = ModelSpec(
     label="physics_residual_mw",
     may_be_missing=("temperature_forecast_c", "cloud_cover_forecast", POWER),
 )
+# Sees only what had arrived a day before the delivery hour, any of which may be nothing.
+_KNOWN_AT_CUTOFF = (
+    *WEATHER_VALUES,
+    "known_power_mw",
+    "known_price",
+    "known_age_hours",
+    "known_mean_mw",
+    "known_peak_mw",
+    "weather_power_mw",
+)
+POINT_IN_TIME = ModelSpec(
+    "point_in_time",
+    (*_KNOWN_AT_CUTOFF, *_CALENDAR, *TYPE_FLAGS),
+    _DAY_AHEAD_SCHEDULE,
+    label="target_power_mw",
+    may_be_missing=_KNOWN_AT_CUTOFF,
+)
 
 # Day-ahead features by asset type, shared by the per-type and the per-asset models.
 BY_TYPE = {

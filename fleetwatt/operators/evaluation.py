@@ -10,7 +10,7 @@ from fleetwatt.functions.assets import asset_type
 from fleetwatt.functions.numeric import finite, finite_columns
 from fleetwatt.operators.ranking import keep_last, number_rows, top_per_group
 from fleetwatt.operators.reporting import with_overall_scope
-from fleetwatt.schemas import HORIZON_HOURS, KEY, POWER, PREDICTION, TARGET
+from fleetwatt.schemas import HORIZON_HOURS, KEY, POWER, PREDICTION, PRICE, TARGET
 
 WORST_PER_ASSET = 10
 WORST_OVERALL = 20
@@ -158,6 +158,34 @@ def portfolio_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def imbalance_costs(scored: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per asset and delivery date, the energy by which forecasts missed, and its market value.
+
+    An hour counts once, at the price last published for it. If that is blank, the hour is unpriced.
+    """
+    hour = ["delivery_hour", "asset_id"]
+    missing = accuracy.error(TARGET, PREDICTION)
+    misses = latest_per_delivery_hour(scored).select(*hour, missing.alias("missing_mwh"))
+    published = keep_last(prices.withColumnRenamed("ts", "delivery_hour"), hour, "price_id")
+    price = finite(PRICE)
+    energy, zero = F.when(price.isNotNull(), F.col("missing_mwh")), F.lit(0.0)
+    totals = {
+        "shortfall_mwh": F.greatest(energy, zero),
+        "surplus_mwh": F.greatest(-energy, zero),
+        "net_cost_eur": energy * price,
+        "gross_cost_eur": F.abs(energy * price),
+    }
+    return (
+        misses.join(published, hour, "left")
+        .groupBy("asset_id", utc.date_of("delivery_hour").alias("delivery_date"))
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.count_if(price.isNull()).alias("unpriced_hours"),
+            *[F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()],
+        )
+    )
+
+
 def trailing_health(scored: DataFrame) -> DataFrame:
     """Each asset's health over the calendar week that ends on each date, and whether it fell."""
     days = scored.groupBy("asset_id", utc.date_of().alias("event_date")).agg(

@@ -70,6 +70,20 @@ def fleet_cutoff(rows: DataFrame, share: float = TRAIN_SHARE) -> int | None:
     return bucket.first
 
 
+def fleet_quantile(rows: DataFrame, share: float = TRAIN_SHARE) -> int | None:
+    """The interpolated quantile of all ``ts`` itself, rounded down to epoch microseconds.
+
+    Unlike ``fleet_cutoff``, it also divides instants that lie between those of the rows.
+    """
+    low = fleet_cutoff(rows, share)
+    if low is None:
+        return None
+    later = F.when(F.unix_micros("ts") > low, F.unix_micros("ts"))
+    count, count_later, high = rows.agg(F.count("*"), F.count(later), F.min(later)).first()
+    beyond_low = Fraction(str(share)) * (count - 1) - (count - count_later - 1)
+    return low + math.floor(beyond_low * (high - low)) if beyond_low > 0 else low
+
+
 def split_fleet(rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``split`` by one time cutoff over all rows. Scans the rows, so store them first."""
     return rows.withColumn("split", _side(instant(fleet_cutoff(rows, share))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatt.operators import datasets, monitoring, sketches
+from fleetwatt.operators import datasets, gaps, monitoring, sketches
 from fleetwatt.operators.features import feature_rows
 from fleetwatt.operators.readings import reported_instants
 from fleetwatt.operators.splits import split_fleet
@@ -18,6 +18,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(read_table(spark, data_dir, OBSERVATIONS))
 
 
+def hourly_gap_filling(
+    spark: SparkSession, data_dir: str, max_gap_hours: int = gaps.MAX_GAP_HOURS
+) -> DataFrame:
+    """Put each asset's telemetry on an hourly grid, bridge short gaps and mark what was filled."""
+    return gaps.hourly_grid(read_table(spark, data_dir, OBSERVATIONS), max_gap_hours)
+
+
 def day_ahead_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair features with the next day's weather forecast and power, split by time."""
     labelled = datasets.labelled_rows(*read_tables(spark, data_dir, OBSERVATIONS, WEATHER))

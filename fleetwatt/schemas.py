@@ -95,6 +95,10 @@ MODEL_RUNS = Table(
     {"run_id": LongType(), "written_at": TimestampType(), "metadata_json": StringType()},
     arrival="run_id",
 )
+SETTLEMENT_PRICES = Table(
+    "settlement_prices", {"price_id": LongType()} | _keyed(PRICE), arrival="price_id"
+)
+WEATHER_ISSUES = Table("weather_issues", {"weather_id": LongType(), "issued_at": TimestampType()})
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
