@@ -8,10 +8,11 @@ from __future__ import annotations
 import json
 import math
 import random
+from datetime import timedelta
 from pathlib import Path
 
 from fleetwatt.schemas import DELIVERIES, MEASURES, WEATHER_VALUES
-from tests.support import at, reading, wind_forecast, write_tables
+from tests.support import at, reading, settlement_price, wind_forecast, write_tables
 
 BUSY_FARM = "WIND_BUSY"
 HOURS = 264
@@ -27,15 +28,18 @@ def write_awkward_fleet(folder: Path) -> str:
     draw = random.Random(7)
     capacities = {"WIND_A": 600.0, "WIND_Ö": math.nan, BUSY_FARM: 0.0, "SOLAR_A": math.inf}
     capacities |= {"BATTERY_A": None, "WIND_SILENT": 300.0, "WIND_IDLE": -5.0, "ALL": 10.0}
+    observations, weather = _observations(draw), _weather(draw)
     return write_tables(
         folder,
-        energy_observations=_observations(draw),
-        weather_forecast=_weather(draw),
+        energy_observations=observations,
+        weather_forecast=weather,
         assets=[{"asset_id": name, "capacity_mw": size} for name, size in capacities.items()],
         day_ahead_log=_day_ahead_log(draw),
         wind_forecast_log=_wind_log(draw),
         observation_files=_deliveries(),
         model_runs=_model_runs(),
+        settlement_prices=_prices(draw),
+        weather_issues=_issue_times(draw, weather),
     )
 
 
@@ -99,6 +103,26 @@ def _weather(draw: random.Random) -> list[dict]:
     return rows
 
 
+def _issue_times(draw: random.Random, weather: list[dict]) -> list[dict]:
+    rows = []
+    for forecast in draw.sample(weather, len(weather) - 40):
+        lead = timedelta(hours=draw.choice([40, 40, 40, 30, 24, 23.99, -5]))
+        issued_at = forecast["ts"] - lead if forecast["ts"] and draw.random() > 0.02 else None
+        rows.append({"weather_id": forecast["weather_id"], "issued_at": issued_at})
+    return rows
+
+
+def _prices(draw: random.Random) -> list[dict]:
+    keys = [(a, h) for a in [*_REGULAR[1:], BUSY_FARM, "ALL"] for h in range(HOURS + 24)]
+    keys = [key for key in keys if draw.random() > 0.1]
+    keys += draw.sample(keys, 200) + [("SOLAR_A", 90)] * 300 + [(None, 30), ("WIND_Ö", 30.5)]
+    draw.shuffle(keys)
+    return [
+        settlement_price(price_id, hours, _spoil(draw, draw.gauss(40, 60), 0.1), asset_id)
+        for price_id, (asset_id, hours) in enumerate(keys)
+    ]
+
+
 def _day_ahead_log(draw: random.Random) -> list[dict]:
     rows = []
     for asset_id, hours in _instants(draw):
@@ -171,6 +195,7 @@ def _model_runs() -> list[dict]:
         document("WIND_B", rmse_mw=None, features=None, feature_importance=None),
         document("ALL", ("a", 1), test_rows=0),
         document("SOLAR_A"),
+        document("SOLAR_A"),
         document(17),
         document(None),
         '[{"asset_id": "WIND_A"}]',

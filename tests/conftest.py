@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetwatt.models import boosting
+from fleetwatt.models.specs import Boosting
 from fleetwatt.operators.slicing import SMALL_GROUP_SETTING
 from fleetwatt.sources.lake import Lake
 from tests.awkward_fleet import write_awkward_fleet
@@ -31,13 +33,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(samples) -> str:
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(samples) -> str:
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +64,9 @@ def eager_slicing(spark):
     """Treat groups of a few dozen rows as heavy, so that small data takes the paths of large."""
     with settings(spark, {SMALL_GROUP_SETTING: 60}):
         yield
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Shorten every fit, for tests of how jobs work together that say nothing of accuracy."""
+    monkeypatch.setattr(boosting, "settings_for", lambda *_: Boosting(trees=2, depth=4))

@@ -29,6 +29,8 @@ TABLES = [
     schemas.DAY_AHEAD_LOG,
     schemas.WIND_LOG,
     schemas.MODEL_RUNS,
+    schemas.SETTLEMENT_PRICES,
+    schemas.WEATHER_ISSUES,
 ]
 
 
@@ -65,6 +67,16 @@ def wind_forecast(hours: float, actual, predicted, speed=7.0, asset_id="WIND_A")
     return dict(zip(schemas.WIND_LOG.columns, (at(hours), asset_id, speed, actual, predicted)))
 
 
+def day_ahead_forecast(hours: float, actual, predicted, asset_id="WIND_A") -> dict:
+    """A row of the day-ahead log."""
+    return dict(zip(schemas.DAY_AHEAD_LOG.columns, (at(hours), asset_id, 0.0, actual, predicted)))
+
+
+def settlement_price(price_id: int, hours: float, price, asset_id="WIND_A") -> dict:
+    """A price for the given delivery hour."""
+    return dict(zip(schemas.SETTLEMENT_PRICES.columns, (price_id, at(hours), asset_id, price)))
+
+
 def arrow(table: Table, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
 
@@ -88,6 +100,11 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in (rows.orderBy(*order) if order else rows).collect()]
 
 
+def listed(rows: DataFrame, *names: str) -> list[tuple]:
+    """The named columns as tuples in their own order, with instants comparable to ``at``."""
+    return [tuple(row.values()) for row in rows.select(*names).orderBy(*names).toArrow().to_pylist()]
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

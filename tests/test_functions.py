@@ -53,6 +53,35 @@ def test_daylight_is_exactly_zero_at_dawn_and_dusk(spark):
     assert apply(spark, physics.daylight, [0, 6, 12, 18], "int") == [0, 0, 1, 0]
 
 
+def test_wind_power_rises_in_the_cold_within_limits(spark):
+    def at_speed(speed):
+        return lambda celsius: physics.wind_power(F.lit(speed), celsius, F.lit(800.0))
+
+    temperatures = [15.0, 5.0, 25.0, -60.0, 90.0, None]
+    assert apply(spark, at_speed(7.5), temperatures) == pytest.approx([100, 103, 97, 110, 90, None])
+    assert apply(spark, at_speed(25.0), [5.0, 25.0]) == pytest.approx([800, 776])
+
+
+def test_solar_power_follows_sun_season_cloud_and_heat(spark):
+    def on(hours, cloud):
+        return lambda celsius: physics.solar_power(F.lit(at(hours)), F.lit(cloud), celsius, F.lit(1e3))
+
+    # On day 80 of the year the season's factor is 0.85, and at 08:00 the sun is at half its height.
+    noon, temperatures = 79 * 24 + 12, [25.0, 50.0, 99.0, -40.0, None]
+    assert apply(spark, on(noon, 0.0), temperatures) == pytest.approx([850, 765, 722.5, 935, None])
+    assert apply(spark, on(noon - 4, 1.0), [25.0]) == pytest.approx([63.75])
+    assert apply(spark, on(noon, -1.0), [25.0]) == [1000]
+    assert apply(spark, on(noon + 6, 0.0), [25.0, None]) == [0, None]
+
+
+def test_a_battery_answers_price_and_imbalance_within_its_capacity(spark):
+    def response(price):
+        return physics.battery_power(price, F.lit(0.2), F.lit(50.0))
+
+    prices = [72.0, 92.0, 52.0, 500.0, -500.0, None]
+    assert apply(spark, response, prices) == pytest.approx([-5, -16, 6, -50, 50, None])
+
+
 def test_health_follows_the_rounded_error(spark):
     grades = apply(spark, accuracy.health, [29.999, 29.9996, 30.0, 60.0, 100.0, None])
     assert grades == ["EXCELLENT", "GOOD", "GOOD", "WARNING", "POOR", None]
@@ -92,6 +121,9 @@ def test_instants_keep_fractions_and_default_to_utc(spark):
         "2026-01-01T00:00:00.25Z": 250_000,
         "2026-01-01 02:00:00.000001+02:00": 1,
         "2025-12-31T20:30:00-0330": 0,
+        "2026-01-01T00:00Z": 0,
+        "2026-01-01 02:01+02:00": 60_000_000,
+        "2026-01-01 00:00": 0,
         "2026-02-30 00:00:00": None,
         "2026": None,
         "now": None,

@@ -5,24 +5,37 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwatt.errors import MissingColumnsError
+from fleetwatt.errors import MissingColumnsError, NoUsableRowsError, RejectedFilesError
+from fleetwatt.operators.features import reported_hours
 from fleetwatt.operators.readings import perturb_weather
-from fleetwatt.plans import incremental, ingestion
-from fleetwatt.schemas import FORECAST_OF, OBSERVATIONS, WEATHER
+from fleetwatt.plans import incremental, ingestion, warehouse
+from fleetwatt.schemas import DELIVERIES, FORECAST_OF, OBSERVATIONS, WEATHER
+from fleetwatt.sources import files
 from fleetwatt.sources.tables import read_table
 from fleetwatt.sources.versioned import VersionedTable
+from tests.awkward_fleet import HEADER
 from tests.support import (
     assert_same_rows,
     at,
     column,
     frame,
     local,
+    plan_of,
     reading,
+    settings,
     stated,
     stop_at,
     write_tables,
 )
 
+JAVA_INSTANTS = "spark.sql.datetime.java8API.enabled"
+
+
+def delivery(file_id, power, cloud_cover=0.5):
+    """A made-up file with one record. All such files are about the same asset and hour."""
+    text = f"{HEADER}\n2026-01-01T05:00Z,WIND_A,1,7,{cloud_cover},80,0,{power},"
+    return dict(zip(DELIVERIES.columns, (file_id, f"upload_{file_id}.csv", at(file_id), text)))
+
 
 def test_the_medallion_load_stores_reports_and_publishes(spark, awkward_data, lake):
     for _ in range(2):
@@ -30,7 +43,7 @@ def test_the_medallion_load_stores_reports_and_publishes(spark, awkward_data, la
     assert_same_rows(spark.table("gold_asset_hourly"), gold)
     silver = spark.table("silver_energy").drop("ingested_at", "asset_type")
     assert_same_rows(silver, stated(awkward_data, "delivered_readings"))
-    assert lake.read(ingestion.BRONZE).select("ingested_at").distinct().count() == 1
+    assert lake.read(ingestion.DELIVERED_BRONZE).select("ingested_at").distinct().count() == 1
 
     verdicts = stated(awkward_data, "csv_delivery_validation")
     reasons = dict(lake.read_report(ingestion.REJECTED_FILES).select("file_id", "reason").collect())
@@ -45,6 +58,50 @@ def test_the_medallion_load_stores_reports_and_publishes(spark, awkward_data, la
     assert figures.duplicate_rows == figures.row_count - silver.count()
 
 
+def test_published_layers_outlast_bad_deliveries_and_the_other_source(spark, lake, tmp_path):
+    good, bad = delivery(1, 10), delivery(2, 20, cloud_cover=7)
+    ingestion.medallion_load(spark, write_tables(tmp_path, observation_files=[good]), lake.root, True)
+    stored = files.fingerprint(spark, [lake.root])
+    with pytest.raises(RejectedFilesError, match=r"upload_2.csv \(2\): records break bad_cloud"):
+        ingestion.publish_medallion(frame(spark, DELIVERIES, [good, bad]), lake, strict=True)
+    assert files.fingerprint(spark, [lake.root]) == stored
+    with pytest.raises(NoUsableRowsError, match=ingestion.GOLD_HOURLY):
+        ingestion.publish_medallion(frame(spark, DELIVERIES, [bad]), lake)
+
+    feed = frame(spark, OBSERVATIONS, [reading(1, 0), reading(2, 1)])
+    assert ingestion.publish_silver(ingestion.publish_bronze(feed, lake), lake).count() == 2
+    assert column(spark.table("silver_energy"), "file_id") == [1]
+    assert column(spark.table("gold_asset_hourly"), "total_power_mw") == [10]
+
+
+def test_a_strict_load_publishes_all_or_nothing(spark, lake, monkeypatch):
+    def load(*delivered):
+        return warehouse.load_strictly(frame(spark, DELIVERIES, delivered), lake, "strict", "orc")
+
+    load(delivery(1, 10))
+    assert tuple(load(delivery(1, 10), delivery(2, 20)).first()) == (2, 1, 2)
+    stored = files.fingerprint(spark, [lake.root])
+    with pytest.raises(RejectedFilesError, match="upload_4.csv"):
+        load(delivery(3, 30), delivery(4, 40, cloud_cover=7))
+    with pytest.raises(NoUsableRowsError):
+        load(delivery(5, 50) | {"csv_text": HEADER})
+    assert files.fingerprint(spark, [lake.root]) == stored
+
+    monkeypatch.setattr(ingestion, "gold_rollup", lambda silver: silver.where("1 / 0 > 0"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        load(delivery(6, 60))
+    analyst = spark.newSession()
+    assert analyst.table("strict.bronze").inputFiles()[0].endswith(".orc")
+    for table in ("gold_asset_hourly", "fct_asset_hourly"):
+        assert column(analyst.table(f"strict.{table}"), "total_power_mw") == [20]
+
+
+def test_a_warehouse_without_valid_files_stays_empty(spark, tmp_path):
+    data_dir = write_tables(tmp_path, observation_files=[delivery(1, 10, cloud_cover=7)])
+    loads = warehouse.strict_warehouse_refresh(spark, data_dir).collect()
+    assert loads == [(1, 0, 0, False, 0, 0, 0, 0), (2, 1, 1, False, 0, 0, 0, 0)]
+
+
 def test_bronze_holds_the_valid_batches_unchanged(spark, awkward_data, lake):
     bronze = ingestion.bronze_landing(spark, awkward_data, lake.root)
     assert_same_rows(bronze.drop("ingested_at"), stated(awkward_data, "admitted_observations"))
@@ -72,11 +129,13 @@ def test_silver_is_stored_in_order_of_asset_and_time(spark, awkward_data, lake):
     assert keys == sorted(keys)
 
 
-def test_a_load_is_appended_once_and_later_loads_add_to_it(spark, lake, tmp_path):
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_load_is_appended_once_and_later_loads_add_to_it(spark, lake, tmp_path, table_format):
     first = write_tables(tmp_path / "1", energy_observations=[reading(1, 0), reading(2, 0)])
     second = write_tables(tmp_path / "2", energy_observations=[reading(3, 0), reading(4, 24)])
     for data_dir in (first, first, second):
-        table = ingestion.silver_partitioned_append(spark, data_dir, lake.root, "loads")
+        table = ingestion.silver_partitioned_append(spark, data_dir, lake.root, "loads", table_format)
+    assert all(file.endswith(table_format) for file in column(table.select("_metadata.*"), "file_name"))
     assert column(table, "reading_id", "reading_id") == [2, 3, 4]
     assert [c.name for c in spark.catalog.listColumns("loads") if c.isPartition][0] == "event_date"
 
@@ -88,6 +147,14 @@ def test_the_mart_is_replaced_by_a_rerun(spark, small_data, tmp_path):
     assert column(spark.sql("SELECT * FROM fct_asset_hourly"), "total_power_mw") == [100]
 
 
+def test_a_stored_mart_is_found_by_other_sessions(spark, lake, tmp_path):
+    for power in (1.0, 2.0):
+        data_dir = write_tables(tmp_path / "in", energy_observations=[reading(1, 0, power_mw=power)])
+        ingestion.asset_hourly_mart(spark, data_dir, lake.root)
+        for session in (spark, spark.newSession()):
+            assert column(session.table("fct_asset_hourly"), "total_power_mw") == [power]
+
+
 def test_backtest_noise_has_the_stated_size_and_is_independent(spark, medium_data):
     observations = read_table(spark, medium_data, OBSERVATIONS)
     feed = perturb_weather(observations).drop("ts", "asset_id")
@@ -130,6 +197,13 @@ def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, awkward_data,
         assert_same_rows(merged, stated(awkward_data, "silver_upsert_deliveries"))
 
 
+def test_merging_an_older_file_again_keeps_the_newer_value(spark, lake, tmp_path):
+    for file_id, expected in [(1, (10, 1)), (2, (20, 2)), (1, (20, 2))]:
+        data_dir = write_tables(tmp_path / "in", observation_files=[delivery(file_id, 10 * file_id)])
+        merged = incremental.silver_upsert_deliveries(spark, data_dir, lake.root)
+        assert merged.select("power_mw", "file_id").collect() == [expected]
+
+
 def test_a_gold_refresh_stopped_between_silver_and_gold_recovers(spark, awkward_data, lake):
     with stop_at("incremental_asset_hourly/_commits/0000000002.json"):
         incremental.incremental_gold_refresh(spark, awkward_data, lake.root)
@@ -153,3 +227,24 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_data, lake):
     for _ in range(2):
         incremental.incremental_feature_refresh(spark, awkward_data, lake.root)
         assert_same_rows(table.read().drop("event_date"), stated(awkward_data, "feature_table"))
+
+
+def test_a_later_refresh_takes_up_a_late_correction(spark, lake, tmp_path):
+    feed = [reading(h, h, power_mw=float(h)) for h in range(200)]
+    for late in ([], [reading(999, 100, power_mw=0.0, received_at=at(300))]):
+        data_dir = write_tables(tmp_path / "in", energy_observations=feed + late)
+        changes = incremental.incremental_feature_refresh(spark, data_dir, lake.root, recent_hours=5)
+    assert changes.count() == 25
+    table = VersionedTable(lake, incremental.INCREMENTAL_FEATURES).read()
+    assert_same_rows(table.drop("event_date"), stated(data_dir, "feature_table"))
+
+
+def test_the_feature_refresh_scans_only_the_dates_around_a_change(spark, tmp_path):
+    late = reading(999, 100, received_at=at(300))
+    data_dir = write_tables(tmp_path, energy_observations=[*map(reading, range(200), range(200)), late])
+    feed = read_table(spark, data_dir, OBSERVATIONS)
+    hours = [reported_hours(rows) for rows in (feed, feed.where("reading_id = 999"))]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000, JAVA_INSTANTS: True}):
+        plan = plan_of(incremental.feature_changes(feed, int(at(250).timestamp() * 1e6), *hours))
+    assert "GreaterThanOrEqual(ts,2026-01-04T00:00:00Z)" in plan
+    assert "LessThanOrEqual(ts,2026-01-06T23:59:59.999999Z)" in plan

@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from fleetwatt import cli
 from fleetwatt.functions.numeric import ceil_share, floor_share
+from fleetwatt.operators import adaptive_radius, datasets
+from fleetwatt.operators.conformal import SCORE
 from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import latest_readings, sorted_latest_readings
 from fleetwatt.operators.series import over_series, plan_series
-from fleetwatt.operators.slicing import SLICE, Slicing, running_totals
+from fleetwatt.operators.slicing import SLICE, SMALL_GROUP_SETTING, Slicing, running_totals
 from fleetwatt.operators.splits import fleet_cutoff
 from fleetwatt.plans.performance import solar_expected_power
-from fleetwatt.schemas import OBSERVATIONS
+from fleetwatt.schemas import ASSETS, OBSERVATIONS, WEATHER
 from fleetwatt.session import split_skewed_joins
-from fleetwatt.sources.tables import read_table
-from tests.support import assert_same_rows, column, plan_of, settings
+from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.tables import read_table, read_tables
+from tests.awkward_fleet import BUSY_FARM
+from tests.support import assert_same_rows, column, frame, plan_of, settings
 
 
 def lopsided_series(spark, size=6000):
@@ -35,6 +39,18 @@ def lopsided_series(spark, size=6000):
     )
 
 
+def stored_plans(monkeypatch, module):
+    """A list that receives the plan of every table that the module sets aside from now on."""
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", store)
+    return plans
+
+
 def test_a_busy_asset_is_cut_into_even_slices(spark, eager_slicing):
     rows = lopsided_series(spark)
     sizes = plan_series(rows).assign(rows).groupBy("asset_id", SLICE).count()
@@ -202,3 +218,35 @@ def test_a_job_for_one_type_scans_only_that_type_and_its_columns(spark, small_da
         plan = plan_of(solar_expected_power(spark, small_data))
     assert "StringStartsWith(asset_id,SOLAR_)" in plan
     assert "state_of_charge" not in plan
+
+
+def test_a_busy_asset_costs_one_more_scan_of_each_feed_which_skips_the_others(
+    spark, awkward_data, monkeypatch
+):
+    plans = stored_plans(monkeypatch, datasets)
+    feeds = read_tables(spark, awkward_data, OBSERVATIONS, WEATHER)
+    with settings(spark, {SMALL_GROUP_SETTING: 1100, "spark.sql.maxMetadataStringLength": 1000}):
+        rest = plan_of(datasets.features_with_weather(*feeds).rows())
+    assert len(plans) == 2 and all(f"EqualTo(asset_id,{BUSY_FARM})" in plan for plan in plans)
+    assert [rest.count(f"{feed.name}.parquet") for feed in (OBSERVATIONS, WEATHER)] == [1, 1]
+
+
+def test_rows_without_an_asset_can_be_the_heavy_group(spark, eager_slicing):
+    rows = lopsided_series(spark).withColumn("asset_id", F.nullif("asset_id", F.lit("BUSY")))
+    grouped = Groups.of(rows, "asset_id")
+    assert (grouped.heavy.count(), grouped.light.count()) == (2000, 4000)
+
+
+def test_a_busy_farm_is_steered_through_a_year_in_a_few_passes(spark, monkeypatch):
+    n = F.col("id")
+    errors = spark.range(365 * 200).select(
+        F.lit("WIND_A").alias("asset_id"),
+        F.timestamp_seconds(n * 432).alias("ts"),
+        F.when(n % 5 > 0, F.abs(F.randn(1)) * (200 + 150 * F.sin(n / 5000))).otherwise(0).alias(SCORE),
+    )
+    assets = frame(spark, ASSETS, [])
+    ordinary = adaptive_radius.steer_radii(errors, assets)
+    stored = stored_plans(monkeypatch, adaptive_radius)
+    with settings(spark, {SMALL_GROUP_SETTING: 1000}):
+        assert_same_rows(adaptive_radius.steer_radii(errors, assets), ordinary, atol=0)
+    assert len(stored) < 15

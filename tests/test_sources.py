@@ -14,14 +14,15 @@ from fleetwatt.errors import (
     MissingInputError,
     NoUsableRowsError,
 )
+from fleetwatt.operators.ranking import keep_last
 from fleetwatt.operators.readings import dated
-from fleetwatt.schemas import DELIVERIES, OBSERVATIONS, WEATHER
-from fleetwatt.sources import scratch
+from fleetwatt.schemas import DELIVERIES, KEY, OBSERVATIONS, WEATHER
+from fleetwatt.sources import scratch, versioned
 from fleetwatt.sources.csv_files import read_csv, write_csv
 from fleetwatt.sources.tables import read_table
 from fleetwatt.sources.versioned import VersionedTable
 from tests.awkward_fleet import HEADER
-from tests.support import assert_same_rows, at, column, frame, reading, settings
+from tests.support import assert_same_rows, at, column, frame, plan_of, reading, settings
 
 
 def days(spark, *day_and_power):
@@ -75,12 +76,13 @@ def test_csv_rows_arrive_in_file_order_however_files_are_split(spark, tmp_path):
 def test_deliveries_can_be_plain_files_in_a_folder(spark, tmp_path):
     folder = tmp_path / DELIVERIES.name
     folder.mkdir()
-    for age, name in enumerate(["z.csv", "a.csv", "notes.txt"]):
-        (folder / name).write_text(name)
+    for age, name in enumerate(["z.csv", "no bytes.csv", "a b.csv", "notes.txt"]):
+        (folder / name).write_text(name * (age != 1))
         os.utime(folder / name, (1000 + age, 1000 + age))
     deliveries = read_table(spark, str(tmp_path), DELIVERIES)
     assert deliveries.dtypes == frame(spark, DELIVERIES, []).dtypes
-    assert column(deliveries, "csv_text", "file_id") == ["z.csv", "a.csv"]
+    assert column(deliveries, "file_name", "file_id") == ["z.csv", "no bytes.csv", "a b.csv"]
+    assert column(deliveries, "csv_text", "file_id") == ["z.csv", "", "a b.csv"]
 
 
 def test_a_half_written_table_counts_as_missing(spark, lake):
@@ -132,6 +134,37 @@ def test_a_change_is_applied_once_per_position(spark, lake):
     assert powers(table) == [0, 1]
 
 
+def test_one_late_reading_is_combined_with_its_own_key_alone(spark, lake, monkeypatch):
+    table = VersionedTable(lake, "t")
+    table.replace(days(spark, (0, 1.0), (0.5, 2.0), (1, 3.0)))
+    written, combined, write = [], [], table._write
+    monkeypatch.setattr(table, "_write", lambda rows: written.append(plan_of(rows)) or write(rows))
+
+    def highest(rows):
+        combined.append(column(rows, "power_mw", "power_mw"))
+        return keep_last(rows, KEY, "power_mw")
+
+    table.merge(days(spark, (0.5, 7.0)), highest)
+    untouched = written[0][written[0].index("LeftAnti") :]
+    assert "FileScan" in untouched and "- Exchange" not in untouched
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", 0)
+    table.merge(days(spark, (0.5, 8.0)), highest)
+    table.upsert(days(spark, (1, 0.0), (1.5, 9.0)), delete_where=F.col("power_mw") == 0)
+    assert combined == [[2, 7], [1, 7, 8]] and powers(table) == [1, 8, 9]
+
+
+def test_a_writer_expires_only_the_versions_that_it_made_itself(spark, lake):
+    VersionedTable(lake, "t").replace(days(spark, (0, 0.0)))
+    table = VersionedTable(lake, "t")
+    with settings(spark, {versioned.RETENTION_SETTING: 1}):
+        table.replace(days(spark, (0, 1.0), (1, 9.0)))
+        for power in (2.0, 3.0, 4.0):
+            table.replace(days(spark, (0, power)), [at(0).date()])
+    assert powers(table) == [4, 9]
+    superseded = spark.read.parquet(*table.superseded_folders())
+    assert column(superseded, "power_mw", "power_mw") == [0, 3]
+
+
 def test_a_failed_change_loses_nothing(spark, lake):
     table = VersionedTable(lake, "t")
     table.replace(days(spark, (0, 1.0)), position=0)

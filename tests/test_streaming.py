@@ -1,5 +1,8 @@
 """Streams give the batch result however they are cut, ordered or interrupted."""
 
+import os
+import time
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -19,12 +22,16 @@ from tests.support import (
     assert_same_rows,
     column,
     frame,
+    listed,
     local,
     reading,
+    rmse,
     stated,
     stop_at,
+    weather_issue,
     write_tables,
 )
+from tests.test_training import LATER_ROWS
 
 QUICK = Boosting(trees=2, depth=4)
 
@@ -70,16 +77,23 @@ def test_a_shuffled_alert_stream_stopped_mid_batch_resumes(spark, awkward_data,
     assert 0 < raised_before < monitoring.read_alerts(lake).count()
 
 
-def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, lake, tmp_path):
-    def arrive(*rows):
+@pytest.mark.parametrize("partitions", [[], ["day", "asset_id"]])
+def test_a_folder_is_followed_in_place_from_its_first_file_on(spark, lake, tmp_path, partitions):
+    folder = tmp_path / "energy_observations.parquet"
+
+    def arrive(*rows, days_old=0):
+        before = set(folder.rglob("*.parquet"))
         for row in rows:
-            one_file = frame(spark, OBSERVATIONS, [row]).coalesce(1)
-            one_file.write.mode("append").parquet(str(tmp_path / "energy_observations.parquet"))
+            one_file = frame(spark, OBSERVATIONS, [row]).withColumn("day", F.to_date("ts"))
+            one_file.coalesce(1).write.parquet(str(folder), "append", partitions)
+        for file in set(folder.rglob("*.parquet")) - before:
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
         silver = ingestion.stream_silver_upsert(spark, str(tmp_path), lake.root)
         return dict(silver.select("reading_id", "version_count").collect())
 
-    assert arrive(reading(5, 0), reading(1, 0), reading(2, 30)) == {5: 2, 2: 1}
-    assert arrive(reading(7, 30)) == {5: 2, 7: 2}
+    assert arrive(reading(5, 0)) == {5: 1}
+    assert arrive(reading(1, 0), reading(2, 30)) == {5: 2, 2: 1}
+    assert arrive(reading(7, 30), days_old=30) == {5: 2, 7: 2}
     assert VersionedTable(lake, ingestion.LIVE_SILVER).position() == 3
     assert not files.exists(spark, lake.path("landing"))
 
@@ -158,8 +172,9 @@ def test_live_advice_is_calibrated_on_outcomes_known_beforehand(spark, awkward_d
     pairs = pairs.merge(local(stated(awkward_data, "kept_readings", around)), how="left")
     warm_up_end = pairs.dropna(subset="target_power_mw").ts.quantile(0.2, "lower")
     columns = [*KEY, "wind_speed_forecast_ms", "target_power_mw"]
-    issued = pairs[pairs.ts >= warm_up_end + pd.Timedelta(days=1)]
-    assert_same_rows(advice[columns], issued[columns])
+    assert_same_rows(advice[columns], pairs[columns])
+    by_model = advice.forecast_source == "model"
+    assert by_model.equals(advice.ts >= warm_up_end + pd.Timedelta(days=1))
 
     day = advice.ts.dt.floor("D")
     for row in advice.itertuples():
@@ -176,6 +191,33 @@ def test_live_advice_is_calibrated_on_outcomes_known_beforehand(spark, awkward_d
             assert row.p10_mw == pytest.approx(max(row.p50_mw - radius, 0), abs=1e-6)
 
 
+def test_no_live_forecast_depends_on_a_later_outcome(spark, tmp_path):
+    def advice(changed_from):
+        def power(hour):
+            return 900.0 * (hour >= changed_from) + 10 * (hour % 7)
+
+        data_dir = write_tables(
+            tmp_path / str(changed_from),
+            energy_observations=[reading(h, h, power_mw=power(h)) for h in range(150)],
+            weather_forecast=[weather_issue(h, h, speed=7.5) for h in range(174)],
+        )
+        rows = dispatch.stream_live_dispatch(spark, data_dir, settings=QUICK, training_share=0.4)
+        return listed(rows, "ts", "forecast_source", "p50_mw", "conformal_radius_mw")
+
+    # The model learns from hours 0 to 50, the last of whose outcomes is measured at hour 74.
+    usual, changed = advice(999), advice(70)
+    assert {row[1:3] for row in usual[:74]} == {("physics", 1100 / 8)}
+    assert usual[:74] == changed[:74] and usual[74] != changed[74] and len(usual) == 150
+
+
+def test_streamed_nowcasts_beat_the_previous_reading_on_the_holdout(spark, small_data):
+    later = local(stated(small_data, "feature_table", LATER_ROWS))
+    held_out = later.merge(local(scoring.stream_nowcast_scoring(spark, small_data)))
+    assert len(held_out) == len(later)
+    persistence = rmse(later.power_mw, later.power_mw_lag_1)
+    assert rmse(held_out.power_mw, held_out.prediction_mw) < persistence
+
+
 def test_live_bands_cover_about_four_outcomes_in_five(spark, small_data):
     advice = local(dispatch.stream_live_dispatch(spark, small_data))
     judged = advice.dropna(subset=["target_power_mw", "conformal_radius_mw"])

@@ -9,7 +9,6 @@ from fleetwatt.models import boosting, recursive, specs
 from fleetwatt.models.boosting import BoostedModel
 from fleetwatt.models.specs import Boosting
 from fleetwatt.operators.features import feature_rows
-from fleetwatt.operators.readings import latest_readings
 from fleetwatt.plans import experiments, serving, training
 from fleetwatt.schemas import KEY, OBSERVATIONS, TARGET, WEATHER
 from fleetwatt.sources.csv_files import write_csv
@@ -20,6 +19,7 @@ from tests.support import (
     at,
     column,
     frame,
+    listed,
     local,
     reading,
     rmse,
@@ -86,6 +86,24 @@ def test_the_fit_depends_on_the_training_rows_and_the_seed_alone(spark, awkward_
     assert_same_rows(predictions(altered.repartition(3)), first, atol=0)
 
 
+def test_a_dead_gauge_is_not_taken_for_average_wind(spark):
+    speeds = [4.0, 7.0, 10.0, None] * 60
+    rows = [reading(h, h, wind_speed_ms=v, power_mw=500.0 * (v is None)) for h, v in enumerate(speeds)]
+    rows = frame(spark, OBSERVATIONS, rows)
+    gauge = ("wind_speed_ms",)
+    spec = specs.ModelSpec("gauge", gauge, QUICK, "power_mw", may_be_missing=gauge)
+    model = training.Training.on(rows, spec, QUICK).model
+    predicted = dict(model.predict(rows).select(*gauge, "prediction_mw").collect())
+    assert predicted == {4: 0, 7: 0, 10: 0, None: 500}
+    assert model.importances() == [("wind_speed_ms", 1.0)]
+
+
+def test_the_outlook_learns_from_one_reading_an_hour(spark):
+    rows = [reading(n, n / 3, power_mw=None if n == 5 else float(n)) for n in range(7)]
+    hourly = recursive.hourly_series(frame(spark, OBSERVATIONS, rows))
+    assert listed(hourly, "ts", "power_mw") == [(at(0), 2), (at(1), 4), (at(2), 6)]
+
+
 def test_the_long_schedule_is_a_session_setting(spark):
     assert boosting.settings_for(spark, specs.WIND_RESIDUAL) == Boosting()
     with settings(spark, {boosting.THOROUGH_SETTING: True}):
@@ -124,7 +142,8 @@ def test_the_physics_informed_model_beats_physics(spark, medium_data, lake):
     result = local(training.wind_physics_training(spark, medium_data, lake.root))
     assert_same_on_shared_columns(result, stated(medium_data, "wind_physics_dataset", TEST_ROWS))
     physics = rmse(result[TARGET], result.physics_wind_power_mw)
-    assert rmse(result[TARGET], result.prediction_mw) < physics
+    persistence = rmse(result[TARGET], result.power_mw)
+    assert rmse(result[TARGET], result.prediction_mw) < min(physics, persistence)
     metadata = serving.model_metadata(spark, lake.root, "wind_physics").first()
     assert metadata.physics_rmse_mw == round(physics, 3)
 
@@ -218,7 +237,7 @@ def test_rolling_forward_equals_scoring_the_predictions_as_if_they_were_readings
         {"weather_id": h, "ts": at(h), "asset_id": "WIND_A", "wind_speed_forecast_ms": speed}
         for h, speed in speeds.items()
     ]
-    silver = latest_readings(frame(spark, OBSERVATIONS, history + odd_rows))
+    silver = recursive.hourly_series(frame(spark, OBSERVATIONS, history + odd_rows))
     ranges = recursive.power_ranges(silver)
     outlook = recursive.roll_forward(model, silver, ranges, frame(spark, WEATHER, issues), hours=8)
     assert column(outlook, "has_forecast", "ts") == [h != 33 for h in range(30, 38)]
@@ -235,7 +254,9 @@ def test_rolling_forward_equals_scoring_the_predictions_as_if_they_were_readings
 
 
 @pytest.mark.parametrize("fleet", ["small_data", "medium_data"])
-def test_the_hourly_outlook_beats_persistence_on_a_held_out_day(spark, request, fleet, tmp_path):
+def test_the_hourly_outlook_beats_persistence_on_a_held_out_day(
+    spark, request, fleet, tmp_path, lake
+):
     data_dir = request.getfixturevalue(fleet)
     readings = stated(data_dir, "kept_readings")
     last_seen = readings.ts.max().floor("h") - pd.Timedelta(hours=24)
@@ -244,8 +265,12 @@ def test_the_hourly_outlook_beats_persistence_on_a_held_out_day(spark, request,
     past.write.parquet(str(tmp_path / "energy_observations.parquet"))
     read_table(spark, data_dir, WEATHER).write.parquet(str(tmp_path / "weather_forecast.parquet"))
 
-    outlook = local(serving.recursive_hourly_forecast(spark, str(tmp_path)))
+    outlook = local(serving.recursive_hourly_forecast(spark, str(tmp_path), lake.root))
     assert set(outlook.groupby("asset_id").size()) == {24}
+    report = spark.read.json(lake.path(serving.ASSETS_WITHOUT_OUTLOOK), "asset_id string")
+    reporting = set(readings.asset_id[readings.ts <= last_seen])
+    assert set(column(report, "asset_id")) == reporting - set(outlook.asset_id)
+    assert training.is_published(lake, specs.ROLLING_NOWCAST)
     actual = local(readings[[*KEY, "power_mw"]])
     origin = actual.rename(columns={"ts": "origin_ts", "power_mw": "last_power"})
     known = outlook.merge(actual).merge(origin).dropna()

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from fleetwatt import cli
-from fleetwatt.errors import MissingInputError, NoUsableRowsError
+from fleetwatt.errors import MissingInputError
 from fleetwatt.plans import ingestion, training, workflows
 from fleetwatt.schemas import ASSETS, WEATHER
 from fleetwatt.sources.tables import read_table
@@ -13,6 +13,8 @@ from tests.support import assert_same_rows, local, reading, stated, stop_at, wri
 from tests.test_asset_models import OWN_LATER_ROWS
 from tests.test_training import LATER_ROWS, TEST_ROWS
 
+pytestmark = pytest.mark.usefixtures("few_trees")
+
 
 def as_input(folder, **tables):
     """A data folder whose tables hold the rows of the given DataFrames."""
@@ -20,12 +22,19 @@ def as_input(folder, **tables):
     return write_tables(folder, **listed)
 
 
+def unfinished(lake):
+    report = lake.spark.read.json(lake.path(workflows.UNFINISHED_JOBS), "job string, status string")
+    return dict(report.collect())
+
+
 def test_deliveries_become_served_nowcasts_despite_a_stop(spark, small_data, lake):
     with stop_at("models/nowcast/_SUCCESS"):
         workflows.ingest_to_nowcast_run(spark, small_data, lake.root)
-    silver_files = lake.read(ingestion.SILVER).inputFiles()
+    silver_files = lake.read(ingestion.DELIVERED_SILVER).inputFiles()
+    spark.sql("DROP TABLE silver_energy")
     served = local(workflows.ingest_to_nowcast_run(spark, small_data, lake.root))
-    assert lake.read(ingestion.SILVER).inputFiles() == silver_files
+    assert spark.catalog.tableExists("silver_energy")
+    assert lake.read(ingestion.DELIVERED_SILVER).inputFiles() == silver_files
 
     tail = local(lake.read(training.NOWCAST_TABLE)).sort_values(["asset_id", "ts"]).tail(25)
     assert_same_rows(served, tail.assign(row_no=range(1, 26)))
@@ -56,9 +65,19 @@ def test_the_full_run_builds_every_product_from_valid_batches(spark, small_data,
     finished = {path.name for path in Path(lake.path("_finished")).glob("[a-z]*")}
     wind_jobs = {stage.job for stage in workflows.BRANCHES[-1]}
     assert finished == set(workflows.PLATFORM_STAGES) - wind_jobs
+    assert unfinished(lake) == dict.fromkeys(wind_jobs, "stopped") | {
+        "wind_residual_training": "failed"
+    }
+
     nowcast_files = lake.read(training.NOWCAST_TABLE).inputFiles()
+    Path(lake.path("models/day_ahead/_SUCCESS")).unlink()
+    spark.sql("DROP VIEW fct_asset_hourly")
+    spark.sql("DROP TABLE silver_observations")
     listing = workflows.platform_full_run(spark, small_data, lake.root).collect()
     assert lake.read(training.NOWCAST_TABLE).inputFiles() == nowcast_files
+    assert lake.has("models/day_ahead") and not unfinished(lake)
+    facts = spark.newSession().table("fct_asset_hourly")
+    assert_same_rows(facts, lake.read(ingestion.HOURLY_FACTS))
 
     valid = as_input(
         tmp_path / "valid",
@@ -95,13 +114,18 @@ def test_a_named_job_needs_its_input_and_reruns_when_that_changes(spark, lake, t
         workflows.platform_full_run(spark, data_dir, lake.root, "gold_plating")
 
 
-def test_a_fleet_too_young_to_train_on_still_gets_its_layers(spark, tmp_path, caplog):
-    data_dir = write_tables(tmp_path, energy_observations=[reading(1, 0)])
-    listing = workflows.platform_full_run(spark, data_dir).collect()
-    filled = {row.job for row in listing if row.row_count}
+def test_a_fleet_too_young_to_train_on_gets_its_layers_and_no_placeholder(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path / "in", energy_observations=[reading(1, 0)])
+    listing = workflows.platform_full_run(spark, data_dir, lake.root).collect()
+    filled = {"bronze_landing", "silver_observations", "asset_hourly_mart"}
     assert len(listing) == 12
-    assert filled == {"bronze_landing", "silver_observations", "asset_hourly_mart"}
-    assert "nowcast_training has nothing to publish" in caplog.text
+    assert {row.job for row in listing if row[1:] != (0, None)} == filled
+    assert [path.name for path in Path(lake.path("gold")).iterdir()] == ["fct_asset_hourly"]
+    assert not Path(lake.path("models")).exists()
+    assert unfinished(lake) == {
+        job: "failed" if job.endswith("_training") else "stopped"
+        for job in workflows.PLATFORM_STAGES.keys() - filled
+    }
 
 
 def test_a_wholly_rejected_feed_leaves_published_tables_alone(spark, lake, tmp_path):
@@ -109,9 +133,12 @@ def test_a_wholly_rejected_feed_leaves_published_tables_alone(spark, lake, tmp_p
     for stage in workflows.LAYER_STAGES:
         stage.run(data_dir, lake)
     write_tables(tmp_path / "in", energy_observations=[reading(2, 1, cloud_cover=7.0)])
-    with pytest.raises(NoUsableRowsError, match=ingestion.BRONZE):
-        workflows.platform_full_run(spark, data_dir, lake.root)
-    assert lake.count(ingestion.SILVER) == 1
+    listing = workflows.platform_full_run(spark, data_dir, lake.root).collect()
+    assert {row[1:] for row in listing} == {(0, None)}
+    assert [job for job, status in unfinished(lake).items() if status == "failed"] == [
+        "bronze_landing"
+    ]
+    assert lake.count(ingestion.BRONZE) == lake.count(ingestion.SILVER) == 1
 
 
 def test_the_full_run_checks_all_inputs_before_it_writes(spark, lake, tmp_path):
