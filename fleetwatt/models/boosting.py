@@ -78,9 +78,9 @@ class BoostedModel:
 
 
 def settings_for(spark: SparkSession, spec: ModelSpec) -> Boosting:
-    """The short default schedule, or the spec's long one if the session asks for that."""
+    """The spec's default schedule, or its long one if the session asks for that."""
     thorough = spark.conf.get(THOROUGH_SETTING, "false").lower() == "true"
-    return spec.thorough if thorough else Boosting()
+    return spec.thorough if thorough else spec.default
 
 
 def fit(rows: DataFrame, spec: ModelSpec, *candidates: Boosting) -> tuple[list[BoostedModel], int]:

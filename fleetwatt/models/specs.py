@@ -15,12 +15,13 @@ class Boosting:
     """Settings of a squared-error boosted-tree fit.
 
     ``learning_rate`` is the share of the remaining error that each further tree corrects. Every
-    level of every tree is a pass over the data, so the default is a few trees with a large step.
+    level of every tree is a pass over the data, so the default stops where doubling the trees
+    lowers a fleet model's validation error by less than one percent.
     """
 
-    trees: int = 8
+    trees: int = 40
     depth: int = 6
-    learning_rate: float = 0.6
+    learning_rate: float = 0.3
     row_share: float = 0.85
     feature_share: float = 0.85
     min_leaf_rows: int = 20
@@ -30,7 +31,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A model's inputs and label. ``thorough`` is its long schedule of small steps."""
+    """A model's inputs and label. ``thorough`` is a longer schedule than the ``default``."""
 
     name: str
     features: tuple[str, ...]
@@ -38,6 +39,7 @@ class ModelSpec:
     label: str = TARGET
     horizon_hours: int = HORIZON_HOURS
     may_be_missing: tuple[str, ...] = ()
+    default: Boosting = Boosting()
 
 
 _CALENDAR = ("hour", "dayofweek")
@@ -54,6 +56,8 @@ _WIND_COMMON = (
     *_MARKET,
 )
 _DAY_AHEAD_SCHEDULE = Boosting(trees=500, learning_rate=0.05)
+# Given the power curve, a few trees learn what is left, and more raise the validation error.
+_AFTER_PHYSICS = Boosting(trees=10)
 
 NOWCAST = ModelSpec(
     "nowcast",
@@ -72,12 +76,14 @@ WIND_PHYSICS = ModelSpec(
     "wind_physics",
     (*_WIND_COMMON, "physics_wind_power_mw"),
     Boosting(trees=600, learning_rate=0.04, feature_share=0.9),
+    default=_AFTER_PHYSICS,
 )
 WIND_RESIDUAL = ModelSpec(
     "wind_residual",
     (*_WIND_COMMON, "physics_forecast_mw", "wind_speed_squared", "wind_speed_cubed"),
     Boosting(trees=700, depth=5, learning_rate=0.035, feature_share=0.9, min_leaf_rows=5),
     label="physics_residual_mw",
+    default=_AFTER_PHYSICS,
 )
 # Corrects physics from the current reading alone, so that a stream needs no history to apply it.
 LIVE_WIND = ModelSpec(
@@ -86,6 +92,7 @@ LIVE_WIND = ModelSpec(
     WIND_RESIDUAL.thorough,
     label="physics_residual_mw",
     may_be_missing=("temperature_forecast_c", "cloud_cover_forecast", POWER),
+    default=_AFTER_PHYSICS,
 )
 # Sees only what had arrived a day before the delivery hour, any of which may be nothing.
 _KNOWN_AT_CUTOFF = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.errors import NoUsableRowsError
 from fleetwatt.functions import accuracy, utc
+from fleetwatt.models.boosting import settings_for
 from fleetwatt.models.specs import DAY_AHEAD, Boosting
 from fleetwatt.operators.reporting import require_rows
 from fleetwatt.operators.splits import is_test, is_train, split_fleet
@@ -24,14 +25,6 @@ from fleetwatt.sources.scratch import scratch_scope
 
 BACKTEST_TABLE = "gold/backtest_predictions"
 
-# The default settings, and three that spend about as many passes on shallower or deeper trees.
-CANDIDATES = (
-    Boosting(),
-    Boosting(trees=10, depth=4, learning_rate=0.8),
-    Boosting(trees=6, depth=7, learning_rate=0.6, min_leaf_rows=50),
-    Boosting(trees=4, depth=8, learning_rate=0.5, min_leaf_rows=100),
-)
-
 
 @scratch_scope()
 def day_ahead_feature_importance(
@@ -94,13 +87,15 @@ def model_settings_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    candidates: Sequence[Boosting] = CANDIDATES,
+    candidates: Sequence[Boosting] | None = None,
 ) -> DataFrame:
     """Choose the day-ahead model's settings on a validation period, and publish the winner.
 
     The training period is itself split by time. The holdout is touched only once the choice is
-    made, by the winner refitted on the whole training period.
+    made, by the winner refitted on the whole training period. By default the candidates are the
+    session's schedule and three with a quarter, half and twice as many trees.
     """
+    candidates = candidates or _variations(settings_for(spark, DAY_AHEAD))
     rows = day_ahead_dataset(spark, data_dir)
     train, test = rows.where(is_train()), rows.where(is_test())
     inner = split_fleet(train)
@@ -128,3 +123,13 @@ def model_settings_search(
         "candidate int, settings string, fit_rows long, validation_rows long,"
         " validation_rmse_mw double, chosen boolean, test_rmse_mw double",
     )
+
+
+def _variations(usual: Boosting) -> list[Boosting]:
+    trees, depth, rate = usual.trees, usual.depth, usual.learning_rate
+    return [
+        usual,
+        replace(usual, trees=max(trees // 4, 1), learning_rate=2 * rate),
+        replace(usual, trees=max(trees // 2, 1), depth=depth + 2, min_leaf_rows=50),
+        replace(usual, trees=2 * trees, depth=depth - 2),
+    ]

@@ -87,8 +87,8 @@ def test_the_fit_depends_on_the_training_rows_and_the_seed_alone(spark, awkward_
 
 
 def test_a_dead_gauge_is_not_taken_for_average_wind(spark):
-    speeds = [4.0, 7.0, 10.0, None] * 60
-    rows = [reading(h, h, wind_speed_ms=v, power_mw=500.0 * (v is None)) for h, v in enumerate(speeds)]
+    speeds = enumerate([4.0, 7.0, 10.0, None] * 60)
+    rows = [reading(h, h, wind_speed_ms=v, power_mw=500.0 * (v is None)) for h, v in speeds]
     rows = frame(spark, OBSERVATIONS, rows)
     gauge = ("wind_speed_ms",)
     spec = specs.ModelSpec("gauge", gauge, QUICK, "power_mw", may_be_missing=gauge)
@@ -105,7 +105,7 @@ def test_the_outlook_learns_from_one_reading_an_hour(spark):
 
 
 def test_the_long_schedule_is_a_session_setting(spark):
-    assert boosting.settings_for(spark, specs.WIND_RESIDUAL) == Boosting()
+    assert boosting.settings_for(spark, specs.WIND_RESIDUAL) == specs.WIND_RESIDUAL.default
     with settings(spark, {boosting.THOROUGH_SETTING: True}):
         assert boosting.settings_for(spark, specs.WIND_RESIDUAL).trees == 700
 
