@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -62,11 +63,11 @@ _JOB_MODULES = (
 _OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the job modules' public functions from a session to a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -76,12 +77,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="fleetwatt", description="Run one Fleetwatt job.")
     parser.add_argument("--web-ui", action="store_true", help="turn Spark's web page on")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -100,14 +101,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run a job, then save or show its result. Returns the process's exit code."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, save, web_ui = (options.pop(option) for option in ("command", "save", "web_ui"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetwatt").setLevel(logging.INFO)
     try:
-        result = jobs()[name](build_session(f"fleetwatt {name}", web_ui), **options)
+        result = jobs(modules)[name](build_session(f"fleetwatt {name}", web_ui), **options)
     except FleetwattError as failure:
         print(f"fleetwatt: {failure}", file=sys.stderr)
         return 1

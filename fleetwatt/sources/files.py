@@ -55,6 +55,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(hadoop_path).isDirectory()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def count_inputs(rows: DataFrame) -> int:
     """How many files Spark has listed for a scan, empty ones included."""
     return len(rows._jdf.inputFiles())

@@ -8,8 +8,8 @@ effect when a small commit file names that folder for the dates it replaces::
     <table>/_commits/0000000007.json
 
 There is one writer per table. Superseded folders are left in place for readers still using them.
-With ``spark.fleetwatt.retainedVersions`` set, a writer removes the folders that it wrote itself once
-that many further commits have passed. It never removes those of earlier runs.
+With ``spark.fleetwatt.retainedVersions`` set, a writer removes the folders that it wrote itself
+once that many further commits have passed. It never removes those of earlier runs.
 """
 
 from __future__ import annotations
