@@ -18,6 +18,7 @@ from fleetwatt.llm.words import places_in
 # A rule is stored as two symbols and a length, so that rarer pairs would save nothing.
 MIN_USES = 4
 _MAX_NARROW_TERMINALS = 48_000
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,9 @@ def _replace_pairs(
     keys = wide[:-1] | wide[1:] << 8 * sequence.itemsize
     pairs, counts = np.unique(keys, return_counts=True)
     frequent = np.flatnonzero(counts >= MIN_USES)
-    pairs = pairs[frequent[np.argsort(-counts[frequent], kind="stable")[:max_pairs]]]
+    pairs, counts = pairs[frequent], counts[frequent]
+    # Ties go by a hash: along ids that merely count up, every pair would wait for its neighbour.
+    pairs = pairs[np.lexsort((_scrambled(pairs), -counts))[:max_pairs]]
     ranks = places_in(pa.array(keys), pa.array(pairs))
     places = _disjoint_places(ranks)
     ranks = ranks.take(places)
@@ -99,6 +102,11 @@ def _replace_pairs(
     return rewritten.compress(stays), pairs[worthwhile].view(sequence.dtype).reshape(-1, 2)
 
 
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    mixed = keys.astype(np.uint64) * _GOLDEN_RATIO
+    return (mixed ^ mixed >> 32) * _GOLDEN_RATIO
+
+
 def _disjoint_places(ranks: np.ndarray) -> np.ndarray:
     """Places of ranked pairs (not -1) that share no symbol. The lower rank beats a neighbour."""
     free = ranks >= 0
