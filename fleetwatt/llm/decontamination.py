@@ -34,6 +34,7 @@ class Criteria:
     of the answer, is the share of its words that lie in runs of ``run_words`` words which the
     passage has too. Both must reach ``joint_overlap``, or one alone must reach ``lone_overlap``
     with ``lone_words`` words or more, so that a leaked question counts but a short answer doesn't.
+    Fewer than ``min_words`` in all are a common phrase and no evidence, even if they are an item.
     """
 
     min_score: float = 0.4
@@ -41,6 +42,7 @@ class Criteria:
     joint_overlap: float = 0.5
     lone_overlap: float = 0.8
     lone_words: int = 8
+    min_words: int = 5
 
     def __post_init__(self):
         if not 0 < self.min_score <= 1:
@@ -55,7 +57,8 @@ class Criteria:
         found = [_words_in_shared_runs(part, passage, self.run_words) for part in parts]
         shares = [n / len(part) if part else 1.0 for n, part in zip(found, parts)]
         alone = any(n >= self.lone_words and s >= self.lone_overlap for n, s in zip(found, shares))
-        return shares if alone or min(shares) >= self.joint_overlap else None
+        jointly = min(shares) >= self.joint_overlap and sum(found) >= self.min_words
+        return shares if alone or jointly else None
 
 
 def benchmark_items(
@@ -68,7 +71,7 @@ def benchmark_items(
     """Test items as ``item_id``, their case-folded ``words``, and how many are the question's.
 
     Without ``answer_col`` an item is a completion task: the first half of its words is the
-    question and the rest the answer. Items without words are left out, and repeated rows count once.
+    question and the rest the answer. Items without words are left out, and repeats count once.
     """
     answer = named(answer_col) if answer_col else F.lit("")
     rows = benchmark.select(named(id_col), named(question_col), answer).toDF("item_id", "q", "a")
@@ -79,8 +82,8 @@ def benchmark_items(
     rows = map_texts(rows.distinct(), "q", rows.columns, "q array<string>", split)
     rows = map_texts(rows, "a", rows.columns, "a array<string>", split)
     n_question = F.size("q") if answer_col else F.ceil(F.size("q") / 2)
-    items = rows.select("item_id", F.concat("q", "a").alias("words"), n_question.alias("n_question"))
-    return items.where(F.size("words") > 0)
+    items = rows.select("item_id", F.concat("q", "a"), n_question)
+    return items.toDF("item_id", "words", "n_question").where(F.size("words") > 0)
 
 
 def find_contamination(

@@ -16,10 +16,11 @@ from tests.llm.corpus import docs_of, sample
 
 # Test items made up for these tests.
 ITEMS = [
-    (1, "Which river flows through the old capital before it reaches the northern sea?", "The Ouse"),
+    (1, "Which river flows through the old capital before it reaches the cold sea?", "The Ouse"),
     (2, "Warum heißt die größte Straße der Stadt nach einem längst vergessenen Müller?", None),
     (3, "Name the process.", "Green plants turn sunlight, water and carbon dioxide into sugar."),
     (4, None, " ?! "),
+    (5, "the", "filler7"),
 ]
 FILLER = " ".join(f"filler{number} the" for number in range(150)).split()
 
@@ -40,8 +41,9 @@ def exhaustive_scores(items, queries, idf):
     for number, item in enumerate(items):
         damping = bm25.K1 * (1 - bm25.B + bm25.B * len(item) / mean_length)
         weights = {t: idf[t] * n * (bm25.K1 + 1) / (n + damping) for t, n in Counter(item).items()}
+        own_score = sum(weights.values())
         for query, terms in enumerate(queries):
-            scores[query, number] = sum(weights.get(t, 0) for t in set(terms)) / sum(weights.values())
+            scores[query, number] = sum(weights.get(t, 0) for t in set(terms)) / own_score
     return scores
 
 
