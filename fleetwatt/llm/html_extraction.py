@@ -20,15 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.llm.batches import Batches, map_batches, map_texts, named, text_of
-from fleetwatt.llm.markup import FURNITURE, INLINE_TAGS, LINK_TEXT, TEXT, Token, tokenize
+from fleetwatt.llm.markup import (
+    INLINE_TAGS,
+    LINK_TEXT,
+    PROSE_TAGS,
+    STRAY_TEXT,
+    TEXT,
+    WORD_KINDS,
+    Token,
+    tokenize,
+)
 
 UNMARKED, INSIDE, OUTSIDE = "unmarked", "inside", "outside"
-_PROSE_TAGS = INLINE_TAGS | frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 # The chances of being content that hold until labelled pages say otherwise.
 _PRIOR_BY_SIDE = {INSIDE: 0.99, OUTSIDE: 0.01}
-_PRIOR_BY_KIND = {TEXT: 0.9, LINK_TEXT: 0.2, FURNITURE: 0.05} | dict.fromkeys(_PROSE_TAGS, 0.8)
+_PRIOR_BY_KIND = {TEXT: 0.9, STRAY_TEXT: 0.3, LINK_TEXT: 0.2}
+_PRIOR_BY_KIND |= dict.fromkeys([*INLINE_TAGS, *PROSE_TAGS, "br"], 0.8)
 _PRIOR_OF_OTHER_TAGS = 0.05
-# No word is surer than this, so that a few words of boilerplate never outweigh the tags before them.
+# No word is surer than this, so that a few words of boilerplate can't outweigh a wall of tags.
 _MAX_WORD_CHANCE = 0.9
 _DRAWS = 1 << 53
 
@@ -44,7 +53,7 @@ class TokenWeights:
         prior = _PRIOR_BY_KIND.get(kind.lstrip("/"), _PRIOR_OF_OTHER_TAGS)
         content, seen = self.counts.get((side, kind), (0, 0))
         chance = (content + _PRIOR_BY_SIDE.get(side, prior)) / (seen + 1)
-        if kind in (TEXT, LINK_TEXT):
+        if kind in WORD_KINDS:
             return -math.log1p(-min(chance, _MAX_WORD_CHANCE))
         return math.log(chance)
 
@@ -135,7 +144,7 @@ def _sides(tokens: list[Token]) -> list[str]:
     """Each token's side of the innermost article element that holds most words of all of them."""
     words: Counter[int] = Counter()
     for token in tokens:
-        if token.kind == TEXT:
+        if token.kind in (TEXT, STRAY_TEXT):
             for article in token.articles:
                 words[article] += token.n_words
     most = max(words.values(), default=0)

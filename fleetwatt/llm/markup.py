@@ -9,13 +9,17 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-TEXT, LINK_TEXT, FURNITURE = "#text", "#link", "#furniture"
+TEXT, LINK_TEXT, STRAY_TEXT, FURNITURE = "#text", "#link", "#stray", "#furniture"
+WORD_KINDS = (TEXT, LINK_TEXT, STRAY_TEXT)
 
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNPARSED_TAGS = "script style title textarea noscript iframe template".split()
 _ARTICLE_TAGS = frozenset(["article", "main"])
 # Elements, ARIA roles and words in class or id that mark what surrounds an article.
@@ -41,13 +45,14 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_UNPARSED_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNPARSED_TAGS}
+_UNPARSED_ENDS = {tag: re.compile(rf"(?i)</{tag}\b[^>]*+>?|\Z") for tag in _UNPARSED_TAGS}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
 
 class Token(NamedTuple):
-    """A tag (``p``, ``/p``), a run of ``TEXT`` or ``LINK_TEXT``, or a whole piece of ``FURNITURE``.
+    """A tag (``p``, ``/p``), a run of words, or a whole piece of ``FURNITURE``.
 
+    Words are ``STRAY_TEXT`` if they stand loose on a page that keeps most words in paragraphs.
     ``articles`` numbers the ``<article>`` and ``<main>`` elements around it.
     """
 
@@ -60,7 +65,7 @@ class Token(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    in_link: bool = False
+    words: str = STRAY_TEXT
     furniture: frozenset[str] = frozenset()
     articles: tuple[int, ...] = ()
 
@@ -83,8 +88,7 @@ def tokenize(page: str) -> list[Token]:
         around = stack[-1]
         if text and not around.furniture:
             text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
-            kind = LINK_TEXT if around.in_link else TEXT
-            tokens.append(Token(kind, text, len(text.split()), False, around.articles))
+            tokens.append(Token(around.words, text, len(text.split()), False, around.articles))
         if not tag:
             continue
         if slash and depths[tag] or not slash and tag == around.tag and tag in _CLOSED_BY_ITS_LIKE:
@@ -96,7 +100,15 @@ def tokenize(page: str) -> list[Token]:
             kind = FURNITURE if stack[-1].furniture else kind
         if not parent.furniture or not stack[-1].furniture:
             tokens.append(Token(kind, "", 0, tag not in INLINE_TAGS, parent.articles))
-    return tokens
+    return _with_usual_text(tokens)
+
+
+def _with_usual_text(tokens: list[Token]) -> list[Token]:
+    """On a page that has most words outside paragraphs, such words are nothing unusual."""
+    stray, usual = (sum(t.n_words for t in tokens if t.kind == kind) for kind in (STRAY_TEXT, TEXT))
+    if usual > stray:
+        return tokens
+    return [token._replace(kind=TEXT) if token.kind == STRAY_TEXT else token for token in tokens]
 
 
 def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
@@ -121,7 +133,10 @@ def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Elemen
         articles = (*articles[-3:], number)
     elif tag == "header" and articles:
         furniture = parent.furniture
-    return _Element(tag, parent.in_link or tag == "a", furniture, articles)
+    words = LINK_TEXT if tag == "a" else parent.words
+    if words == STRAY_TEXT and (tag in PROSE_TAGS or tag == "li"):
+        words = TEXT
+    return _Element(tag, words, furniture, articles)
 
 
 @lru_cache(maxsize=4096)

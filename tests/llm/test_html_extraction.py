@@ -15,7 +15,7 @@ from fleetwatt.llm.html_extraction import (
     extract_text,
     fit_weights,
 )
-from fleetwatt.llm.markup import LINK_TEXT, TEXT
+from fleetwatt.llm.markup import WORD_KINDS
 from tests.llm.corpus import by_id, docs_of, sample
 
 # All pages in these tests are made up.
@@ -48,7 +48,7 @@ def test_the_scan_finds_the_highest_total(scores):
 
 def test_words_score_above_zero_and_tags_below(weights):
     for side, kind in [*weights.counts, (UNMARKED, "unseen")]:
-        assert (weights.score(side, kind) > 0) == (kind in (TEXT, LINK_TEXT))
+        assert (weights.score(side, kind) > 0) == (kind in WORD_KINDS)
     assert weights.score(UNMARKED, "p") > TokenWeights().score(UNMARKED, "p")
     assert weights.score(UNMARKED, "body") < TokenWeights().score(UNMARKED, "body")
 
@@ -59,13 +59,13 @@ def test_words_score_above_zero_and_tags_below(weights):
         f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><div>Imprint</div>{LINKS}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>(c) Example</table>",
         f"<div class='cookieNotice'>{CHATTER}</div><div id=text>{BODY}</div><aside>{CHATTER}",
-        f"<main><article>{BODY}</article><div id=comments><article>{CHATTER}</article></div></main>",
+        f"<main><article>{BODY}</article><div id=comments><article>{CHATTER}</article></main>",
         f"<div>{CHATTER}</div><article>{BODY}</article><article><p>A teaser for another story.",
         f"<body class='has-sidebar'><form><nav>{LINKS}<article>{BODY}</article></form>",
         "<article><header><h1>New turbine</h1></header>"
         f"<p>{FIRST}<div class='ad-slot'>{CHATTER}{LINKS}</div><p>{SECOND}"
         f"<form><label>Your mail<input></form><p>More soon.<footer>Filed under wind</footer>",
-        f"<SCRIPT>a = '<p>{CHATTER}'</SCRIPT><!-- <p>{CHATTER} --><div title='a > b'>{BODY}<a href=",
+        f"<SCRIPT>a='<p>{CHATTER}'</SCRIPT><!--<p>{CHATTER}--><div title='a > b'>{BODY}<a href=",
     ],
 )
 def test_the_article_is_found_in_other_layouts(weights, page):
@@ -92,11 +92,12 @@ def test_held_out_pages_are_extracted_even_without_their_markers(weights, medium
     found = expected = shared = 0
     for page in pages:
         anonymous = re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
-        lines, wanted = (set(t.split("\n")) for t in (weights.main_text(anonymous), article_of(page)))
+        lines = set(weights.main_text(anonymous).split("\n"))
+        wanted = set(article_of(page).split("\n"))
         found += sum(map(len, lines))
         expected += sum(map(len, wanted))
         shared += sum(map(len, lines & wanted))
-    assert shared / expected > 0.99 and shared / found > 0.93
+    assert shared / expected > 0.99 and shared / found > 0.99
 
 
 def test_the_job_extracts_every_page(spark, medium_data):
