@@ -14,15 +14,16 @@ from fleetwatt.errors import MissingInputError
 from fleetwatt.llm import recipes
 from fleetwatt.llm.decontamination import benchmark_items, find_contamination
 from fleetwatt.llm.html_extraction import extract_text, fit_weights
+from fleetwatt.llm.imatch import build_lexicon, with_fingerprints
 from fleetwatt.llm.language_id import LanguageIdentifier, fit_languages
 from fleetwatt.llm.language_model import train_language_model
 from fleetwatt.llm.license_templates import PHRASE
 from fleetwatt.llm.licenses import joined_labels, scan_licenses
 from fleetwatt.llm.mixing import mix
 from fleetwatt.llm.simhash import near_duplicate_groups
+from fleetwatt.llm.tables import read
 from fleetwatt.llm.token_counts import count_tokens
 from fleetwatt.llm.token_shards import read_documents, write_corpus
-from fleetwatt.sources import files
 from fleetwatt.sources.scratch import new_folder
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -91,6 +92,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its I-Match fingerprint, over a lexicon drawn from all of them."""
+    docs = read(spark, data_dir, "documents")
+    return with_fingerprints(docs, build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model that has learned from six sevenths of them."""
     docs = read(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, folds=7))
@@ -126,11 +133,6 @@ def export_and_verify(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A Parquet table of the data folder."""
-    return spark.read.parquet(files.join(data_dir, f"{table}.parquet"))
-
-
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one fold of its id's CRC-32. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
 from fleetwatt.llm import imatch, jobs
-from tests.llm.corpus import docs_of
+from tests.llm.corpus import by_id, docs_of, sample
 
 
 def terms_of(text):
@@ -40,7 +40,8 @@ def test_the_lexicon_is_the_band_of_all_documents(lexicon, band):
 
 
 def test_the_first_digest_hashes_the_sorted_terms_in_the_band(spark, corpus_data, lexicon, band):
-    for row in imatch.with_fingerprints(jobs.read(spark, corpus_data, "documents"), lexicon).collect():
+    docs = jobs.read(spark, corpus_data, "documents")
+    for row in imatch.with_fingerprints(docs, lexicon).collect():
         terms = terms_of(row.text)
         hashes = sorted(map(xxh3_64_intdigest, terms & band if len(terms & band) >= 5 else terms))
         digest = xxh3_64_hexdigest(struct.pack(f"<{len(hashes)}Q", *hashes)) if hashes else ""
@@ -70,6 +71,12 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, lexicon, documen
     assert Counter(sent.collect()) == Counter(joined.collect())
 
 
+def test_the_job_gives_copies_one_fingerprint_and_most_texts_their_own(spark, medium_data):
+    prints = by_id(jobs.document_fingerprints(spark, medium_data))
+    pairs = {(doc["text"], prints[doc["doc_id"]][1]) for doc in sample(medium_data, "documents")}
+    assert len(dict(pairs)) == len(pairs) < 1.05 * len(set(dict(pairs).values()))
+
+
 def test_an_empty_table_has_an_empty_lexicon(spark):
     lexicon = imatch.build_lexicon(docs_of(spark, []))
     assert lexicon.size == 0
