@@ -1,4 +1,4 @@
 """Operators that turn raw documents into training data for language models.
 
-Nothing else in the library depends on this package. ``jobs`` applies the operators to a data folder.
+Nothing else in the library depends on them. ``jobs`` applies them to a data folder.
 """

@@ -129,7 +129,8 @@ def with_fingerprints(
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of equal digests among the subsets in which either fingerprint has one."""
-    pairs = F.arrays_zip(F.split(first, _SEPARATOR).alias("a"), F.split(second, _SEPARATOR).alias("b"))
+    a, b = (F.split(fingerprint, _SEPARATOR) for fingerprint in (first, second))
+    pairs = F.arrays_zip(a.alias("a"), b.alias("b"))
     present = F.filter(pairs, lambda pair: (pair["a"] != "") | (pair["b"] != ""))
     equal = F.filter(present, lambda pair: pair["a"] == pair["b"])
     return F.when(first == second, 1.0).otherwise(F.try_divide(F.size(equal), F.size(present)))
@@ -155,17 +156,18 @@ def _with_joined_fingerprint(
     def fingerprint(texts: pa.Array, terms: pa.Array) -> pa.Array:
         return digester.fingerprints(texts, terms.flatten())
 
+    def split(texts: pa.StringArray) -> list:
+        return [folded_words(texts).as_lists()]
+
     key = F.sha2(text_of(text_col), 256).alias("key")
     texts = rows.select(key, text_of(text_col).alias("text")).distinct()
-    words = map_texts(
-        texts, "text", ["key"], "words array<string>", lambda batch: [folded_words(batch).as_lists()]
-    )
+    words = map_texts(texts, "text", ["key"], "words array<string>", split)
     terms = words.select("key", F.explode(F.array_distinct("words")).alias("term"))
     in_band = terms.join(lexicon.terms, "term", "left_semi")
     lists = in_band.groupBy("key").agg(F.collect_list("term").alias("terms"))
-    prints = texts.join(lists, "key", "left").select("key", fingerprint("text", "terms").alias("fp"))
-    joined = rows.select(key, F.struct("*").alias("row")).join(prints, "key")
-    return joined.select(F.col("row").withField(name, F.col("fp")).alias("row")).select("row.*")
+    prints = texts.join(lists, "key", "left").select("key", fingerprint("text", "terms"))
+    joined = rows.select(key, F.struct("*").alias("row")).join(prints.toDF("key", "print"), "key")
+    return joined.select(F.col("row").withField(name, F.col("print")).alias("row")).select("row.*")
 
 
 def _distinct_terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:

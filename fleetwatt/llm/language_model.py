@@ -97,7 +97,8 @@ class LanguageModel:
             passed.select("row", F.explode("tail").alias("word"))
             .join(self.word_counts, "word")
             .groupBy("row")
-            .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("n") + 1)).alias("tail_logs"))
+            .agg(F.count("*"), F.sum(F.log10(F.col("n") + 1)))
+            .toDF("row", "tail_known", "tail_logs")
         )
         scored = passed.withColumn("tail", F.size("tail")).join(tails, "row", "left")
 
@@ -166,8 +167,8 @@ def _head_of(word_counts: DataFrame, head_words: int, emitted_words: int) -> Voc
     """
     spectrum = word_counts.groupBy("n").count().orderBy(F.desc("n")).take(head_words + 1)
     totals = np.cumsum([row["count"] for row in spectrum])
-    too_low = max((row["n"] for row, total in zip(spectrum, totals) if total > head_words), default=0)
-    head = word_counts.where(F.col("n") > too_low).toArrow()
+    too_low = [row["n"] for row, total in zip(spectrum, totals) if total > head_words]
+    head = word_counts.where(F.col("n") > max(too_low, default=0)).toArrow()
     head = head.sort_by([("n", "descending"), ("word", "ascending")])
     counts = head["n"].to_numpy()
     n_emitted = min(emitted_words, int((counts > 1).sum()))

@@ -173,7 +173,9 @@ def _share_out(children: DataFrame) -> DataFrame:
     return shared.select("path", (F.col("floor") + rounds_up.cast("long")).alias("quota"))
 
 
-def _prefix_ends(sizes: DataFrame, leaves: DataFrame, recipe: Recipe, bucket_rows: int) -> DataFrame:
+def _prefix_ends(
+    sizes: DataFrame, leaves: DataFrame, recipe: Recipe, bucket_rows: int
+) -> DataFrame:
     """For each leaf with a quota, the epoch and the draw at which it ends, and the part left then.
 
     The draws of that epoch are cut into ranges. Their totals tell the range in which the quota

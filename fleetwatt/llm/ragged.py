@@ -26,7 +26,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct integers in ascending order, found by sorting, which suits mostly unique ones."""
+    """The distinct integers in ascending order. Sorting beats hashing where few repeat."""
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]
 

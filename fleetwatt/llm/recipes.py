@@ -20,7 +20,8 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 
 def domain() -> Column:
     """The domain of a document's ``source``."""
-    listed = (F.when(F.col("source").isin(*names), kind) for kind, names in SOURCES_BY_DOMAIN.items())
+    source = F.col("source")
+    listed = (F.when(source.isin(*names), kind) for kind, names in SOURCES_BY_DOMAIN.items())
     return F.coalesce(*listed, F.lit("web"))
 
 

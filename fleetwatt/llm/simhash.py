@@ -82,7 +82,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of ``near_duplicate_groups``, the row with the smallest id, with all columns.
 
-    Rows are told apart by id and text, so a repeated row stays once. A null id counts as the largest.
+    Rows are told apart by id and text, so a repeated row stays once. A null id is the largest.
     """
     name = F.struct(
         named(id_col).isNull().alias("unnamed"),

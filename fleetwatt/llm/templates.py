@@ -43,7 +43,7 @@ class WordAutomaton:
             yield from ((first, second) for second in seconds)
 
     def longest_match(self, words: Iterable[str]) -> int:
-        """How many of the words, from the first on, are accepted at most; 0 if there is no match."""
+        """How many of the words, from the first on, are accepted at most; 0 without a match."""
         states, longest = self._initial, 0
         for length, word in enumerate(words, 1):
             if not (states := self._step(states, word)):

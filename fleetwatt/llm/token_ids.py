@@ -74,14 +74,14 @@ def encoder_for(definition: str) -> Encoder:
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not settings["model"].get("dropout")
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
 
 

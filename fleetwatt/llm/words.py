@@ -91,8 +91,10 @@ def utf8_bytes(texts: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.n
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    width = 8 if texts.type in (pa.large_string(), pa.large_binary()) else 4
+    bounds = np.frombuffer(offsets, f"i{width}", len(texts) + 1, width * texts.offset)
+    content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+    return content, bounds.astype(np.int64) - bounds[0]
 
 
 def string_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.StringArray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     ),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
@@ -57,11 +57,11 @@ def write_folder(folder: Path, **rows_by_table: list[dict]) -> str:
     return str(folder)
 
 
-def docs_of(spark: SparkSession, texts: Iterable[str | None], ids: Iterable | None = None) -> DataFrame:
+def docs_of(spark: SparkSession, texts: Iterable, ids: Iterable | None = None) -> DataFrame:
     """Documents with these texts, numbered from 0, and with extra columns whose names clash."""
-    rows = list(enumerate(texts) if ids is None else zip(ids, texts))
-    table = pa.Table.from_pylist([dict(zip(("doc_id", "text"), r)) for r in rows], SCHEMAS["documents"])
-    return with_clashes(spark.createDataFrame(table))
+    pairs = enumerate(texts) if ids is None else zip(ids, texts)
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in pairs]
+    return with_clashes(spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS["documents"])))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def test_a_small_sample_and_model_learn_nothing_from_held_out_rows(spark, corpus
 
 
 def test_odd_rows_are_scored_and_only_texts_without_letters_are_undetermined(spark):
-    docs = docs_of(spark, ODD_TEXTS * 2, ids=[None, 1] * len(ODD_TEXTS)).withColumn("lang", F.lit("en"))
+    docs = docs_of(spark, ODD_TEXTS * 2, ids=[None, 1] * len(ODD_TEXTS))
+    docs = docs.withColumn("lang", F.lit("en"))
     for row in fit_languages(docs).predict(docs, keep=docs.columns).collect():
         has_letter = any(char.isalpha() for char in row.text or "")
         assert (row.lang_pred, row.score) == (("en", 1.0) if has_letter else ("und", 0.0))

@@ -61,7 +61,7 @@ def test_each_iteration_raises_the_likelihood(hmm):
     assert totals == sorted(set(totals))
 
 
-def test_the_job_counts_exactly_and_beats_the_unigram_on_held_out_texts(spark, corpus_data, documents):
+def test_the_job_counts_exactly_and_wins_on_held_out_texts(spark, corpus_data, documents):
     tokens = {doc["doc_id"]: [*spaced(doc["text"]), None] for doc in documents}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
@@ -85,7 +85,8 @@ def test_words_beyond_the_head_and_other_partitions_change_nothing(spark, docume
         model = train_language_model(rows, iterations=1, emitted_words=3, head_words=head_words)
         return np.array(sorted(row[1:] for row in model.score(docs).collect()))
 
-    assert scores(docs.repartition(5), head_words=10) == pytest.approx(scores(docs, head_words=10**5))
+    all_in_head = scores(docs, head_words=10**5)
+    assert scores(docs.repartition(5), head_words=10) == pytest.approx(all_in_head)
 
 
 def test_probabilities_of_all_tokens_add_up_to_one(spark):

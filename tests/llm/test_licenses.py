@@ -21,9 +21,9 @@ BSD = """Redistribution and use in source and binary forms, with or without modi
 permitted provided that the following conditions are met:
  1. Redistributions of source code must retain the above copyright notice, this list of conditions
     and the following disclaimer.
- 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-    and the following disclaimer in the documentation and/or other materials provided with the
-    distribution.
+ 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution.
  3. Neither the name of Example Turbines Ltd. nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior permission."""
 LABELS = {
@@ -92,7 +92,8 @@ def test_the_job_finds_every_phrase_and_the_labels_of_templates(spark, documents
 def test_matches_overlap_but_stay_within_their_own_row(spark):
     docs = docs_of(spark, ["x x x y", "x x x y", "y x", "x y", None], ids=[1, 1, None, 3, 4])
     rows = scan_licenses(docs, [Template("xx", "notice", "x x")], keep=docs.columns).collect()
-    assert [[match[2:] for match in row.matches] for row in rows] == [[(0, 2), (1, 3)]] * 2 + [[]] * 3
+    spans = [[match[2:] for match in row.matches] for row in rows]
+    assert spans == [[(0, 2), (1, 3)]] * 2 + [[]] * 3
     assert [row.coverage for row in rows] == [0.75, 0.75, 0, 0, 0]
 
 

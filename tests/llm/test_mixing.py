@@ -86,8 +86,8 @@ def test_the_job_meets_budget_and_weights_without_python(spark, corpus_data, doc
         tokens[row.domain] += row.n_tokens
     budget = int(0.8 * sum(len(spaced(doc["text"])) for doc in documents))
     assert tokens.total() == budget
-    expected = {"web": 0.45, "news": 0.2, "books": 0.2, "encyclopedic": 0.15}
-    assert tokens == pytest.approx({name: share * budget for name, share in expected.items()}, abs=1)
+    shares = {"web": 0.45, "news": 0.2, "books": 0.2, "encyclopedic": 0.15}
+    assert tokens == pytest.approx({name: share * budget for name, share in shares.items()}, abs=1)
     assert not any(name in plan_of(mixed) for name in ("Python", "Pandas", "Arrow"))
 
 

@@ -22,9 +22,8 @@ def kept(spark, corpus_data):
 
 
 def test_texts_in_no_language_go_and_the_others_are_labelled(kept, documents):
-    labelled = [doc for doc in documents if doc["lang"]]
-    right = [doc for doc in labelled if kept[0].get(doc["doc_id"], ())[:3] == tuple(doc.values())[:3]]
-    assert len(right) > 0.98 * len(labelled)
+    labelled = {(doc["doc_id"], doc["text"], doc["lang"]) for doc in documents if doc["lang"]}
+    assert len(labelled & {row[:3] for row in kept[0].values()}) > 0.98 * len(labelled)
     assert all(row.lang and any(map(str.isalpha, row.text)) for row in kept[0].values())
 
 
@@ -36,7 +35,8 @@ def test_the_first_of_each_group_of_copies_stays(kept):
 
 def test_just_the_documents_with_benchmark_items_go(kept, small_data):
     items = [item["text"].casefold() for item in sample(small_data, "benchmark")]
-    clean = {i for i, row in kept[1].items() if not any(item in row.text.casefold() for item in items)}
+    texts = {doc_id: row.text.casefold() for doc_id, row in kept[1].items()}
+    clean = {doc_id for doc_id, text in texts.items() if not any(item in text for item in items)}
     assert kept[2].keys() == clean < kept[1].keys()
 
 
@@ -44,7 +44,8 @@ def test_the_mix_takes_whole_documents_worth_its_budget(spark, kept, medium_data
     assert kept[3] and kept[3].items() <= kept[2].items()
     docs = jobs.read(spark, medium_data, "documents")
     mixed = corpus_pipeline.mix_sources(spark, docs, medium_data)
-    offered, taken = (sum(len(spaced(row.text)) for row in rows.collect()) for rows in (docs, mixed))
+    offered = sum(len(spaced(row.text)) for row in docs.collect())
+    taken = sum(len(spaced(row.text)) for row in mixed.collect())
     assert taken == pytest.approx(0.8 * offered, rel=0.02)
 
 

@@ -50,10 +50,11 @@ def test_no_pair_is_lost_in_crowded_buckets(spark, max_distance, bucket_size):
     centres = [draw.getrandbits(64) - (1 << 63) for _ in range(3)]
     flips = [-(1 << 63), *(1 << bit for bit in range(63))]
     prints = {centres[0] ^ sum(draw.sample(flips[::7], draw.randrange(6))) for _ in range(150)}
-    prints |= {draw.choice(centres) ^ sum(draw.sample(flips, draw.randrange(3))) for _ in range(150)}
+    prints |= {centre ^ sum(draw.sample(flips, draw.randrange(3))) for centre in centres * 50}
     rows = spark.createDataFrame([(value,) for value in prints], "fingerprint long").coalesce(2)
     found = set(map(tuple, simhash.close_pairs(rows, max_distance, bucket_size).collect()))
-    assert found == {pair for pair in combinations(sorted(prints), 2) if distance(*pair) <= max_distance}
+    pairs = combinations(sorted(prints), 2)
+    assert found == {pair for pair in pairs if distance(*pair) <= max_distance}
 
 
 def test_components_of_a_path_a_star_and_loops(spark):
