@@ -27,7 +27,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     scored = jobs.language_identifier(docs).predict(rows, keep=rows.columns)
     kept = scored.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     changed = {"text": F.col("text"), "lang": F.col("lang_pred")}
-    return kept.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
+    columns = [changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
+    return kept.select(*columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
