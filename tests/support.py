@@ -102,7 +102,8 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
 
 def listed(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns as tuples in their own order, with instants comparable to ``at``."""
-    return [tuple(row.values()) for row in rows.select(*names).orderBy(*names).toArrow().to_pylist()]
+    ordered = rows.select(*names).orderBy(*names)
+    return [tuple(row.values()) for row in ordered.toArrow().to_pylist()]
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -64,7 +64,8 @@ def test_wind_power_rises_in_the_cold_within_limits(spark):
 
 def test_solar_power_follows_sun_season_cloud_and_heat(spark):
     def on(hours, cloud):
-        return lambda celsius: physics.solar_power(F.lit(at(hours)), F.lit(cloud), celsius, F.lit(1e3))
+        instant = F.lit(at(hours))
+        return lambda celsius: physics.solar_power(instant, F.lit(cloud), celsius, F.lit(1000.0))
 
     # On day 80 of the year the season's factor is 0.85, and at 08:00 the sun is at half its height.
     noon, temperatures = 79 * 24 + 12, [25.0, 50.0, 99.0, -40.0, None]

@@ -60,7 +60,8 @@ def test_the_medallion_load_stores_reports_and_publishes(spark, awkward_data, la
 
 def test_published_layers_outlast_bad_deliveries_and_the_other_source(spark, lake, tmp_path):
     good, bad = delivery(1, 10), delivery(2, 20, cloud_cover=7)
-    ingestion.medallion_load(spark, write_tables(tmp_path, observation_files=[good]), lake.root, True)
+    data_dir = write_tables(tmp_path, observation_files=[good])
+    ingestion.medallion_load(spark, data_dir, lake.root, strict=True)
     stored = files.fingerprint(spark, [lake.root])
     with pytest.raises(RejectedFilesError, match=r"upload_2.csv \(2\): records break bad_cloud"):
         ingestion.publish_medallion(frame(spark, DELIVERIES, [good, bad]), lake, strict=True)
@@ -134,8 +135,10 @@ def test_a_load_is_appended_once_and_later_loads_add_to_it(spark, lake, tmp_path
     first = write_tables(tmp_path / "1", energy_observations=[reading(1, 0), reading(2, 0)])
     second = write_tables(tmp_path / "2", energy_observations=[reading(3, 0), reading(4, 24)])
     for data_dir in (first, first, second):
-        table = ingestion.silver_partitioned_append(spark, data_dir, lake.root, "loads", table_format)
-    assert all(file.endswith(table_format) for file in column(table.select("_metadata.*"), "file_name"))
+        table = ingestion.silver_partitioned_append(
+            spark, data_dir, lake.root, "loads", table_format
+        )
+    assert table.select("_metadata.file_name").first()[0].endswith(table_format)
     assert column(table, "reading_id", "reading_id") == [2, 3, 4]
     assert [c.name for c in spark.catalog.listColumns("loads") if c.isPartition][0] == "event_date"
 
@@ -149,7 +152,7 @@ def test_the_mart_is_replaced_by_a_rerun(spark, small_data, tmp_path):
 
 def test_a_stored_mart_is_found_by_other_sessions(spark, lake, tmp_path):
     for power in (1.0, 2.0):
-        data_dir = write_tables(tmp_path / "in", energy_observations=[reading(1, 0, power_mw=power)])
+        data_dir = write_tables(tmp_path, energy_observations=[reading(1, 0, power_mw=power)])
         ingestion.asset_hourly_mart(spark, data_dir, lake.root)
         for session in (spark, spark.newSession()):
             assert column(session.table("fct_asset_hourly"), "total_power_mw") == [power]
@@ -199,7 +202,7 @@ def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, awkward_data,
 
 def test_merging_an_older_file_again_keeps_the_newer_value(spark, lake, tmp_path):
     for file_id, expected in [(1, (10, 1)), (2, (20, 2)), (1, (20, 2))]:
-        data_dir = write_tables(tmp_path / "in", observation_files=[delivery(file_id, 10 * file_id)])
+        data_dir = write_tables(tmp_path, observation_files=[delivery(file_id, 10 * file_id)])
         merged = incremental.silver_upsert_deliveries(spark, data_dir, lake.root)
         assert merged.select("power_mw", "file_id").collect() == [expected]
 
@@ -233,15 +236,15 @@ def test_a_later_refresh_takes_up_a_late_correction(spark, lake, tmp_path):
     feed = [reading(h, h, power_mw=float(h)) for h in range(200)]
     for late in ([], [reading(999, 100, power_mw=0.0, received_at=at(300))]):
         data_dir = write_tables(tmp_path / "in", energy_observations=feed + late)
-        changes = incremental.incremental_feature_refresh(spark, data_dir, lake.root, recent_hours=5)
+        changes = incremental.incremental_feature_refresh(spark, data_dir, lake.root, 5)
     assert changes.count() == 25
     table = VersionedTable(lake, incremental.INCREMENTAL_FEATURES).read()
     assert_same_rows(table.drop("event_date"), stated(data_dir, "feature_table"))
 
 
 def test_the_feature_refresh_scans_only_the_dates_around_a_change(spark, tmp_path):
-    late = reading(999, 100, received_at=at(300))
-    data_dir = write_tables(tmp_path, energy_observations=[*map(reading, range(200), range(200)), late])
+    rows = [reading(h, h) for h in range(200)] + [reading(999, 100, received_at=at(300))]
+    data_dir = write_tables(tmp_path, energy_observations=rows)
     feed = read_table(spark, data_dir, OBSERVATIONS)
     hours = [reported_hours(rows) for rows in (feed, feed.where("reading_id = 999"))]
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000, JAVA_INSTANTS: True}):

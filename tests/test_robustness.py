@@ -26,7 +26,7 @@ def test_one_nowcast_holds_up_under_every_outage(spark, medium_data, lake):
     persistence = rmse(later.power_mw, later.power_mw_lag_1)
     errors = {}
     for outage, rows in local(scored).groupby("outage"):
-        assert_same_on_shared_columns(rows, later.rename(columns={"power_mw_lag_1": "persistence_mw"}))
+        assert_same_on_shared_columns(rows, later.assign(persistence_mw=later.power_mw_lag_1))
         errors[outage] = rmse(rows.power_mw, rows.prediction_mw)
     assert len(errors) == 5 and max(errors.values()) < 1.15 * persistence
     assert errors["none"] < min(persistence, errors["wind_speed_ms"])

@@ -239,10 +239,11 @@ def test_rows_without_an_asset_can_be_the_heavy_group(spark, eager_slicing):
 
 def test_a_busy_farm_is_steered_through_a_year_in_a_few_passes(spark, monkeypatch):
     n = F.col("id")
+    spread = 200 + 150 * F.sin(n / 5000)
     errors = spark.range(365 * 200).select(
         F.lit("WIND_A").alias("asset_id"),
         F.timestamp_seconds(n * 432).alias("ts"),
-        F.when(n % 5 > 0, F.abs(F.randn(1)) * (200 + 150 * F.sin(n / 5000))).otherwise(0).alias(SCORE),
+        F.when(n % 5 > 0, F.abs(F.randn(1)) * spread).otherwise(0).alias(SCORE),
     )
     assets = frame(spark, ASSETS, [])
     ordinary = adaptive_radius.steer_radii(errors, assets)

@@ -31,9 +31,9 @@ def test_the_radius_widens_after_misses_and_narrows_after_hits(run):
     errors = {0: [1, 2, 3, 4], 1: [2, 9, 9, 9], 5: [7.5, 0], 6: [0], 7: [0], 8: [0]}
     log = [wind_forecast(24 * d + h, e, 0.0) for d in errors for h, e in enumerate(errors[d])]
     days = run(intervals.adaptive_conformal_radius, wind_forecast_log=log, assets=SMALL_FARM)
-    steps = [row[1:] for row in listed(days, "event_date", "radius_mw", "coverage", "next_radius_mw")]
+    steps = listed(days, "event_date", "radius_mw", "coverage", "next_radius_mw")
     expected = [(4, 1, 2), (2, 0.25, 7.5), (7.5, 1, 5.5), (5.5, 1, 3.5), (3.5, 1, 1.5), (1.5, 1, 0)]
-    assert steps == [pytest.approx(step) for step in expected]
+    assert [step[1:] for step in steps] == [pytest.approx(step) for step in expected]
 
 
 def test_drift_is_the_widest_gap_between_the_two_distributions(run):
@@ -107,7 +107,7 @@ def test_a_missing_hour_stretches_the_targets_that_span_it(run):
 
 @pytest.fixture
 def advice(spark):
-    outcomes = [(5.0, "HIGH", 0.75), (25.0, "HIGH", 0.5), (50.0, "NORMAL", 0.25), (100.0, "NORMAL", 0.0)]
+    outcomes = [(5, "HIGH", 0.75), (25, "HIGH", 0.5), (50, "NORMAL", 0.25), (100, "NORMAL", 0.0)]
     rows = spark.createDataFrame(outcomes, ["target_power_mw", "risk_class", "prob_low_generation"])
     return rows.selectExpr(
         "*",
