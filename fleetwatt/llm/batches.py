@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,7 @@ from fleetwatt.sources.scratch import new_folder
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 
+T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -46,6 +49,9 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
+        # Workers are reused, and would otherwise keep the peak of every job that they have served.
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -74,6 +80,12 @@ def map_texts(
     return map_batches(rows.toDF(*(f"column_{i}" for i in range(n_kept + 1))), fields, run)
 
 
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Gives tasks a value that each Python worker builds once, and drops when other work comes."""
+    shared = spark.sparkContext.broadcast(_Deferred(build))
+    return lambda: shared.value.built
+
+
 def prepare_executors(spark: SparkSession) -> None:
     """Make the library importable in tasks, and bound their batches unless the user has.
 
@@ -85,6 +97,15 @@ def prepare_executors(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
+@dataclass
+class _Deferred:
+    build: Callable[[], object]
+
+    @cached_property
+    def built(self) -> object:
+        return self.build()
+
+
 @lru_cache(maxsize=1)
 def _ship_library(spark: SparkSession) -> None:
     package = Path(fleetwatt.__file__).parent

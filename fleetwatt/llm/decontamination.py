@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.llm import ragged
-from fleetwatt.llm.batches import Batches, map_batches, map_texts, named, text_of
+from fleetwatt.llm.batches import Batches, map_batches, named, text_of
 from fleetwatt.llm.bm25 import Bm25Index
 from fleetwatt.llm.words import folded_words, places_in
 from fleetwatt.sources.scratch import materialize
@@ -73,14 +73,15 @@ def benchmark_items(
     Without ``answer_col`` an item is a completion task: the first half of its words is the
     question and the rest the answer. Items without words are left out, and repeats count once.
     """
-    answer = named(answer_col) if answer_col else F.lit("")
-    rows = benchmark.select(named(id_col), named(question_col), answer).toDF("item_id", "q", "a")
+    answer = text_of(answer_col) if answer_col else F.lit("")
+    rows = benchmark.select(named(id_col), text_of(question_col), answer).toDF("item_id", "q", "a")
 
-    def split(texts: pa.StringArray) -> list:
-        return [folded_words(texts).as_lists()]
+    def split(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            yield [batch["item_id"], *(folded_words(batch[part]).as_lists() for part in "qa")]
 
-    rows = map_texts(rows.distinct(), "q", rows.columns, "q array<string>", split)
-    rows = map_texts(rows, "a", rows.columns, "a array<string>", split)
+    schema = f"item_id {dict(rows.dtypes)['item_id']}, q array<string>, a array<string>"
+    rows = map_batches(rows.distinct(), schema, split)
     n_question = F.size("q") if answer_col else F.ceil(F.size("q") / 2)
     items = rows.select("item_id", F.concat("q", "a"), n_question)
     return items.toDF("item_id", "words", "n_question").where(F.size("words") > 0)

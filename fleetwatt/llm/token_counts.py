@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from fleetwatt.llm import ragged
-from fleetwatt.llm.batches import map_texts
+from fleetwatt.llm.batches import map_texts, per_worker
 from fleetwatt.llm.words import ChunkMemo, byte_pairs, cut_texts
 
 
@@ -29,11 +29,11 @@ def count_tokens(
     counted, and an empty table gives an empty result. One scan, no shuffle.
     """
     model = Path(model_path).read_bytes()
-    _counter(model).require_agreement()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    PieceCounter(model).require_agreement()
+    counter = per_worker(docs.sparkSession, partial(PieceCounter, model))
 
     def compute(texts: pa.StringArray) -> list:
-        return [pc.binary_length(texts), _counter(shared.value).count(texts)]
+        return [pc.binary_length(texts), counter().count(texts)]
 
     return map_texts(docs, text_col, keep, "n_bytes long, n_tokens long", compute)
 
@@ -103,9 +103,3 @@ class PieceCounter:
         if not self._alphabet.issuperset(chunk):
             symbols = sum(1 if char in self._alphabet else len(char.encode()) for char in chunk)
         return symbols - count_merges(chunk, self._ranks)
-
-
-@lru_cache(maxsize=1)
-def _counter(model: bytes) -> PieceCounter:
-    """One counter per Python worker, so that its memory of chunks outlives a task."""
-    return PieceCounter(model)

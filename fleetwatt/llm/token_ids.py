@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import string
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +66,6 @@ class Encoder:
         return pa.ListArray.from_arrays(ragged.bounds_of(lengths), pa.array(ids, pa.uint32()))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """One encoder per Python worker, so that its memory of chunks outlives a task."""
-    return Encoder(definition)
-
-
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (

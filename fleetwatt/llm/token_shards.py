@@ -16,6 +16,7 @@ repeated tasks on any file system:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -24,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.llm import ragged
-from fleetwatt.llm.batches import Batches, map_batches, named, text_of
+from fleetwatt.llm.batches import Batches, map_batches, named, per_worker, text_of
 from fleetwatt.llm.grammar import Grammar, compress
-from fleetwatt.llm.token_ids import encoder_for
+from fleetwatt.llm.token_ids import Encoder
 from fleetwatt.sources import files
 
 _SHARD_SCHEMA = (
@@ -59,12 +60,12 @@ def write_corpus(
     null ids come first. An empty table gives an empty corpus. The texts are shuffled once.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = per_worker(spark, partial(Encoder, Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def pack(batches: Batches) -> Iterator[list]:
         part_start = 0
         for batch in batches:
-            ids, bounds = encoder_for(definition.value).encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             bounds = ragged.bounds_of(lengths)
             for first, stop in ragged.portions(lengths, shard_tokens):
