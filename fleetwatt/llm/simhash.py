@@ -92,7 +92,10 @@ def drop_near_duplicates(
     rows = docs.select(name.alias("doc_id"), F.struct("*").alias("row"))
     texts = rows.select("doc_id", F.col("row")[text_col].alias("text"))
     groups = near_duplicate_groups(texts, shingle_words, max_distance)
-    kept = rows.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
+    firsts = groups.select(F.col("component_id").alias("doc_id")).distinct()
+    # With keys of the very same type, nullability included, the window reuses the join's shuffle.
+    key = F.col("doc_id").cast(firsts.schema["doc_id"].dataType)
+    kept = rows.withColumn("doc_id", key).join(firsts, "doc_id")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 

@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from fleetwatt.llm import jobs, simhash
 from fleetwatt.llm.components import connected_components
 from tests.llm.corpus import by_id, docs_of, spaced, write_folder
+from tests.support import plan_of, settings
 
 
 def plain_fingerprint(text):
@@ -69,6 +70,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = ["a b c d", "A  b\nc d", "a b c d", "other words here", None, " ", "alone without id"]
     docs = docs_of(spark, texts, ids=[3, 4, 3, 9, 8, 7, None])
     kept = simhash.drop_near_duplicates(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
     assert kept.columns == docs.columns
     assert sorted(row.text for row in kept.collect()) == sorted(texts[2:4] + texts[5:])
 
