@@ -84,7 +84,7 @@ class PieceCounter:
         self._separable = np.arange(1 << 16) & 0xC0 != 0x80
         pieces = b"\xff".join(piece.encode() for piece in self._ranks)
         self._separable[byte_pairs(np.frombuffer(pieces, np.uint8))] = False
-        self._memo = ChunkMemo(lambda chunks: pa.array(map(self._count_chunk, chunks), pa.int32()))
+        self._memo = ChunkMemo(self._count_chunks)
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens in each text."""
@@ -98,6 +98,9 @@ class PieceCounter:
         if self.count(pa.array([probe]))[0] != len(self._library.encode(probe)):
             raise ValueError("Token counts need a SentencePiece BPE model with byte fallback")
 
+    def _count_chunks(self, chunks: pa.StringArray) -> pa.Array:
+        return pa.array(map(self._count_chunk, chunks.to_numpy(zero_copy_only=False)), pa.int32())
+
     def _count_chunk(self, chunk: str) -> int:
         symbols = len(chunk)
         if not self._alphabet.issuperset(chunk):

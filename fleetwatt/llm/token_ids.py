@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import json
+import os
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetwatt.llm import ragged
-from fleetwatt.llm.words import ChunkMemo, byte_pairs, cut_texts
+from fleetwatt.llm.words import ChunkMemo, byte_pairs, cut_texts, string_array, utf8_bytes
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _WORD_ENDINGS = b".,;:!?\n"
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_TEXT = 64
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -28,16 +31,21 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        added = [token["content"] for token in settings["added_tokens"]]
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        vocabulary = tokenizer.get_vocab()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        for token, token_id in vocabulary.items():
+            self._token_bytes[token_id] = len(token.encode() if token in added else token)
         visible = set(range(33, 256)) - {*_WIDE_SPACE_LEADS, *(a.encode()[0] for a in added)}
         self._opens_word = _pair_table(b" ", bytes(visible))
         self._ends_word = _pair_table(string.ascii_letters.encode(), _WORD_ENDINGS)
         added_stay_whole = (cut_texts(pa.array(added, pa.string()), self._cuts).counts == 1).all()
-        self._by_chunk = added_stay_whole and _is_plain_byte_level(settings)
+        self._by_chunk = added_stay_whole and _is_plain_byte_level(tokenizer)
         self._memo = ChunkMemo(self._encode_chunks)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +54,7 @@ class Encoder:
             chunks = cut_texts(texts, self._cuts)
             lists = self._memo(chunks.values)
             return lists.values.to_numpy(), lists.offsets.to_numpy()[chunks.bounds]
-        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        lists = pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        lists = self._encode_whole(texts)
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
@@ -56,25 +63,34 @@ class Encoder:
         cuts[:-1] |= self._opens_word[pairs[1:]]
         return cuts
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[start : start + _CHUNKS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(ragged.bounds_of(lengths), pa.array(ids, pa.uint32()))
-
-
-def _is_plain_byte_level(settings: dict) -> bool:
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
+        """A chunk that opens a word is appended to the one before; bytes tell their ids apart."""
+        data, bounds = utf8_bytes(chunks)
+        openings = byte_pairs(data).take(bounds[:-1] + 1, mode="clip")
+        appended = self._opens_word[openings] & (np.diff(bounds) > 1)
+        appended[::_CHUNKS_PER_TEXT] = False
+        texts = string_array(data, bounds[np.append(~appended, True)])
+        ids = self._encode_whole(texts).values
+        ends = ragged.bounds_of(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(ends, bounds), ids)
+
+    def _encode_whole(self, texts: pa.StringArray) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encode([text])[0].ids for text in texts.to_pylist()), _ID_LISTS)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
 

@@ -110,11 +110,11 @@ class ChunkMemo:
     were met early are mostly the frequent ones.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 1_500_000):
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], capacity: int = 1_500_000):
         self._compute = compute
         self._capacity = capacity
         self._chunks = pa.array([], pa.string())
-        self._results = compute([])
+        self._results = compute(self._chunks)
 
     def __call__(self, chunks: pa.StringArray) -> pa.Array:
         """The result for each chunk."""
@@ -125,8 +125,7 @@ class ChunkMemo:
         slots[found[found >= 0]] = np.flatnonzero(found >= 0)
         fresh = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._chunks) + np.arange(len(fresh))
-        computed = self._compute(fresh.to_numpy(zero_copy_only=False).tolist())
-        results = pa.concat_arrays([self._results, computed])
+        results = pa.concat_arrays([self._results, self._compute(fresh)])
         kept = len(results) if len(results) <= self._capacity else self._capacity // 2
         self._chunks, self._results = pa.concat_arrays([self._chunks, fresh])[:kept], results[:kept]
         return results.take(slots).take(coded.indices)

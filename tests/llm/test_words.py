@@ -3,6 +3,7 @@
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,8 +33,8 @@ def test_the_memo_computes_a_chunk_once_until_it_overflows():
     asked = []
 
     def lengths(chunks):
-        asked.extend(chunks)
-        return pa.array(map(len, chunks), pa.int32())
+        asked.extend(chunks.to_pylist())
+        return pc.utf8_length(chunks)
 
     memo = words.ChunkMemo(lengths, capacity=4)
     for batch in (["a", "bb", "a"], ["ccc", "bb"], [], ["dddd", "eeeee", "a"], ["ccc", "bb"]):
