@@ -87,7 +87,6 @@ def mix(
     *,
     whole_documents: bool = False,
     id_col: str = "doc_id",
-    bucket_rows: int = 2000,
 ) -> DataFrame:
     """A row for each document and each epoch that takes it: its columns, ``epoch``, ``n_tokens``.
 
@@ -100,7 +99,7 @@ def mix(
     Null is a node like any other. Null and empty texts are drawn like the rest and count for
     nothing. Rows that share an id and a leaf are taken or left together, and share that last part
     evenly, rounded up. An empty table gives an empty result. The choice depends on the seed and the
-    ids, never on partitioning, and no task sorts more than about ``bucket_rows`` rows of a leaf.
+    ids, never on partitioning. Texts are shuffled only if the leaves are too many to broadcast.
     """
     split_skewed_joins(docs.sparkSession)
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
@@ -113,7 +112,7 @@ def mix(
     )
     sizes = materialize(rows.drop("row"))
     leaves = sizes.groupBy("path").agg(F.count("*").alias("docs"), F.sum("tokens").alias("supply"))
-    plan = materialize(_prefix_ends(sizes, allocate(leaves, recipe), recipe, bucket_rows))
+    plan = materialize(_prefix_ends(sizes, allocate(leaves, recipe), recipe))
     if whole_documents:
         rounded = F.col("last_draw") - (F.col("last_share") < 0.5).cast("long")
         plan = plan.withColumns({"last_draw": rounded, "last_part": F.lit(None)})
@@ -173,16 +172,15 @@ def _share_out(children: DataFrame) -> DataFrame:
     return shared.select("path", (F.col("floor") + rounds_up.cast("long")).alias("quota"))
 
 
-def _prefix_ends(
-    sizes: DataFrame, leaves: DataFrame, recipe: Recipe, bucket_rows: int
-) -> DataFrame:
+def _prefix_ends(sizes: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf with a quota, the epoch and the draw at which it ends, and the part left then.
 
     The draws of that epoch are cut into ranges. Their totals tell the range in which the quota
-    ends, and only that range is looked at draw by draw.
+    ends, and only that range is looked at draw by draw. Either step sorts about the square root of
+    a leaf's documents, so a huge source needs no large task.
     """
     last_epoch = F.expr("(quota - 1) div supply")
-    n_buckets = F.ceil(F.col("docs") / bucket_rows)
+    n_buckets = F.ceil(F.sqrt("docs"))
     leaves = leaves.where(F.col("quota") > 0).select(
         "path",
         last_epoch.alias("last_epoch"),

@@ -48,7 +48,7 @@ def test_each_leaf_takes_the_beginning_of_its_epochs(spark):
     rows = [(doc_id, *leaf, draw.choice([0, 1, 5, 90])) for doc_id, leaf in enumerate(leaves)]
     docs = spark.createDataFrame(rows, "doc_id long, domain string, source string, size long")
     recipe = Recipe(LEVELS, budget_share=1.1, max_epochs=3, seed=8)
-    mixed = mix(with_clashes(docs), recipe, F.col("size"), bucket_rows=7).collect()
+    mixed = mix(with_clashes(docs), recipe, F.col("size")).collect()
     assert sum(row.n_tokens for row in mixed) == int(1.1 * sum(row[3] for row in rows))
 
     draws = F.array(*(recipe.draw(F.col("doc_id"), F.lit(e).cast("long")) for e in range(3)))
