@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of the wording.
 
-Every document is read as passages that overlap by the length of the longest item, so any copy of
-an item lies whole in one of them. Each passage is a query against the items' inverted index, which
-goes to the documents; these are never shuffled.
+Every document is read as passages that overlap by half. Items are indexed by the power of two that
+their length fits in, and each index is queried with passages of twice that length: any copy of an
+item lies whole in one of them. The indexes go to the documents, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from fleetwatt.llm import ragged
 from fleetwatt.llm.batches import Batches, map_batches, named, text_of
 from fleetwatt.llm.bm25 import Bm25Index
-from fleetwatt.llm.words import folded_words, places_in
+from fleetwatt.llm.words import Words, folded_words, places_in
 from fleetwatt.sources.scratch import materialize
 
-_MIN_STRIDE = 32
+_MIN_STRIDE = 64
 
 
 @dataclass(frozen=True)
@@ -103,12 +103,11 @@ def find_contamination(
     match nothing, repeated documents each get their rows, and if either table is empty so is the
     result.
 
-    One index holds about ``index_words`` words of items, which bounds the broadcast. A larger
+    One scan searches about ``index_words`` words of items, which bounds the broadcast. A larger
     benchmark is searched in several scans, with the term statistics of the whole.
     """
     items = materialize(items)
-    size = F.size("words")
-    n_items, n_words, longest = items.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    n_items, n_words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
     rows = docs.select(named(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     schema = (
         f"doc_id {dict(rows.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, "
@@ -134,7 +133,6 @@ def find_contamination(
             items.where(F.col("part") == part).toArrow(),
             terms.where(F.array_contains("parts", part)).drop("parts").toArrow(),
             mean_length=n_words / n_items,
-            stride=max(longest, _MIN_STRIDE),
         )
         shared = docs.sparkSession.sparkContext.broadcast(searcher)
 
@@ -165,18 +163,23 @@ def drop_contaminated(
 
 
 class _Searcher:
-    """Some items with their index, as they are sent to the executors."""
+    """Some items with their indexes, as they are sent to the executors."""
 
-    def __init__(self, items: pa.Table, terms: pa.Table, mean_length: float, stride: int):
+    def __init__(self, items: pa.Table, terms: pa.Table, mean_length: float):
         words = items["words"].combine_chunks()
         lengths = words.value_lengths().to_numpy()
-        self._stride = stride
         self._item_ids = items["item_id"].combine_chunks()
         self._n_question = items["n_question"].to_numpy()
         self._vocabulary = terms["term"].combine_chunks()
         self._terms = places_in(words.flatten(), self._vocabulary)
         self._bounds = ragged.bounds_of(lengths)
-        self._index = Bm25Index(self._terms, lengths, terms["idf"].to_numpy(), mean_length)
+        self._indexes = []
+        strides = np.maximum(1 << np.ceil(np.log2(lengths)).astype(int), _MIN_STRIDE)
+        for stride in np.unique(strides).tolist():
+            members = np.flatnonzero(strides == stride)
+            own_terms = self._terms[ragged.ranges(self._bounds[members], lengths[members])]
+            index = Bm25Index(own_terms, lengths[members], terms["idf"].to_numpy(), mean_length)
+            self._indexes.append((stride, members.tolist(), index))
 
     def matches(self, doc_ids: pa.Array, texts: pa.StringArray, criteria: Criteria) -> list:
         """The columns of ``find_contamination`` for a batch of documents."""
@@ -194,18 +197,23 @@ class _Searcher:
         """The text, the passage's terms, the item and the score of every hit."""
         words = folded_words(texts)
         terms = places_in(words.values, self._vocabulary)
-        per_text = np.maximum((words.counts - 1) // self._stride, 1)
-        owners = ragged.owners_of(per_text)
-        numbers = ragged.ranges(np.zeros_like(per_text), per_text)
-        starts = words.bounds[owners] + numbers * self._stride
-        stops = np.minimum(starts + 2 * self._stride, words.bounds[owners + 1])
-
         indexed = np.flatnonzero(terms >= 0)
-        firsts = np.searchsorted(indexed, starts)
-        sizes = np.searchsorted(indexed, stops) - firsts
-        query_terms = terms[indexed][ragged.ranges(firsts, sizes)]
-        for hit, item, score in self._index.search(ragged.owners_of(sizes), query_terms, min_score):
-            yield int(owners[hit]), terms[starts[hit] : stops[hit]].tolist(), item, score
+        for stride, members, index in self._indexes:
+            owners, starts, stops = _passages(words, stride)
+            firsts = np.searchsorted(indexed, starts)
+            sizes = np.searchsorted(indexed, stops) - firsts
+            query_terms = terms[indexed][ragged.ranges(firsts, sizes)]
+            for hit, item, score in index.search(ragged.owners_of(sizes), query_terms, min_score):
+                passage = terms[starts[hit] : stops[hit]].tolist()
+                yield int(owners[hit]), passage, members[item], score
+
+
+def _passages(words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and stop of every passage of two strides, one stride apart."""
+    per_text = np.maximum((words.counts - 1) // stride, 1)
+    owners = ragged.owners_of(per_text)
+    starts = words.bounds[owners] + stride * ragged.ranges(np.zeros_like(per_text), per_text)
+    return owners, starts, np.minimum(starts + 2 * stride, words.bounds[owners + 1])
 
 
 def _words_in_shared_runs(part: list[int], passage: list[int], run_words: int) -> int:

@@ -21,6 +21,7 @@ ITEMS = [
     (3, "Name the process.", "Green plants turn sunlight, water and carbon dioxide into sugar."),
     (4, None, " ?! "),
     (5, "the", "filler7"),
+    (6, " ".join(f"story{number}" for number in range(700)), "Who told it?"),
 ]
 FILLER = " ".join(f"filler{number} the" for number in range(150)).split()
 
@@ -79,6 +80,7 @@ def test_the_wording_decides_among_retrieved_items_in_one_index_or_several(spark
         planted(answer),
         planted(f"{prompt} {answer.replace('water', 'rain')}"),
         " ".join(FILLER * 400 + [question]),
+        planted(ITEMS[-1][1]),
         planted(" ".join(reversed(question.split())) + " The Ouse"),
         planted("The Ouse"),
         None,
@@ -92,8 +94,9 @@ def test_the_wording_decides_among_retrieved_items_in_one_index_or_several(spark
         (2, 3, 0.0, 1.0),
         (3, 3, 1.0, 0.9),
         (4, 1, 1.0, 0.0),
+        (5, 6, 1.0, 0.0),
     ]
-    assert sorted(find_contamination(docs, items, index_words=10).collect()) == found
+    assert sorted(find_contamination(docs, items, index_words=200).collect()) == found
 
 
 def test_rows_go_by_their_own_text_whatever_their_ids(spark, items):
