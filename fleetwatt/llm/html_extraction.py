@@ -58,12 +58,13 @@ class TokenWeights:
         return math.log(chance)
 
     def main_text(self, page: str) -> str:
-        """The text of the page's best run of tokens, one block per line."""
+        """The text of the page's best run of tokens, one block per line. Links alone are none."""
         tokens = tokenize(page)
         keys = [(side, token.kind) for side, token in zip(_sides(tokens), tokens)]
         unit = {key: self.score(*key) for key in set(keys)}
         start, stop = best_run([unit[key] * _size(token) for key, token in zip(keys, tokens)])
-        return _render(tokens, start, stop)
+        has_prose = any(token.n_words and token.kind != LINK_TEXT for token in tokens[start:stop])
+        return _render(tokens, start, stop) if has_prose else ""
 
 
 def fit_weights(
@@ -158,9 +159,9 @@ def _sides(tokens: list[Token]) -> list[str]:
 
 def _render(tokens: list[Token], start: int, stop: int) -> str:
     """The text of a run of tokens, completed to whole blocks."""
-    while 0 < start < stop and not tokens[start - 1].ends_block:
+    while start and not tokens[start - 1].ends_block:
         start -= 1
-    while start < stop < len(tokens) and not tokens[stop].ends_block:
+    while stop < len(tokens) and not tokens[stop].ends_block:
         stop += 1
     blocks: list[list[str]] = [[]]
     for token in tokens[start:stop]:

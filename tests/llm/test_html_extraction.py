@@ -109,7 +109,7 @@ def test_the_job_extracts_every_page(spark, medium_data):
 
 
 def test_odd_rows_and_an_empty_table(spark, empty_data):
-    pages = docs_of(spark, [None, "", "<br>", "bare", "bare"], ids=[1, 2, None, 4, 4])
+    pages = docs_of(spark, [None, "", LINKS, "bare", "bare"], ids=[1, 2, None, 4, 4])
     weights = fit_weights(pages, html_col="text", id_col="doc_id")
     texts = extract_text(pages, weights, html_col="text", keep=pages.columns)
     assert [row.text for row in texts.collect()] == ["", "", "", "bare", "bare"]
