@@ -68,8 +68,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     The shards go to ``output_dir``, or else to a scratch folder.
     """
-    *filters, (_, write) = STAGES
     docs = jobs.read(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, output_dir)
+    for _, stage in STAGES:
+        options = {"output_dir": output_dir} if stage is write_token_shards else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
+    return docs
