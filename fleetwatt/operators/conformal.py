@@ -158,8 +158,7 @@ def regime_intervals(
     score, rank = _calibration_score(), conformal_rank(coverage)
     farms = (
         _split_farms(forecasts, positional_rank())
-        .with_ranked(score, {"overall_radius_mw": rank})
-        .with_ranked(score, {"radius_mw": rank}, by=["wind_regime"])
+        .with_ranked_within_and_across(score, rank, "wind_regime", "radius_mw", "overall_radius_mw")
         .with_totals({"calibration_rows": F.count_if(is_train())}, by=["wind_regime"])
     )
     overall, own = F.zeroifnull("overall_radius_mw"), F.zeroifnull("radius_mw")

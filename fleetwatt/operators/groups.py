@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnOrName, as_column
 from fleetwatt.functions.numeric import all_present, ceil_share, floor_share
+from fleetwatt.operators.reporting import ALL, with_pooled_group
 from fleetwatt.operators.slicing import SLICE, Skew, find_skew
 from fleetwatt.sources.scratch import materialize
 
@@ -104,6 +105,21 @@ class Groups:
 
         return self.transform(over_windows, for_heavy=joined_back)
 
+    def with_ranked_within_and_across(
+        self, value: ColumnOrName, rank: Rank, by: str, within: str, across: str
+    ) -> Groups:
+        """Add a rank's value in the row's own division and in its whole group, from one count."""
+        light = replace(self, heavy=None).with_ranked(value, {across: rank})
+        light = light.with_ranked(value, {within: rank}, [by])
+        if self.heavy is None:
+            return light
+        keys = [*self.keys, by]
+        values = _values(with_pooled_group(self.heavy, by), keys, value)
+        found = materialize(_pick_from_heavy(values, keys, {within: rank}, self.skew))
+        pooled = found.where(F.col(by) == ALL).select(*self.keys, F.col(within).alias(across))
+        heavy = self.heavy.join(pooled, list(self.keys), "left")
+        return replace(light, heavy=heavy.join(found.drop("value_count"), keys, "left"))
+
     def with_median(self, value: ColumnOrName, name: str, by: Sequence[str] = ()) -> Groups:
         """Add the exact median, which is the mean of the middle two values for an even count."""
         middle = {"_low": lambda n: ceil_share(n, 0.5), "_high": lambda n: floor_share(n, 0.5) + 1}
