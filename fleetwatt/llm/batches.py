@@ -50,8 +50,7 @@ def map_batches(
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
             pa.default_memory_pool().release_unused()
-        # Workers are reused, and would otherwise keep the peak of every job that they have served.
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -80,6 +79,12 @@ def map_texts(
     return map_batches(rows.toDF(*(f"column_{i}" for i in range(n_kept + 1))), fields, run)
 
 
+def release_memory() -> None:
+    """Workers are reused, and would otherwise keep the peak of every job that they have served."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """Gives tasks a value that each Python worker builds once, and drops when other work comes."""
     shared = spark.sparkContext.broadcast(_Deferred(build))

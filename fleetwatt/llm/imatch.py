@@ -10,9 +10,10 @@ subset mean a near copy, and the sparse subsets grade looser likeness.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
 from fleetwatt.llm import ragged
-from fleetwatt.llm.batches import Batches, map_batches, map_texts, prepare_executors, text_of
+from fleetwatt.llm.batches import (
+    Batches,
+    map_batches,
+    map_texts,
+    prepare_executors,
+    release_memory,
+    text_of,
+)
 from fleetwatt.llm.words import folded_words, places_in
 from fleetwatt.sources.scratch import materialize
 
@@ -141,8 +149,10 @@ def _broadcast_fingerprint(lexicon: Lexicon, digester: Digester) -> Callable[[Co
     shared = lexicon.terms.sparkSession.sparkContext.broadcast(terms)
 
     @F.arrow_udf("string")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return digester.fingerprints(texts, shared.value)
+    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield digester.fingerprints(texts, shared.value)
+        release_memory()
 
     return fingerprint
 
