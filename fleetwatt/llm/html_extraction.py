@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.llm.batches import Batches, map_batches, map_texts, named, text_of
 from fleetwatt.llm.markup import (
+    DISTANT_TEXT,
     INLINE_TAGS,
     LINK_TEXT,
     PROSE_TAGS,
@@ -34,7 +35,7 @@ from fleetwatt.llm.markup import (
 UNMARKED, INSIDE, OUTSIDE = "unmarked", "inside", "outside"
 # The chances of being content that hold until labelled pages say otherwise.
 _PRIOR_BY_SIDE = {INSIDE: 0.99, OUTSIDE: 0.01}
-_PRIOR_BY_KIND = {TEXT: 0.9, STRAY_TEXT: 0.3, LINK_TEXT: 0.2}
+_PRIOR_BY_KIND = {TEXT: 0.9, DISTANT_TEXT: 0.3, STRAY_TEXT: 0.3, LINK_TEXT: 0.2}
 _PRIOR_BY_KIND |= dict.fromkeys([*INLINE_TAGS, *PROSE_TAGS, "br"], 0.8)
 _PRIOR_OF_OTHER_TAGS = 0.05
 # No word is surer than this, so that a few words of boilerplate can't outweigh a wall of tags.
@@ -145,7 +146,7 @@ def _sides(tokens: list[Token]) -> list[str]:
     """Each token's side of the innermost article element that holds most words of all of them."""
     words: Counter[int] = Counter()
     for token in tokens:
-        if token.kind in (TEXT, STRAY_TEXT):
+        if token.n_words and token.kind != LINK_TEXT:
             for article in token.articles:
                 words[article] += token.n_words
     most = max(words.values(), default=0)

@@ -9,14 +9,15 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-TEXT, LINK_TEXT, STRAY_TEXT, FURNITURE = "#text", "#link", "#stray", "#furniture"
-WORD_KINDS = (TEXT, LINK_TEXT, STRAY_TEXT)
+WORD_KINDS = TEXT, LINK_TEXT, STRAY_TEXT, DISTANT_TEXT = "#text", "#link", "#stray", "#distant"
+FURNITURE = "#furniture"
 
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_LIST_TAGS = frozenset("dd dl dt li ol ul".split())
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -52,7 +53,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 class Token(NamedTuple):
     """A tag (``p``, ``/p``), a run of words, or a whole piece of ``FURNITURE``.
 
-    Words are ``STRAY_TEXT`` if they stand loose on a page that keeps most words in paragraphs.
+    Words are ``STRAY_TEXT`` if they stand loose on a page that keeps most words in paragraphs,
+    and ``DISTANT_TEXT`` outside the element that has the most words in blocks of its own.
     ``articles`` numbers the ``<article>`` and ``<main>`` elements around it.
     """
 
@@ -64,7 +66,11 @@ class Token(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element. ``boxes`` are the first tokens of the two nearest holders of blocks."""
+
     tag: str
+    start: int = -1
+    boxes: tuple[int, int] = (-1, -1)
     words: str = STRAY_TEXT
     furniture: frozenset[str] = frozenset()
     articles: tuple[int, ...] = ()
@@ -78,37 +84,51 @@ def tokenize(page: str) -> list[Token]:
     """
     tokens: list[Token] = []
     stack, depths = [_Element("")], Counter()
+    stops: dict[int, int] = {}
+    words_by_box: dict[str, Counter[int]] = {kind: Counter() for kind in WORD_KINDS}
 
     def close(tag: str) -> None:
-        while (closed := stack.pop().tag) != tag:
-            depths[closed] -= 1
-        depths[tag] -= 1
+        depth = depths[tag]
+        while depths[tag] == depth:
+            closed = stack.pop()
+            depths[closed.tag] -= 1
+            if not closed.furniture:
+                stops[closed.start] = len(tokens)
 
     for text, slash, tag, attributes in _scan(page):
         around = stack[-1]
         if text and not around.furniture:
             text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
             tokens.append(Token(around.words, text, len(text.split()), False, around.articles))
+            words_by_box[around.words][around.boxes[around.words == TEXT]] += tokens[-1].n_words
         if not tag:
             continue
         if slash and depths[tag] or not slash and tag == around.tag and tag in _CLOSED_BY_ITS_LIKE:
             close(tag)
         kind, parent = slash + tag, stack[-1]
         if not slash and tag not in _VOID_TAGS and not attributes.endswith(('"/', "'/", " /")):
-            stack.append(_opened(parent, tag, attributes, number=len(tokens)))
+            stack.append(_opened(parent, tag, attributes, start=len(tokens)))
             depths[tag] += 1
             kind = FURNITURE if stack[-1].furniture else kind
         if not parent.furniture or not stack[-1].furniture:
             tokens.append(Token(kind, "", 0, tag not in INLINE_TAGS, parent.articles))
-    return _with_usual_text(tokens)
+    return _relative_to_page(tokens, words_by_box, stops)
 
 
-def _with_usual_text(tokens: list[Token]) -> list[Token]:
-    """On a page that has most words outside paragraphs, such words are nothing unusual."""
-    stray, usual = (sum(t.n_words for t in tokens if t.kind == kind) for kind in (STRAY_TEXT, TEXT))
-    if usual > stray:
-        return tokens
-    return [token._replace(kind=TEXT) if token.kind == STRAY_TEXT else token for token in tokens]
+def _relative_to_page(
+    tokens: list[Token], words_by_box: dict[str, Counter[int]], stops: dict[int, int]
+) -> list[Token]:
+    """Settle the kinds of words by where this page keeps most of its own. A title may lie apart."""
+    usual = max(STRAY_TEXT, TEXT, key=lambda kind: words_by_box[kind].total())
+    start = max(words_by_box[usual], key=words_by_box[usual].get, default=-1)
+    stop, in_title = stops.get(start, len(tokens)), False
+    for place, token in enumerate(tokens):
+        if token.ends_block:
+            in_title = token.kind == "h1"
+        elif token.kind in (TEXT, usual):
+            kind = TEXT if start < place < stop or in_title else DISTANT_TEXT
+            tokens[place] = token if kind == token.kind else token._replace(kind=kind)
+    return tokens
 
 
 def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
@@ -124,19 +144,21 @@ def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
     yield page[position:], "", "", ""
 
 
-def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
+def _opened(parent: _Element, tag: str, attributes: str, start: int) -> _Element:
     marks = _furniture_marks(tag, attributes) if attributes else _FURNITURE_TAGS & {tag}
     furniture, articles = parent.furniture | marks, parent.articles
     if tag in _ARTICLE_TAGS:
         # An unclosed menu or a form around the whole page doesn't hide the article.
         furniture = furniture & _DISCUSSION_WORDS if tag == "article" else frozenset()
-        articles = (*articles[-3:], number)
+        articles = (*articles[-3:], start)
     elif tag == "header" and articles:
         furniture = parent.furniture
     words = LINK_TEXT if tag == "a" else parent.words
-    if words == STRAY_TEXT and (tag in PROSE_TAGS or tag == "li"):
+    is_prose = tag in PROSE_TAGS or tag in _LIST_TAGS
+    if words == STRAY_TEXT and is_prose:
         words = TEXT
-    return _Element(tag, words, furniture, articles)
+    boxes = parent.boxes if is_prose or tag in INLINE_TAGS else (parent.boxes[1], start)
+    return _Element(tag, start, boxes, words, furniture, articles)
 
 
 @lru_cache(maxsize=4096)

@@ -73,6 +73,13 @@ def test_the_article_is_found_in_other_layouts(weights, page):
     assert TokenWeights().main_text(page) == ARTICLE
 
 
+def test_unnamed_notices_and_comments_stay_out_while_a_second_section_comes_in(weights):
+    remark = "<div><p>What a lovely piece, thank you so much for writing all this down.</p></div>"
+    sections = f"<div>{BODY * 4}</div><div>{BODY * 3}</div>"
+    page = f"<body>{remark}<div>{sections}</div><div><h3>Replies</h3>{remark * 8}</div>"
+    assert weights.main_text(page) == "\n".join([ARTICLE] * 7)
+
+
 def test_references_white_space_and_blocks(weights):
     page = (
         "<article><h2> Fish &amp;\n chips </h2><p>un<b>broken</b> <a href=x>link</a>&#33; 1 < 2 "
