@@ -143,18 +143,21 @@ def _size(token: Token) -> int:
 
 
 def _sides(tokens: list[Token]) -> list[str]:
-    """Each token's side of the innermost article element that holds most words of all of them."""
+    """Each token's side of the page's own article element, if it has one.
+
+    That is the wordiest with a title, or else of all, narrowed to any that has most of its words.
+    """
     words: Counter[int] = Counter()
     for token in tokens:
         if token.n_words and token.kind != LINK_TEXT:
             for article in token.articles:
                 words[article] += token.n_words
-    most = max(words.values(), default=0)
-    if not most:
+    if not words:
         return [UNMARKED] * len(tokens)
-    outermost = min(article for article, n in words.items() if n == most)
-    nested = {a for token in tokens if outermost in token.articles for a in token.articles}
-    main = max(article for article in nested if 2 * words[article] > most)
+    titled = {token.articles[-1] for token in tokens if token.kind == "h1" and token.articles}
+    outer = max(sorted(titled & words.keys() or words), key=words.get)
+    nested = {a for token in tokens if outer in token.articles for a in token.articles}
+    main = max(article for article in nested if 2 * words[article] > words[outer])
     return [INSIDE if main in token.articles else OUTSIDE for token in tokens]
 
 

@@ -13,8 +13,8 @@ WORD_KINDS = TEXT, LINK_TEXT, STRAY_TEXT, DISTANT_TEXT = "#text", "#link", "#str
 FURNITURE = "#furniture"
 
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark q "
+    "rp rt ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()
 )
 PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _LIST_TAGS = frozenset("dd dl dt li ol ul".split())
@@ -66,11 +66,12 @@ class Token(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element. ``boxes`` are the first tokens of the two nearest holders of blocks."""
+    """An open element. Boxes, the elements that hold blocks, are known by their first token."""
 
     tag: str
     start: int = -1
-    boxes: tuple[int, int] = (-1, -1)
+    box: int = -1
+    outer_box: int = -1
     words: str = STRAY_TEXT
     furniture: frozenset[str] = frozenset()
     articles: tuple[int, ...] = ()
@@ -98,9 +99,11 @@ def tokenize(page: str) -> list[Token]:
     for text, slash, tag, attributes in _scan(page):
         around = stack[-1]
         if text and not around.furniture:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             tokens.append(Token(around.words, text, len(text.split()), False, around.articles))
-            words_by_box[around.words][around.boxes[around.words == TEXT]] += tokens[-1].n_words
+            # Loose words are a block by themselves, and so belong to the next box out.
+            box = around.box if around.words == TEXT else around.outer_box
+            words_by_box[around.words][box] += tokens[-1].n_words
         if not tag:
             continue
         if slash and depths[tag] or not slash and tag == around.tag and tag in _CLOSED_BY_ITS_LIKE:
@@ -157,8 +160,9 @@ def _opened(parent: _Element, tag: str, attributes: str, start: int) -> _Element
     is_prose = tag in PROSE_TAGS or tag in _LIST_TAGS
     if words == STRAY_TEXT and is_prose:
         words = TEXT
-    boxes = parent.boxes if is_prose or tag in INLINE_TAGS else (parent.boxes[1], start)
-    return _Element(tag, start, boxes, words, furniture, articles)
+    is_box = not is_prose and tag not in INLINE_TAGS
+    boxes = (start, parent.box) if is_box else (parent.box, parent.outer_box)
+    return _Element(tag, start, *boxes, words, furniture, articles)
 
 
 @lru_cache(maxsize=4096)

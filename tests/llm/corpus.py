@@ -28,9 +28,9 @@ ODD_TEXTS = [
     "Two words",
     "12 + 30 = 42 !!!",
     "  leading,  double and trailing spaces ,\n\n \n x ",
-    "ÉCOLE İstanbul STRAẞE ΣΟΦΟΣ ǅ é",
-    "no break   em 　wide \x85next \x1cfile line",
-    "日本語のテキストには空白がありません。😀👩‍👩‍👧 \U0010fffd",
+    "ÉCOLE İstanbul STRAẞE ΣΟΦΟΣ ǅ e\u0301",
+    "no\u00a0break \u2003 em \u3000wide \x85next \x1cfile line",
+    "日本語のテキストには空白がありません。😀👩\u200d👩\u200d👧 \U0010fffd",
     "nul\x00inside <s> </s> <unk> <0x41> ▁ ▁▁ a  <|endoftext|> b<|endoftext|>. it's we'll",
     "a" * 20_000,
     "the quick, brown fox; " * 12_000,

@@ -61,6 +61,7 @@ def test_words_score_above_zero_and_tags_below(weights):
         f"<div class='cookieNotice'>{CHATTER}</div><div id=text>{BODY}</div><aside>{CHATTER}",
         f"<main><article>{BODY}</article><div id=comments><article>{CHATTER}</article></main>",
         f"<div>{CHATTER}</div><article>{BODY}</article><article><p>A teaser for another story.",
+        f"<main><article>{BODY}</article><article><p>{CHATTER}</article><p>{CHATTER}</main>",
         f"<body class='has-sidebar'><form><nav>{LINKS}<article>{BODY}</article></form>",
         "<article><header><h1>New turbine</h1></header>"
         f"<p>{FIRST}<div class='ad-slot'>{CHATTER}{LINKS}</div><p>{SECOND}"

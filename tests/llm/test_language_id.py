@@ -34,7 +34,7 @@ FEATURES = [
         ("sol 42 sol", "aa", 0.75),
         # Where nothing is known the languages tie, and the first wins.
         ("xyz", "aa", 0.5),
-        ("42 ́?", "und", 0.0),
+        ("42 \u0301?", "und", 0.0),
     ],
 )
 def test_words_come_first_and_then_ever_shorter_grams(text, language, score):

@@ -13,7 +13,7 @@ from fleetwatt.llm import words
 from fleetwatt.llm.batches import map_texts
 from tests.llm.corpus import ascii_lower, spaced
 
-TEXTS = st.lists(st.text("aZ09 \t\n\x0b\x1c\x00.-_`éÉßẞΣς ́日😀", max_size=12), max_size=6)
+TEXTS = st.lists(st.text("aZ09 \t\n\x0b\x1c\x00.-_`éÉßẞΣς\u00a0\u0301日😀", max_size=12), max_size=6)
 
 
 @settings(deadline=None, database=None)
@@ -52,4 +52,4 @@ def test_batches_are_bounded_in_bytes_and_hold_valid_text(spark):
 
     rows = map_texts(docs, "text", [], "batch_rows int, first string", describe).collect()
     assert len(rows) == 200 and max(row.batch_rows for row in rows) < 50
-    assert {row.first for row in rows} == {"�"}
+    assert {row.first for row in rows} == {"\ufffd"}
