@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatt.functions import accuracy
 from fleetwatt.functions.assets import WIND
 from fleetwatt.functions.numeric import clip
 from fleetwatt.operators.conformal import SCORE, TARGET_COVERAGE, conformal_rank, radii

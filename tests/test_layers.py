@@ -75,9 +75,10 @@ def test_published_layers_outlast_bad_deliveries_and_the_other_source(spark, lak
     assert column(spark.table("gold_asset_hourly"), "total_power_mw") == [10]
 
 
-def test_a_strict_load_publishes_all_or_nothing(spark, lake, monkeypatch):
+def test_a_strict_load_publishes_all_or_nothing(spark, lake, tmp_path, monkeypatch):
     def load(*delivered):
-        return warehouse.load_strictly(frame(spark, DELIVERIES, delivered), lake, "strict", "orc")
+        data_dir = write_tables(tmp_path / "in", observation_files=delivered)
+        return warehouse.strict_warehouse_load(spark, data_dir, lake.root, "strict", "orc")
 
     load(delivery(1, 10))
     assert tuple(load(delivery(1, 10), delivery(2, 20)).first()) == (2, 1, 2)
