@@ -41,8 +41,8 @@ class BoostedModel:
         return cls(PipelineModel.load(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the pipeline in MLlib's own format, in place of an earlier one."""
-        self.pipeline.write().overwrite().save(path)
+        """Store the pipeline in MLlib's own format, at a path that holds nothing yet."""
+        self.pipeline.write().save(path)
         files.write_text(spark, files.join(path, "_SUCCESS"), "")
 
     @property

@@ -208,7 +208,7 @@ def publish_medallion(deliveries: DataFrame, lake: Lake, strict: bool = False) -
     bronze = lake.write(DELIVERED_BRONZE, stamped(lake.refuse_to_empty(GOLD_HOURLY, records)))
     silver = lake.write(DELIVERED_SILVER, delivered_silver(bronze))
     writes = [
-        lambda: lake.write(GOLD_HOURLY, materialize(gold_rollup(silver))),
+        lambda: lake.write(GOLD_HOURLY, gold_rollup(silver)),
         lambda: lake.write_report(LOAD_QUALITY, load_figures(bronze, silver)),
     ]
     if strict:

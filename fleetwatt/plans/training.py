@@ -142,8 +142,11 @@ class Training:
         return [cls(spec, *fitted, row_count) for fitted in zip(candidates, models)]
 
     def publish(self, lake: Lake, holdout: DataFrame) -> DataFrame:
-        """Save the model and its metadata, which includes the one-row ``holdout`` figures."""
-        path = model_path(lake, self.spec)
+        """Save the model and its metadata, which includes the one-row ``holdout`` figures.
+
+        An earlier model can be loaded until this one is saved to its end.
+        """
+        model_name, report_name = model_outputs(self.spec)
         shares = self.model.importances()
         ranked = [_record(feature=name, importance=share) for name, share in shares]
         metadata = rounded(holdout).select(
@@ -154,11 +157,12 @@ class Training:
             F.lit(list(self.spec.features)).alias("features"),
             F.lit(self.train_rows).cast("long").alias("train_rows"),
             "*",
-            F.lit(path).alias("model_path"),
+            F.lit(lake.path(model_name)).alias("model_path"),
             F.array(*ranked).alias("feature_importance"),
         )
-        self.model.save(lake.spark, path)
-        return lake.write_report(metadata_report(self.spec.name), metadata)
+        with lake.replacing(model_name) as path:
+            self.model.save(lake.spark, path)
+        return lake.write_report(report_name, metadata)
 
 
 def model_path(lake: Lake, spec: ModelSpec) -> str:

@@ -117,6 +117,16 @@ def create_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has created {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, at which nothing may exist yet."""
+    file_system, hadoop_path = resolve(spark, target)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(f"Another writer has created {target}")
+    file_system.mkdirs(hadoop_path.getParent())
+    if not file_system.rename(resolve(spark, source)[1], hadoop_path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and times of the files at these paths. Reads no content."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

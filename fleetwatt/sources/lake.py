@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +22,8 @@ log = logging.getLogger(__name__)
 
 JSON_OPTIONS = {"ignoreNullFields": False, **INSTANT_OPTIONS}
 ASSET_BUCKETS = 16
+DRAFTS = "_drafts"
+SUPERSEDED = "_superseded"
 
 
 class Lake:
@@ -78,9 +83,32 @@ class Lake:
             raise NoUsableRowsError(f"No usable rows have come to replace {name}, so it is kept")
         return rows
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A path to write to, which takes the place of ``name`` if the block reaches its end.
+
+        Readers have the earlier content until then. It is never deleted: two renames make the
+        switch, and leave it below ``SUPERSEDED`` for a rollback.
+        """
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        draft, kept = (self.path(f"{area}/{version}/{name}") for area in (DRAFTS, SUPERSEDED))
+        try:
+            yield draft
+            with ExitStack() as undo:
+                if files.exists(self.spark, self.path(name)):
+                    files.move(self.spark, self.path(name), kept)
+                    undo.callback(files.move, self.spark, kept, self.path(name))
+                files.move(self.spark, draft, self.path(name))
+                undo.pop_all()
+            self.spark.catalog.refreshByPath(self.path(name))
+        finally:
+            file_system, own_folder = files.resolve(self.spark, self.path(f"{DRAFTS}/{version}"))
+            file_system.delete(own_folder, True)
+
     def write(self, name: str, rows: DataFrame, table_format: str = "parquet") -> DataFrame:
-        """Overwrite a table and return the stored rows."""
-        _overwriting(rows).save(self.path(name), table_format)
+        """Overwrite a table and return the stored rows. Gold stays readable meanwhile."""
+        with self._destination(name) as path:
+            _overwriting(rows).save(path, table_format)
         return self.spark.read.load(self.path(name), table_format, rows.schema)
 
     def write_by_asset(self, name: str, rows: DataFrame) -> DataFrame:
@@ -95,7 +123,8 @@ class Lake:
             "asset_bucket", "asset_id", *(["ts"] if "ts" in rows.columns else [])
         )
         writer = _overwriting(ordered).option("partitionOverwriteMode", "static")
-        writer.partitionBy("asset_bucket").parquet(self.path(name))
+        with self._destination(name) as path:
+            writer.partitionBy("asset_bucket").parquet(path)
         return self.spark.read.schema(bucketed.schema).parquet(self.path(name)).drop("asset_bucket")
 
     def read_asset(self, name: str, asset_id: str) -> DataFrame:
@@ -156,6 +185,10 @@ class Lake:
         self.spark.catalog.recoverPartitions(catalog_name)
         return self.spark.table(catalog_name).select(*rows.columns)
 
+    def _destination(self, name: str) -> AbstractContextManager[str]:
+        """Gold is switched to when it is whole. The layers below are too large to be kept twice."""
+        return self.replacing(name) if name.startswith("gold/") else nullcontext(self.path(name))
+
 
 def read_asset(spark: SparkSession, path: str, asset_id: str) -> DataFrame:
     """One asset's rows of the table that ``Lake.write_by_asset`` stored at a path."""
