@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from base64 import b64decode
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -10,27 +12,33 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetwatt.llm import ragged
 from fleetwatt.llm.batches import map_texts, per_worker
+from fleetwatt.llm.token_ids import is_plain_byte_level, pair_table
 from fleetwatt.llm.words import ChunkMemo, byte_pairs, cut_texts
 
+# Byte-level BPE spells a printable byte as itself, and these as the code points from 256 on.
+_UNPRINTABLE_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLINGS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
+
 
 def count_tokens(
     docs: DataFrame, model_path: str, *, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The ``keep`` columns of every row, with ``n_bytes`` and ``n_tokens`` of its whole text.
 
-    ``model_path`` names a SentencePiece BPE model with byte fallback, which is sent to the
-    executors. Counts equal that library's, without begin and end tokens; strings such as ``<s>``
-    are ordinary text. A null or empty text has no bytes and no tokens, repeated rows are each
-    counted, and an empty table gives an empty result. One scan, no shuffle.
+    ``model_path`` names a file that ``counter_for`` accepts, which is sent to the executors. Counts
+    equal those of its library, without begin and end tokens. A null or empty text has no bytes and
+    no tokens, repeated rows are each counted, and an empty table gives an empty result. One scan,
+    no shuffle.
     """
-    model = Path(model_path).read_bytes()
-    PieceCounter(model).require_agreement()
-    counter = per_worker(docs.sparkSession, partial(PieceCounter, model))
+    counter = per_worker(docs.sparkSession, counter_for(model_path))
 
     def compute(texts: pa.StringArray) -> list:
         return [pc.binary_length(texts), counter().count(texts)]
@@ -38,6 +46,27 @@ def count_tokens(
     return map_texts(docs, text_col, keep, "n_bytes long, n_tokens long", compute)
 
 
+def counter_for(model_path: str) -> Callable[[], PieceCounter | ByteCounter]:
+    """What builds the counter of a tokenizer file. Fails for one that doesn't merge plainly.
+
+    ``.model``
+        SentencePiece BPE with byte fallback. Strings such as ``<s>`` are ordinary text.
+    ``.json``
+        Byte-level BPE of the ``tokenizers`` library. An added token in a text counts as one.
+    ``.tiktoken``
+        Ranks of byte strings, for texts split into words as in byte-level BPE.
+    """
+    path = Path(model_path)
+    content = path.read_bytes()
+    if path.suffix == ".json":
+        return partial(ByteCounter, *_merges_and_added_tokens(content.decode()))
+    if path.suffix == ".tiktoken":
+        lines = filter(None, map(bytes.split, content.splitlines()))
+        return partial(ByteCounter, {_spelled(b64decode(data)): int(rank) for data, rank in lines})
+    PieceCounter(content).require_agreement()
+    return partial(PieceCounter, content)
+
+
 def count_merges(chunk: str, ranks: Mapping[str, int]) -> int:
     """How often adjacent symbols merge: the pair of lowest rank first, the leftmost among equals.
 
@@ -89,8 +118,7 @@ class PieceCounter:
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens in each text."""
         normalized = pa.array(map(self._library.normalize, texts.to_pylist()), pa.string())
-        chunks = cut_texts(normalized, lambda data: self._separable.take(byte_pairs(data)))
-        return np.diff(ragged.bounds_of(self._memo(chunks.values).to_numpy())[chunks.bounds])
+        return _sum_over_chunks(normalized, self._separable, self._memo)
 
     def require_agreement(self) -> None:
         """Fail for a model that doesn't encode by plain merging, such as a unigram model."""
@@ -106,3 +134,52 @@ class PieceCounter:
         if not self._alphabet.issuperset(chunk):
             symbols = sum(1 if char in self._alphabet else len(char.encode()) for char in chunk)
         return symbols - count_merges(chunk, self._ranks)
+
+
+class ByteCounter:
+    """Counts with byte-level ranks. The ``tokenizers`` library only splits a text into words.
+
+    No word goes on from a visible ASCII character to a space. Texts are cut at those places, and
+    each distinct chunk is merged once.
+    """
+
+    def __init__(self, ranks: Mapping[str, int], added_tokens: Iterable[str] = ()):
+        self._ranks = ranks
+        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        added = sorted(added_tokens, key=len, reverse=True)
+        self._added = regex.compile("|".join(map(regex.escape, added)) or "(?!)")
+        self._separable = pair_table(bytes(range(33, 127)), b" ")
+        joined = b"\xff".join(token.encode() for token in added)
+        self._separable[byte_pairs(np.frombuffer(joined, np.uint8))] = False
+        self._memo = ChunkMemo(self._count_chunks)
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens in each text."""
+        return _sum_over_chunks(texts, self._separable, self._memo)
+
+    def _count_chunks(self, chunks: pa.StringArray) -> pa.Array:
+        return pa.array(map(self._count_chunk, chunks.to_pylist()), pa.int32())
+
+    def _count_chunk(self, chunk: str) -> int:
+        parts = self._added.split(chunk)
+        words = (word for part in parts for word, _ in self._split(part))
+        return len(parts) - 1 + sum(len(word) - count_merges(word, self._ranks) for word in words)
+
+
+def _sum_over_chunks(texts: pa.StringArray, separable: np.ndarray, counts: ChunkMemo) -> np.ndarray:
+    chunks = cut_texts(texts, lambda data: separable.take(byte_pairs(data)))
+    return np.diff(ragged.bounds_of(counts(chunks.values).to_numpy())[chunks.bounds])
+
+
+def _merges_and_added_tokens(definition: str) -> tuple[dict[str, int], list[str]]:
+    """The rank at which each token is merged, and the tokens that are matched as they stand."""
+    tokenizer, fields = Tokenizer.from_str(definition), json.loads(definition)
+    if not is_plain_byte_level(tokenizer) or tokenizer.model.ignore_merges:
+        raise ValueError("Token counts need a plain byte-level BPE tokenizer")
+    merged = ["".join(pair).replace(" ", "") for pair in fields["model"]["merges"]]
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys(merged))}
+    return ranks, [token["content"] for token in fields["added_tokens"]]
+
+
+def _spelled(data: bytes) -> str:
+    return data.decode("latin-1").translate(_BYTE_SPELLINGS)

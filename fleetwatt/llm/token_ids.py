@@ -42,10 +42,10 @@ class Encoder:
         for token, token_id in vocabulary.items():
             self._token_bytes[token_id] = len(token.encode() if token in added else token)
         visible = set(range(33, 256)) - {*_WIDE_SPACE_LEADS, *(a.encode()[0] for a in added)}
-        self._opens_word = _pair_table(b" ", bytes(visible))
-        self._ends_word = _pair_table(string.ascii_letters.encode(), _WORD_ENDINGS)
+        self._opens_word = pair_table(b" ", bytes(visible))
+        self._ends_word = pair_table(string.ascii_letters.encode(), _WORD_ENDINGS)
         added_stay_whole = (cut_texts(pa.array(added, pa.string()), self._cuts).counts == 1).all()
-        self._by_chunk = added_stay_whole and _is_plain_byte_level(tokenizer)
+        self._by_chunk = added_stay_whole and is_plain_byte_level(tokenizer)
         self._memo = ChunkMemo(self._encode_chunks)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +79,8 @@ class Encoder:
         return pa.array((encode([text])[0].ids for text in texts.to_pylist()), _ID_LISTS)
 
 
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer only splits texts into words of bytes and merges within these."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -94,7 +95,8 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _pair_table(firsts: bytes, seconds: bytes) -> np.ndarray:
+def pair_table(firsts: bytes, seconds: bytes) -> np.ndarray:
+    """For each value of ``byte_pairs``, whether it is one of the firsts and one of the seconds."""
     table = np.zeros((256, 256), bool)
     table[np.ix_(list(firsts), list(seconds))] = True
     return table.ravel()

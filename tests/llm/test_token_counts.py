@@ -1,17 +1,23 @@
-"""Counts from merging equal the lengths of the SentencePiece library's encodings."""
+"""Counts from merging equal the lengths of the tokenizer libraries' encodings."""
 
+from base64 import b64decode
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from fleetwatt.llm import jobs
-from fleetwatt.llm.token_counts import PieceCounter, count_merges, count_tokens
+from fleetwatt.llm.token_counts import PieceCounter, count_merges, count_tokens, counter_for
 from tests.llm.corpus import by_id, docs_of
 
+# How byte-level BPE splits a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @pytest.fixture(scope="module")
 def model_path(tokenizer_dir):
@@ -28,6 +34,21 @@ def counter(model_path):
     return PieceCounter(Path(model_path).read_bytes())
 
 
+@pytest.fixture(
+    scope="module",
+    params=["byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"],
+)
+def byte_level(request, tokenizer_dir):
+    """A byte-level tokenizer's path, its counter and its library's way of encoding a text."""
+    path = f"{tokenizer_dir}/{request.param}"
+    if path.endswith(".json"):
+        return path, counter_for(path)(), Tokenizer.from_file(path).encode
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {b64decode(data): int(rank) for data, rank in lines}
+    encoding = tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return path, counter_for(path)(), encoding.encode_ordinary
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     assert count_merges("abcd", {"bc": 0, "ab": 1, "cd": 2}) == 1
     assert count_merges("abcd", {"ab": 0, "bc": 1, "cd": 2, "abcd": 3}) == 3
@@ -42,6 +63,25 @@ def test_any_text_counts_as_in_the_library(counter, library, texts):
     assert counter.count(pa.array(texts)).tolist() == [len(library.encode(text)) for text in texts]
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.text() | st.text(" 'sthe.=1\r\n\xa0é日", max_size=60), min_size=1, max_size=4))
+def test_any_text_counts_as_in_the_byte_level_libraries(byte_level, texts):
+    _, counter, encode = byte_level
+    assert counter.count(pa.array(texts)).tolist() == [len(encode(text)) for text in texts]
+
+
+def test_whole_documents_are_counted_with_byte_level_tokenizers(spark, byte_level, documents):
+    path, _, encode = byte_level
+    texts = [doc["text"] for doc in documents]
+    counts = sorted(count_tokens(docs_of(spark, texts), path).collect())
+    assert [row.n_tokens for row in counts] == [len(encode(text or "")) for text in texts]
+
+
+def test_a_tokenizer_that_does_more_than_merge_bytes_is_refused(tokenizer_dir):
+    with pytest.raises(ValueError, match="plain byte-level"):
+        counter_for(f"{tokenizer_dir}/word_bpe_49k.json")
+
+
 def test_the_job_counts_whole_documents(spark, corpus_data, documents, library):
     counts = by_id(jobs.document_token_counts(spark, corpus_data))
     assert len(counts) == len(documents)
