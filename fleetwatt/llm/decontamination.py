@@ -8,21 +8,30 @@ item lies whole in one of them. The indexes go to the documents, which are never
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.llm import ragged
-from fleetwatt.llm.batches import Batches, map_batches, named, text_of
+from fleetwatt.llm.batches import (
+    Batches,
+    map_batches,
+    named,
+    prepare_executors,
+    release_memory,
+    text_of,
+)
 from fleetwatt.llm.bm25 import Bm25Index
 from fleetwatt.llm.words import Words, folded_words, places_in
 from fleetwatt.sources.scratch import materialize
 
+INDEX_WORDS = 2_000_000
 _MIN_STRIDE = 64
 
 
@@ -92,7 +101,7 @@ def find_contamination(
     items: DataFrame,
     criteria: Criteria = Criteria(),
     *,
-    index_words: int = 2_000_000,
+    index_words: int = INDEX_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -106,45 +115,27 @@ def find_contamination(
     One scan searches about ``index_words`` words of items, which bounds the broadcast. A larger
     benchmark is searched in several scans, with the term statistics of the whole.
     """
-    items = materialize(items)
-    n_items, n_words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
+    spark = docs.sparkSession
     rows = docs.select(named(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     schema = (
         f"doc_id {dict(rows.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, "
         "bm25_score double, question_overlap double, answer_overlap double"
     )
-    if not n_items:
-        return docs.sparkSession.createDataFrame([], schema)
 
-    n_parts = math.ceil(n_words / index_words)
-    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), F.lit(n_parts)))
-    holders = F.count("*")
-    terms = (
-        items.select("part", F.explode(F.array_distinct("words")).alias("term"))
-        .groupBy("term")
-        .agg(
-            F.log1p((n_items - holders + 0.5) / (holders + 0.5)).alias("idf"),
-            F.collect_set("part").alias("parts"),
-        )
-    )
-
-    def search(part: int) -> DataFrame:
-        searcher = _Searcher(
-            items.where(F.col("part") == part).toArrow(),
-            terms.where(F.array_contains("parts", part)).drop("parts").toArrow(),
-            mean_length=n_words / n_items,
-        )
-        shared = docs.sparkSession.sparkContext.broadcast(searcher)
+    def search(searcher: _Searcher) -> DataFrame:
+        shared = spark.sparkContext.broadcast(searcher)
 
         def scan(batches: Batches) -> Iterator[list]:
             for batch in batches:
-                yield shared.value.matches(batch["doc_id"], batch["text"], criteria)
+                places, *evidence = shared.value.matches(batch["text"], criteria)
+                yield [batch["doc_id"].take(places), *evidence]
 
         found = materialize(map_batches(rows, schema, scan))
         shared.destroy()
         return found
 
-    return reduce(DataFrame.union, map(search, range(n_parts)))
+    parts = list(map(search, _searchers(items, index_words)))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def drop_contaminated(
@@ -152,14 +143,59 @@ def drop_contaminated(
     items: DataFrame,
     criteria: Criteria = Criteria(),
     *,
+    index_words: int = INDEX_WORDS,
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, with all their columns, in whose text ``find_contamination`` finds no item."""
-    key = F.sha2(text_of(text_col), 256)
-    keyed = docs.select(key.alias("doc_id"), named(text_col).alias("text"))
-    leaked = find_contamination(keyed, items, criteria).select("doc_id").distinct()
-    rows = docs.select(key.alias("doc_id"), F.struct("*").alias("row"))
-    return rows.join(leaked, "doc_id", "left_anti").select("row.*")
+    """The rows, with all their columns, in whose text ``find_contamination`` would find no item.
+
+    Each row is judged where it lies, so nothing is shuffled however many copies a text has. With
+    more than ``index_words`` words of items, what one scan keeps is stored for the next.
+    """
+    prepare_executors(docs.sparkSession)
+    shared = None
+    for searcher in _searchers(items, index_words):
+        if shared is not None:
+            docs = materialize(docs)
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast(searcher)
+        docs = docs.where(_is_clean(text_of(text_col), shared, criteria))
+    return docs
+
+
+def _is_clean(text: Column, shared: Broadcast[_Searcher], criteria: Criteria) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            places, *_ = shared.value.matches(texts, criteria)
+            yield pa.array(np.bincount(places, minlength=len(texts)) == 0)
+        release_memory()
+
+    return is_clean(text)
+
+
+def _searchers(items: DataFrame, index_words: int) -> Iterator[_Searcher]:
+    """The items in parts of about ``index_words`` words, each with the statistics of the whole."""
+    items = materialize(items)
+    n_items, n_words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
+    if not n_items:
+        return
+    n_parts = math.ceil(n_words / index_words)
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), F.lit(n_parts)))
+    holders = F.count("*")
+    terms = (
+        items.select("part", F.explode(F.array_distinct("words")).alias("term"))
+        .groupBy("term")
+        .agg(
+            F.log1p((n_items - holders + 0.5) / (holders + 0.5)).alias("idf"),
+            F.collect_set("part").alias("parts"),
+        )
+    )
+    for part in range(n_parts):
+        yield _Searcher(
+            items.where(F.col("part") == part).toArrow(),
+            terms.where(F.array_contains("parts", part)).drop("parts").toArrow(),
+            mean_length=n_words / n_items,
+        )
 
 
 class _Searcher:
@@ -181,8 +217,8 @@ class _Searcher:
             index = Bm25Index(own_terms, lengths[members], terms["idf"].to_numpy(), mean_length)
             self._indexes.append((stride, members.tolist(), index))
 
-    def matches(self, doc_ids: pa.Array, texts: pa.StringArray, criteria: Criteria) -> list:
-        """The columns of ``find_contamination`` for a batch of documents."""
+    def matches(self, texts: pa.StringArray, criteria: Criteria) -> list:
+        """The columns of ``find_contamination``, with a text's place in the batch as its id."""
         best: dict[tuple[int, int], tuple[float, ...]] = {}
         for text, passage, item, score in self._retrieve(texts, criteria.min_score):
             wording = self._terms[self._bounds[item] : self._bounds[item + 1]].tolist()
@@ -191,7 +227,7 @@ class _Searcher:
                 best[text, item] = max(evidence, best.get((text, item), evidence))
         text_numbers, item_numbers = np.array(list(best), np.int64).reshape(-1, 2).T
         _, *figures = np.array(list(best.values()), float).reshape(-1, 4).T
-        return [doc_ids.take(text_numbers), self._item_ids.take(item_numbers), *figures]
+        return [text_numbers, self._item_ids.take(item_numbers), *figures]
 
     def _retrieve(self, texts: pa.StringArray, min_score: float) -> Iterator[tuple]:
         """The text, the passage's terms, the item and the score of every hit."""

@@ -107,6 +107,15 @@ def test_rows_go_by_their_own_text_whatever_their_ids(spark, items):
     assert sorted(row[:2] for row in kept.collect()) == [(1, "clean"), (1, "clean"), (2, None)]
 
 
+def test_several_indexes_drop_the_same_rows_as_one(spark, items):
+    leaked = [planted(ITEMS[number][1]) for number in (0, 1, 5)] + [planted(ITEMS[2][2])]
+    docs = docs_of(spark, [planted("nothing"), None, "", *leaked])
+    for index_words in (200, 10**6):
+        kept = drop_contaminated(docs, items, index_words=index_words)
+        assert kept.columns == docs.columns
+        assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_the_job_finds_the_copied_items_and_leaves_other_documents_alone(spark, medium_data):
     copies = {
         (doc["doc_id"], item["item_id"])
