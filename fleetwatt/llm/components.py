@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatt.session import split_skewed_joins
 from fleetwatt.sources.scratch import materialize
 
 
@@ -17,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes. Their direction, repeats and self-links make no difference.
     """
+    split_skewed_joins(links.sparkSession)
     pairs = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
@@ -27,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+    """Stored, because Spark can't split a hot key in a join that reuses an aggregate's shuffle."""
+    return materialize(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

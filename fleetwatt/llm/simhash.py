@@ -65,10 +65,7 @@ def near_duplicate_groups(
     prints = materialize(fingerprints(rows, shingle_words))
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(close_pairs(classes.select("fingerprint"), max_distance))
-    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = prints.join(rooted.join(names, "root"), "fingerprint")
+    members = prints.join(_with_component_ids(classes, roots), "fingerprint")
     return members.select("doc_id", "fingerprint", "component_id")
 
 
@@ -132,6 +129,14 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_size: int = 256) ->
         members = entries.select("fingerprint", "bucket").join(crowded, "bucket")
 
 
+def _with_component_ids(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the smallest id of each component. These are stored, so that a huge one can be split."""
+    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    return rooted.join(names, "root")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = [islice(words, shift, None) for shift in range(min(shingle_words, len(words)))]
