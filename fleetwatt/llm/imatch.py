@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
+from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest, xxh32_hexdigest
 
 from fleetwatt.llm import ragged
 from fleetwatt.llm.batches import (
@@ -33,8 +33,12 @@ from fleetwatt.llm.batches import (
 from fleetwatt.llm.words import folded_words, places_in
 from fleetwatt.sources.scratch import materialize
 
-# The share of the lexicon that each subset keeps.
-KEEP_RATES = (1.0, *(rate for rate in (2 / 3, 1 / 4, 1 / 16, 1 / 48, 1 / 128) for _ in range(3)))
+# How many subsets keep each share of the lexicon. Texts that overlap only in part agree in a subset
+# if it holds just a term or two of theirs, so every length of text needs many of its own sparsity.
+SUBSETS_BY_RATE = {1.0: 1, 2 / 3: 3, 1 / 4: 3, 1 / 16: 6, 1 / 48: 12, 1 / 128: 16, 1 / 512: 23}
+KEEP_RATES = tuple(rate for rate, subsets in SUBSETS_BY_RATE.items() for _ in range(subsets))
+# A sparser subset has too few terms to single out a text, and gets a digest of half the width.
+_MIN_DENSE_RATE = 1 / 8
 _SEPARATOR = "-"
 
 
@@ -80,7 +84,8 @@ class Digester:
             kept = np.flatnonzero((draws <= rate * 2.0**64).take(ranks))
             content = hashes.take(ranks.take(kept)).tobytes()
             spans = pairwise((8 * np.searchsorted(kept, bounds)).tolist())
-            digests.append([xxh3_64_hexdigest(content[a:b]) if a < b else "" for a, b in spans])
+            digest = xxh3_64_hexdigest if rate >= _MIN_DENSE_RATE else xxh32_hexdigest
+            digests.append([digest(content[a:b]) if a < b else "" for a, b in spans])
         return pa.array(map(_SEPARATOR.join, zip(*digests)), pa.string())
 
 
@@ -176,7 +181,9 @@ def _with_joined_fingerprint(
     in_band = terms.join(lexicon.terms, "term", "left_semi")
     lists = in_band.groupBy("key").agg(F.collect_list("term").alias("terms"))
     prints = texts.join(lists, "key", "left").select("key", fingerprint("text", "terms"))
-    joined = rows.select(key, F.struct("*").alias("row")).join(prints.toDF("key", "print"), "key")
+    # Against a stored table, Spark can split the join of a text that has very many copies.
+    stored = materialize(prints.toDF("key", "print"))
+    joined = rows.select(key, F.struct("*").alias("row")).join(stored, "key")
     return joined.select(F.col("row").withField(name, F.col("print")).alias("row")).select("row.*")
 
 

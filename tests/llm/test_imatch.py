@@ -56,6 +56,15 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon, band):
     assert same == 1 > tiny > larger > unrelated == empty == 0
 
 
+@pytest.mark.parametrize("n_terms", [40, 200, 1000])
+def test_a_text_that_shares_half_is_told_from_a_stranger(spark, lexicon, band, n_terms):
+    terms, half = sorted(band, key=xxh3_64_intdigest), n_terms // 2
+    assert len(terms) >= 2 * n_terms
+    texts = [" ".join(terms[start : start + n_terms]) for start in (0, half, n_terms)]
+    overlapping, stranger = likeness_to_first(spark, lexicon, texts)
+    assert 0.5 > overlapping > stranger == 0
+
+
 def test_texts_outside_the_lexicon_are_told_apart(spark, lexicon):
     assert likeness_to_first(spark, lexicon, ["zzyzx qqq", "QQQ, zzyzx", "xyzzy"]) == [1, 0]
     assert likeness_to_first(spark, lexicon, [None, "", "..."]) == [1, 1]
