@@ -18,6 +18,7 @@ from fleetwatt.llm.words import places_in
 # A rule is stored as two symbols and a length, so that rarer pairs would save nothing.
 MIN_USES = 4
 _MAX_NARROW_TERMINALS = 48_000
+_SLOTS_PER_PAIR = 32
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,25 +82,52 @@ def _replace_pairs(
     sequence: np.ndarray, max_pairs: int, first_symbol: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """One round: the shortened sequence, and the pairs that its new symbols stand for."""
-    wide = sequence.astype(f"<u{2 * sequence.itemsize}")
-    keys = wide[:-1] | wide[1:] << 8 * sequence.itemsize
-    pairs, counts = np.unique(keys, return_counts=True)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    pairs, counts = pairs[frequent], counts[frequent]
+    # A pair's key is its two symbols read as one number of twice the width.
+    key_type = f"<u{2 * sequence.itemsize}"
+    keys = np.ndarray(sequence[1:].shape, key_type, sequence, strides=sequence.strides).copy()
+    pairs, counts = _frequent_pairs(keys)
     # Ties go by a hash: along ids that merely count up, every pair would wait for its neighbour.
     pairs = pairs[np.lexsort((_scrambled(pairs), -counts))[:max_pairs]]
-    ranks = places_in(pa.array(keys), pa.array(pairs))
+    ranks = _ranks_of(keys, pairs)
     places = _disjoint_places(ranks)
-    ranks = ranks.take(places)
+    ranks = ranks.take(places).astype(np.intp)
     worthwhile = np.bincount(ranks, minlength=len(pairs)) >= MIN_USES
-    replaced = np.flatnonzero(worthwhile.take(ranks))
-    places, ranks = places.take(replaced), ranks.take(replaced)
-
-    stays = np.ones(len(sequence), bool)
-    stays[places + 1] = False
-    rewritten = sequence.copy()
-    rewritten[places] = (first_symbol - 1 + np.cumsum(worthwhile)).take(ranks)
-    return rewritten.compress(stays), pairs[worthwhile].view(sequence.dtype).reshape(-1, 2)
+    symbols = (worthwhile * (first_symbol - 1 + np.cumsum(worthwhile))).astype(sequence.dtype)
+
+    # New symbols are larger than all the old ones, and zero leaves a place as it is.
+    new = np.zeros(len(sequence) + 1, sequence.dtype)
+    new[1:][places] = symbols.take(ranks)
+    rewritten = np.maximum(sequence, new[1:]).compress(new[:-1] == 0)
+    return rewritten, pairs[worthwhile].view(sequence.dtype).reshape(-1, 2)
+
+
+def _frequent_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur ``MIN_USES`` times or more, and how often. Rarer ones aren't listed."""
+    ordered, reach = np.sort(keys), MIN_USES - 1
+    repeated = ordered[reach:] == ordered[:-reach]
+    starts, stops = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+    return ordered.take(starts), stops - starts + reach
+
+
+def _ranks_of(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct pairs, or -1.
+
+    A sparse hash table answers in one step. Only keys whose slot several pairs share are searched.
+    """
+    if not len(pairs):
+        return np.full(len(keys), -1)
+    bits = (_SLOTS_PER_PAIR * len(pairs) - 1).bit_length()
+    factor, shift = _GOLDEN_RATIO.astype(keys.dtype), 8 * keys.itemsize - bits
+    slots, numbers = pairs * factor >> shift, np.arange(len(pairs))
+    table = np.zeros(1 << bits, np.min_scalar_type(-len(pairs)))
+    table[slots] = numbers
+    table[slots[table[slots] != numbers]] = -1
+
+    ranks = table.take(keys * factor >> shift)
+    shared = np.flatnonzero(ranks < 0)
+    ranks |= -(pairs.take(ranks) != keys).view(np.int8)
+    ranks[shared] = places_in(pa.array(keys.take(shared)), pa.array(pairs))
+    return ranks
 
 
 def _scrambled(keys: np.ndarray) -> np.ndarray:

@@ -20,13 +20,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetwatt.llm import ragged
 from fleetwatt.llm.batches import map_texts, per_worker
-from fleetwatt.llm.token_ids import is_plain_byte_level, pair_table
+from fleetwatt.llm.token_ids import is_plain_byte_level, pair_table, spelled
 from fleetwatt.llm.words import ChunkMemo, byte_pairs, cut_texts
 
-# Byte-level BPE spells a printable byte as itself, and these as the code points from 256 on.
-_UNPRINTABLE_BYTES = [*range(33), *range(127, 161), 173]
-_BYTE_SPELLINGS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
-
 
 def count_tokens(
     docs: DataFrame, model_path: str, *, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
@@ -62,7 +58,7 @@ def counter_for(model_path: str) -> Callable[[], PieceCounter | ByteCounter]:
         return partial(ByteCounter, *_merges_and_added_tokens(content.decode()))
     if path.suffix == ".tiktoken":
         lines = filter(None, map(bytes.split, content.splitlines()))
-        return partial(ByteCounter, {_spelled(b64decode(data)): int(rank) for data, rank in lines})
+        return partial(ByteCounter, {spelled(b64decode(data)): int(rank) for data, rank in lines})
     PieceCounter(content).require_agreement()
     return partial(PieceCounter, content)
 
@@ -179,7 +175,3 @@ def _merges_and_added_tokens(definition: str) -> tuple[dict[str, int], list[str]
     merged = ["".join(pair).replace(" ", "") for pair in fields["model"]["merges"]]
     ranks = {token: rank for rank, token in enumerate(dict.fromkeys(merged))}
     return ranks, [token["content"] for token in fields["added_tokens"]]
-
-
-def _spelled(data: bytes) -> str:
-    return data.decode("latin-1").translate(_BYTE_SPELLINGS)
