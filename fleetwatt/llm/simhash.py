@@ -80,6 +80,7 @@ def drop_near_duplicates(
     """Of each group of ``near_duplicate_groups``, the row with the smallest id, with all columns.
 
     Rows are told apart by id and text, so a repeated row stays once. A null id is the largest.
+    Texts are shuffled once, and each task drops its own repeats before that.
     """
     name = F.struct(
         named(id_col).isNull().alias("unnamed"),
@@ -90,11 +91,11 @@ def drop_near_duplicates(
     texts = rows.select("doc_id", F.col("row")[text_col].alias("text"))
     groups = near_duplicate_groups(texts, shingle_words, max_distance)
     firsts = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    # With keys of the very same type, nullability included, the window reuses the join's shuffle.
-    key = F.col("doc_id").cast(firsts.schema["doc_id"].dataType)
-    kept = rows.withColumn("doc_id", key).join(firsts, "doc_id")
+    # With keys of the very same type, nullability included, the join reuses the window's shuffle.
+    keyed = rows.withColumn("doc_id", F.col("doc_id").cast(firsts.schema["doc_id"].dataType))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    unrepeated = keyed.withColumn("copy", copy).where(F.col("copy") == 1)
+    return unrepeated.join(firsts, "doc_id").select("row.*")
 
 
 def close_pairs(prints: DataFrame, max_distance: int, bucket_size: int = 256) -> DataFrame:
