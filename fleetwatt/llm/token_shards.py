@@ -39,6 +39,7 @@ _SHARD_FILE_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
 }
+_RANGE_KEY_BYTES = 32
 
 
 def write_corpus(
@@ -74,9 +75,11 @@ def write_corpus(
                 yield [[value] for value in (*place, *listing, *_stored(compress(shard)))]
                 part_start += len(shard)
 
+    # Ranges may also part the rows of one id by how their texts open, which keeps their order.
+    opening = F.substring(F.col("text").cast("binary"), 1, _RANGE_KEY_BYTES)
     ordered = (
         docs.select(named(id_col).cast("long").alias("doc_id"), named(text_col).alias("text"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", opening)
         .sortWithinPartitions("doc_id", "text")
         .select(F.spark_partition_id().alias("part"), "doc_id", text_of("text").alias("text"))
     )

@@ -1,9 +1,9 @@
-"""A group that holds most rows must not meet in one task of a shuffled join."""
+"""A group that holds most rows must not meet in one task of a shuffle."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwatt.llm import components, imatch, simhash
+from fleetwatt.llm import components, imatch, jobs, simhash
 from fleetwatt.llm.decontamination import benchmark_items, drop_contaminated
 from fleetwatt.sources.scratch import materialize
 from tests.support import plan_of, settings
@@ -81,3 +81,22 @@ def test_decontamination_leaves_copies_where_they_are(spark, copies):
     kept = drop_contaminated(copies, benchmark_items(benchmark))
     assert kept.collect() == []
     assert "Exchange" not in plan_of(kept)
+
+
+def test_a_much_repeated_row_is_thinned_out_before_texts_are_shuffled(copies):
+    repeated = materialize(copies.withColumn("doc_id", F.lit(7)))
+    kept = simhash.drop_near_duplicates(repeated)
+    assert kept.collect() == [(7, "one and the same text")]
+    plan = plan_of(kept).partition("== Initial Plan ==")[0]
+    above, thinning, _ = plan.partition("row_number(), 1, Partial")
+    assert thinning and above.count("Exchange") == 1
+
+
+def test_texts_without_an_id_are_encoded_by_many_tasks_in_order(spark, numbers, tmp_path):
+    docs = materialize(numbers.selectExpr("CAST(NULL AS long) AS doc_id", "'text ' || id AS text"))
+    spread = jobs.export_and_verify(docs, str(tmp_path)).orderBy("start").collect()
+    shards = spark.read.parquet(str(tmp_path / "shards"))
+    sizes = shards.groupBy("part").agg(F.sum(F.size("doc_ids"))).collect()
+    assert max(size for _, size in sizes) < SIZE / 4
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert jobs.export_and_verify(docs).orderBy("start").collect() == spread
