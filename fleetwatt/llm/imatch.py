@@ -153,11 +153,12 @@ def _broadcast_fingerprint(lexicon: Lexicon, digester: Digester) -> Callable[[Co
     terms = lexicon.terms.select("term").toArrow()["term"].combine_chunks()
     shared = lexicon.terms.sparkSession.sparkContext.broadcast(terms)
 
+    # All columns share one Python worker. A function over an iterator would need one for each.
     @F.arrow_udf("string")
-    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield digester.fingerprints(texts, shared.value)
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        prints = digester.fingerprints(texts, shared.value)
         release_memory()
+        return prints
 
     return fingerprint
 

@@ -11,6 +11,7 @@ from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
 from fleetwatt.llm import imatch, jobs
 from tests.llm.corpus import by_id, docs_of, sample
+from tests.support import plan_of
 
 
 def terms_of(text):
@@ -91,3 +92,12 @@ def test_an_empty_table_has_an_empty_lexicon(spark):
     assert lexicon.size == 0
     assert imatch.with_fingerprints(docs_of(spark, []), lexicon).collect() == []
     assert likeness_to_first(spark, lexicon, ["a b", "b a"]) == [1]
+
+
+def test_several_text_columns_share_one_python_worker(spark):
+    rows = spark.createDataFrame([("some words", "Words, some!")], "text string, title string")
+    columns = {"of_text": "text", "of_title": "title"}
+    printed = imatch.with_fingerprints(rows, imatch.build_lexicon(rows), columns)
+    assert plan_of(printed).count("ArrowEvalPython") == 1
+    (row,) = printed.collect()
+    assert row.of_text == row.of_title
