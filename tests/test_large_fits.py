@@ -55,6 +55,7 @@ def test_a_large_fit_does_not_depend_on_how_the_rows_lie(spark, rows):
     "job, figure",
     [
         ("champion_model_selection", "check_mae_mw"),
+        ("nowcast_sensor_outages", "prediction_mw"),
     ],
 )
 def test_a_job_hands_no_large_table_to_mllib(spark, small_data, monkeypatch, job, figure):
