@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from fleetwatt.functions import ColumnOrName, as_column
 from fleetwatt.functions.numeric import all_present, ceil_share, floor_share
 from fleetwatt.operators.reporting import ALL, with_pooled_group
-from fleetwatt.operators.slicing import SLICE, Skew, find_skew
+from fleetwatt.operators.slicing import SLICE, Skew, measure_groups
+from fleetwatt.session import tasks_for
 from fleetwatt.sources.scratch import materialize
 
 # Given the number of values in a group, the rank wanted of it, counted from 1.
@@ -40,11 +41,18 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
-        """Divide rows that are cheap to scan by keys that aren't null."""
-        skew = find_skew(rows, keys)
+        """Divide rows that are cheap to scan by keys that aren't null.
+
+        Light groups get more tasks as they grow, so that a task's memory doesn't grow with them.
+        What fits one round of tasks is left for Spark to size.
+        """
+        spark = rows.sparkSession
+        light_rows, skew = measure_groups(rows, keys)
+        tasks = tasks_for(spark, light_rows)
+        layout = (tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else keys
         if skew is None:
-            return cls(keys, rows.repartition(*keys))
-        light = rows.where(~skew.is_heavy).repartition(*keys)
+            return cls(keys, rows.repartition(*layout))
+        light = rows.where(~skew.is_heavy).repartition(*layout)
         return cls(keys, light, rows.where(skew.is_heavy), skew)
 
     def rows(self) -> DataFrame:
