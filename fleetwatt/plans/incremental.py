@@ -14,6 +14,7 @@ from fleetwatt.plans.ingestion import accepted_records
 from fleetwatt.schemas import DELIVERIES, KEY, MEASURES, OBSERVATIONS, POWER
 from fleetwatt.sources.lake import Lake
 from fleetwatt.sources.scratch import materialize, scratch_scope
+from fleetwatt.sources.shards import SHARDED_KEY
 from fleetwatt.sources.tables import read_table, read_tables
 from fleetwatt.sources.versioned import DATE, VersionedTable, touched_dates
 
@@ -121,7 +122,7 @@ def refresh_gold(observations: DataFrame, lake: Lake, up_to: int) -> None:
     if gold.exists():
         arrivals = arrivals.where(F.col("received_at") > utc.instant(gold.position()))
     changes = dated(keyed_readings(arrivals).select(*KEY, "reading_id", *MEASURES))
-    dates = silver.merge(changes, lambda rows: keep_last(rows, KEY, "reading_id"), up_to)
+    dates = silver.merge(changes, lambda rows: keep_last(rows, SHARDED_KEY, "reading_id"), up_to)
     gold.replace(dated(type_rollup(silver.read(dates))), dates, up_to)
 
 

@@ -25,6 +25,7 @@ from fleetwatt.schemas import (
     WEATHER_VALUES,
 )
 from fleetwatt.sources.lake import Lake
+from fleetwatt.sources.shards import SHARD, SHARDED_KEY
 from fleetwatt.sources.versioned import DATE, VersionedTable
 from fleetwatt.streaming.feeds import drain, for_each_batch, replay
 
@@ -104,7 +105,8 @@ def maintain_silver(observations: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def combine(rows: DataFrame) -> DataFrame:
         count = F.sum("version_count").alias("version_count")
-        return rows.groupBy(*KEY).agg(*_last_reading(MEASURES), count).select(*columns)
+        latest = rows.groupBy(*SHARDED_KEY).agg(*_last_reading(MEASURES), count)
+        return latest.select(*columns, SHARD)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyless = batch.where(~all_present(KEY))
@@ -121,7 +123,7 @@ def maintain_rollup(observations: DataFrame, lake: Lake) -> DataStreamWriter:
     asset_hour = ["hour_start", "asset_id"]
 
     def newest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, asset_hour, "ts", "reading_id")
+        return keep_last(rows, [*asset_hour, SHARD], "ts", "reading_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dates = hourly.merge(batch, newest, batch_id, asset_hour)
@@ -163,7 +165,8 @@ def pair_halves(observations: DataFrame, weather: DataFrame) -> DataFrame:
 def combine_halves(halves: DataFrame) -> DataFrame:
     """One row per key, with the last reading and the first forecast that have arrived for it."""
     first_forecast = [F.min_by(name, "weather_id").alias(name) for name in WEATHER_VALUES]
-    return halves.groupBy(*KEY, DATE).agg(
+    keys = SHARDED_KEY if SHARD in halves.columns else KEY
+    return halves.groupBy(*keys, DATE).agg(
         *_last_reading(PAIRED_MEASURES), F.min("weather_id").alias("weather_id"), *first_forecast
     )
 

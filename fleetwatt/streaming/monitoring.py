@@ -13,6 +13,7 @@ from fleetwatt.operators.evaluation import scored_forecasts
 from fleetwatt.operators.readings import dated
 from fleetwatt.schemas import ASSETS, DAY_AHEAD_LOG, KEY, OBSERVATIONS, PREDICTION, TARGET, WIND_LOG
 from fleetwatt.sources.lake import Lake
+from fleetwatt.sources.shards import SHARDED_KEY
 from fleetwatt.sources.tables import read_tables
 from fleetwatt.sources.versioned import DATE, VersionedTable, widen
 from fleetwatt.streaming.feeds import checkpointed, drain, for_each_batch, replay
@@ -75,7 +76,7 @@ def maintain_health(forecasts: DataFrame, lake: Lake) -> DataStreamWriter:
     outcomes, health = VersionedTable(lake, LIVE_OUTCOMES), VersionedTable(lake, LIVE_HEALTH)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = outcomes.merge(batch, lambda rows: rows.dropDuplicates(KEY), batch_id)
+        touched = outcomes.merge(batch, lambda rows: rows.dropDuplicates(SHARDED_KEY), batch_id)
         # Windows are filed under the date on which they start, and reach into the next.
         starts = widen(touched, before=1)
         windows = (

@@ -17,6 +17,7 @@ from fleetwatt.plans import training
 from fleetwatt.schemas import KEY, MEASURES, OBSERVATIONS, POWER, PREDICTION
 from fleetwatt.sources.lake import Lake
 from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.shards import SHARDED_KEY
 from fleetwatt.sources.versioned import DATE, VersionedTable, touched_dates
 from fleetwatt.streaming.feeds import drain, for_each_batch, replay
 
@@ -79,9 +80,12 @@ def maintain_nowcasts(observations: DataFrame, lake: Lake) -> DataStreamWriter:
     history, days = VersionedTable(lake, SCORING_HISTORY), VersionedTable(lake, SCORING_DAYS)
     nowcasts = VersionedTable(lake, LIVE_NOWCASTS)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, SHARDED_KEY, "reading_id")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.withColumn("batch_no", F.lit(batch_id).cast("long"))
-        dates = history.merge(arrivals, lambda rows: keep_last(rows, KEY, "reading_id"), batch_id)
+        dates = history.merge(arrivals, newest, batch_id)
         sizes = [F.count("*").alias("readings"), F.max("batch_no").alias("batch_no")]
         days.replace(history.read(dates).groupBy("asset_id", DATE).agg(*sizes), dates, batch_id)
 
