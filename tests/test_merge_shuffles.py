@@ -25,3 +25,17 @@ def written(monkeypatch):
 def test_large_batches_of_pair_halves_are_shuffled_once(spark, small_data, written):
     cli.jobs()["stream_weather_join"](spark, small_data)
     assert [plan.count("- Exchange") for plan in written["live_pair_halves"]] == [1, 1, 1]
+
+
+def test_large_batches_of_readings_are_shuffled_once(spark, small_data, written):
+    cli.jobs()["stream_silver_upsert"](spark, small_data)
+    assert [plan.count("- Exchange") for plan in written["live_observations"]] == [1, 1, 1]
+
+
+def test_a_mass_of_copies_is_counted_before_it_meets_in_one_task(spark, lake, small_data, written):
+    one = spark.read.parquet(f"{small_data}/energy_observations.parquet").dropna().limit(1)
+    copies = spark.range(150_000).toDF("reading_id").crossJoin(one.drop("reading_id"))
+    lake.write("energy_observations.parquet", copies.coalesce(1))
+    (kept,) = cli.jobs()["stream_silver_upsert"](spark, lake.root).collect()
+    assert (kept.reading_id, kept.version_count) == (149_999, 150_000)
+    assert "partial_max" in written["live_observations"][0].rpartition("- Exchange")[2]
