@@ -63,6 +63,7 @@ def test_a_large_fit_does_not_depend_on_how_the_rows_lie(spark, rows):
         ("day_ahead_feature_importance", "importance"),
         ("point_in_time_backtest", "prediction_mw"),
         ("day_ahead_training", "prediction_mw"),
+        ("saved_model_scoring", "prediction_mw"),
     ],
 )
 def test_a_job_hands_no_large_table_to_mllib(spark, small_data, monkeypatch, job, figure):
