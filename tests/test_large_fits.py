@@ -64,6 +64,7 @@ def test_a_large_fit_does_not_depend_on_how_the_rows_lie(spark, rows):
         ("point_in_time_backtest", "prediction_mw"),
         ("day_ahead_training", "prediction_mw"),
         ("saved_model_scoring", "prediction_mw"),
+        ("type_day_ahead_training", "prediction_mw"),
     ],
 )
 def test_a_job_hands_no_large_table_to_mllib(spark, small_data, monkeypatch, job, figure):
