@@ -1,4 +1,4 @@
-"""Dealing dated rows to tasks so that one shuffle serves both a merge by key and a write by date."""
+"""Dealing dated rows to tasks so that one shuffle serves a merge by key and a write by date."""
 
 from __future__ import annotations
 
