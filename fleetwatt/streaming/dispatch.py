@@ -8,17 +8,18 @@ distance from P50 to P10 and P90 on which the risk class rests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwatt.functions import utc
 from fleetwatt.functions.assets import WIND, is_type
+from fleetwatt.functions.physics import wind_regime
 from fleetwatt.models.boosting import BoostedModel, correct_physics
 from fleetwatt.models.specs import LIVE_WIND, Boosting
 from fleetwatt.operators import conformal, risk
 from fleetwatt.operators.datasets import with_wind_physics
-from fleetwatt.operators.groups import Groups
+from fleetwatt.operators.groups import Groups, per_group
 from fleetwatt.operators.joins import with_capacity
 from fleetwatt.operators.readings import dated
 from fleetwatt.operators.reporting import ALL, with_pooled_group
@@ -33,12 +34,14 @@ from fleetwatt.schemas import (
     OBSERVATIONS,
     POWER,
     WEATHER,
+    WEATHER_VALUES,
     WIND_LOG,
     WIND_PREDICTION,
     WIND_TARGET,
 )
 from fleetwatt.sources.lake import Lake
 from fleetwatt.sources.scratch import materialize, scratch_scope
+from fleetwatt.sources.shards import date_sizes, into_shards
 from fleetwatt.sources.tables import read_tables
 from fleetwatt.sources.versioned import DATE, VersionedTable, widen
 from fleetwatt.streaming.feeds import drain, for_each_batch, replay
@@ -50,6 +53,8 @@ LIVE_DISPATCH = "gold/live_dispatch"
 
 TRAINING_SHARE = 0.2
 
+_FORECAST_COLUMNS = [*KEY, "reading_id", POWER, *WEATHER_VALUES]
+
 
 def stream_live_dispatch(
     spark: SparkSession,
@@ -84,8 +89,11 @@ def publish_live_model(
     share: float = TRAINING_SHARE,
 ) -> None:
     """Train and save the live model on the earliest ``share`` of the history."""
-    halves = materialize(combine_halves(_wind_halves(observations, weather)))
-    rows = materialize(_forecast_inputs(halves, assets).dropna(subset=WIND_TARGET))
+    arrived = _wind_halves(observations, weather)
+    halves = combine_halves(into_shards(arrived, date_sizes(arrived)))
+    inputs = _forecast_inputs(materialize(halves.select(*_FORECAST_COLUMNS)), assets)
+    learnable = inputs.dropna(subset=WIND_TARGET)
+    rows = materialize(learnable.select(*KEY, *LIVE_WIND.features, LIVE_WIND.label))
     cutoff = utc.instant(fleet_cutoff(rows, share))
     fitted = training.Training.on(rows.where(F.col("ts") <= cutoff), LIVE_WIND, settings)
     usable_from = F.unix_micros(utc.plus_hours(cutoff, HORIZON_HOURS))
@@ -116,7 +124,8 @@ def maintain_dispatch(
         advised = widen(issued, after=calibration_days) & forecasts.dates()
         known = forecasts.read(widen(advised, before=calibration_days))
         advice = _advise(forecasts.read(advised), known, assets)
-        dispatch.replace(advice.withColumn("forecast_source", source), advised, batch_id)
+        advice = advice.withColumn("forecast_source", source)
+        dispatch.replace(advice, advised, batch_id, rebalance=False)
 
     return for_each_batch(_wind_halves(observations, weather), lake, "live_dispatch", apply)
 
@@ -127,18 +136,21 @@ def _wind_halves(observations: DataFrame, weather: DataFrame) -> DataFrame:
 
 def _forecast_inputs(halves: DataFrame, assets: DataFrame) -> DataFrame:
     """The readings that have a wind forecast, with physics and, once it is known, the outcome."""
-    outcomes = halves.select(
-        utc.plus_hours("ts", -HORIZON_HOURS).alias("ts"),
-        "asset_id",
-        F.col(POWER).alias(WIND_TARGET),
-    )
-    paired = halves.dropna(subset=["reading_id", FORECAST_SPEED]).join(outcomes, KEY, "left")
+    time_of_day = F.pmod(F.unix_micros("ts"), HORIZON_HOURS * utc.HOUR_MICROS)
+    day_by_day = Window.partitionBy("asset_id", time_of_day).orderBy("ts")
+    is_next_day = F.lead("ts").over(day_by_day) == utc.plus_hours("ts", HORIZON_HOURS)
+    outcome = F.when(is_next_day, F.lead(POWER).over(day_by_day))
     residual = F.col(WIND_TARGET) - F.col("physics_forecast_mw")
-    return with_wind_physics(paired, assets).withColumn("physics_residual_mw", residual)
+
+    def paired(readings: DataFrame) -> DataFrame:
+        rows = readings.withColumn(WIND_TARGET, outcome).dropna(subset=FORECAST_SPEED)
+        return with_wind_physics(rows, assets).withColumn("physics_residual_mw", residual)
+
+    return per_group(halves.dropna(subset="reading_id"), "asset_id", paired)
 
 
 def _advise(forecasts: DataFrame, known: DataFrame, assets: DataFrame) -> DataFrame:
-    """Advice for the forecasts, calibrated on the ``known`` ones before them.
+    """Advice for the forecasts, gathered by date and calibrated on the ``known`` ones before them.
 
     A regime with too few errors takes the farm's radius over all regimes. Until a farm has enough
     errors for that, it gets a point forecast but neither a band nor a risk class.
@@ -150,10 +162,18 @@ def _advise(forecasts: DataFrame, known: DataFrame, assets: DataFrame) -> DataFr
     radius = F.coalesce(
         F.try_element_at("radii", "wind_regime"), F.try_element_at("radii", F.lit(ALL))
     )
+    farm_day = ["asset_id", DATE]
+    days = with_capacity(forecasts.select(*farm_day).distinct(), assets, WIND)
+    days = materialize(days.join(radii.agg(by_regime.alias("radii")), farm_day, "left"))
+    # Advice is several times as wide as what it follows from, so it is added after the shuffle.
+    regime = wind_regime(FORECAST_SPEED)
     rows = (
-        with_capacity(dated(conformal.wind_forecasts(forecasts)), assets, WIND)
-        .join(materialize(radii.agg(by_regime.alias("radii"))), ["asset_id", DATE], "left")
-        .withColumns({"conformal_radius_mw": radius, risk.SIGMA: radius / risk.P90_Z})
+        dated(conformal.wind_forecasts(forecasts))
+        .join(days, farm_day)
+        .withColumn("wind_regime", regime)
+        .select(*WIND_LOG.columns, DATE, "capacity_mw", radius.alias("conformal_radius_mw"))
+        .hint("rebalance", DATE)
+        .withColumns({"wind_regime": regime, risk.SIGMA: F.col("conformal_radius_mw") / risk.P90_Z})
     )
     delivery = utc.plus_hours("ts", HORIZON_HOURS).alias("delivery_ts")
     return risk.with_advice(rows).select(

@@ -22,6 +22,12 @@ def written(monkeypatch):
     return plans
 
 
+def test_live_advice_is_added_after_the_last_shuffle(spark, small_data, few_trees, written):
+    cli.jobs()["stream_live_dispatch"](spark, small_data)
+    assert all(plan.count("- Exchange") == 1 for plan in written["live_wind_pair_halves"])
+    assert all("p10_mw" not in plan.partition("- Exchange")[2] for plan in written["live_dispatch"])
+
+
 def test_large_batches_of_pair_halves_are_shuffled_once(spark, small_data, written):
     cli.jobs()["stream_weather_join"](spark, small_data)
     assert [plan.count("- Exchange") for plan in written["live_pair_halves"]] == [1, 1, 1]
