@@ -62,6 +62,7 @@ def test_a_large_fit_does_not_depend_on_how_the_rows_lie(spark, rows):
         ("model_settings_search", "validation_rmse_mw"),
         ("day_ahead_feature_importance", "importance"),
         ("point_in_time_backtest", "prediction_mw"),
+        ("nowcast_training", "prediction_mw"),
         ("day_ahead_training", "prediction_mw"),
         ("saved_model_scoring", "prediction_mw"),
         ("type_day_ahead_training", "prediction_mw"),
