@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, plan_of, settings, stated
         "sensor_fault_episodes",
         "telemetry_gap_report",
         "late_correction_audit",
+        "hourly_gap_filling",
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_rows(spark, small_data, job):
