@@ -12,6 +12,7 @@ from fleetwatt.functions import utc
 from fleetwatt.functions.assets import asset_type
 from fleetwatt.operators import quality, readings
 from fleetwatt.operators.deliveries import parse_deliveries, rejected_deliveries
+from fleetwatt.operators.groups import Groups
 from fleetwatt.operators.ranking import keep_last
 from fleetwatt.operators.reporting import require_rows
 from fleetwatt.operators.rollups import type_rollup
@@ -137,11 +138,13 @@ def asset_hourly_mart(
 def weather_first_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each hour's first weather forecast, keyed by the instant 24 hours before that hour."""
     issues = readings.aligned_forecasts(read_table(spark, data_dir, WEATHER), HORIZON_HOURS)
-    return issues.groupBy(*KEY, "forecast_for_ts").agg(
+    first = Groups.of(issues, "asset_id").summarize(
         F.min("weather_id").alias("weather_id"),
         *[F.min_by(name, "weather_id").alias(name) for name in WEATHER_VALUES],
         F.count("*").alias("issue_count"),
+        by=["ts", "forecast_for_ts"],
     )
+    return first.select(*KEY, "forecast_for_ts", "weather_id", *WEATHER_VALUES, "issue_count")
 
 
 def weather_backtest_feed(

@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, plan_of, settings, stated
         "telemetry_gap_report",
         "late_correction_audit",
         "hourly_gap_filling",
+        "weather_first_issue",
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_rows(spark, small_data, job):
