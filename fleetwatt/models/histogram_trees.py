@@ -31,7 +31,7 @@ from fleetwatt.models.specs import Boosting
 # As in MLlib, the edges of the bins are placed by a sample of fixed size. All rows are then binned.
 _ROWS_FOR_EDGES = 50_000
 _ROWS_PER_TASK = 4_000_000
-_BATCHES_PER_BLOCK = 3
+_BATCHES_PER_BLOCK = 10
 _BITS_PER_WORD = 12
 _TREES_PER_LINEAGE = 20
 _MAX_HISTOGRAMS_TO_COLLECT = 200
@@ -240,14 +240,24 @@ def _unpack(packed: Row, code: np.dtype) -> Block:
     return np.frombuffer(packed.words, code).reshape(-1, len(hashes)), hashes
 
 
-def _route(words: np.ndarray, splits: list[Split]) -> np.ndarray:
-    """The node that each row ends in. Comparing whole columns beats a lookup for every row."""
-    nodes = np.zeros(words.shape[1], np.min_scalar_type(2 * len(splits)))
-    for number, (word, shift, bits), last_bin, left in splits:
-        goes_right = (words[word] & (2**bits - 1 << shift)) > (last_bin << shift)
-        step = goes_right.view(np.uint8) + nodes.dtype.type(left - number)
-        nodes += step * (nodes == number).view(np.uint8)
-    return nodes
+def _route(words: np.ndarray, splits: list[Split], marks: np.ndarray) -> np.ndarray:
+    """The mark of the node that each row ends in, given a small unsigned mark for every node.
+
+    Comparing whole columns of bytes beats a lookup for every row.
+    """
+    columns = {field: _bins(words, field) for field in {split[1] for split in splits}}
+    reached = dict(enumerate(marks))
+    for number, field, last_bin, left in reversed(splits):
+        on_left, on_right = reached.pop(left), reached.pop(left + 1)
+        chosen = (columns[field] > last_bin).view(np.uint8) * (on_left ^ on_right)
+        chosen ^= on_left
+        reached[number] = chosen
+    return np.broadcast_to(reached[0], words.shape[1])
+
+
+def _bins(words: np.ndarray, field: Field) -> np.ndarray:
+    highest = 2**field.bits - 1
+    return (words[field.word] >> field.shift).astype(np.min_scalar_type(highest)) & highest
 
 
 def _correct(
@@ -255,7 +265,8 @@ def _correct(
 ) -> np.ndarray:
     (words, _), errors = block
     for splits, by_node in corrections:
-        errors = errors - by_node.take(_route(words, splits))
+        numbers = np.arange(len(by_node), dtype=np.min_scalar_type(len(by_node)))
+        errors = errors - by_node.take(_route(words, splits, numbers))
     return errors
 
 
@@ -269,17 +280,26 @@ def _tally(
 ) -> Iterator[np.ndarray]:
     """One task's histogram for each of the nodes, over the rows that the tree has drawn."""
     width = 2 ** max(field.shift + field.bits for field in fields)
-    starts = np.full(2 * len(splits) + 1, -1)
-    starts[nodes] = width * np.arange(len(nodes))
+    slots = np.full(2 * len(splits) + 1, len(nodes), np.min_scalar_type(len(nodes)))
+    slots[nodes] = np.arange(len(nodes))
+    cell = np.min_scalar_type(max(len(nodes) * width - 1, width))
     # A count and a sum are the two parts of one complex number, so that one addition serves both.
     totals = np.zeros((max(fields).word + 1, len(nodes) * width), complex)
     for (words, hashes), errors in blocks:
-        start = starts.take(_route(words, splits))
-        wanted = np.flatnonzero((start >= 0) & (hashes * scrambler <= last_drawn))
-        start, amounts = start.take(wanted), np.ones(len(wanted), complex)
-        amounts.imag = errors.take(wanted)
-        for total, word in zip(totals, words):
-            np.add.at(total, start + word.take(wanted), amounts)
+        drawn = hashes * scrambler <= last_drawn
+        if splits:
+            slot = _route(words, splits, slots)
+            wanted = np.flatnonzero(drawn & (slot < len(nodes)))
+            cells = words.take(wanted, axis=1) + slot.take(wanted).astype(cell) * width
+            counts, errors = 1, errors.take(wanted)
+        else:
+            # The root has most rows, so adding nothing for the others beats picking them out.
+            cells, counts = words, drawn.astype(np.float32)
+            errors = errors * counts
+        amounts = np.empty(len(errors), complex)
+        amounts.real, amounts.imag = counts, errors
+        for total, own_cells in zip(totals, cells):
+            np.add.at(total, own_cells, amounts)
 
     by_bin = np.zeros((len(nodes), len(fields), 2 ** max(field.bits for field in fields)), complex)
     for feature, (word, shift, bits) in enumerate(fields):
