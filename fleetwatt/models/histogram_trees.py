@@ -100,9 +100,11 @@ def binned_rows(
     blocks = _unbatched(dealt.map(partial(_unpack, code=code)))
     labels = _unbatched(dealt.map(lambda block: np.frombuffer(block.labels, np.float32)))
     try:
-        yield BinnedRows(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), labels, edges, fields)
+        blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        yield BinnedRows(blocks, labels.persist(StorageLevel.DISK_ONLY), edges, fields)
     finally:
         blocks.unpersist()
+        labels.unpersist()
 
 
 def boost(binned: BinnedRows, settings: Boosting) -> list[list[Node]]:
