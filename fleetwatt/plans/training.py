@@ -248,16 +248,23 @@ def publish_type_models(
     if not kinds:
         raise NoUsableRowsError(f"No asset type has {specs.MIN_ROWS_PER_MODEL} complete rows")
 
-    def train(kind: str) -> tuple[DataFrame, DataFrame]:
+    def train(kind: str) -> tuple[Training, DataFrame]:
         own_rows = rows.where(F.col("asset_type") == kind)
         training, test = train_on_earlier(own_rows, specs.BY_TYPE[kind], settings)
         scored = training.model.predict(test).select(*KEY, "asset_type", POWER, TARGET, PREDICTION)
-        figures = scored.agg(F.lit(kind).alias("asset_type"), *holdout_errors())
-        return scored, training.publish(lake, figures)
+        return training, scored
 
-    predictions, records = zip(*concurrently(lake.spark, [partial(train, kind) for kind in kinds]))
+    trainings, predictions = zip(*concurrently(lake.spark, [partial(train, k) for k in kinds]))
+    stored = lake.write(TYPE_TABLE, reduce(DataFrame.unionByName, predictions))
+
+    def publish(kind: str, training: Training) -> DataFrame:
+        own_rows = stored.where(F.col("asset_type") == kind)
+        figures = own_rows.agg(F.lit(kind).alias("asset_type"), *holdout_errors())
+        return training.publish(lake, figures)
+
+    records = concurrently(lake.spark, [partial(publish, *pair) for pair in zip(kinds, trainings)])
     lake.write_report(TYPE_REGISTRY, registry_records(reduce(DataFrame.unionByName, records)))
-    return lake.write(TYPE_TABLE, reduce(DataFrame.unionByName, predictions))
+    return stored
 
 
 @scratch_scope()
