@@ -35,6 +35,7 @@ _BATCHES_PER_BLOCK = 10
 _BITS_PER_WORD = 12
 _TREES_PER_LINEAGE = 20
 _MAX_HISTOGRAMS_TO_COLLECT = 200
+_REUSED_BYTES = 30 << 20
 
 # Ship this module's functions with each task, so that executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -262,9 +263,19 @@ def _bins(words: np.ndarray, field: Field) -> np.ndarray:
     return (words[field.word] >> field.shift).astype(np.min_scalar_type(highest)) & highest
 
 
+def _reuse_memory() -> None:
+    """Have the arrays of one block take the place of the last one's, rather than fresh pages.
+
+    The C allocator returns freed memory to the system beyond twice the largest array that it has
+    seen freed, up to 32 MB. Faulting it in again for every block can take as long as the tally.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 def _correct(
     block: tuple[Block, np.ndarray], corrections: list[tuple[list[Split], np.ndarray]]
 ) -> np.ndarray:
+    _reuse_memory()
     (words, _), errors = block
     for splits, by_node in corrections:
         numbers = np.arange(len(by_node), dtype=np.min_scalar_type(len(by_node)))
@@ -281,6 +292,7 @@ def _tally(
     last_drawn: np.uint32,
 ) -> Iterator[np.ndarray]:
     """One task's histogram for each of the nodes, over the rows that the tree has drawn."""
+    _reuse_memory()
     width = 2 ** max(field.shift + field.bits for field in fields)
     slots = np.full(2 * len(splits) + 1, len(nodes), np.min_scalar_type(len(nodes)))
     slots[nodes] = np.arange(len(nodes))
@@ -292,7 +304,8 @@ def _tally(
         if splits:
             slot = _route(words, splits, slots)
             wanted = np.flatnonzero(drawn & (slot < len(nodes)))
-            cells = words.take(wanted, axis=1) + slot.take(wanted).astype(cell) * width
+            cells = words.take(wanted, axis=1, mode="clip").astype(cell, copy=False)
+            cells += slot.take(wanted).astype(cell) * width
             counts, errors = 1, errors.take(wanted)
         else:
             # The root has most rows, so adding nothing for the others beats picking them out.
