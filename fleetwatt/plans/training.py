@@ -38,7 +38,7 @@ from fleetwatt.schemas import (
 from fleetwatt.session import concurrently
 from fleetwatt.sources.csv_files import read_csv
 from fleetwatt.sources.lake import Lake
-from fleetwatt.sources.scratch import materialize, scratch_scope
+from fleetwatt.sources.scratch import materialize, materialize_measures, scratch_scope
 from fleetwatt.sources.tables import read_table, read_tables
 
 NOWCAST_TABLE = "gold/forecast_predictions"
@@ -209,8 +209,8 @@ def publish_nowcast(
     observations: DataFrame, lake: Lake, settings: Boosting | None = None
 ) -> DataFrame:
     """Train and save the nowcast, and overwrite its holdout predictions."""
-    rows = materialize(feature_rows(observations).select(*KEY, POWER, *specs.NOWCAST.features))
-    training, test = train_on_earlier(rows, specs.NOWCAST, settings)
+    rows = feature_rows(observations).select(*KEY, POWER, *specs.NOWCAST.features)
+    training, test = train_on_earlier(materialize_measures(rows), specs.NOWCAST, settings)
     error = accuracy.absolute_error(POWER, PREDICTION).alias("absolute_error_mw")
     scored = training.model.predict(test).select(*KEY, POWER, PREDICTION, error)
     stored = lake.write(NOWCAST_TABLE, scored)

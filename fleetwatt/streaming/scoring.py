@@ -16,7 +16,7 @@ from fleetwatt.operators.readings import dated, keyed_readings
 from fleetwatt.plans import training
 from fleetwatt.schemas import KEY, MEASURES, OBSERVATIONS, POWER, PREDICTION
 from fleetwatt.sources.lake import Lake
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.scratch import materialize, materialize_measures
 from fleetwatt.sources.shards import SHARDED_KEY
 from fleetwatt.sources.versioned import DATE, VersionedTable, touched_dates
 from fleetwatt.streaming.feeds import drain, for_each_batch, replay
@@ -95,7 +95,8 @@ def maintain_nowcasts(observations: DataFrame, lake: Lake) -> DataStreamWriter:
         needed = materialize(features.days_to_reread(own_days))
         context = history.read(touched_dates(needed)).join(needed, ["asset_id", DATE], "semi")
         revised = features.revised_features(context.withColumn("is_new", from_batch))
-        nowcasts.upsert(materialize(_score(model, revised)), F.col(PREDICTION).isNull(), batch_id)
+        scores = materialize_measures(_score(model, revised))
+        nowcasts.upsert(scores, F.col(PREDICTION).isNull(), batch_id)
 
     return for_each_batch(dated(_readings(observations)), lake, "nowcasts", apply)
 
