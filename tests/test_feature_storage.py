@@ -15,6 +15,7 @@ class Inspected(Exception):
     "job",
     [
         "nowcast_training",
+        "saved_model_scoring",
     ],
 )
 def test_measures_are_stored_without_dictionaries(spark, awkward_data, monkeypatch, job):
