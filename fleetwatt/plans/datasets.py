@@ -9,7 +9,7 @@ from fleetwatt.operators.features import feature_rows
 from fleetwatt.operators.readings import reported_instants
 from fleetwatt.operators.splits import split_fleet
 from fleetwatt.schemas import ASSETS, OBSERVATIONS, POWER, WEATHER
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.scratch import materialize, materialize_measures
 from fleetwatt.sources.tables import read_table, read_tables
 
 
@@ -28,7 +28,7 @@ def hourly_gap_filling(
 def day_ahead_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair features with the next day's weather forecast and power, split by time."""
     labelled = datasets.labelled_rows(*read_tables(spark, data_dir, OBSERVATIONS, WEATHER))
-    return split_fleet(materialize(datasets.day_ahead_rows(labelled.rows())))
+    return split_fleet(materialize_measures(datasets.day_ahead_rows(labelled.rows())))
 
 
 def wind_physics_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ class Inspected(Exception):
     [
         "nowcast_training",
         "saved_model_scoring",
+        "day_ahead_feature_importance",
     ],
 )
 def test_measures_are_stored_without_dictionaries(spark, awkward_data, monkeypatch, job):
