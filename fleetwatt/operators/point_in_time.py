@@ -3,6 +3,7 @@
 A reading is known from the later of its ``ts`` and ``received_at``, a weather forecast from when it
 was issued. Cutoffs are whole hours, so readings are first reduced to one row per asset and hour by
 which they were known. The calendar then bounds an asset's window, however often it reports.
+That one window also picks each hour's last reading and forecast, which so need no sort or join.
 """
 
 from __future__ import annotations
@@ -16,7 +17,12 @@ from fleetwatt.models.specs import POINT_IN_TIME, TYPE_FLAGS
 from fleetwatt.operators.features import calendar_features
 from fleetwatt.operators.ranking import keep_last
 from fleetwatt.operators.readings import aligned_forecasts, keyed_readings
+from fleetwatt.operators.slicing import measure_groups
 from fleetwatt.schemas import FORECAST_SPEED, HORIZON_HOURS, KEY, POWER, PRICE, WEATHER_VALUES
+from fleetwatt.session import tasks_for
+
+# The kinds of rows on an asset's timeline, in their order within a cutoff.
+_ARRIVAL, _FORECAST, _OUTCOME = range(3)
 
 
 def cases_at_cutoff(observations: DataFrame, weather: DataFrame, issues: DataFrame) -> DataFrame:
@@ -25,16 +31,30 @@ def cases_at_cutoff(observations: DataFrame, weather: DataFrame, issues: DataFra
     ``target_known_at`` says from when a model may learn from the case.
     """
     readings = keyed_readings(observations).withColumn("known_at", F.greatest("ts", "received_at"))
-    on_the_hour = keep_last(readings.where(F.col("ts") == utc.hour_start()), KEY, "reading_id")
-    cases = on_the_hour.dropna(subset=POWER).select(
-        *KEY,
-        _cutoff().alias("cutoff"),
+    forecasts = aligned_forecasts(weather, 0)
+    assets = readings.select("asset_id").union(forecasts.select("asset_id"))
+    light_rows, skew = measure_groups(assets, ["asset_id"])
+
+    def thinned(rows: DataFrame, arrival: str) -> DataFrame:
+        """A busy asset's versions of an hour are reduced before they meet in one task."""
+        if skew is None:
+            return rows
+        return rows.where(~skew.is_heavy).union(keep_last(rows.where(skew.is_heavy), KEY, arrival))
+
+    outcomes = thinned(readings.where(F.col("ts") == utc.hour_start()), "reading_id").select(
+        *["asset_id", _cutoff().alias("cutoff"), F.lit(_OUTCOME).alias("kind"), "reading_id"],
         F.col("known_at").alias("target_known_at"),
         F.col(POWER).alias(POINT_IN_TIME.label),
     )
-    in_time = aligned_forecasts(weather, 0).join(issues, "weather_id")
-    newest = keep_last(in_time.where(F.col("issued_at") <= _cutoff()), KEY, "weather_id")
-    cases = cases.join(newest.select(*KEY, "weather_id", *WEATHER_VALUES), KEY, "left")
+    in_time = forecasts.join(issues, "weather_id").where(F.col("issued_at") <= _cutoff())
+    issued = thinned(in_time, "weather_id").select(
+        *["asset_id", _cutoff().alias("cutoff"), F.lit(_FORECAST).alias("kind"), "weather_id"],
+        *WEATHER_VALUES,
+    )
+    events = outcomes.unionByName(issued, allowMissingColumns=True).unionByName(
+        _known_telemetry(readings.dropna(subset=POWER)), allowMissingColumns=True
+    )
+    cases = _cases(events.repartition(tasks_for(events.sparkSession, light_rows), "asset_id"))
 
     sunlit = physics.solar_power(
         "ts", "cloud_cover_forecast", "temperature_forecast_c", "known_peak_mw"
@@ -45,15 +65,15 @@ def cases_at_cutoff(observations: DataFrame, weather: DataFrame, issues: DataFra
     )
     flags = {flag: is_type(kind).cast("int") for flag, kind in TYPE_FLAGS.items()}
     features = calendar_features() | flags | {"weather_power_mw": from_weather}
-    return _with_known_telemetry(cases, readings.dropna(subset=POWER)).withColumns(features)
+    return cases.withColumns(features)
 
 
 def _cutoff() -> Column:
     return utc.plus_hours("ts", -HORIZON_HOURS)
 
 
-def _with_known_telemetry(cases: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add the newest reading known by each cutoff, and the mean and peak of all known by then."""
+def _known_telemetry(readings: DataFrame) -> DataFrame:
+    """At each cutoff with new readings: the newest one, and the mean and peak of all so far."""
     micros = F.unix_micros("known_at")
     next_cutoff = F.timestamp_micros(micros + F.pmod(-micros, utc.HOUR_MICROS)).alias("cutoff")
     arrivals = readings.groupBy("asset_id", next_cutoff).agg(
@@ -62,19 +82,41 @@ def _with_known_telemetry(cases: DataFrame, readings: DataFrame) -> DataFrame:
         F.avg(F.col(POWER).try_cast("decimal(12, 3)")).alias("mean"),
         F.max(F.abs(POWER)).alias("peak"),
     )
-    # The default frame includes all rows of the same cutoff.
     so_far = Window.partitionBy("asset_id").orderBy("cutoff")
-    timeline = cases.unionByName(arrivals, allowMissingColumns=True).select(
-        *cases.columns,
+    known = F.struct(
         F.max("newest").over(so_far).alias("newest"),
-        F.avg("mean").over(so_far).cast("double").alias("known_mean_mw"),
-        F.max("peak").over(so_far).alias("known_peak_mw"),
+        F.avg("mean").over(so_far).cast("double").alias("mean"),
+        F.max("peak").over(so_far).alias("peak"),
+    ).alias("known")
+    return arrivals.select("asset_id", "cutoff", F.lit(_ARRIVAL).alias("kind"), known)
+
+
+def _cases(events: DataFrame) -> DataFrame:
+    """Each hour's last outcome with what was known. The order puts its last forecast before it."""
+    in_order = Window.partitionBy("asset_id").orderBy(
+        "cutoff", "kind", "weather_id", F.desc("reading_id")
+    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def previous(name: str) -> Column:
+        return F.when(F.lag("cutoff").over(in_order) == F.col("cutoff"), F.lag(name).over(in_order))
+
+    timeline = events.withColumns(
+        {name: previous(name) for name in ("weather_id", *WEATHER_VALUES)}
+        | {
+            "superseded": previous("kind").eqNullSafe(_OUTCOME),
+            "known": F.last("known", ignorenulls=True).over(so_far),
+        }
+    )
+    cases = timeline.where(~F.col("superseded")).dropna(subset=POINT_IN_TIME.label)
+    newest = F.col("known.newest")
+    age = (F.unix_micros("cutoff") - F.unix_micros(newest.ts)) / utc.HOUR_MICROS
+    return cases.withColumn("ts", utc.plus_hours("cutoff", HORIZON_HOURS)).select(
+        *[*KEY, "cutoff", "target_known_at", POINT_IN_TIME.label, "weather_id", *WEATHER_VALUES],
+        F.col("known.mean").alias("known_mean_mw"),
+        F.col("known.peak").alias("known_peak_mw"),
+        newest.ts.alias("known_ts"),
+        newest[POWER].alias("known_power_mw"),
+        newest[PRICE].alias("known_price"),
+        age.alias("known_age_hours"),
     )
-    age = (F.unix_micros("cutoff") - F.unix_micros("newest.ts")) / utc.HOUR_MICROS
-    known = {
-        "known_ts": F.col("newest.ts"),
-        "known_power_mw": F.col("newest")[POWER],
-        "known_price": F.col("newest")[PRICE],
-        "known_age_hours": age,
-    }
-    return timeline.dropna(subset="ts").withColumns(known).drop("newest")
