@@ -224,7 +224,7 @@ def publish_day_ahead(
 ) -> DataFrame:
     """Train and save the fleet's day-ahead model, and overwrite its holdout predictions."""
     rows = datasets.day_ahead_rows(datasets.labelled_rows(observations, weather).rows())
-    training, test = train_on_earlier(materialize(rows), specs.DAY_AHEAD, settings)
+    training, test = train_on_earlier(materialize_measures(rows), specs.DAY_AHEAD, settings)
     return publish_day_ahead_model(training, test, lake)
 
 
